@@ -82,7 +82,8 @@ def frequent_facilities(silver: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("n_hostings"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row without hostings, where Spark could not merge "no sketches".
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("n_hostings").alias("n_hostings"),
     )

@@ -134,7 +134,7 @@ SELECT grouping(overall_status, phase_label, country)::INT AS level, overall_sta
     count(DISTINCT nct_id) AS n_studies, count(DISTINCT nct_id) FILTER (is_lymphoma) AS n_lymphoma,
     count(DISTINCT lead_sponsor_name) AS n_sponsors
 FROM (SELECT *, unnest(if(len(country_set) > 0, country_set, [NULL])) AS country FROM silver)
-GROUP BY CUBE (overall_status, phase_label, country)"""
+GROUP BY CUBE (overall_status, phase_label, country) HAVING count(*) > 0"""
 
 
 def gold_star_build(spark: SparkSession, data: str) -> DataFrame:

@@ -1,0 +1,511 @@
+"""For each query that SQL does not state: a check of its result against a direct computation in plain Python."""
+
+import math
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
+from itertools import combinations, groupby, pairwise
+
+from pyspark.sql import DataFrame
+
+from tests.support.compare import assert_rows, json_key, with_json_keys
+from tests.support.plain import UNREADABLE, Study, Tables, at, firsts, grouped, json_type
+
+RUN_TIME, RUN_ID = datetime(2026, 1, 15, tzinfo=UTC), "20260115T000000Z"
+_DATED = {"date": str}
+_MODULES = {
+    "identificationModule": {"nctId": str, "briefTitle": str},
+    "statusModule": {
+        "overallStatus": str,
+        "statusVerifiedDate": str,
+        "startDateStruct": _DATED,
+        "primaryCompletionDateStruct": _DATED,
+        "completionDateStruct": _DATED,
+        "lastUpdatePostDateStruct": _DATED,
+    },
+    "sponsorCollaboratorsModule": {
+        "leadSponsor": {"name": str, "class": str},
+        "collaborators": [{"name": str, "class": str}],
+    },
+    "conditionsModule": {"conditions": [str], "keywords": [str]},
+    "designModule": {"studyType": str, "phases": [str]},
+    "armsInterventionsModule": {"interventions": [{"type": str, "name": str}]},
+    "contactsLocationsModule": {"locations": [{"facility": str, "country": str}]},
+}
+
+CHECKS: dict[str, Callable[[DataFrame, Tables], None]] = {}
+
+
+def check(function):
+    CHECKS[function.__name__] = function
+    return function
+
+
+def _identity(study: Study) -> str:
+    return f"!{study.source_payload}" if study.payload is UNREADABLE else json_key(study.payload)
+
+
+def _change(study: Study, known: Study | None) -> str:
+    if known is None:
+        return "new"
+    if study.age < known.age:
+        return "outdated"
+    return "unchanged" if study.age == known.age and _identity(study) == _identity(known) else "updated"
+
+
+def _keyed(studies: list[Study]) -> list[Study]:
+    return [study for study in studies if study.nct_id]
+
+
+def _new_pairs(data: Tables) -> list[Study]:
+    stored = {row.pair for row in data.stored}
+    return [study for study in firsts(_keyed(data.delivered), lambda study: study.pair) if study.pair not in stored]
+
+
+@check
+def raw_archive(result, data):
+    expected = [(row["page_id"], 200, json_key(row["page"])) for row in data.good_pages]
+    assert_rows(with_json_keys(result, "body"), expected)
+
+
+@check
+def study_explode(result, data):
+    assert_rows(with_json_keys(result, "study"), [(s.page_id, s.position, json_key(s.payload)) for s in data.fetched])
+
+
+@check
+def bronze_rows(result, data):
+    expected = [(s.page_id, s.position, s.nct_id, s.source_updated_at, json_key(s.payload)) for s in data.fetched]
+    assert_rows(with_json_keys(result, "source_payload"), expected)
+
+
+def _design(study: Study) -> str:
+    return json_key(design if isinstance(design := study.member("designModule"), dict) else {})
+
+
+@check
+def study_design(result, data):
+    assert_rows(with_json_keys(result, "design"), [(s.page_id, s.position, s.nct_id, _design(s)) for s in data.fetched])
+
+
+@check
+def nested_value_inspection(result, data):
+    def values(study: Study) -> Iterator:
+        def first(path: str, field: str) -> str | None:
+            return next(iter(study.texts(path, field)), None)
+
+        yield from (study.page_id, study.position, study.nct_id, study.text("identificationModule.briefTitle"))
+        for name, kind in _MODULES["statusModule"].items():
+            yield study.text(f"statusModule.{name}" + (".date" if kind is _DATED else ""))
+        yield from (study.text(f"sponsorCollaboratorsModule.leadSponsor.{name}") for name in ("name", "class"))
+        yield first("sponsorCollaboratorsModule.collaborators", "name")
+        for name in ("conditions", "keywords"):
+            yield "|".join(text for text in study.texts(f"conditionsModule.{name}") if text is not None)
+        yield _design(study)
+        yield from (first("armsInterventionsModule.interventions", name) for name in ("type", "name"))
+        yield from (first("contactsLocationsModule.locations", name) for name in ("facility", "country"))
+
+    assert_rows(with_json_keys(result, "design"), map(values, data.fetched))
+
+
+def _structure(data: Tables, wanted: list[str]) -> list[tuple]:
+    parents = [("page", row["page"]) for row in data.good_pages]
+    for study in data.fetched:
+        parents += [("study", study.payload), ("protocolSection", at(study.payload, "protocolSection"))]
+        parents += [(module, study.member(module)) for module in _MODULES]
+    found = defaultdict(list)
+    for parent, value in parents:
+        for field, member in value.items() if isinstance(value, dict) and parent in wanted else ():
+            found[parent, field, json_type(member)].append(member)
+    rows = []
+    for key, members in found.items():
+        sizes = [len(member) for member in members if isinstance(member, dict | list)]
+        least = min(members) if key[2] == "string" else None
+        rows.append((*key, len(members), min(sizes, default=None), max(sizes, default=None), least))
+    return rows
+
+
+@check
+def envelope_shape(result, data):
+    assert_rows(result, _structure(data, ["page"]))
+
+
+@check
+def study_shape(result, data):
+    assert_rows(result, _structure(data, ["study", "protocolSection"]))
+
+
+@check
+def module_fields(result, data):
+    assert_rows(result, _structure(data, list(_MODULES)))
+
+
+@check
+def structure_inspection(result, data):
+    assert_rows(result, _structure(data, ["page", "study", "protocolSection", *_MODULES]))
+
+
+@check
+def bronze_load(result, data):
+    rows = sorted(with_json_keys(result, "source_payload"))
+    loaded = firsts(_keyed(data.fetched), lambda study: study.nct_id)
+    assert [row[1] for row in rows] == [study.nct_id for study in loaded]
+    assert all(before < after for before, after in pairwise([0, *[row[0] for row in rows]]))
+    expected = [(s.nct_id, json_key(s.payload), RUN_TIME, s.source_updated_at, RUN_ID) for s in loaded]
+    assert_rows([row[1:] for row in rows], expected)
+
+
+@check
+def stream_page_ingest(result, data):
+    rows = with_json_keys(result, "source_payload")
+    assert len({row[0] for row in rows if row[0] > 0}) == len(rows)
+    expected = [
+        (s.nct_id, json_key(s.payload), s.fetched_at, s.source_updated_at, f"{s.fetched_at:%Y%m%d}T000000Z")
+        for s in firsts(_keyed(data.fetched), lambda study: (study.nct_id, study.fetched_at.date()))
+    ]
+    assert_rows([row[1:] for row in rows], expected)
+
+
+@check
+def bronze_database_load(result, data):
+    runs = {study.ingestion_run_id for study in data.delivered}
+    starting = [row for row in data.rows("raw_studies") if row["ingestion_run_id"] in runs]
+    rows = sorted(result.collect())
+    assert len({row.record_id for row in rows}) == len(rows)
+    assert_rows(rows[: len(starting)], [row.values() for row in starting])
+    expected = [(s.nct_id, s.study, RUN_TIME, s.source_updated_at, s.ingestion_run_id) for s in _new_pairs(data)]
+    assert_rows([row[1:] for row in rows[len(starting) :]], expected)
+
+
+@check
+def incremental_changes(result, data):
+    expected = []
+    for study in _keyed(data.delivered):
+        known = data.current.get(study.nct_id)
+        stored_id = known and known.record_id
+        expected.append((study.delivery_id, study.nct_id, _change(study, known), study.updated, stored_id))
+    assert_rows(result, expected)
+
+
+@check
+def incremental_load(result, data):
+    current, expected = dict(data.current), []
+    for study in sorted(_new_pairs(data), key=lambda study: study.ingestion_run_id):
+        if (change := _change(study, current.get(study.nct_id))) in ("new", "updated"):
+            current[study.nct_id] = study
+            expected.append((*study.pair, study.delivery_id, change, study.source_updated_at))
+    assert_rows(result, expected)
+
+
+@check
+def end_to_end_refresh(result, data):
+    current = dict(data.current)
+    for study in firsts(_keyed(data.fetched), lambda study: study.nct_id):
+        if study.age >= current.get(study.nct_id, study).age:
+            current[study.nct_id] = study
+    expected = [
+        (
+            *key,
+            len(group),
+            sum(study.is_lymphoma for study in group),
+            sum(study.has_imaging for study in group),
+            sum(hasattr(study, "page_id") for study in group),
+        )
+        for key, group in grouped(current.values(), lambda study: (study.status, study.phase)).items()
+    ]
+    assert_rows(result, expected)
+
+
+@check
+def gold_star_build(result, data):
+    rows = result.collect()
+    for name, key in (("country", "country_key"), ("lead_sponsor_name", "sponsor_key")):
+        pairs = {(row[name], row[key]) for row in rows}
+        assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
+        assert all((value is None) == (number is None) for value, number in pairs)
+    expected = [
+        (s.nct_id, country, n_sites, s.sponsor, s.status, s.phase, s.start and s.start.year, s.duration)
+        for s in data.current.values()
+        for country, n_sites in (Counter(s.countries) or {None: 0}).items()
+    ]
+    assert_rows([row[:2] + row[3:5] + row[6:] for row in rows], expected)
+
+
+@check
+def study_version_history(result, data):
+    expected = []
+    for nct_id, rows in data.histories.items():
+        versions = [list(same) for _, same in groupby(rows, _identity)]
+        ends = [version[0].extracted_at for version in versions[1:]] + [None]
+        for number, ((first, *rest), end) in enumerate(zip(versions, ends), start=1):
+            expected.append((nct_id, number, first.record_id, first.extracted_at, end, len(rest) + 1, first.status))
+    assert_rows(result, expected)
+
+
+@check
+def run_churn(result, data):
+    counts = defaultdict(Counter)
+    for rows in data.histories.values():
+        for place, row in enumerate(rows):
+            known = max(rows[:place], key=lambda row: (row.age, row.record_id), default=None)
+            counts[row.ingestion_run_id][_change(row, known)] += 1
+    changes = ("new", "outdated", "unchanged", "updated")
+    assert_rows(result, [(run, found.total(), *[found[name] for name in changes]) for run, found in counts.items()])
+
+
+@check
+def payload_change_paths(result, data):
+    def differences(old: dict, new: dict, prefix: str) -> Iterator[tuple[str, str]]:
+        yield from ((prefix + name, "added") for name in new if name not in old)
+        yield from ((prefix + name, "removed") for name in old if name not in new)
+        for name in old.keys() & new.keys():
+            if json_type(old[name]) == json_type(new[name]) == "object":
+                yield from differences(old[name], new[name], f"{prefix}{name}.")
+            elif json_key(old[name]) != json_key(new[name]):
+                yield prefix + name, "changed"
+
+    found = defaultdict(list)
+    for nct_id, rows in data.histories.items():
+        for old, new in pairwise(row.payload if isinstance(row.payload, dict) else {} for row in rows):
+            for key in set(differences(old, new, "")):
+                found[key].append(nct_id)
+    assert_rows(result, [(*key, len(ids), len(set(ids))) for key, ids in found.items()])
+
+
+@check
+def schema_drift(result, data):
+    def beneath(value, path: str) -> Iterator[tuple[str, str]]:
+        children = [(f"{path}[]", each) for each in value] if isinstance(value, list) else []
+        children += [(f"{path}.{name}", each) for name, each in value.items()] if isinstance(value, dict) else []
+        for child_path, child in children:
+            yield child_path[1:], json_type(child)
+            yield from beneath(child, child_path)
+
+    found = defaultdict(list)
+    for row in data.stored:
+        for key in set(beneath(row.payload, "")) if isinstance(row.payload, dict) else ():
+            found[key].append(row.ingestion_run_id)
+    assert_rows(result, [(*key, len(runs), len(set(runs)), min(runs), max(runs)) for key, runs in found.items()])
+
+
+@check
+def payload_type_violations(result, data):
+    def violations(value, declared, path: str) -> Iterator[tuple[str, str, str]]:
+        expected = json_type(declared() if isinstance(declared, type) else declared)
+        found = "unreadable" if value is UNREADABLE else json_type(value)
+        if found != expected:
+            yield from [(path or "$", found, expected)] if value is not None or not path else []
+        elif found == "object":
+            for name, member in declared.items():
+                yield from violations(value.get(name), member, f"{path}.{name}" if path else name)
+        elif found == "array":
+            for element in value:
+                yield from violations(element, declared[0], f"{path}[]")
+
+    declared = {"protocolSection": _MODULES, "hasResults": bool}
+    assert_rows(result, {(s.delivery_id, *each) for s in data.delivered for each in violations(s.payload, declared, "")})
+
+
+@check
+def intervention_combinations(result, data):
+    sets = [sorted(study.drugs) for study in data.current.values() if study.drugs]
+    counts = Counter(names for each in sets for n in range(2, len(each) + 1) for names in combinations(each, n))
+    frequent = {names: n for names, n in counts.items() if n >= 3 and n * 500 >= len(sets)}
+    assert_rows(result, [(" + ".join(names), len(names), n, n / len(sets)) for names, n in frequent.items()])
+
+
+def _links(data: Tables) -> dict[str, Counter]:
+    links = {name: Counter() for study in data.current.values() for name in {study.sponsor, *study.collaborators} if name}
+    for study in data.current.values():
+        for partner in study.collaborators - {study.sponsor} if study.sponsor else ():
+            links[study.sponsor][partner] += 1
+            links[partner][study.sponsor] += 1
+    return links
+
+
+def hops_from(origin, links) -> dict:
+    hops, queue = {origin: 0}, [origin]
+    for node in queue:
+        for partner in links[node]:
+            if partner not in hops:
+                hops[partner] = hops[node] + 1
+                queue.append(partner)
+    return hops
+
+
+def components(links) -> dict:
+    """Each node with all the nodes that it is connected to."""
+    found = {}
+    for node in links:
+        if node not in found:
+            members = list(hops_from(node, links))
+            found.update(dict.fromkeys(members, members))
+    return found
+
+
+@check
+def collaboration_components(result, data):
+    links = _links(data)
+    assert_rows(result, [(name, min(group), len(group), len(links[name])) for name, group in components(links).items()])
+
+
+@check
+def organization_rank(result, data):
+    links = _links(data)
+    scores = {name: 1 / len(links) for name in links}
+    for _ in range(20):
+        unlinked = sum(score for name, score in scores.items() if not links[name])
+        passed = {name: scores[name] / partners.total() for name, partners in links.items() if partners}
+        scores = {
+            name: (0.15 + 0.85 * unlinked) / len(links) + 0.85 * sum(passed[p] * n for p, n in partners.items())
+            for name, partners in links.items()
+        }
+    rows = result.collect()
+    assert_rows([row[:2] for row in rows], [(name, partners.total()) for name, partners in links.items()])
+    assert all(math.isclose(row.score, scores[row.organization]) for row in rows)
+
+
+@check
+def collaboration_distance(result, data):
+    links = _links(data)
+    led = Counter(study.sponsor for study in data.current.values() if study.sponsor)
+    hops = hops_from(min(led, key=lambda name: (-led[name], name)), links) if led else {}
+    nearer = {name: [partner for partner in links[name] if hops[partner] < hops[name]] for name in hops}
+    assert_rows(result, [(name, hops.get(name), min(nearer.get(name, []), default=None)) for name in links])
+
+
+def within_one_edit(first: str, second: str) -> bool:
+    short, long = sorted((first, second), key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long)) <= 1
+    return len(long) - len(short) == 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+@check
+def sponsor_name_clusters(result, data):
+    led = Counter(study.sponsor for study in data.current.values() if study.sponsor)
+    alike = {name: [other for other in led if within_one_edit(name.lower(), other.lower())] for name in led}
+    expected = [
+        (name, led[name], min(group, key=lambda name: (-led[name], name)), sum(map(led.get, group)))
+        for name, group in components(alike).items()
+    ]
+    assert_rows(result, expected)
+
+
+def nearest_sets(sets: dict[str, set], k: int, threshold: float) -> list[tuple]:
+    rows = []
+    for item, terms in sets.items():
+        scored = [(-len(terms & theirs) / len(terms | theirs), other) for other, theirs in sets.items() if other != item]
+        best = sorted(each for each in scored if -each[0] >= threshold)[:k]
+        rows += [(item, other, -score, rank) for rank, (score, other) in enumerate(best, start=1)]
+    return rows
+
+
+@check
+def similar_trials(result, data):
+    sets = {nct_id: study.conditions | study.keywords | study.drugs for nct_id, study in data.current.items()}
+    assert_rows(result, nearest_sets({nct_id: terms for nct_id, terms in sets.items() if len(terms) >= 3}, 5, 0.6))
+
+
+@check
+def approx_coverage_by_run(result, data):
+    rows = result.collect()
+    assert sorted(row.ingestion_run_id for row in rows) == sorted({row.ingestion_run_id for row in data.stored})
+    for run, n_rows, *estimates in rows:
+        seen = [row for row in data.stored if row.ingestion_run_id <= run]
+        distinct = [{s.nct_id for s in seen}, {s.sponsor for s in seen} - {None}, {f for s in seen for f in s.facilities}]
+        assert n_rows == len(seen)
+        assert all(abs(n - len(true)) <= max(2, 0.05 * len(true)) for n, true in zip(estimates, distinct))
+
+
+@check
+def approx_duration_quantiles(result, data):
+    days = defaultdict(list)
+    for study in sorted((s for s in data.current.values() if s.duration is not None), key=lambda s: s.duration):
+        for country in set(study.countries):
+            days[country].append(study.duration)
+    rows = sorted(result.collect())
+    assert_rows([row[:3] for row in rows], [(c, p, len(days[c])) for c in days for p in (25, 50, 75, 95)])
+    for country, percent, n, value in rows:
+        below, up_to = bisect_left(days[country], value), bisect_right(days[country], value)
+        assert below < up_to and 100 * below <= (percent + 1) * n and 100 * up_to >= (percent - 1) * n
+    assert all(a.duration_days <= b.duration_days for a, b in pairwise(rows) if a.country == b.country)
+
+
+@check
+def approx_frequent_facilities(result, data):
+    hostings = Counter(facility for study in data.current.values() for facility in study.facilities)
+    total, rows = hostings.total(), result.collect()
+    assert {name for name, n in hostings.items() if 500 * n >= total} <= {row.facility for row in rows}
+    for name, estimate, n_hostings in rows:
+        assert n_hostings == total and 1000 * hostings[name] >= total >= 1000 * abs(estimate - hostings[name])
+
+
+@check
+def condition_standardization(result, data):
+    rows = result.collect()
+    assert_rows([row[:2] for row in rows], [(s.nct_id, text) for s in data.current.values() for text in s.conditions])
+    assert all(row.standard_name for row in rows)
+    assert len({row[1:] for row in rows}) == len({row.condition for row in rows})
+
+
+def _is_held_out(study: Study) -> bool:
+    return study.nct_id.endswith(("0", "5"))
+
+
+@check
+def early_stop_risk(result, data):
+    labels, rows = {"TERMINATED": 1, "WITHDRAWN": 1, "COMPLETED": 0}, result.collect()
+    expected = [(s.nct_id, labels.get(s.status), _is_held_out(s)) for s in data.current.values()]
+    assert_rows([row[:3] for row in rows], expected)
+    assert all(0 <= row.risk <= 1 for row in rows)
+    completed, stopped = ([row.risk for row in rows if row.held_out and row.label == label] for label in (0, 1))
+    if (n_held_out := len(completed) + len(stopped)) >= 50:
+        wins = sum((high > low) + (high == low) / 2 for high in stopped for low in completed)
+        assert wins / len(stopped) / len(completed) >= (0.70 if n_held_out >= 500 else 0.55)
+
+
+@check
+def duration_prediction(result, data):
+    rows = result.collect()
+    expected = [(s.nct_id, s.duration if s.status == "COMPLETED" else None, _is_held_out(s)) for s in data.current.values()]
+    assert_rows([row[:3] for row in rows], expected)
+    known = grouped((row for row in rows if row.actual_days is not None), lambda row: row.held_out)
+    assert all(0 <= row.predicted_days < math.inf if known[False] else row.predicted_days is None for row in rows)
+    if len(known[True]) >= 300:
+        median = sorted(row.actual_days for row in known[False])[len(known[False]) // 2]
+        error = sum(abs(row.actual_days - row.predicted_days) for row in known[True])
+        assert error <= 0.9 * sum(abs(row.actual_days - median) for row in known[True])
+
+
+@check
+def phase_imputation(result, data):
+    rows, studies = result.collect(), [s for s in data.current.values() if s.study_type == "INTERVENTIONAL"]
+    expected = [(s.nct_id, None if s.phase == "UNSPECIFIED" else s.phase, _is_held_out(s)) for s in studies]
+    assert_rows([row[:3] for row in rows], expected)
+    trained = Counter(row.known_phase for row in rows if row.known_phase and not row.held_out)
+    assert {row.predicted_phase for row in rows} <= (set(trained) or {None})
+    if len(held_out := [row for row in rows if row.known_phase and row.held_out]) >= 100:
+        commonest = trained.most_common(1)[0][0]
+        gain = sum((row.known_phase == row.predicted_phase) - (row.known_phase == commonest) for row in held_out)
+        assert gain / len(held_out) >= 0.10
+
+
+@check
+def trial_topics(result, data):
+    def distances(ids: list[str]) -> dict[str, float]:
+        mean = Counter()
+        for nct_id in ids:
+            mean.update(dict.fromkeys(terms[nct_id], len(terms[nct_id]) ** -0.5 / len(ids)))
+        return {i: sum((x - (term in terms[i]) * len(terms[i]) ** -0.5) ** 2 for term, x in mean.items()) for i in ids}
+
+    uses = Counter(term for study in data.current.values() for term in study.conditions | study.keywords)
+    terms = {i: frozenset(t for t in s.conditions | s.keywords if uses[t] >= 3) for i, s in data.current.items()}
+    rows = result.collect()
+    assert_rows([row[:2] for row in rows], [(nct_id, len(kept)) for nct_id, kept in terms.items() if kept])
+    assert len({(terms[row.nct_id], row.topic) for row in rows}) == len({terms[row.nct_id] for row in rows})
+    for topic, members in grouped(rows, lambda row: row.topic).items():
+        true = distances([row.nct_id for row in members])
+        assert 0 <= topic < 12 and all(abs(row.distance - true[row.nct_id]) < 1e-9 for row in members)
+    assert sum(row.distance for row in rows) <= 0.9 * sum(distances([row.nct_id for row in rows]).values())
