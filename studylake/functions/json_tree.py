@@ -13,9 +13,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 # The helpers travel with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,9 +57,7 @@ def _utf8(text: str) -> bytes:
     return text.encode("utf-8", "replace")
 
 
-@F.arrow_udf(BinaryType())
-def fingerprint(texts: pa.Array) -> pa.Array:
-    """A digest that two texts share exactly if they are equal as JSON, or are the same unreadable text."""
+def _fingerprints(texts: pa.Array) -> pa.Array:
     read = _reader(_exact_number)
 
     def digest(text: str) -> bytes:
@@ -70,31 +67,42 @@ def fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array([None if text is None else digest(text) for text in texts.to_pylist()], pa.binary())
 
 
+def fingerprint(text: str) -> Column:
+    """A digest that two texts share exactly if they are equal as JSON, or are the same unreadable text."""
+    return F.arrow_udf(_fingerprints, "binary")(text)
+
+
+def _is_equal(old: Any, new: Any) -> bool:
+    """Python alone would take `true` for 1, so all but texts are also compared as written."""
+    return old == new and (isinstance(old, str) or _canonical(old) == _canonical(new))
+
+
 def _differences(old: dict, new: dict, prefix: str) -> Iterator[tuple[bytes, str]]:
     for name in old.keys() | new.keys():
         if name not in old or name not in new:
             yield _utf8(prefix + name), "added" if name in new else "removed"
         elif isinstance(old[name], dict) and isinstance(new[name], dict):
             yield from _differences(old[name], new[name], f"{prefix}{name}.")
-        elif old[name] != new[name] or (
-            not isinstance(old[name], str) and _canonical(old[name]) != _canonical(new[name])
-        ):
+        elif not _is_equal(old[name], new[name]):
             yield _utf8(prefix + name), "changed"
 
 
-@F.arrow_udf(ArrayType(StructType().add("path", StringType()).add("change", StringType())))
-def member_changes(earlier: pa.Array, later: pa.Array) -> pa.Array:
-    """The members added, removed or changed between two JSON objects; other texts count as `{}`."""
+def _changes(earlier: pa.Array, later: pa.Array) -> pa.Array:
     read = _reader(_exact_number)
 
     def as_object(text: str | None) -> dict:
         return value if isinstance(value := read(text), dict) else {}
 
     pairs = zip(earlier.to_pylist(), later.to_pylist())
-    changes = [list(_differences(as_object(old), as_object(new), "")) for old, new in pairs]
+    changes = [sorted(set(_differences(as_object(old), as_object(new), ""))) for old, new in pairs]
     return pa.array(changes, pa.list_(pa.struct([("path", pa.string()), ("change", pa.string())])))
 
 
+def member_changes(earlier: str, later: str) -> Column:
+    """The members added, removed or changed between two JSON objects; other texts count as `{}`."""
+    return F.arrow_udf(_changes, "array<struct<path: string, change: string>>")(earlier, later)
+
+
 def _typed_paths(root: dict) -> set[tuple[str, type]]:
     found = set()
     pending = list(root.items())

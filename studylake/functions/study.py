@@ -49,11 +49,16 @@ def member(name: str, study: JsonValue = DOCUMENT) -> Column:
     return value.alias(name)
 
 
-@cache
-def cleaned_member(name: str, study: JsonValue = DOCUMENT) -> Column:
-    """A member as Silver holds it. Lists keep order, repeats and nulls and are empty rather than null."""
+def cleaned(name: str, value: Column) -> Column:
+    """The `value` of a member as Silver holds it. Lists keep order, repeats and nulls, and are never null."""
     rule = _CLEANING.get(name)
-    return rule(member(name, study)).alias(name) if rule else member(name, study)
+    return (rule(value) if rule else value).alias(name)
+
+
+@cache
+def cleaned_member(name: str) -> Column:
+    """A member of `DOCUMENT`, cleaned."""
+    return cleaned(name, member(name))
 
 
 def has_module(module: str, study: JsonValue = DOCUMENT) -> Column:

@@ -1,5 +1,6 @@
 """Facts about a trial, as expressions over the columns of the Silver study table."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -21,8 +22,6 @@ MODALITIES = {
     "ULTRASOUND": r"ultraso(und|nograph)",
 }
 _HYBRID_MODALITY = "PET_CT"
-# Before Java 19, `\b` takes every Unicode letter for a word character, while `\w` is always ASCII.
-_ASCII_BOUNDARY = r"(?:(?<!\w)(?=\w)|(?<=\w)(?!\w))"
 
 
 def has_status(*statuses: str) -> Column:
@@ -83,10 +82,19 @@ def imaging_text() -> Column:
     return F.lower(F.concat_ws("|", "brief_title", "keywords", "interventions.name")).alias("imaging_text")
 
 
+def _with_ascii_boundaries(pattern: str) -> str:
+    """Spell out the word boundaries, because before Java 19 they count all Unicode letters as word characters.
+
+    A boundary before a word is tested after the word's first letter, which spares the test at most places.
+    """
+    pattern = re.sub(r"\\b([a-z])(?=[a-z])", r"\1(?<!\\w\1)", pattern)
+    return pattern.replace(r"\b", r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))")
+
+
 def mentioned_modalities(text: ColumnOrName, patterns: Mapping[str, str] = MODALITIES) -> Column:
     """The sorted modalities that lower-case `text` mentions. 'PET/CT' is neither PET nor CT."""
     text = as_column(text)
-    patterns = {name: pattern.replace(r"\b", _ASCII_BOUNDARY) for name, pattern in patterns.items()}
+    patterns = {name: _with_ascii_boundaries(pattern) for name, pattern in patterns.items()}
     hybrid = patterns.get(_HYBRID_MODALITY)
     rest = F.regexp_replace(text, hybrid, " ") if hybrid else text
     found = [

@@ -3,7 +3,7 @@
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.operators.ordered import with_serial
@@ -42,13 +42,14 @@ class IncrementalLoad:
             return {}
 
         report = {}
+        is_pending = F.col("ingestion_run_id").isin(*found)
         with scratch_scope(self.bronze.spark):
-            candidates = self._candidates(feed, list(found))
+            candidates = self._candidates(feed, is_pending)
             changes = successive_changes(candidates, self.bronze.read())
             changes = materialize(changes.where(F.col("change").isin("new", "updated")))
-            appended = dict(changes.groupBy("ingestion_run_id").count().collect())
             rows = candidates.join(materialize(self._numbered(changes)), "delivery_id")
             self._journal.upsert(rows.select(*BRONZE_KEY, "delivery_id", "change", "source_updated_at"))
+            appended = dict(self.journal().where(is_pending).groupBy("ingestion_run_id").count().collect())
 
             def finish(run: str) -> None:
                 (self._finished / _marker(run)).touch()
@@ -64,16 +65,15 @@ class IncrementalLoad:
             return self._journal.read()
         return self.bronze.spark.createDataFrame([], _JOURNAL_SCHEMA)
 
-    def _candidates(self, feed: DataFrame, runs: list[str]) -> DataFrame:
-        """The first keyed delivery of each study in each of `runs`, unless Bronze holds that pair."""
-        in_runs = F.col("ingestion_run_id").isin(runs)
+    def _candidates(self, feed: DataFrame, in_runs: Column) -> DataFrame:
+        """The first keyed delivery of each study in each chosen run, unless Bronze holds that pair."""
         firsts = loading.dedup_first(loading.keyed_deliveries(feed.where(in_runs)), ["delivery_id"])
         return materialize(loading.conflict_skip(firsts, self.bronze.read().where(in_runs)))
 
     def _numbered(self, changes: DataFrame) -> DataFrame:
         """Record ids that rise from run to run, so that a later run wins a tie on the update date."""
-        ordered = changes.withColumn("place", F.concat_ws("\0", "ingestion_run_id", "delivery_id"))
-        numbered = with_serial(ordered, "place", "record_id", after=self.bronze.last_record_id())
+        place = F.concat_ws("\0", "ingestion_run_id", F.format_string("%020d", "delivery_id"))
+        numbered = with_serial(changes.withColumn("place", place), "place", "record_id", self.bronze.last_record_id())
         return numbered.select("delivery_id", "change", "record_id")
 
 

@@ -70,21 +70,23 @@ def bronze_append(
     studies = study_explode(pages, "ingestion_run_id", "extracted_at", rejection, keep_empty=True)
     with scratch_scope(bronze.spark):
         rows = materialize(loading.bronze_rows(studies), bronze.spark)
-        found, keyed, rejected = rows.agg(F.count("position"), F.count_if(is_keyed()), F.count("rejected.outcome")).first()
+        counts = rows.agg(F.count("position"), F.count_if(is_keyed()), F.count("rejected.outcome"))
+        found, keyed, rejected = counts.first()
         if rejected and set_aside:
             set_aside(rows.where(F.col("rejected").isNotNull()).select("rejected.*"))
-
-        inserted = 0
-        if keyed:
-            keys, _ = loading.key_filter(rows.select(*BRONZE_KEY, *INPUT_ORDER))
-            new = loading.conflict_skip(loading.dedup_first(keys), loading.within_runs_of(bronze.read(), rows))
-            numbered = loading.record_ids(new.select(*INPUT_ORDER), loading.page_sizes(rows), bronze.last_record_id())
-            inserted = bronze.append(rows.join(numbered.hint("shuffle_hash"), INPUT_ORDER), check=False)
+        inserted = _append_new(rows, bronze) if keyed else 0
     report = LoadReport(found, inserted, found - keyed, rejected)
     log.info("Load into %s: %s", bronze.name, report)
     return report
 
 
+def _append_new(rows: DataFrame, bronze: BronzeTable) -> int:
+    keys, _ = loading.key_filter(rows.select(*BRONZE_KEY, *INPUT_ORDER))
+    new = loading.conflict_skip(loading.dedup_first(keys), loading.within_runs_of(bronze.read(), rows))
+    ids = loading.record_ids(new.select(*INPUT_ORDER), loading.page_sizes(rows), bronze.last_record_id())
+    return bronze.append(rows.join(materialize(ids), INPUT_ORDER), check=False)
+
+
 def load_files(
     spark: SparkSession, input_path: str, table: str, path: str, run_time: datetime | None = None
 ) -> LoadReport:
@@ -97,6 +99,13 @@ def load_files(
     return bronze_append(pages, bronze, PublishedTable(spark, f"{path}/rejected_pages").append)
 
 
+def pages_as_feed(pages: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """The studies of the good pages as the deliveries of one run, numbered in input order."""
+    rows = materialize(loading.run_stamp(loading.bronze_rows(study_explode(pages, "fetched_at")), None, run_time))
+    numbered = loading.record_ids(rows, loading.page_sizes(rows), start=0)
+    return numbered.selectExpr("record_id AS delivery_id", "ingestion_run_id", "fetched_at", "source_payload AS study")
+
+
 def bronze_jdbc_sink(feed: DataFrame, database: Database, extracted_at: datetime | None = None) -> LoadReport:
     """Insert the first keyed delivery of each study and run that the database does not hold, all or nothing."""
     spark = feed.sparkSession
@@ -106,8 +115,9 @@ def bronze_jdbc_sink(feed: DataFrame, database: Database, extracted_at: datetime
         found, keyed = rows.agg(F.count("*"), F.count_if(is_keyed())).first()
         keys, _ = loading.key_filter(rows.select(*BRONZE_KEY, "delivery_id"))
         stored = loading.within_runs_of(database.read(spark), rows)
-        new = materialize(loading.conflict_skip(loading.dedup_first(keys, ["delivery_id"]), stored).select("delivery_id"))
-        numbered = with_serial(new, "delivery_id", "record_id", after=database.record_id_range(spark)[1])
+        new = loading.conflict_skip(loading.dedup_first(keys, ["delivery_id"]), stored).select("delivery_id")
+        _, last_id = database.record_id_range(spark)
+        numbered = materialize(with_serial(materialize(new), "delivery_id", "record_id", after=last_id))
         load_time = F.lit(loading.in_utc(extracted_at))
         inserted = database.insert(rows.join(numbered, "delivery_id").withColumn("extracted_at", load_time))
     report = LoadReport(found, inserted, found - keyed)
@@ -125,7 +135,7 @@ def route_deliveries(feed: DataFrame, bronze: DataFrame, folder: str) -> DataFra
 
 
 def quarantine_deliveries(feed: DataFrame, folder: str) -> DataFrame:
-    """Publish every delivery unchanged with its `violations`, in `route=quarantine` if it has any, else `route=passed`."""
+    """Publish every delivery unchanged, with its `violations`, in the subfolders `route=passed` and `=quarantine`."""
     checked = with_type_violations(feed.dropDuplicates(["delivery_id"]), "study")
     route = F.when(F.array_size("violations") > 0, "quarantine").otherwise("passed")
     return publish(checked.withColumn("route", route), folder, partition_by=["route"])

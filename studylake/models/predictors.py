@@ -9,9 +9,8 @@ import logging
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -39,9 +38,9 @@ def _split(examples: DataFrame, target: str, held_out: bool) -> DataFrame:
     return examples.where(F.col(target).isNotNull() & (F.col("held_out") == held_out))
 
 
-def _fit_saved(training: DataFrame, folder: str, *stages: Estimator | Transformer) -> PipelineModel:
+def _fit_saved(training: DataFrame, folder: str, estimator: Estimator) -> PipelineModel:
     path = f"{folder}/models/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    Pipeline(stages=[features.hashed_tokens(), *stages]).fit(training).save(path)
+    Pipeline(stages=[features.hashed_tokens(), estimator]).fit(training).save(path)
     return PipelineModel.load(path)
 
 
@@ -100,20 +99,23 @@ def duration_prediction(silver: DataFrame, folder: str) -> DataFrame:
     return scores
 
 
-def phase_imputation(silver: DataFrame, folder: str) -> DataFrame:
-    """A `predicted_phase` for each interventional study, by multinomial regression on its title and setting."""
+def phase_imputation(silver: DataFrame, folder: str, max_phases: int = 50) -> DataFrame:
+    """A `predicted_phase` for each interventional study, by multinomial regression on its title and setting.
+
+    The model chooses among the `max_phases` commonest labels, so that misspelt phases cannot inflate it.
+    """
     known = F.nullif(trials.phase_label(), F.lit(trials.NO_PHASE)).alias("known_phase")
     interventional = silver.where(F.col("study_type") == "INTERVENTIONAL")
     examples = _examples(interventional, known, features.title_tokens(), features.setting_tokens())
     training = _split(examples, "known_phase", held_out=False)
-    n_training = training.count()
-    indexer = StringIndexer(inputCol="known_phase", outputCol="label").fit(training) if n_training else None
-    phases = indexer.labels if indexer else []
-    commonest = F.lit(phases[0] if phases else None).cast("string")
-    if len(phases) > 1:
-        classifier = LogisticRegression(family="multinomial", regParam=_PRIOR_STRENGTH / n_training, **_LINEAR)
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_phase", labels=phases)
-        scored = _fit_saved(indexer.transform(training), folder, classifier, naming).transform(examples)
+    counts = dict(training.groupBy("known_phase").count().orderBy(F.desc("count"), "known_phase").take(max_phases))
+    phases = F.lit(list(counts)).cast("array<string>")
+    commonest = F.get(phases, 0)
+    if len(counts) > 1:
+        labelled = training.withColumn("label", F.array_position(phases, F.col("known_phase")) - 1).where("label >= 0")
+        penalty = _PRIOR_STRENGTH / sum(counts.values())
+        model = _fit_saved(labelled, folder, LogisticRegression(family="multinomial", regParam=penalty, **_LINEAR))
+        scored = model.transform(examples).withColumn("predicted_phase", phases[F.col("prediction").cast("int")])
     else:
         scored = examples.withColumn("predicted_phase", commonest)
 

@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
 
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """True if a join side of this size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return n_bytes <= spark._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be hot, to `lookup`, which has few rows per key.
 

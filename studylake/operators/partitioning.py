@@ -1,0 +1,8 @@
+"""Parallelism for inputs that are small in bytes but costly per row."""
+
+from pyspark.sql import DataFrame
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores by their first column, which should be a serial number."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])

@@ -10,7 +10,7 @@ from studylake.operators.joins import lookup_join
 from studylake.schema import BRONZE_KEY, BRONZE_REQUIRED
 from studylake.scratch import materialize
 
-_DIGEST_BUCKET_DIGITS = 4
+_DIGEST_BUCKET_DIGITS = 3
 
 
 def _results(rows: DataFrame, checks: dict[str, tuple[Column, Column]]) -> DataFrame:

@@ -26,7 +26,7 @@ def recruiting_count(silver: DataFrame, term: str = "lymphoma") -> DataFrame:
 def phase_distribution(silver: DataFrame) -> DataFrame:
     """The number and share of studies per phase label."""
     counts = silver.groupBy(trials.phase_label()).agg(_n_studies())
-    return counts.withColumn("share", F.col("n_studies") / F.sum("n_studies").over(Window.partitionBy()))
+    return counts.withColumn("share", F.col("n_studies") / counts.agg(F.sum("n_studies")).scalar())
 
 
 def active_countries(silver: DataFrame, k: int = 10) -> DataFrame:

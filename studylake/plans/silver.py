@@ -5,11 +5,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.study import PAYLOAD_DATES, cleaned_member, member, update_date, version_rank
+from studylake.functions.study import PAYLOAD_DATES, cleaned, member, update_date, version_rank
 from studylake.functions.text import is_bad_date
 from studylake.functions.variant import with_document
-from studylake.operators.joins import lookup_join
-from studylake.operators.ranking import last_per_key
+from studylake.operators.joins import fits_broadcast, lookup_join
+from studylake.operators.partitioning import on_all_cores
+from studylake.operators.ranking import last_per_key, top_per_key
 
 # The child tables: for each kind, the columns that hold an element's name and its detail.
 CHILD_COLUMNS = {
@@ -22,6 +23,12 @@ CHILD_COLUMNS = {
 }
 LISTS = [f"{kind}s" for kind in CHILD_COLUMNS]
 
+_FIRST_MEMBERS = ("brief_title", "overall_status", "study_type", "has_results", *PAYLOAD_DATES)
+_LAST_MEMBERS = ("lead_sponsor_name", "lead_sponsor_class", *LISTS)
+_RECORD_ID_BYTES = 8
+# Below this many rows, Bronze lies in too few row groups to keep the cores busy with parsing.
+_FEW_ROWS = 50_000
+
 
 def latest_snapshot(bronze: DataFrame) -> DataFrame:
     """The current row of each study and its `n_rows`. An older version that was loaded later does not win."""
@@ -35,26 +42,46 @@ def study_lookup(bronze: DataFrame, ids: DataFrame | list[str]) -> DataFrame:
     return bronze.where(F.col("nct_id").isin(ids))
 
 
-@cache
-def _cleaned_columns() -> list[Column]:
-    date_texts = F.array(*map(member, PAYLOAD_DATES), "source_updated_at")
-    return [
-        *map(cleaned_member, ("brief_title", "overall_status", "study_type", "has_results", *PAYLOAD_DATES)),
-        update_date().alias("last_update_date"),
-        F.array_size(F.filter(date_texts, lambda text: is_bad_date(text))).alias("n_bad_dates"),
-        *map(cleaned_member, ("lead_sponsor_name", "lead_sponsor_class", *LISTS)),
-    ]
-
-
 def silver_studies(snapshot: DataFrame) -> DataFrame:
     """Replace `source_payload` and `source_updated_at` by cleaned columns. No study is dropped for its content."""
-    others = [name for name in snapshot.columns if name not in ("nct_id", "source_payload", "source_updated_at")]
-    return with_document(snapshot, "source_payload").select("nct_id", *_cleaned_columns(), *others)
+    return _clean(_extract(snapshot))
 
 
 def current_studies(bronze: DataFrame) -> DataFrame:
-    """Silver as a view of Bronze. Only the current payloads are parsed, and only for the columns in use."""
-    return silver_studies(latest_snapshot(bronze).drop("n_rows"))
+    """Silver as a view of Bronze: `silver_studies` of the `latest_snapshot`, without shuffling the history's payloads.
+
+    If the record ids are few enough to broadcast, the current ones are found on three narrow columns and only
+    their payloads are parsed. Otherwise payloads are parsed where they lie, and only the members that the
+    query goes on to use are shuffled, at most once per study and task.
+    """
+    n_rows = bronze.count()
+    if fits_broadcast(bronze.sparkSession, n_rows * _RECORD_ID_BYTES):
+        winners = bronze.groupBy("nct_id").agg(F.max(version_rank()).alias("best")).select("best.record_id")
+        current = bronze.join(F.broadcast(winners), "record_id", "left_semi")
+        return silver_studies(on_all_cores(current) if n_rows < _FEW_ROWS else current)
+
+    newest_first = (update_date().desc(), F.desc("record_id"))
+    return _clean(top_per_key(_extract(bronze), ["nct_id"], 1, *newest_first).drop("rank"))
+
+
+def _extract(rows: DataFrame) -> DataFrame:
+    others = [name for name in rows.columns if name != "source_payload"]
+    return with_document(rows, "source_payload").select(*others, *map(member, _FIRST_MEMBERS + _LAST_MEMBERS))
+
+
+def _clean(rows: DataFrame) -> DataFrame:
+    used = ("nct_id", "source_updated_at", *_FIRST_MEMBERS, *_LAST_MEMBERS)
+    return rows.select("nct_id", *_cleaned_columns(), *[name for name in rows.columns if name not in used])
+
+
+@cache
+def _cleaned_columns() -> list[Column]:
+    return [
+        *[cleaned(name, F.col(name)) for name in _FIRST_MEMBERS],
+        update_date().alias("last_update_date"),
+        sum(is_bad_date(name).cast("int") for name in (*PAYLOAD_DATES, "source_updated_at")).alias("n_bad_dates"),
+        *[cleaned(name, F.col(name)) for name in _LAST_MEMBERS],
+    ]
 
 
 def silver_children(silver: DataFrame, kind: str, keep_empty: bool = False) -> DataFrame:

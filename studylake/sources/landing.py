@@ -65,6 +65,11 @@ def save_deliveries(feed: DataFrame, folder: str) -> None:
     feed.write.mode("append").parquet(folder)
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet files of a feed folder."""
+    return spark.read.schema(FEED_SCHEMA).parquet(Folder(spark, folder).require().path)
+
+
 def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The Parquet files of a feed folder as a stream."""
     return spark.readStream.schema(FEED_SCHEMA).parquet(Folder(spark, folder).require().path)

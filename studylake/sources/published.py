@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from studylake.sources.folders import Folder
 
-_WRITE_NAME = re.compile(r"(\d{8})-(full|part)(?:-batch(\d+))?")
+_WRITE_NAME = re.compile(r"(\d{8})-(full|append|upsert)(?:-batch(\d+))?")
 _UPSERTS_BEFORE_REWRITE = 16
 
 
 class _Write(NamedTuple):
     path: str
     number: int
-    is_full: bool
+    kind: str
     batch_id: int | None
 
 
@@ -52,49 +52,53 @@ class PublishedTable:
 
     def read(self) -> DataFrame:
         """The table as it stands; later writes do not change the returned DataFrame."""
-        paths = [write.path for write in self._live_writes()]
-        if not paths:
+        live = self._live_writes()
+        if not live:
             raise FileNotFoundError(f"No table has been published in {self.folder.path}")
-        if not self.keys or len(paths) == 1:
-            return self._load(paths)
-
-        # Only the upserts are ranked. The large first write is just filtered by their keys.
-        upserts = reduce(
-            DataFrame.unionByName,
-            [self._load([path]).withColumn("_age", F.lit(-place)) for place, path in enumerate(paths[1:])],
-        )
-        ranked = upserts.withColumn("_age", F.rank().over(Window.partitionBy(*self.keys).orderBy("_age")))
-        untouched = self._load(paths[:1]).alias("old")
-        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
-        untouched = untouched.join(self._load(paths[1:]).select(*self.keys).alias("new"), same_key, "left_anti")
-        return untouched.unionByName(ranked.where(F.col("_age") == 1).drop("_age"))
+        if any(write.kind == "upsert" for write in live[1:]):
+            return self._apply_upserts(self._load(live[:1]), live[1:])
+        return self._load(live)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole table."""
         self._write(rows, "full", batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._write(rows, "part", batch_id)
+        """Add `rows` to the table."""
+        self._write(rows, "append", batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Put `rows` in place of all stored rows with the same keys. Only the change is written."""
-        if not self.keys:
-            raise ValueError("Only a table with keys can be upserted.")
+        self._require_keys()
         live = self._live_writes()
         if len(live) > _UPSERTS_BEFORE_REWRITE:
             self._save(self.read(), "full", live[-1].batch_id)
-        self._write(rows, "part", batch_id)
-
-    def has_batch(self, batch_id: int) -> bool:
-        return any(write.batch_id is not None and write.batch_id >= batch_id for write in self._live_writes())
+        self._write(rows, "upsert", batch_id)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for the owner's retention policy to remove."""
         live = self._live_writes()
         return [write.path for write in self._writes() if live and write.number < live[0].number]
 
+    def _require_keys(self) -> None:
+        if not self.keys:
+            raise ValueError(f"The table in {self.folder.path} takes upserts, so its keys must be given.")
+
+    def _apply_upserts(self, first: DataFrame, upserts: list[_Write]) -> DataFrame:
+        """Only the upserts are ranked. The large first write is just filtered by their keys."""
+        self._require_keys()
+        numbered = [self._load([write]).withColumn("_number", F.lit(write.number)) for write in upserts]
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_number"))
+        ranked = reduce(DataFrame.unionByName, numbered).withColumn("_number", F.rank().over(newest_first))
+        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
+        untouched = first.alias("old").join(self._load(upserts).alias("new"), same_key, "left_anti")
+        return untouched.unionByName(ranked.where(F.col("_number") == 1).drop("_number"))
+
+    def _has_batch(self, batch_id: int) -> bool:
+        return any(write.batch_id is not None and write.batch_id >= batch_id for write in self._live_writes())
+
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        if batch_id is None or not self.has_batch(batch_id):
+        if batch_id is None or not self._has_batch(batch_id):
             self._save(rows, kind, batch_id)
 
     def _save(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
@@ -104,15 +108,15 @@ class PublishedTable:
         writer.save(f"{self.folder.path}/{name}", partitionBy=self.partition_by or None)
         self._schema = rows.schema
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.load(paths, format=self.file_format, schema=self._schema)
+    def _load(self, writes: list[_Write]) -> DataFrame:
+        rows = self.spark.read.load([write.path for write in writes], format=self.file_format, schema=self._schema)
         self._schema = rows.schema
         return rows
 
     def _writes(self) -> list[_Write]:
         names = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
         return [
-            _Write(f"{self.folder.path}/{name[0]}", int(name[1]), name[2] == "full", name[3] and int(name[3]))
+            _Write(f"{self.folder.path}/{name[0]}", int(name[1]), name[2], name[3] and int(name[3]))
             for name in names
         ]
 
@@ -122,7 +126,7 @@ class PublishedTable:
         for write in reversed(self._writes()):
             if Folder(self.spark, f"{write.path}/_SUCCESS").exists():
                 live.append(write)
-                if write.is_full:
+                if write.kind == "full":
                     break
         return live[::-1]
 

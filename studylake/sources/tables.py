@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake import schema
+from studylake.operators.partitioning import on_all_cores
 from studylake.session import configure
 from studylake.sources.folders import Folder
 
@@ -13,18 +14,17 @@ TABLE_SCHEMAS = {
     "study_watches": schema.WATCH_SCHEMA,
     "search_terms": schema.SEARCH_SCHEMA,
 }
-_SMALL_BYTES_PER_CORE = 8 * 2**20
+# Spark makes no input split smaller than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read `<folder>/<name>.parquet`.
 
-    Callers that parse every row pass `spread`: a table too small to give each core a row group is then
+    Callers that parse every row pass `spread`: a table too small to give each core a split is then
     dealt out to all cores. A larger table is never shuffled for this.
     """
     table = Folder(configure(spark), f"{folder}/{name}.parquet").require()
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table.path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and table.size() < cores * _SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+    is_small = spread and table.size() < spark.sparkContext.defaultParallelism * _LEAST_SPLIT_BYTES
+    return on_all_cores(rows) if is_small else rows

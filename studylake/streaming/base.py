@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from studylake.scratch import scratch_scope
+from studylake.scratch import is_local, scratch_scope
+from studylake.session import session_settings
 from studylake.sources.published import PublishedTable
 
 _STATE_SETTINGS = {
@@ -51,11 +52,14 @@ class StreamJob:
         self._start(availableNow=True).awaitTermination()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        settings = self.stream.sparkSession.conf
-        for name, value in _STATE_SETTINGS.items():
-            settings.set(name, settings.get(name, None) or value)
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
-        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+        spark = self.stream.sparkSession
+        defaults = dict(_STATE_SETTINGS)
+        if is_local(spark):
+            # State partitions are never coalesced, and Spark's default of 200 overwhelms one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._handle).trigger(**trigger)
+        with session_settings(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()}):
+            return writer.start(checkpointLocation=self.checkpoint)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.stream.sparkSession):

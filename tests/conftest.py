@@ -7,8 +7,10 @@ from pyspark.sql import SparkSession
 
 from studylake import create_session
 from studylake.operators.ordered import SLICE_ROWS_SETTING
+from studylake.queries.inputs import empty_bronze
+from studylake.session import session_settings
+from studylake.sources.bronze import BronzeTable
 from tests.support import tables
-from tests.support.compare import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +38,11 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def bronze(spark) -> BronzeTable:
+    return empty_bronze(spark)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
