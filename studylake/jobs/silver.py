@@ -37,7 +37,7 @@ class SilverLayer:
         return reduce(DataFrame.union, [silver.as_name_and_detail(self.child(kind), kind) for kind in self._children])
 
     def build(self, bronze: DataFrame, kinds: Iterable[str] = tuple(silver.CHILD_COLUMNS)) -> None:
-        """Replace the study table, the child tables of `kinds` and any other that exists by Bronze's current studies."""
+        """Rebuild the study table from Bronze, with the child tables of `kinds` and any other that exists."""
         self._studies.replace(silver.current_studies(bronze))
         studies = self.studies()
         in_parallel(

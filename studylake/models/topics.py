@@ -26,7 +26,8 @@ def trial_topics(silver: DataFrame, folder: str, k: int = 12, min_studies: int =
     kept = lookup_join(uses, vocabulary, ["term"], "left_semi")
     studies = _assign_topics(materialize(kept.groupBy("nct_id").agg(F.collect_list("term").alias("tokens"))), k, seed)
 
-    coordinates = studies.select("nct_id", F.array_size("tokens").alias("n_terms"), "topic", F.explode("tokens").alias("term"))
+    n_terms = F.array_size("tokens").alias("n_terms")
+    coordinates = studies.select("nct_id", n_terms, "topic", F.explode("tokens").alias("term"))
     weight = 1 / F.sqrt("n_terms")
     sizes = studies.groupBy("topic").agg(F.count("*").alias("n_studies"))
     sums = coordinates.groupBy("topic", "term").agg(F.sum(weight).alias("total"))

@@ -1,5 +1,6 @@
 """The Gold tables behind the dashboard. Every function takes the Silver study table."""
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -34,8 +35,17 @@ def dimension(rows: DataFrame, name: str, key: str) -> DataFrame:
 
 def star_schema(silver: DataFrame) -> Star:
     """The four tables of the star."""
-    facts = ["overall_status", trials.phase_label(), F.year("start_date").alias("start_year"), trials.duration_days()]
-    studies = materialize(silver.select("nct_id", "lead_sponsor_name", *facts, F.col("locations.country").alias("sites")))
+    studies = materialize(
+        silver.select(
+            "nct_id",
+            "lead_sponsor_name",
+            "overall_status",
+            trials.phase_label(),
+            F.year("start_date").alias("start_year"),
+            trials.duration_days(),
+            F.col("locations.country").alias("sites"),
+        )
+    )
     sites = studies.select("nct_id", F.explode("sites").alias("country")).dropna()
     sponsors = materialize(dimension(studies, "lead_sponsor_name", "sponsor_key"))
     countries = materialize(dimension(sites, "country", "country_key"))
@@ -58,13 +68,12 @@ def star_defects(star: Star) -> DataFrame:
         (star.bridge_study_country, "country_key", 0),
         (star.bridge_study_country, "nct_id", 0),
     ]
-    keys, *others = [
+    parts = [
         table.select(F.lit(key).alias("key"), F.col(key).cast("string").alias("value"), F.lit(defines).alias("defines"))
         for table, key, defines in roles
     ]
-    for other in others:
-        keys = keys.union(other)
-    definitions = keys.dropna().groupBy("key", "value").agg(F.sum("defines").alias("n_definitions"))
+    keys = reduce(DataFrame.union, parts).dropna()
+    definitions = keys.groupBy("key", "value").agg(F.sum("defines").alias("n_definitions"))
     return definitions.where(F.col("n_definitions") != 1)
 
 

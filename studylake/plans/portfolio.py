@@ -61,9 +61,8 @@ def top_interventions_by_condition(silver: DataFrame, k: int = 5) -> DataFrame:
     # Every study also counts under a null intervention. That row is the condition's total and ranks first.
     counts = (
         silver.select(trials.condition_set(), trials.intervention_set())
-        .withColumn("condition", F.explode_outer("conditions"))
-        .dropna(subset="condition")
-        .select("condition", F.explode(F.array_append("interventions", F.lit(None).cast("string"))).alias("intervention"))
+        .withColumn("condition", F.explode("conditions"))
+        .withColumn("intervention", F.explode(F.array_append("interventions", F.lit(None).cast("string"))))
         .groupBy("condition", "intervention")
         .agg(F.count("*").alias("n_studies"))
     )
@@ -97,7 +96,7 @@ def intervention_combinations(silver: DataFrame, min_studies: int = 3, one_in: i
     baskets = materialize(silver.select(trials.intervention_set())).where(F.array_size("interventions") > 0)
     n_baskets = baskets.count()
     needed = max(min_studies, math.ceil(n_baskets / one_in))
-    # FP-growth rounds the support up to a count; half a study less keeps float error from raising that count.
+    # FP-growth takes the ceiling of support times rows; half a study less keeps float error from raising it.
     support = min(1.0, (needed - 0.5) / max(n_baskets, 1))
     found = FPGrowth(itemsCol="interventions", minSupport=support).fit(baskets).freqItemsets
     return found.where((F.array_size("items") >= 2) & (F.col("freq") >= needed)).select(

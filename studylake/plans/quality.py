@@ -63,8 +63,9 @@ def quality_violations(silver: DataFrame, as_of: date) -> DataFrame:
 
 def duplicate_registrations(silver: DataFrame) -> DataFrame:
     """The studies that share their title, lead sponsor, phase and conditions, apart from case, with another."""
-    identity = F.struct(F.lower("brief_title"), F.lower("lead_sponsor_name"), trials.phase_label(), trials.condition_set())
-    named = silver.dropna(subset=["brief_title", "lead_sponsor_name"])
+    names = ["brief_title", "lead_sponsor_name"]
+    identity = F.struct(*map(F.lower, names), trials.phase_label(), trials.condition_set())
+    named = silver.dropna(subset=names)
     studies = materialize(named.select("nct_id", F.unhex(F.sha2(F.to_json(identity), 256)).alias("identity")))
     groups = studies.groupBy("identity").agg(F.min("nct_id").alias("first_nct_id"), F.count("*").alias("group_size"))
     return lookup_join(studies, groups.where(F.col("group_size") > 1), ["identity"]).drop("identity")
@@ -77,9 +78,8 @@ def stratified_sample(silver: DataFrame, one_in: int = 20) -> DataFrame:
     how many studies each still has to give, and only buckets that give any are sorted.
     """
     studies = silver.select("nct_id", "overall_status", trials.phase_label(), F.sha2("nct_id", 256).alias("digest"))
-    studies = materialize(studies).withColumns(
-        {"stratum": F.struct("overall_status", "phase_label"), "bucket": F.substring("digest", 1, _DIGEST_BUCKET_DIGITS)}
-    )
+    bucket = F.substring("digest", 1, _DIGEST_BUCKET_DIGITS)
+    studies = materialize(studies).withColumns({"stratum": F.struct("overall_status", "phase_label"), "bucket": bucket})
     stratum = Window.partitionBy("stratum")
     taken_before = F.sum("count").over(stratum.orderBy("bucket")) - F.col("count")
     quotas = (

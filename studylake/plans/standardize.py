@@ -1,10 +1,12 @@
 """Standard names for sponsors and conditions. The work is done once per distinct spelling, not per study."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions import trials
-from studylake.functions.text import text_set
+from studylake.functions.text import ColumnOrName, clean, clean_code, text_set
 from studylake.operators.graph import connected_components
 from studylake.operators.joins import lookup_join
 from studylake.operators.spelling import deletions, one_edit_links
@@ -28,25 +30,35 @@ QUALIFIERS = (
     "unresectable",
     "untreated",
 )
-# Standard English words, each with the synonyms, inflections and translations that it replaces.
+# Standard words, each with the synonyms and inflections that it replaces.
 SYNONYMS = {
+    "breast": "mammary",
+    "cancer": "cancers malignancies malignancy neoplasm neoplasms tumor tumors tumour tumours",
+    "cell": "cells",
+    "kidney": "renal",
+    "leukemia": "leukaemia leukemias",
+    "liver": "hepatic",
+    "lung": "pulmonary",
+    "lymphoma": "lymphomas",
+    "melanoma": "melanomas",
+    "ovarian": "ovary",
+    "pancreatic": "pancreas",
+    "prostate": "prostatic",
+    "rectal": "rectum",
+    "stomach": "gastric",
+}
+# Standard words, each with its French, Spanish, German, Russian and Chinese forms.
+TRANSLATIONS = {
     "acute": "aigu aiguë aguda akute",
-    "breast": "mammary sein mama",
-    "cancer": "cancers neoplasm neoplasms tumor tumors tumour tumours malignancy malignancies cáncer krebs рак",
-    "cell": "cells cellule cellules células",
+    "breast": "sein mama",
+    "cancer": "cáncer krebs рак",
+    "cell": "cellule cellules células",
     "chronic": "chronique crónica chronische",
-    "kidney": "renal rein",
-    "leukemia": "leukaemia leukemias leucémie leucemia leukämie лейкоз 白血病",
-    "liver": "hepatic foie",
-    "lung": "pulmonary poumon pulmón",
-    "lymphoma": "lymphomas lymphome linfoma lymphom лимфома 淋巴瘤",
-    "melanoma": "melanomas mélanome melanom меланома 黑色素瘤",
+    "leukemia": "leucémie leucemia leukämie лейкоз 白血病",
+    "lung": "poumon pulmón",
+    "lymphoma": "lymphome linfoma lymphom лимфома 淋巴瘤",
+    "melanoma": "mélanome melanom меланома 黑色素瘤",
     "myeloma": "myélome mieloma myelom миелома 骨髓瘤",
-    "ovarian": "ovary ovaire",
-    "pancreatic": "pancreas pancréas",
-    "prostate": "prostatic próstata",
-    "rectal": "rectum",
-    "stomach": "gastric estomac",
 }
 # Words that only connect the parts of a name.
 CONNECTIVES = ("of", "the", "or", "à", "de", "du", "des", "la")
@@ -56,6 +68,10 @@ _STAGE = r"(?<!\S)stage ((?:0|iv|i{1,3}|[1-4])[abc]?)(?!\S)"
 # Stage numerals, short words and words with digits differ by one character on purpose.
 _CORRECTABLE = r"\A(?!(?:iv|i{1,3})[abc]?\z)\p{L}{3,40}\z"
 _TWO_TYPOS_FROM_LENGTH = 8
+_FOREIGN_WORDS = " ".join(TRANSLATIONS.values()).split()
+_STANDARD_WORDS = {
+    word: standard for table in (SYNONYMS, TRANSLATIONS) for standard, words in table.items() for word in words.split()
+}
 
 
 def sponsor_name_clusters(silver: DataFrame) -> DataFrame:
@@ -67,24 +83,72 @@ def sponsor_name_clusters(silver: DataFrame) -> DataFrame:
         F.min_by("sponsor", F.struct(-F.col("n_studies"), "sponsor")).alias("standard_name"),
         F.sum("n_studies").alias("cluster_studies"),
     )
-    return lookup_join(members, clusters, ["cluster"]).select("sponsor", "n_studies", "standard_name", "cluster_studies")
+    named = lookup_join(members, clusters, ["cluster"])
+    return named.select("sponsor", "n_studies", "standard_name", "cluster_studies")
 
 
-def _words(text: Column) -> Column:
+def condition_names(silver: DataFrame, typo_ratio: int = 10) -> DataFrame:
+    """Each folded `condition` with its `standard_name`, its `stage` and `qualifiers`, and its `n_studies`.
+
+    Typos are corrected from the data's own vocabulary. Stage and qualifiers are split off, synonyms and
+    translations replaced and the words sorted. Conditions that then agree take their commonest English wording.
+    """
+    conditions = materialize(
+        silver.select(F.explode(trials.condition_set()).alias("condition"))
+        .groupBy("condition")
+        .agg(F.count("*").alias("n_studies"))
+        .withColumn("words", _words("condition"))
+    )
+    parsed = materialize(
+        _with_corrected_text(conditions, _corrections(_spellings(conditions), typo_ratio))
+        .withColumn("disease", _words(F.regexp_replace("text", f"{_STAGE}|{_QUALIFIER}", " ")))
+        .withColumn("meaning", F.coalesce(_meaning("disease"), "condition"))
+    )
+    is_plain = (F.col("disease") == F.col("words")) | (F.array_size("disease") == 0)
+    is_foreign = F.arrays_overlap("disease", F.lit(_FOREIGN_WORDS))
+    wording = (
+        F.when(is_foreign, F.col("meaning")).when(is_plain, F.col("condition")).otherwise(F.array_join("disease", " "))
+    )
+    names = parsed.groupBy("meaning").agg(
+        F.min_by(wording, F.struct(is_foreign, ~is_plain, -F.col("n_studies"), "condition")).alias("standard_name")
+    )
+    return lookup_join(parsed, names, ["meaning"]).select(
+        "condition",
+        "standard_name",
+        clean_code(F.regexp_extract("text", _STAGE, 1)).alias("stage"),
+        clean(F.array_join(text_set(F.regexp_extract_all("text", F.lit(_QUALIFIER))), ", ")).alias("qualifiers"),
+        "n_studies",
+    )
+
+
+def standard_conditions(silver: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per study and distinct condition, with what `condition_names` says about it."""
+    conditions = silver.select("nct_id", F.explode(trials.condition_set()).alias("condition"))
+    named = lookup_join(conditions, names, ["condition"], "left")
+    return named.select("nct_id", "condition", "standard_name", "stage", "qualifiers")
+
+
+def _words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}+]+"), 0)
 
 
-def _corrections(conditions: DataFrame, typo_ratio: int) -> DataFrame:
-    """Each misspelt `word` with its `correction`: a near word, or run-together pair, `typo_ratio` times as common.
+def _meaning(words: str) -> Column:
+    """The standard form of each word that is no connective, sorted and joined; null without any."""
+    table = F.from_json(F.lit(json.dumps(_STANDARD_WORDS)), "map<string, string>")
+    standard = F.transform(words, lambda word: F.coalesce(F.try_element_at(table, word), word))
+    return clean(F.array_join(text_set(F.array_except(standard, F.lit(list(CONNECTIVES)))), " "))
 
-    Two spellings within two edits can be cut down to the same text by deleting characters. Only the commonest
-    spelling of each such text is offered as a correction, so no spellings are paired up.
+
+def _spellings(conditions: DataFrame) -> DataFrame:
+    """Each `phrase` of one or two words with its `uses`, its letters as one `word`, and every `cut` of those.
+
+    A cut is what remains after deleting up to one character, or up to two from a long single word.
     """
     words = conditions.select("n_studies", "words", F.posexplode("words").alias("index", "word"))
     phrases = F.array("word", F.concat("word", F.lit(" "), F.get("words", F.col("index") + 1)))
-    cut_twice = F.flatten(F.transform(deletions("word"), lambda shorter: deletions(shorter)))
     is_long_word = (F.col("word") == F.col("phrase")) & (F.length("word") >= _TWO_TYPOS_FROM_LENGTH)
-    spellings = materialize(
+    cut_twice = F.flatten(F.transform(deletions("word"), deletions))
+    return materialize(
         words.select(F.explode(phrases).alias("phrase"), "n_studies")
         .groupBy("phrase")
         .agg(F.sum("n_studies").alias("uses"))
@@ -92,61 +156,32 @@ def _corrections(conditions: DataFrame, typo_ratio: int) -> DataFrame:
         .where(F.col("word").rlike(_CORRECTABLE))
         .withColumn("cut", F.explode(F.array_distinct(F.when(is_long_word, cut_twice).otherwise(deletions("word")))))
     )
+
+
+def _corrections(spellings: DataFrame, typo_ratio: int) -> DataFrame:
+    """Each misspelt `word` with its `correction`: a near word, or run-together pair, `typo_ratio` times as common.
+
+    Near spellings share a cut. Only the commonest spelling of each cut is offered, so none are paired up.
+    """
     commonest = spellings.groupBy("cut").agg(F.max(F.struct("uses", "word", "phrase")).alias("offer"))
-    allowed_edits = F.when(F.length("offer.word") >= _TWO_TYPOS_FROM_LENGTH, 2).otherwise(1)
-    is_near = F.when(F.col("offer.word") == F.col("offer.phrase"), allowed_edits).otherwise(0) >= F.levenshtein(
-        "word", "offer.word"
+    allowed_edits = (
+        F.when(F.col("offer.word") != F.col("offer.phrase"), 0)
+        .when(F.length("offer.word") < _TWO_TYPOS_FROM_LENGTH, 1)
+        .otherwise(2)
     )
+    unlisted = spellings.where((F.col("word") == F.col("phrase")) & ~F.col("word").isin(*_STANDARD_WORDS))
     return (
-        lookup_join(spellings.where(F.col("word") == F.col("phrase")), commonest, ["cut"])
-        .where((F.col("offer.uses") >= typo_ratio * F.col("uses")) & is_near)
+        lookup_join(unlisted, commonest, ["cut"])
+        .where(F.col("offer.uses") >= typo_ratio * F.col("uses"))
+        .where(F.levenshtein("word", "offer.word") <= allowed_edits)
         .groupBy("word")
         .agg(F.max("offer")["phrase"].alias("correction"))
     )
 
 
-def condition_names(silver: DataFrame, typo_ratio: int = 10) -> DataFrame:
-    """Each folded `condition` with its `standard_name`, its `stage` and `qualifiers`, and its `n_studies`.
-
-    Typos are corrected from the data's own vocabulary. Stage and qualifiers are split off, synonyms and
-    translations replaced and the words sorted. Conditions that then agree take their commonest plain wording.
-    """
-    conditions = silver.select(F.explode(trials.condition_set()).alias("condition"))
-    conditions = conditions.groupBy("condition").agg(F.count("*").alias("n_studies"))
-    conditions = materialize(conditions.withColumn("words", _words(F.col("condition"))))
-
+def _with_corrected_text(conditions: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Add `text`: the condition's words, corrected and joined by single spaces."""
     words = conditions.select("*", F.posexplode_outer("words").alias("index", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("index", F.coalesce("correction", "word").alias("word"))))
-    standard_words = F.str_to_map(
-        F.lit(",".join(f"{word}:{standard}" for standard, others in SYNONYMS.items() for word in others.split()))
-    )
-    meaning = F.transform("disease", lambda word: F.coalesce(F.try_element_at(standard_words, word), word))
-    parsed = materialize(
-        lookup_join(words, _corrections(conditions, typo_ratio), ["word"], "left")
-        .groupBy(*conditions.columns)
-        .agg(F.array_join(in_order["word"], " ").alias("text"))
-        .withColumn("disease", _words(F.regexp_replace("text", f"{_STAGE}|{_QUALIFIER}", " ")))
-        .withColumn("meaning", F.array_join(text_set(F.array_except(meaning, F.lit(list(CONNECTIVES)))), " "))
-        .withColumn("meaning", F.coalesce(F.nullif("meaning", F.lit("")), "condition"))
-    )
-
-    is_plain = (F.col("disease") == F.col("words")) | (F.array_size("disease") == 0)
-    wording = F.when(is_plain, F.col("condition")).otherwise(F.array_join("disease", " "))
-    names = parsed.groupBy("meaning").agg(
-        F.min_by(wording, F.struct(~is_plain, -F.col("n_studies"), "condition")).alias("standard_name")
-    )
-    qualifiers = F.array_join(text_set(F.regexp_extract_all("text", F.lit(_QUALIFIER))), ", ")
-    return lookup_join(parsed, names, ["meaning"]).select(
-        "condition",
-        "standard_name",
-        F.nullif(F.upper(F.regexp_extract("text", _STAGE, 1)), F.lit("")).alias("stage"),
-        F.nullif(qualifiers, F.lit("")).alias("qualifiers"),
-        "n_studies",
-    )
-
-
-def standard_conditions(silver: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per study and distinct condition, with what `condition_names` says about it."""
-    conditions = silver.select("nct_id", F.explode(trials.condition_set()).alias("condition"))
-    named = lookup_join(conditions, names, ["condition"], "left")
-    return named.select("nct_id", "condition", "standard_name", "stage", "qualifiers")
+    corrected = lookup_join(words, corrections, ["word"], "left").groupBy(*conditions.columns)
+    return corrected.agg(F.array_join(in_order["word"], " ").alias("text"))

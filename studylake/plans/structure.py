@@ -1,6 +1,6 @@
 """What the JSON really looks like: members, types and sizes, and where they leave the declared schema."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,8 @@ from studylake.functions.variant import DOCUMENT, JsonValue, with_document
 from studylake.plans.pages import INPUT_ORDER, STUDY, STUDY_LIST, good_pages
 from studylake.schema import MODULES, STUDY_SCHEMA
 
+_ROOT = "$"
+_TYPE_CHECK = "struct<path: string, found_type: string, expected_type: string>"
 _STUDY_LEVELS = {"study": STUDY, "protocolSection": STUDY["protocolSection"]}
 
 
@@ -22,7 +24,7 @@ def _module_levels(modules: Sequence[str]) -> dict[str, JsonValue]:
 
 def _describe(rows: DataFrame, ids: Sequence[str], parents: dict[str, JsonValue], detail: bool) -> DataFrame:
     """Describe the direct members of each parent: one by one with `detail`, else summed up by name and type."""
-    objects = [F.struct(F.lit(name).alias("parent"), value.members().alias("members")) for name, value in parents.items()]
+    objects = [F.struct(F.lit(name).alias("parent"), at.members().alias("members")) for name, at in parents.items()]
     value = JsonValue("value")
     kind = F.col("json_type")
     members = (
@@ -90,27 +92,31 @@ def schema_drift(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _mismatches(value: JsonValue, declared: DataType, path: str) -> list[Column]:
-    """Arrays of the mistyped values at and beneath `value`. Beneath a mistyped value everything is absent."""
+def _type_checks(value: JsonValue, declared: DataType, path: str) -> Iterator[Column]:
+    """Arrays of (path, found_type, expected_type) for `value` and for all that is declared beneath it."""
     expected = "object" if isinstance(declared, StructType) else declared.typeName()
-    found = value.json_type() if path else F.coalesce(value.json_type(), F.lit("unreadable"))
-    entry = F.struct(F.lit(path or "$").alias("path"), found.alias("found_type"), F.lit(expected).alias("expected_type"))
-    arrays = [F.filter(F.array(entry), lambda check: ~check["found_type"].isin(expected, *["null"] * bool(path)))]
+    found = F.coalesce(value.json_type(), F.lit("unreadable")) if path == _ROOT else value.json_type()
+    yield F.array(F.struct(F.lit(path), found, F.lit(expected)).cast(_TYPE_CHECK))
     if isinstance(declared, StructType):
         for field in declared:
-            arrays += _mismatches(value[field.name], field.dataType, f"{path}.{field.name}".lstrip("."))
+            yield from _type_checks(value[field.name], field.dataType, f"{path}.{field.name}".removeprefix(f"{_ROOT}."))
     elif isinstance(declared, ArrayType):
 
-        def in_element(element: Column) -> Column:
-            return F.concat(*_mismatches(JsonValue(element), declared.elementType, f"{path}[]"))
+        def of_element(element: Column) -> Column:
+            return F.concat(*_type_checks(JsonValue(element), declared.elementType, f"{path}[]"))
 
-        arrays.append(F.coalesce(F.flatten(F.transform(value.elements(), in_element)), F.array()))
-    return arrays
+        yield F.coalesce(F.flatten(F.transform(value.elements(), of_element)), F.array())
 
 
 @cache
 def _violations() -> Column:
-    return F.array_distinct(F.concat(*_mismatches(DOCUMENT, STUDY_SCHEMA, "")))
+    """An absent value has no type and so fails no check. Beneath a mistyped value, everything is absent."""
+
+    def has_failed(check: Column) -> Column:
+        is_allowed_null = (check["found_type"] == "null") & (check["path"] != _ROOT)
+        return (check["found_type"] != check["expected_type"]) & ~is_allowed_null
+
+    return F.array_distinct(F.filter(F.concat(*_type_checks(DOCUMENT, STUDY_SCHEMA, _ROOT)), has_failed))
 
 
 def with_type_violations(rows: DataFrame, text: str) -> DataFrame:

@@ -95,7 +95,8 @@ def site_changes(spark: SparkSession, data: str) -> DataFrame:
 
 SITE_CHANGES_SQL = f"""WITH {STORED},
 sites AS (
-    SELECT DISTINCT * FROM (SELECT record_id AS id, unnest(facilities) AS facility, unnest(countries) AS country FROM stored)
+    SELECT DISTINCT *
+    FROM (SELECT record_id AS id, unnest(facilities) AS facility, unnest(countries) AS country FROM stored)
     WHERE facility IS NOT NULL
 ),
 steps AS (

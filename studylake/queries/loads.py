@@ -77,7 +77,8 @@ def record_ids(spark: SparkSession, data: str) -> DataFrame:
 RECORD_IDS_SQL = f"""WITH {FETCHED},
 numbered AS (
     SELECT nct_id, page_id, position,
-        row_number() OVER (ORDER BY page_id, position) + (SELECT coalesce(max(record_id), 0) FROM raw_studies) AS record_id
+        row_number() OVER (ORDER BY page_id, position)
+            + (SELECT coalesce(max(record_id), 0) FROM raw_studies) AS record_id
     FROM fetched
 )
 SELECT * FROM numbered WHERE nct_id <> '' QUALIFY record_id = min(record_id) OVER (PARTITION BY nct_id)"""
@@ -85,7 +86,8 @@ SELECT * FROM numbered WHERE nct_id <> '' QUALIFY record_id = min(record_id) OVE
 
 def load_outcomes(spark: SparkSession, data: str) -> DataFrame:
     """Whether a load inserts each delivery, or skips it as keyless, already stored or repeated."""
-    routed = ingest.route_deliveries(inputs.feed(spark, data), inputs.bronze(spark, data), scratch_folder(spark, "routed"))
+    folder = scratch_folder(spark, "routed")
+    routed = ingest.route_deliveries(inputs.feed(spark, data), inputs.bronze(spark, data), folder)
     return routed.select("delivery_id", "ingestion_run_id", "nct_id", "outcome")
 
 

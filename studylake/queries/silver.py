@@ -56,8 +56,8 @@ SILVER_CHILDREN_SQL = f"""WITH {STORED}
 SELECT nct_id, kind, generate_subscripts(names, 1)::INT AS ordinal, unnest(names) AS name, unnest(details) AS detail
 FROM silver, LATERAL (VALUES
     ('phase', phases, []), ('condition', conditions, []), ('keyword', keywords, []),
-    ('collaborator', collaborator_names, collaborator_classes), ('intervention', intervention_names, intervention_types),
-    ('location', facilities, countries)
+    ('collaborator', collaborator_names, collaborator_classes),
+    ('intervention', intervention_names, intervention_types), ('location', facilities, countries)
 ) lists(kind, names, details)"""
 
 

@@ -5,6 +5,10 @@ def _clean(text: str) -> str:
     return f"nullif(trim({text}, ' ' || chr(9) || chr(10) || chr(13)), '')"
 
 
+def _code(text: str) -> str:
+    return f"upper({_clean(text)})"
+
+
 def _date(text: str) -> str:
     text = _clean(text)
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{4}}(-[0-9]{{2}}){{0,2}}') AND {text} NOT LIKE '0000%'
@@ -56,10 +60,6 @@ def _members(doc: str) -> str:
     return ",\n".join(columns) + " AS has_results"
 
 
-def _code(text: str) -> str:
-    return f"upper({_clean(text)})"
-
-
 _KEYS = f"""{_text("identificationModule.nctId")} AS nct_id,
     {_text("statusModule.lastUpdatePostDateStruct.date")} AS source_updated_at,
     {_date("source_updated_at")} AS update_date"""
@@ -108,8 +108,8 @@ stored AS (
         (extracted_at AT TIME ZONE 'UTC')::DATE AS load_date,
         len([t FOR t IN [raw_status_verified_date, raw_start_date, raw_primary_completion_date, raw_completion_date,
             source_updated_at] IF {_clean("t")} IS NOT NULL AND {_date("t")} IS NULL])::INT AS n_bad_dates,
-        coalesce(overall_status IN
-            ('RECRUITING', 'NOT_YET_RECRUITING', 'ENROLLING_BY_INVITATION', 'ACTIVE_NOT_RECRUITING'), false) AS is_active,
+        coalesce(overall_status, '') IN
+            ('RECRUITING', 'NOT_YET_RECRUITING', 'ENROLLING_BY_INVITATION', 'ACTIVE_NOT_RECRUITING') AS is_active,
         list_distinct([lower(t) FOR t IN conditions || keywords]) AS terms,
         len([t FOR t IN conditions || keywords IF contains(lower(t), 'lymphoma')]) > 0 AS is_lymphoma,
         coalesce(nullif(array_to_string(list_sort(list_distinct(phases)), '/'), ''), 'UNSPECIFIED') AS phase_label,

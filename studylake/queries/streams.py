@@ -75,7 +75,8 @@ def stream_active_countries(spark: SparkSession, data: str) -> DataFrame:
 STREAM_ACTIVE_COUNTRIES_SQL = f"""WITH {STORED}, {DELIVERED},
 holding AS (
     FROM (FROM silver UNION ALL BY NAME FROM keyed)
-    QUALIFY row_number() OVER (PARTITION BY nct_id ORDER BY update_date DESC NULLS LAST, delivery_id DESC NULLS LAST) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY nct_id ORDER BY update_date DESC NULLS LAST, delivery_id DESC NULLS LAST) = 1
 )
 SELECT country, count(DISTINCT nct_id) AS n_studies, count(*) AS n_sites
 FROM (SELECT nct_id, overall_status, unnest(countries) AS country FROM holding)

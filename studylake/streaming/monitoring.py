@@ -72,6 +72,7 @@ def feed_gaps(feed: DataFrame, folder: str, hours: int = 26) -> StreamJob:
 
     def list_gaps(batch: DataFrame, _: int) -> None:
         pauses = batch.select(F.lag("last").over(Window.orderBy("first")), "first").toDF("gap_start", "gap_end")
-        table.replace(pauses.where(micros > hours * _MICROS_PER_HOUR).withColumn("gap_hours", micros / _MICROS_PER_HOUR))
+        gaps = pauses.where(micros > hours * _MICROS_PER_HOUR)
+        table.replace(gaps.withColumn("gap_hours", micros / _MICROS_PER_HOUR))
 
     return StreamJob(periods, folder, list_gaps, table.read, output_mode="complete")

@@ -78,8 +78,8 @@ def active_countries(feed: DataFrame, silver: DataFrame, folder: str) -> StreamJ
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         offered = materialize(batch.groupBy("nct_id").agg(F.max("version").alias("version")), spark)
         held = holding.read().join(offered, "nct_id", "left_semi").withColumnRenamed("version", "held")
-        winners = offered.join(held, "nct_id", "left").where(F.col("held").isNull() | (F.col("version") > F.col("held")))
-        winners = materialize(winners)
+        wins = F.col("held").isNull() | (F.col("version") > F.col("held"))
+        winners = materialize(offered.join(held, "nct_id", "left").where(wins))
         totals = (
             counts.read()
             .union(_country_counts(winners, "version", 1))

@@ -304,7 +304,8 @@ def payload_type_violations(result, data):
                 yield from violations(element, declared[0], f"{path}[]")
 
     declared = {"protocolSection": _MODULES, "hasResults": bool}
-    assert_rows(result, {(s.delivery_id, *each) for s in data.delivered for each in violations(s.payload, declared, "")})
+    expected = {(s.delivery_id, *each) for s in data.delivered for each in violations(s.payload, declared, "")}
+    assert_rows(result, expected)
 
 
 @check
@@ -316,7 +317,7 @@ def intervention_combinations(result, data):
 
 
 def _links(data: Tables) -> dict[str, Counter]:
-    links = {name: Counter() for study in data.current.values() for name in {study.sponsor, *study.collaborators} if name}
+    links = {name: Counter() for s in data.current.values() for name in {s.sponsor, *s.collaborators} if name}
     for study in data.current.values():
         for partner in study.collaborators - {study.sponsor} if study.sponsor else ():
             links[study.sponsor][partner] += 1
@@ -396,7 +397,7 @@ def sponsor_name_clusters(result, data):
 def nearest_sets(sets: dict[str, set], k: int, threshold: float) -> list[tuple]:
     rows = []
     for item, terms in sets.items():
-        scored = [(-len(terms & theirs) / len(terms | theirs), other) for other, theirs in sets.items() if other != item]
+        scored = [(-len(terms & sets[other]) / len(terms | sets[other]), other) for other in sets if other != item]
         best = sorted(each for each in scored if -each[0] >= threshold)[:k]
         rows += [(item, other, -score, rank) for rank, (score, other) in enumerate(best, start=1)]
     return rows
@@ -414,7 +415,8 @@ def approx_coverage_by_run(result, data):
     assert sorted(row.ingestion_run_id for row in rows) == sorted({row.ingestion_run_id for row in data.stored})
     for run, n_rows, *estimates in rows:
         seen = [row for row in data.stored if row.ingestion_run_id <= run]
-        distinct = [{s.nct_id for s in seen}, {s.sponsor for s in seen} - {None}, {f for s in seen for f in s.facilities}]
+        facilities = {facility for study in seen for facility in study.facilities}
+        distinct = [{study.nct_id for study in seen}, {study.sponsor for study in seen} - {None}, facilities]
         assert n_rows == len(seen)
         assert all(abs(n - len(true)) <= max(2, 0.05 * len(true)) for n, true in zip(estimates, distinct))
 
@@ -468,8 +470,8 @@ def early_stop_risk(result, data):
 
 @check
 def duration_prediction(result, data):
-    rows = result.collect()
-    expected = [(s.nct_id, s.duration if s.status == "COMPLETED" else None, _is_held_out(s)) for s in data.current.values()]
+    rows, studies = result.collect(), data.current.values()
+    expected = [(s.nct_id, s.duration if s.status == "COMPLETED" else None, _is_held_out(s)) for s in studies]
     assert_rows([row[:3] for row in rows], expected)
     known = grouped((row for row in rows if row.actual_days is not None), lambda row: row.held_out)
     assert all(0 <= row.predicted_days < math.inf if known[False] else row.predicted_days is None for row in rows)

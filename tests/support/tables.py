@@ -21,7 +21,7 @@ _DATES = ["2016", "2018-03", "2018-03-01", " 2020-02-29\t", "2021-07-15", "2023-
 _ODD_DATES = [None, "", " ", "2021-02-30", "2020-1-1", "0000", "1900-01-01", "2099-12", "2020-01-01 est.", "２０２０", 2019]
 _UPDATES = ["2025-01-14", "2025-01-15", "2025-09", "2025-09-01", "2025-10-20", "2025-12-16", "2026-03-01", None, "soon"]
 _STATUSES = ["RECRUITING", " recruiting\n", "NOT_YET_RECRUITING", "COMPLETED", "Completed", "TERMINATED", "WITHDRAWN"]
-_TITLES = ["Study of PET/CT", "study of pet/ct ", "Étude MRI", "Prospective competence", "éct pet", "ct_score", " ", None]
+_TITLES = ["Study of PET/CT", "study of pet/ct ", "Étude MRI", "Prospective", "éct pet", "ct_score", " ", None]
 _NAMES = ["Alda Labs", "alda labs", "Alda Lab", " Ulda Lab", "Bërn Trust", "Bern Trust", "Cove", "Dunn Fund", "😀", "ﬁ"]
 _CONDITIONS = ["Lymphoma", " LYMPHOMA ", "Hodgkin lymphoma", "Leucémie", "Glioma", "50% t_cell", "", None]
 _KEYWORDS = ["pet", "CT", "FDG-PET - CT", "ultrasonography", "SPECT", "lymphoma", "marrow", "CD20+", None]

@@ -31,7 +31,7 @@ def test_case_follows_unicode(spark):
 
 def test_dates_may_be_partial_but_must_be_in_the_calendar(spark):
     good = {"2020-02-29": date(2020, 2, 29), " 2020-03\n": date(2020, 3, 1), "0001": date(1, 1, 1)}
-    bad = ["2021-02-29", "2020-13", "0000", "2020-1-1", "20200101", "2020-01-01T00:00", "2020 ", "２０２０", "soon"]
+    bad = ["2021-02-29", "2020-13", "0000", "2020-1-1", "20200101", "2020-01-01T00:00", "2020\u2028", "２０２０", "soon"]
     assert_maps(spark, read_date("text"), good | dict.fromkeys([*bad, "", None]))
     assert_maps(spark, is_bad_date("text"), dict.fromkeys([*good, " ", None], False) | dict.fromkeys(bad, True))
 
@@ -42,17 +42,20 @@ def test_sets_sort_by_code_point(spark):
 
 
 def test_only_exactly_one_json_value_is_parsed(spark):
-    unreadable = ["", " ", "{", "{} x", "{} {}", "{},{}", "{}]", "{},0]", "{'a':1}", '{"a":NaN}', '{"a":1,}', "﻿{}"]
+    unreadable = ["", " ", "{", "{} x", "{} {}", "{},{}", "{}]", "{},0]"]
+    unreadable += ["{'a':1}", '{"a":NaN}', '{"a":1,}', "\ufeff{}"]
     assert_maps(spark, DOCUMENT.json_type(), dict.fromkeys([*unreadable, None]) | {" {}\r\n": "object"})
 
 
 def test_json_types(spark):
-    kinds = {"[]": "array", '"1"': "string", "true": "boolean", "null": "null", "-0": "integer", str(2**63 - 1): "integer"}
+    kinds = {"[]": "array", '"1"': "string", "true": "boolean", "null": "null"}
+    kinds |= dict.fromkeys(["-0", str(2**63 - 1)], "integer")
     assert_maps(spark, DOCUMENT.json_type(), kinds | dict.fromkeys(["1.0", "1e2", str(2**63)], "float"))
 
 
 def test_member_names_are_case_sensitive_and_the_last_repeat_counts(spark):
-    assert_maps(spark, DOCUMENT["a"].read("string"), {'{"a":"x","a":"y"}': "y", '{"a":"x","a":null}': None, '{"A":1}': None})
+    values = {'{"a":"x","a":"y"}': "y", '{"a":"x","a":null}': None, '{"A":1}': None}
+    assert_maps(spark, DOCUMENT["a"].read("string"), values)
     assert_maps(spark, DOCUMENT.n_members(), {'{"a":1,"a":2,"b":null}': 2, "{}": 0, "[1]": None})
 
 

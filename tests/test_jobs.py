@@ -93,7 +93,8 @@ def test_an_incremental_load_resumes_with_the_result_of_an_unbroken_one(spark, b
 
 
 def test_a_merge_replaces_children_whole_and_survives_a_stop(spark, tmp_path):
-    stored = [bronze_row(n, "r1", nct_id=i, last_update_date="2020", locations=sites("X", "Y")) for n, i in enumerate("ABC")]
+    old = {"last_update_date": "2020", "locations": sites("X", "Y")}
+    stored = [bronze_row(number, "r1", nct_id=nct_id, **old) for number, nct_id in enumerate("ABC")]
     feed = [
         delivery(1, "r2", nct_id="A", last_update_date="2020-01-01"),
         delivery(2, "r2", nct_id="B", last_update_date="2021", locations=sites("Z")),
@@ -135,17 +136,21 @@ def test_gold_is_not_published_from_silver_with_repeated_ids(spark, bronze, tmp_
 
 
 def test_dimension_keys_stay_the_same_when_other_values_arrive(spark, tmp_path):
-    rows = [bronze_row(n, "r1", nct_id=name, lead_sponsor_name=name, locations=sites(name)) for n, name in enumerate("MA")]
-    small, large = (
-        flatten_star(gold.build_star(silver_studies(spark.createDataFrame(part, BRONZE_SCHEMA)), str(tmp_path))).collect()
-        for part in (rows[:1], rows)
-    )
+    def build(names: str) -> list:
+        rows = [bronze_row(1, "r1", nct_id=name, lead_sponsor_name=name, locations=sites(name)) for name in names]
+        star = gold.build_star(silver_studies(spark.createDataFrame(rows, BRONZE_SCHEMA)), str(tmp_path))
+        return flatten_star(star).collect()
+
+    small, large = build("M"), build("AM")
     assert len(large) == 2 and small[0] in large
 
 
 def test_coverage_adds_new_rows_without_rereading_history(spark, tmp_path):
     first = [bronze_row(1, "r1", nct_id="A", lead_sponsor_name="S"), bronze_row(2, "r1", nct_id="B")]
-    later = [bronze_row(3, "r1", nct_id="C"), bronze_row(4, "r2", nct_id="A", lead_sponsor_name="T", locations=sites("X"))]
+    later = [
+        bronze_row(3, "r1", nct_id="C"),
+        bronze_row(4, "r2", nct_id="A", lead_sponsor_name="T", locations=sites("X")),
+    ]
     gold.update_coverage(spark.createDataFrame(first, BRONZE_SCHEMA), str(tmp_path))
     coverage = gold.update_coverage(spark.createDataFrame(first[1:] + later, BRONZE_SCHEMA), str(tmp_path))
     assert_rows(coverage, [("r1", 3, 3, 1, 0), ("r2", 4, 3, 2, 1)])

@@ -27,7 +27,7 @@ def hot_rows(spark, n: int):
 def test_sliced_groups_give_the_result_of_a_plain_window(spark, as_if_large):
     dice = random.Random(0)
     orders = dice.sample(range(-100, 100), 150) + [10**15 + step for step in range(150)]
-    data = [(dice.choice(["hot", "hot", None, str(order % 40)]), order, dice.choice([None, *range(9)])) for order in orders]
+    data = [(dice.choice(["hot", "hot", None, str(at % 40)]), at, dice.choice([None, *range(9)])) for at in orders]
     rows = spark.createDataFrame(data, "key string, place bigint, value int")
     window = Window.partitionBy("key").orderBy("place")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -87,7 +87,8 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 
 
 def test_shortest_paths_go_through_the_least_nearer_neighbour(spark):
-    links = spark.createDataFrame(list(map(tuple, ["ob", "oa", "ab", "ac", "bc", "cd", "xy"])), "source string, target string")
+    pairs = list(map(tuple, ["ob", "oa", "ab", "ac", "bc", "cd", "xy"]))
+    links = spark.createDataFrame(pairs, "source string, target string")
     paths = graph.shortest_paths(spark.createDataFrame([("o",)], "node string"), graph.both_ways(links))
     assert_rows(paths, [("o", 0, None), ("a", 1, "o"), ("b", 1, "o"), ("c", 2, "a"), ("d", 3, "c")])
 
@@ -109,5 +110,5 @@ def test_nearest_sets_are_exact_for_short_and_long_sets_and_copies(spark, thresh
     for number in range(200):
         kept = {term for term in dice.choice(stems) if dice.random() < 0.85}
         sets[f"item{number:03d}"] = kept | {dice.choice([*vocabulary[:8], f"own{number}"])}
-    items = spark.createDataFrame([(item, list(terms)) for item, terms in sets.items()], "item string, terms array<string>")
+    items = spark.createDataFrame([(item, list(terms)) for item, terms in sets.items()], ["item", "terms"])
     assert_rows(most_similar(items, 3, threshold), brute_force.nearest_sets(sets, 3, threshold))

@@ -1,7 +1,10 @@
 """Analyses on made-up studies whose results are worked out by hand, and the shape of the main physical plans."""
 
+import io
+import re
+from contextlib import redirect_stdout
+
 import pytest
-from pyspark.sql import functions as F
 
 from studylake.models.metrics import area_under_roc
 from studylake.models.predictors import early_stop_risk, phase_imputation
@@ -23,9 +26,9 @@ def studies(spark, *members: dict):
 
 def shuffled_columns(result) -> set[str]:
     """The names of all columns that enter a shuffle in the plan of `result`."""
-    nodes = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
-    inputs_of_shuffles = [node.split("\n")[1] for node in nodes.split("\n\n") if node.split("\n")[0].endswith(") Exchange")]
-    return {column.split("#")[0] for line in inputs_of_shuffles for column in line.split(": [")[1].split(", ")}
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan.getvalue()))))
 
 
 def test_a_large_history_gives_the_same_silver(spark, hot_data, as_if_large):
@@ -59,16 +62,19 @@ def test_many_saved_searches_are_matched_by_an_equi_join(spark, odd_data, as_if_
 def test_members_can_be_described_one_by_one(spark):
     pages = spark.createDataFrame([(1, START, None, 200, '{"studies": [1, 2], "n": 2.5, "x": null}')], PAGE_SCHEMA)
     described = structure.envelope_shape(pages, detail=True).select("page_id", "field", "json_type", "size", "value")
-    assert_rows(described, [(1, "studies", "array", 2, None), (1, "n", "float", None, "2.5"), (1, "x", "null", None, None)])
+    expected = [(1, "studies", "array", 2, None), (1, "n", "float", None, "2.5"), (1, "x", "null", None, None)]
+    assert_rows(described, expected)
 
 
 def test_conditions_get_standard_names(spark):
-    common = ["Breast Cancer", "B-Cell Lymphoma", "Lymphoma", "Recurrent Glioma", "Lung Cancer (Stage III)", "Rectal Cancer"]
+    common = ["Breast Cancer", "B-Cell Lymphoma", "Lymphoma", "Rectal Cancer"]
+    common += ["Recurrent Glioma", "Lung Cancer (Stage III)"]
     expected = {
         "Breast Neoplasms": ("breast cancer", None, None),
         "Cancer of the\xa0Breast.": ("breast cancer", None, None),
         "Stage IV breastcancer": ("breast cancer", "IV", None),
         "Lymphome à cellules B": ("b-cell lymphoma", None, None),
+        "Leucémie aiguë": ("acute leukemia", None, None),
         "T-Cell Lymphoma": ("t-cell lymphoma", None, None),
         "High-Risk Childhood 淋巴瘤": ("lymphoma", None, "childhood, high risk"),
         "Recurent lyphma": ("lymphoma", None, "recurrent"),
@@ -105,7 +111,7 @@ def test_sites_link_to_one_facility_in_their_country_or_to_none(spark):
             for name, places in sites.items()
         ],
     )
-    listed = spark.createDataFrame(directory, "facility_id int, name string, country string, beds int, is_teaching boolean")
+    listed = spark.createDataFrame(directory, ["facility_id", "name", "country", "beds", "is_teaching"])
     expected = [
         ("spelt otherwise, twice", 2, 2, 0, 1, 1, 100),
         ("typo", 2, 2, 1, 2, 1, 120),
@@ -130,4 +136,4 @@ def test_held_out_studies_are_never_learned_from(spark, tmp_path):
         trial | {"nct_id": "A5", "overall_status": "TERMINATED", "phases": ["PHASE3"]},
     )
     assert_rows(early_stop_risk(table, str(tmp_path / "risk")).select("risk"), [(0.5,)] * 2)
-    assert_rows(phase_imputation(table, str(tmp_path / "phase")).select(F.col("predicted_phase")), [("PHASE1",)] * 2)
+    assert_rows(phase_imputation(table, str(tmp_path / "phase")).select("predicted_phase"), [("PHASE1",)] * 2)

@@ -78,8 +78,9 @@ def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_time(spark, tmp_pat
         table.upsert(spark.createDataFrame(rows, "key string, value int"), batch_id)
     table.upsert(spark.createDataFrame([("replayed", 0)], "key string, value int"), 3)
     assert_rows(table.read(), [("a", 8), ("b", 3), (None, 7), ("c", 9)])
-    assert_rows(read_published(spark, str(tmp_path)), table.read().collect())
     assert len(table.superseded()) == 3
+    with pytest.raises(ValueError, match="keys must be given"):
+        read_published(spark, str(tmp_path))
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
@@ -96,7 +97,8 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(
 @pytest.fixture(scope="module")
 def filled(spark, tmp_path_factory):
     table = bronze_create(spark, f"b{uuid.uuid4().hex}.raw", str(tmp_path_factory.mktemp("bronze") / "it's here"))
-    table.append(spark.createDataFrame([bronze_row(7, "r1", nct_id="A"), bronze_row(9, "r1", nct_id="a ")], BRONZE_SCHEMA))
+    rows = [bronze_row(7, "r1", nct_id="A"), bronze_row(9, "r1", nct_id="a ")]
+    table.append(spark.createDataFrame(rows, BRONZE_SCHEMA))
     return table
 
 

@@ -64,7 +64,10 @@ def test_feed_jobs_ignore_order_redeliveries_and_replays(spark, odd_data, arriva
 def test_page_jobs_survive_a_replay(spark, bronze, arrivals, tmp_path):
     def new_jobs() -> list[StreamJob]:
         stream = landing.stream_pages(spark, arrivals)
-        return [pages.incremental_stream(stream, bronze, f"{tmp_path}/load"), pages.fetch_health(stream, f"{tmp_path}/health")]
+        return [
+            pages.incremental_stream(stream, bronze, f"{tmp_path}/load"),
+            pages.fetch_health(stream, f"{tmp_path}/health"),
+        ]
 
     landing.save_pages(spark.createDataFrame([page(1, study(nct_id="A")), page(2, status=500)], PAGE_SCHEMA), arrivals)
     for job in new_jobs():
