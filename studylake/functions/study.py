@@ -1,69 +1,84 @@
 """The members of a study as columns, either as the source gave them or cleaned and typed.
 
-Each member is its own expression, so a query extracts only the members that it selects.
+A study is JSON text everywhere: in a page, in the feed and in Bronze. Callers name the members that they need,
+and only those are extracted. The names and their places in the JSON are `studylake.schema.MEMBER_PATHS`.
 """
 
-from functools import cache
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StructType, VariantType
 
+from studylake.functions.parsing import DOCUMENT, with_struct
 from studylake.functions.text import ColumnOrName, clean, clean_code, read_date
-from studylake.functions.variant import DOCUMENT, JsonValue
-from studylake.schema import MEMBER_PATHS, declared_type
+from studylake.functions.variant import JsonValue
+from studylake.schema import MEMBER_PATHS, declared_type, nested_schema
+
+Rule = Callable[[Column], Column]
 
 PAYLOAD_DATES = ("status_verified_date", "start_date", "primary_completion_date", "completion_date")
 
 
-def _each(rule):
+def _each_element(rule: Rule) -> Rule:
     return lambda values: F.coalesce(F.transform(values, lambda value: rule(value)), F.array())
 
 
-def _fields(rules):
+def _each_field(rules: Mapping[str, Rule]) -> Rule:
     return lambda value: F.struct(*[rule(value[name]).alias(name) for name, rule in rules.items()])
 
 
-_CLEANING = {
+_CLEANING: dict[str, Rule] = {
     "brief_title": clean,
     "overall_status": clean_code,
     "study_type": clean_code,
     "lead_sponsor_name": clean,
     "lead_sponsor_class": clean_code,
     **dict.fromkeys((*PAYLOAD_DATES, "last_update_date"), read_date),
-    "phases": _each(clean_code),
-    "conditions": _each(clean),
-    "keywords": _each(clean),
-    "collaborators": _each(_fields({"name": clean, "class": clean_code})),
-    "interventions": _each(_fields({"type": clean_code, "name": clean})),
-    "locations": _each(_fields({"facility": clean, "country": clean})),
+    "phases": _each_element(clean_code),
+    "conditions": _each_element(clean),
+    "keywords": _each_element(clean),
+    "collaborators": _each_element(_each_field({"name": clean, "class": clean_code})),
+    "interventions": _each_element(_each_field({"type": clean_code, "name": clean})),
+    "locations": _each_element(_each_field({"facility": clean, "country": clean})),
 }
 
 
-@cache
-def member(name: str, study: JsonValue = DOCUMENT) -> Column:
-    """A member as the source gave it, read with its declared type."""
-    path = MEMBER_PATHS[name]
-    kind = declared_type(path)
-    value = study[path].boolean() if isinstance(kind, BooleanType) else study[path].read(kind.simpleString())
-    return value.alias(name)
-
-
-def cleaned(name: str, value: Column) -> Column:
-    """The `value` of a member as Silver holds it. Lists keep order, repeats and nulls, and are never null."""
-    rule = _CLEANING.get(name)
-    return (rule(value) if rule else value).alias(name)
-
+def with_members(rows: DataFrame, text: str, *members: str) -> DataFrame:
+    """Add the named members of the study in the column `text`, as the source gave them.
 
-@cache
-def cleaned_member(name: str) -> Column:
-    """A member of `DOCUMENT`, cleaned."""
-    return cleaned(name, member(name))
-
-
-def has_module(module: str, study: JsonValue = DOCUMENT) -> Column:
-    """True if the module is an object with at least one member."""
-    return F.coalesce(study["protocolSection"][module].n_members() > 0, F.lit(False))
+    A member that is absent, JSON null or the wrong kind of container is null. A member that is declared as an
+    object comes whole, as JSON text.
+    """
+    if not members:
+        return rows
+    read_as, columns = {}, []
+    for name in members:
+        path = MEMBER_PATHS[name]
+        declared, value = declared_type(path), F.col(f"_study.{path}")
+        if isinstance(declared, BooleanType):
+            declared, value = VariantType(), JsonValue(value).boolean()
+        elif isinstance(declared, StructType):
+            declared, value = VariantType(), F.when(JsonValue(value).has_type("object"), F.to_json(value))
+        read_as[path] = declared
+        columns.append(value.alias(name))
+    return with_struct(rows, "_study", text, nested_schema(read_as)).select(*rows.columns, *columns)
+
+
+def cleaned(member: str) -> Column:
+    """A column of `with_members` as Silver holds it. Lists keep order, repeats and nulls, and are never null."""
+    rule = _CLEANING.get(member)
+    return rule(F.col(member)).alias(member) if rule else F.col(member)
+
+
+def with_cleaned_members(rows: DataFrame, text: str, *members: str) -> DataFrame:
+    """Add the named members of the study in the column `text`, cleaned and typed."""
+    return with_members(rows, text, *members).select(*rows.columns, *map(cleaned, members))
+
+
+def has_module(module: str) -> Column:
+    """True if the study in `DOCUMENT` has the module as an object with at least one member."""
+    return F.coalesce(DOCUMENT["protocolSection"][module].n_members() > 0, F.lit(False))
 
 
 def is_keyed() -> Column:

@@ -1,5 +1,8 @@
 """The cleaning rules for text, codes and dates."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ _DATE = rf"\A[{_PADDING}]*(?!0000)[0-9]{{4}}(-[0-9]{{2}}){{0,2}}[{_PADDING}]*\z"
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -42,6 +46,11 @@ def is_bad_date(text: ColumnOrName) -> Column:
     return clean(text).isNotNull() & read_date(text).isNull()
 
 
+def look_up(text: ColumnOrName, table: Mapping[str, str]) -> Column:
+    """What a small, fixed `table` holds for `text`; null if it is not listed."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string, string>"), text)
+
+
 def text_set(texts: ColumnOrName) -> Column:
     """The distinct non-null elements of an array, sorted by code point."""
     return F.sort_array(F.array_except(texts, F.array(F.lit(None))))

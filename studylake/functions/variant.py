@@ -1,13 +1,23 @@
-"""Strict JSON parsing and forgiving member access, on Spark's VARIANT type."""
+"""Forgiving access to JSON of unknown shape, on Spark's VARIANT type."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from studylake.functions.text import ColumnOrName
+from studylake.functions.text import ColumnOrName, look_up
+
+# The JSON type of each scalar type that Spark's JSON parser puts into a VARIANT.
+_SCALAR_TYPES = {
+    "STRING": "string",
+    "BIGINT": "integer",
+    "DECIMAL": "float",
+    "DOUBLE": "float",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
 
 
 @dataclass(frozen=True)
@@ -24,24 +34,21 @@ class JsonValue:
         return JsonValue(self.column, f"{self.path}.{members}")
 
     def read(self, sql_type: str) -> Column:
+        """The value cast to a Spark type; null where the cast is impossible."""
         return F.try_variant_get(self.column, self.path, sql_type)
 
-    def json_text(self) -> Column:
-        return F.to_json(self.read("variant"))
-
     def boolean(self) -> Column:
         """Null unless the value is a JSON boolean; a plain cast would accept 1 and "yes"."""
-        return F.when(F.schema_of_variant(self.read("variant")) == "BOOLEAN", self.read("boolean"))
+        return F.when(self.has_type("boolean"), self.read("boolean"))
 
     def elements(self) -> Column:
+        """The elements of a list, each as VARIANT; null for other types."""
         return self.read("array<variant>")
 
     def members(self) -> Column:
+        """The members of an object by name, each as VARIANT; null for other types."""
         return self.read("map<string,variant>")
 
-    def is_object(self) -> Column:
-        return self.read("struct<>").isNotNull()
-
     def n_elements(self) -> Column:
         """The length of a list, found without copying its elements; null for other types."""
         return F.array_size(self.read("array<struct<>>"))
@@ -50,30 +57,22 @@ class JsonValue:
         """The number of distinct members of an object; null for other types."""
         return F.array_size(F.map_keys(self.read("map<string,struct<>>")))
 
+    def has_type(self, json_type: str) -> Column:
+        """True if the value is of that JSON type, else false. It is cheaper than comparing `json_type()`."""
+        if json_type == "object":
+            return self.read("struct<>").isNotNull()
+        if json_type == "array":
+            return self.n_elements().isNotNull()
+        return self._scalar_type().eqNullSafe(json_type)
+
     def json_type(self) -> Column:
         """object, array, string, integer, float, boolean or null (as text); SQL null if absent."""
-        scalar = F.schema_of_variant(self.read("variant"))
-        names = F.expr("map('STRING', 'string', 'BIGINT', 'integer', 'BOOLEAN', 'boolean', 'VOID', 'null')")
         return (
-            F.when(self.is_object(), "object")
-            .when(self.n_elements().isNotNull(), "array")
-            .otherwise(F.coalesce(F.try_element_at(names, scalar), F.when(scalar.isNotNull(), "float")))
+            F.when(self.has_type("object"), "object")
+            .when(self.has_type("array"), "array")
+            .otherwise(self._scalar_type())
         )
 
-
-DOCUMENT = JsonValue("_document", "$[0]")
-
-
-def with_document(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Parse `text` once per row, to be read through `DOCUMENT`: null unless it is exactly one JSON value.
-
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first element
-    of a list whose second is the text's own hash, which is only found there if nothing came between.
-    The one-element `explode` keeps later filters from being pushed below the parse and repeating it.
-    """
-    seal = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_sealed = F.try_variant_get(DOCUMENT.column, "$[1]", "bigint") == seal
-    return rows.withColumn(DOCUMENT.column, F.explode(F.array(wrapped))).withColumn(
-        DOCUMENT.column, F.when(is_sealed, F.col(DOCUMENT.column))
-    )
+    def _scalar_type(self) -> Column:
+        spark_type = F.substring_index(F.schema_of_variant(self.read("variant")), "(", 1)
+        return look_up(spark_type, _SCALAR_TYPES)

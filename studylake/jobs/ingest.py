@@ -12,7 +12,7 @@ from studylake.functions.study import is_keyed
 from studylake.operators.ordered import with_serial
 from studylake.plans import loading
 from studylake.plans.pages import INPUT_ORDER, good_pages, rejected_pages, study_explode
-from studylake.plans.structure import with_type_violations
+from studylake.plans.validation import with_type_violations
 from studylake.schema import BRONZE_KEY
 from studylake.scratch import materialize, scratch_scope
 from studylake.sources.archive import raw_archive, read_archive
@@ -111,7 +111,7 @@ def bronze_jdbc_sink(feed: DataFrame, database: Database, extracted_at: datetime
     spark = feed.sparkSession
     database.create_table(spark)
     with scratch_scope(spark):
-        rows = materialize(loading.delivery_rows(feed.dropDuplicates(["delivery_id"])))
+        rows = materialize(loading.bronze_rows(feed.dropDuplicates(["delivery_id"])))
         found, keyed = rows.agg(F.count("*"), F.count_if(is_keyed())).first()
         keys, _ = loading.key_filter(rows.select(*BRONZE_KEY, "delivery_id"))
         stored = loading.within_runs_of(database.read(spark), rows)
@@ -128,7 +128,7 @@ def bronze_jdbc_sink(feed: DataFrame, database: Database, extracted_at: datetime
 def route_deliveries(feed: DataFrame, bronze: DataFrame, folder: str) -> DataFrame:
     """Publish every delivery with its payload and `outcome`, in the subfolders `route=kept` and `route=rejected`."""
     with scratch_scope(feed.sparkSession):
-        rows = materialize(loading.delivery_rows(feed.dropDuplicates(["delivery_id"])))
+        rows = materialize(loading.bronze_rows(feed.dropDuplicates(["delivery_id"])))
         decided = loading.load_outcomes(rows, loading.within_runs_of(bronze, rows))
         route = F.when(F.col("outcome") == "inserted", "kept").otherwise("rejected")
         return publish(decided.withColumn("route", route), folder, partition_by=["route"])

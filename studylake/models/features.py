@@ -11,6 +11,9 @@ from studylake.functions import trials
 from studylake.functions.text import text_set
 
 N_FEATURES = 2**14
+# The members of a study that `design_tokens` and `setting_tokens` read.
+DESIGN_MEMBERS = ("phases", "study_type")
+SETTING_MEMBERS = ("lead_sponsor_class", "collaborators", "conditions", "interventions", "locations")
 
 
 def is_held_out() -> Column:

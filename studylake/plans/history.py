@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.json_tree import fingerprint, member_changes
-from studylake.functions.study import cleaned_member, update_date, version_rank
+from studylake.functions.study import update_date, version_rank, with_cleaned_members
 from studylake.functions.text import text_set
 from studylake.functions.trials import has_status, is_active, is_lymphoma
-from studylake.functions.variant import with_document
 from studylake.operators.joins import lookup_join
 from studylake.operators.ordered import Greatest, OrderedGroups, Previous, Total
 from studylake.operators.quantiles import histogram, quantile
@@ -44,14 +43,14 @@ def version_history(bronze: DataFrame) -> DataFrame:
         )
     )
     first_rows = versions.join(bronze.select("record_id", "extracted_at", "source_payload"), "record_id")
-    return with_document(first_rows, "source_payload").select(
+    return with_cleaned_members(first_rows, "source_payload", "overall_status").select(
         "nct_id",
         "version",
         F.col("record_id").alias("first_record_id"),
         F.col("extracted_at").alias("valid_from"),
         "valid_to",
         "n_rows",
-        cleaned_member("overall_status"),
+        "overall_status",
         "source_payload",
     )
 
@@ -62,8 +61,8 @@ def as_of_lookup(watches: DataFrame, bronze: DataFrame) -> DataFrame:
     Loads and the starts of watches are merged into one timeline per study, so a study with many of both
     costs their sum and not their product.
     """
-    version = version_rank("record_id", cleaned_member("overall_status")).alias("version")
-    loads = with_document(study_lookup(bronze, watches), "source_payload").select(
+    version = version_rank("record_id", "overall_status").alias("version")
+    loads = with_cleaned_members(study_lookup(bronze, watches), "source_payload", "overall_status").select(
         "nct_id", F.unix_micros("extracted_at").alias("instant"), version
     )
     asked = watches.select("watch_id", "nct_id", F.unix_micros("watched_since").alias("instant"))
@@ -87,8 +86,8 @@ def as_of_lookup(watches: DataFrame, bronze: DataFrame) -> DataFrame:
 def _steps_by_update(bronze: DataFrame, name: str) -> DataFrame:
     """A member's `value` at each update date of a study, beside the `earlier` date and value."""
     dated = bronze.select("nct_id", "record_id", "source_payload", update_date()).dropna(subset="update_date")
-    values = with_document(dated, "source_payload").select(
-        "nct_id", "update_date", "record_id", cleaned_member(name).alias("value")
+    values = with_cleaned_members(dated, "source_payload", name).select(
+        "nct_id", "update_date", "record_id", F.col(name).alias("value")
     )
     updates = last_per_key(values, ["nct_id", "update_date"], "record_id").dropna(subset="value")
     in_order = Window.partitionBy("nct_id").orderBy("update_date")
@@ -139,7 +138,7 @@ def recruiting_by_run(bronze: DataFrame) -> DataFrame:
     state = F.struct("last_update_date", "record_id", *[flag.cast("int").alias(name) for name, flag in flags.items()])
     of_study = Window.partitionBy("nct_id").orderBy("ingestion_run_id")
     changes = (
-        silver_studies(bronze)
+        silver_studies(bronze, ["overall_status", "conditions", "keywords"])
         .select("nct_id", "ingestion_run_id", state.alias("state"))
         .groupBy("nct_id", "ingestion_run_id")
         .agg(F.max("state").alias("state"))
@@ -175,7 +174,7 @@ def _site_text(location: Column) -> Column:
 def site_changes(bronze: DataFrame) -> DataFrame:
     """The (facility, country) pairs that a study gains and loses from one stored row to the next."""
     ids = ["record_id", "nct_id", "ingestion_run_id"]
-    rows = with_document(bronze, "source_payload").select(*ids, cleaned_member("locations"))
+    rows = with_cleaned_members(bronze, "source_payload", "locations").select(*ids, "locations")
     pairs = OrderedGroups(bronze, ["nct_id"], "record_id").look_back(rows, earlier=Previous("locations"))
     differences = F.create_map(
         F.lit("added"), F.array_except("locations", "earlier"), F.lit("removed"), F.array_except("earlier", "locations")

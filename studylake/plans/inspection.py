@@ -3,67 +3,32 @@
 Every function takes the result of `study_explode`.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.study import PAYLOAD_DATES, member
+from studylake.functions.study import PAYLOAD_DATES, with_members
 from studylake.functions.trials import is_about
 from studylake.operators.ranking import top
-from studylake.plans.pages import INPUT_ORDER, STUDY
-
-_HEADLINE = ("brief_title", "overall_status")
-
-
-def _members(*names: str) -> list[Column]:
-    return [member(name, STUDY) for name in names]
-
-
-def _view(studies: DataFrame, *columns: Column) -> DataFrame:
-    return studies.select(*INPUT_ORDER, member("nct_id", STUDY), *columns)
-
+from studylake.plans.pages import INPUT_ORDER
 
-def _joined(name: str) -> Column:
-    return F.concat_ws("|", member(name, STUDY)).alias(name)
 
+class _Shown(NamedTuple):
+    """A column of a view and the member of the study that it is made from."""
 
-def _first(name: str, field: str, alias: str) -> Column:
-    return F.get(member(name, STUDY), 0)[field].alias(alias)
-
-
-def _status_columns() -> list[Column]:
-    return _members(*_HEADLINE, *PAYLOAD_DATES, "last_update_date")
-
-
-def _sponsor_columns() -> list[Column]:
-    return [*_members("lead_sponsor_name", "lead_sponsor_class"), _first("collaborators", "name", "first_collaborator")]
-
-
-def _condition_columns() -> list[Column]:
-    return [_joined("conditions"), _joined("keywords")]
-
-
-def _design_column() -> Column:
-    design = STUDY["protocolSection.designModule"]
-    return F.when(design.is_object(), design.json_text()).otherwise("{}").alias("design")
-
-
-def _first_element_columns() -> list[Column]:
-    return [
-        _first("interventions", "type", "first_intervention_type"),
-        _first("interventions", "name", "first_intervention_name"),
-        _first("locations", "facility", "first_facility"),
-        _first("locations", "country", "first_country"),
-    ]
+    member: str
+    column: Column
 
 
 def study_summary(studies: DataFrame) -> DataFrame:
     """The id, title and status of every study."""
-    return _view(studies, *_members(*_HEADLINE))
+    return _view(studies, _as_given("brief_title", "overall_status"))
 
 
 def condition_search(studies: DataFrame, term: str) -> DataFrame:
     """Keep the studies with a condition or keyword that contains `term`, in any case."""
-    return studies.where(is_about(term, *_members("conditions", "keywords")))
+    return with_members(studies, "study", "conditions", "keywords").where(is_about(term)).select(*studies.columns)
 
 
 def study_sample(studies: DataFrame, n: int = 5) -> DataFrame:
@@ -73,52 +38,89 @@ def study_sample(studies: DataFrame, n: int = 5) -> DataFrame:
 
 def study_profile(studies: DataFrame) -> DataFrame:
     """The main attributes of every study and the lengths of its lists."""
-    lengths = [
-        F.coalesce(F.array_size(member(name, STUDY)), F.lit(0)).alias(f"n_{name}")
-        for name in ("collaborators", "conditions", "keywords", "interventions", "locations")
-    ]
-    return _view(
-        studies,
-        *_members("overall_status", "start_date"),
+    shown = [
+        *_as_given("overall_status", "start_date"),
         _joined("phases"),
-        *_members("study_type", "lead_sponsor_name", "lead_sponsor_class"),
-        *lengths,
-        member("has_results", STUDY),
-    )
+        *_as_given("study_type", "lead_sponsor_name", "lead_sponsor_class"),
+        *map(_length, ("collaborators", "conditions", "keywords", "interventions", "locations")),
+        *_as_given("has_results"),
+    ]
+    return _view(studies, shown)
 
 
 def status_dates(studies: DataFrame) -> DataFrame:
     """The title, status and five date texts of every study."""
-    return _view(studies, *_status_columns())
+    return _view(studies, _status())
 
 
 def study_sponsors(studies: DataFrame) -> DataFrame:
     """The lead sponsor and the first collaborator of every study."""
-    return _view(studies, *_sponsor_columns())
+    return _view(studies, _sponsors())
 
 
 def study_conditions(studies: DataFrame) -> DataFrame:
     """The conditions and the keywords of every study, each joined by '|' in source order."""
-    return _view(studies, *_condition_columns())
+    return _view(studies, _conditions())
 
 
 def study_design(studies: DataFrame) -> DataFrame:
     """The whole design module as JSON, unknown members included; `{}` without one."""
-    return _view(studies, _design_column())
+    return _view(studies, _design())
 
 
 def first_intervention_location(studies: DataFrame) -> DataFrame:
     """The first intervention and the first location of every study."""
-    return _view(studies, *_first_element_columns())
+    return _view(studies, _first_elements())
 
 
 def nested_values(studies: DataFrame) -> DataFrame:
     """Status dates, sponsors, conditions, design and first elements side by side, from one pass."""
-    return _view(
-        studies,
-        *_status_columns(),
-        *_sponsor_columns(),
-        *_condition_columns(),
-        _design_column(),
-        *_first_element_columns(),
-    )
+    return _view(studies, _status() + _sponsors() + _conditions() + _design() + _first_elements())
+
+
+def _view(studies: DataFrame, shown: list[_Shown]) -> DataFrame:
+    members = dict.fromkeys(each.member for each in shown)
+    columns = [each.column for each in shown]
+    return with_members(studies, "study", "nct_id", *members).select(*INPUT_ORDER, "nct_id", *columns)
+
+
+def _status() -> list[_Shown]:
+    return _as_given("brief_title", "overall_status", *PAYLOAD_DATES, "last_update_date")
+
+
+def _sponsors() -> list[_Shown]:
+    first_collaborator = _first("collaborators", "name", "first_collaborator")
+    return [*_as_given("lead_sponsor_name", "lead_sponsor_class"), first_collaborator]
+
+
+def _conditions() -> list[_Shown]:
+    return [_joined("conditions"), _joined("keywords")]
+
+
+def _design() -> list[_Shown]:
+    return [_Shown("design", F.coalesce("design", F.lit("{}")).alias("design"))]
+
+
+def _first_elements() -> list[_Shown]:
+    return [
+        _first("interventions", "type", "first_intervention_type"),
+        _first("interventions", "name", "first_intervention_name"),
+        _first("locations", "facility", "first_facility"),
+        _first("locations", "country", "first_country"),
+    ]
+
+
+def _as_given(*members: str) -> list[_Shown]:
+    return [_Shown(member, F.col(member)) for member in members]
+
+
+def _joined(member: str) -> _Shown:
+    return _Shown(member, F.concat_ws("|", member).alias(member))
+
+
+def _length(member: str) -> _Shown:
+    return _Shown(member, F.coalesce(F.array_size(member), F.lit(0)).alias(f"n_{member}"))
+
+
+def _first(member: str, field: str, name: str) -> _Shown:
+    return _Shown(member, F.get(member, 0)[field].alias(name))

@@ -3,45 +3,36 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.study import is_keyed, member
-from studylake.functions.text import ColumnOrName
-from studylake.functions.variant import DOCUMENT, JsonValue, with_document
+from studylake.functions.study import cleaned, is_keyed, with_members
 from studylake.operators.joins import lookup_join
 from studylake.operators.ordered import with_offsets
 from studylake.operators.ranking import first_per_key
-from studylake.plans.pages import INPUT_ORDER, STUDY
+from studylake.plans.pages import INPUT_ORDER
 from studylake.schema import BRONZE_KEY
 
 RUN_ID_FORMAT = "%Y%m%dT%H%M%SZ"
 
 
-def _lifted(study: JsonValue) -> list[Column]:
-    return [member("nct_id", study), member("last_update_date", study).alias("source_updated_at")]
+def bronze_rows(studies: DataFrame, *members: str) -> DataFrame:
+    """Turn the `study` column into `nct_id`, `source_updated_at` and the whole `source_payload`.
 
-
-def bronze_rows(studies: DataFrame) -> DataFrame:
-    """Turn the `study` of fetched studies into `nct_id`, `source_updated_at` and the whole `source_payload`."""
-    return studies.select("*", *_lifted(STUDY), F.to_json("study").alias("source_payload")).drop("study")
-
-
-def delivery_rows(feed: DataFrame, *members: ColumnOrName) -> DataFrame:
-    """`bronze_rows` for the feed, batch or stream, with any further `members`. Redeliveries keep their rows."""
-    return with_document(feed, "study").select(
-        "delivery_id",
-        "ingestion_run_id",
-        "fetched_at",
-        *_lifted(DOCUMENT),
+    It takes fetched studies or the feed, as a batch or a stream. Any further `members` are added, cleaned.
+    """
+    return with_members(studies, "study", "nct_id", "last_update_date", *members).select(
+        *[name for name in studies.columns if name != "study"],
+        "nct_id",
+        F.col("last_update_date").alias("source_updated_at"),
         F.col("study").alias("source_payload"),
-        *members,
+        *map(cleaned, members),
     )
 
 
-def keyed_deliveries(feed: DataFrame, *members: ColumnOrName) -> DataFrame:
-    """The `delivery_rows` that have a study id."""
-    return delivery_rows(feed, *members).where(is_keyed())
+def keyed_deliveries(feed: DataFrame, *members: str) -> DataFrame:
+    """The `bronze_rows` of the feed that have a study id. Redeliveries keep their rows."""
+    return bronze_rows(feed, *members).where(is_keyed())
 
 
 def key_filter(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +86,7 @@ def record_ids(rows: DataFrame, sizes: DataFrame, start: int) -> DataFrame:
 
 
 def load_outcomes(deliveries: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Add the `outcome` of a load to distinct `delivery_rows`.
+    """Add the `outcome` of a load to the `bronze_rows` of distinct deliveries.
 
     It is the first that applies of missing_key, already_stored, repeated and inserted.
     """
@@ -112,7 +103,7 @@ def load_outcomes(deliveries: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def load_report(deliveries: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Per run of `delivery_rows`, the studies found, inserted and skipped, and why. Redeliveries count once."""
+    """Per run in the feed's `bronze_rows`: the studies found, inserted and skipped. Redeliveries count once."""
     stored = bronze.select(*BRONZE_KEY).distinct().withColumn("is_stored", F.lit(True))
     per_key = deliveries.groupBy(*BRONZE_KEY).agg(F.count_distinct("delivery_id").alias("n"))
     totals = (

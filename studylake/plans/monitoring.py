@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studylake.functions.parsing import with_document
 from studylake.functions.study import has_module, update_date
-from studylake.functions.variant import with_document
 from studylake.schema import MODULES
 
 

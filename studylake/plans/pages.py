@@ -1,40 +1,34 @@
 """From fetched responses to the studies they hold. Nothing here shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from studylake.functions.parsing import with_struct
 from studylake.functions.text import ColumnOrName
-from studylake.functions.variant import DOCUMENT, JsonValue, with_document
+from studylake.functions.variant import JsonValue
 
 INPUT_ORDER = ["page_id", "position"]
-STUDY = JsonValue("study")
-STUDY_LIST = DOCUMENT["studies"]
+
+
+def is_http_error() -> Column:
+    """True for a response whose status reports a failure, whatever its body looks like."""
+    return F.col("http_status") >= 400
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
-    """Parse each body into `DOCUMENT` and add the page's `outcome`, `is_good` and `n_studies`.
+    """Add each page's `outcome`, `is_good` and `n_studies`.
 
     The outcome is `http_error` from status 400 on, `malformed` unless the body is exactly one JSON object,
     `empty` without a list of studies, else `ok`. The last two are good pages; the others have no count.
     """
-    is_error = F.col("http_status") >= 400
-    return (
-        with_document(pages, F.when(~is_error, F.col("body")))
-        .withColumn("n_studies", F.when(DOCUMENT.is_object(), F.coalesce(STUDY_LIST.n_elements(), F.lit(0))))
-        .withColumns(
-            {
-                "is_good": F.col("n_studies").isNotNull(),
-                "outcome": F.when(is_error, "http_error")
-                .when(F.col("n_studies").isNull(), "malformed")
-                .when(F.col("n_studies") == 0, "empty")
-                .otherwise("ok"),
-            }
-        )
-    )
+    # A study read as an object without members is counted but not built.
+    return _with_study_list(pages, StructType()).drop("_page")
 
 
 def good_pages(pages: DataFrame) -> DataFrame:
-    return check_pages(pages).where("is_good")
+    """The responses with a status below 400 and a body that is exactly one JSON object."""
+    return check_pages(pages).where("is_good").select(*pages.columns)
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
@@ -48,16 +42,44 @@ def page_counts(pages: DataFrame) -> DataFrame:
 
 
 def study_explode(pages: DataFrame, *carried: ColumnOrName, keep_empty: bool = False) -> DataFrame:
-    """One row per study of each good page: `page_id`, `position` from 1, and `study` as VARIANT.
+    """One row per study of each good page: `page_id`, `position` from 1, and the `study` as compact JSON text.
 
     `carried` are further values of `check_pages` to keep. With `keep_empty`, a page without studies, good
     or not, gives one row with a null position.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     return (
-        check_pages(pages)
-        .select("page_id", *carried, DOCUMENT.column)
-        .select("*", explode(STUDY_LIST.elements()).alias("position", "study"))
+        _with_study_list(pages, StringType())
+        .select("page_id", *carried, _study_texts().alias("_studies"))
+        .select("*", explode("_studies").alias("position", "study"))
         .withColumn("position", F.col("position") + 1)
-        .drop(DOCUMENT.column)
+        .drop("_studies")
     )
+
+
+def _with_study_list(pages: DataFrame, element: DataType) -> DataFrame:
+    """`check_pages`, with the parsed list in `_page.studies`."""
+    body = F.when(~is_http_error(), F.col("body"))
+    n_studies = F.when(F.col("_page").isNotNull(), F.coalesce(F.array_size("_page.studies"), F.lit(0)))
+    outcome = (
+        F.when(is_http_error(), "http_error")
+        .when(n_studies.isNull(), "malformed")
+        .when(n_studies == 0, "empty")
+        .otherwise("ok")
+    )
+    parsed = with_struct(pages, "_page", body, StructType().add("studies", ArrayType(element)))
+    return parsed.withColumns({"n_studies": n_studies, "is_good": n_studies.isNotNull(), "outcome": outcome})
+
+
+def _study_texts() -> Column:
+    """The elements of `_page.studies` as JSON texts.
+
+    The parser gives an object as its JSON text, but a string without its quotes. A page that may list a bare
+    string instead of a study therefore takes the slower way through VARIANT, which keeps the two apart.
+    """
+    texts, body = F.col("_page.studies"), F.col("body")
+    has_other_element = F.exists(texts, lambda text: text.isNotNull() & ~text.startswith("{"))
+    has_string_like_an_object = body.contains('"{') | body.contains(r'"\u007')
+    exact = F.transform(JsonValue(F.try_parse_json(body))["studies"].elements(), lambda study: F.to_json(study))
+    plain = F.transform(texts, lambda text: F.coalesce(text, F.lit("null")))
+    return F.when(texts.isNotNull() & (has_other_element | has_string_like_an_object), exact).otherwise(plain)

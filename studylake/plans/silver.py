@@ -1,15 +1,13 @@
 """Silver: the current version of every study, cleaned and typed."""
 
-from functools import cache
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.study import PAYLOAD_DATES, cleaned, member, update_date, version_rank
+from studylake.functions.study import PAYLOAD_DATES, cleaned, update_date, version_rank, with_members
 from studylake.functions.text import is_bad_date
-from studylake.functions.variant import with_document
 from studylake.operators.joins import fits_broadcast, lookup_join
-from studylake.operators.partitioning import on_all_cores
 from studylake.operators.ranking import last_per_key, top_per_key
 
 # The child tables: for each kind, the columns that hold an element's name and its detail.
@@ -22,12 +20,19 @@ CHILD_COLUMNS = {
     "location": ("facility", "country"),
 }
 LISTS = [f"{kind}s" for kind in CHILD_COLUMNS]
+# The members of a study that Silver holds.
+MEMBERS = (
+    "brief_title",
+    "overall_status",
+    "study_type",
+    "has_results",
+    *PAYLOAD_DATES,
+    "lead_sponsor_name",
+    "lead_sponsor_class",
+    *LISTS,
+)
 
-_FIRST_MEMBERS = ("brief_title", "overall_status", "study_type", "has_results", *PAYLOAD_DATES)
-_LAST_MEMBERS = ("lead_sponsor_name", "lead_sponsor_class", *LISTS)
 _RECORD_ID_BYTES = 8
-# Below this many rows, Bronze lies in too few row groups to keep the cores busy with parsing.
-_FEW_ROWS = 50_000
 
 
 def latest_snapshot(bronze: DataFrame) -> DataFrame:
@@ -42,46 +47,46 @@ def study_lookup(bronze: DataFrame, ids: DataFrame | list[str]) -> DataFrame:
     return bronze.where(F.col("nct_id").isin(ids))
 
 
-def silver_studies(snapshot: DataFrame) -> DataFrame:
-    """Replace `source_payload` and `source_updated_at` by cleaned columns. No study is dropped for its content."""
-    return _clean(_extract(snapshot))
+def silver_studies(snapshot: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
+    """Replace `source_payload` by its cleaned `members`, and `source_updated_at` by `last_update_date`.
+
+    With all four dates among the members, `n_bad_dates` is added too. No study is dropped for its content.
+    """
+    return _clean(_extract(snapshot, members), members)
 
 
-def current_studies(bronze: DataFrame) -> DataFrame:
-    """Silver as a view of Bronze: `silver_studies` of the `latest_snapshot`, without shuffling the history's payloads.
+def current_studies(bronze: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
+    """Silver as a view of Bronze: the `silver_studies` of the `latest_snapshot`.
 
-    If the record ids are few enough to broadcast, the current ones are found on three narrow columns and only
-    their payloads are parsed. Otherwise payloads are parsed where they lie, and only the members that the
-    query goes on to use are shuffled, at most once per study and task.
+    All members together are about as large as the payload, so for them the snapshot is taken first. A question
+    that names just the `members` it uses shuffles no payload at all:
+
+    * If the record ids are few enough to broadcast, the current ones are found on three narrow columns and
+      only their payloads are parsed.
+    * Otherwise payloads are parsed where they lie, and those members are shuffled, once per study and task.
     """
-    n_rows = bronze.count()
-    if fits_broadcast(bronze.sparkSession, n_rows * _RECORD_ID_BYTES):
+    if set(members) == set(MEMBERS):
+        return silver_studies(latest_snapshot(bronze).drop("n_rows"))
+
+    if fits_broadcast(bronze.sparkSession, bronze.count() * _RECORD_ID_BYTES):
         winners = bronze.groupBy("nct_id").agg(F.max(version_rank()).alias("best")).select("best.record_id")
-        current = bronze.join(F.broadcast(winners), "record_id", "left_semi")
-        return silver_studies(on_all_cores(current) if n_rows < _FEW_ROWS else current)
+        return silver_studies(bronze.join(F.broadcast(winners), "record_id", "left_semi"), members)
 
     newest_first = (update_date().desc(), F.desc("record_id"))
-    return _clean(top_per_key(_extract(bronze), ["nct_id"], 1, *newest_first).drop("rank"))
+    return _clean(top_per_key(_extract(bronze, members), ["nct_id"], 1, *newest_first).drop("rank"), members)
 
 
-def _extract(rows: DataFrame) -> DataFrame:
-    others = [name for name in rows.columns if name != "source_payload"]
-    return with_document(rows, "source_payload").select(*others, *map(member, _FIRST_MEMBERS + _LAST_MEMBERS))
+def _extract(rows: DataFrame, members: Sequence[str]) -> DataFrame:
+    return with_members(rows, "source_payload", *members).drop("source_payload")
 
 
-def _clean(rows: DataFrame) -> DataFrame:
-    used = ("nct_id", "source_updated_at", *_FIRST_MEMBERS, *_LAST_MEMBERS)
-    return rows.select("nct_id", *_cleaned_columns(), *[name for name in rows.columns if name not in used])
-
-
-@cache
-def _cleaned_columns() -> list[Column]:
-    return [
-        *[cleaned(name, F.col(name)) for name in _FIRST_MEMBERS],
-        update_date().alias("last_update_date"),
-        sum(is_bad_date(name).cast("int") for name in (*PAYLOAD_DATES, "source_updated_at")).alias("n_bad_dates"),
-        *[cleaned(name, F.col(name)) for name in _LAST_MEMBERS],
-    ]
+def _clean(rows: DataFrame, members: Sequence[str]) -> DataFrame:
+    columns = [*map(cleaned, members), update_date().alias("last_update_date")]
+    if set(PAYLOAD_DATES) <= set(members):
+        dates = (*PAYLOAD_DATES, "source_updated_at")
+        columns.append(sum(is_bad_date(name).cast("int") for name in dates).alias("n_bad_dates"))
+    others = [name for name in rows.columns if name not in ("nct_id", "source_updated_at", *members)]
+    return rows.select("nct_id", *columns, *others)
 
 
 def silver_children(silver: DataFrame, kind: str, keep_empty: bool = False) -> DataFrame:
@@ -105,6 +110,19 @@ def as_name_and_detail(child: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def with_list_lengths(silver: DataFrame) -> DataFrame:
-    """Silver with each list replaced by its length."""
-    return silver.select(*[F.array_size(name).alias(f"n_{name}") if name in LISTS else name for name in silver.columns])
+def study_attributes(silver: DataFrame) -> DataFrame:
+    """Silver as a flat table, with each list replaced by its length."""
+    return silver.select(
+        "nct_id",
+        "brief_title",
+        "overall_status",
+        "study_type",
+        "has_results",
+        *PAYLOAD_DATES,
+        "last_update_date",
+        "n_bad_dates",
+        "lead_sponsor_name",
+        "lead_sponsor_class",
+        *[F.array_size(name).alias(f"n_{name}") for name in LISTS],
+        "ingestion_run_id",
+    )

@@ -22,7 +22,7 @@ def run_sketches(bronze: DataFrame) -> DataFrame:
     def sketch(value: Column) -> Column:
         return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_PRECISION)
 
-    sites = silver_studies(bronze).select(
+    sites = silver_studies(bronze, ["lead_sponsor_name", "locations"]).select(
         "ingestion_run_id",
         "record_id",
         "nct_id",

@@ -1,12 +1,10 @@
 """Standard names for sponsors and conditions. The work is done once per distinct spelling, not per study."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions import trials
-from studylake.functions.text import ColumnOrName, clean, clean_code, text_set
+from studylake.functions.text import ColumnOrName, clean, clean_code, look_up, text_set
 from studylake.operators.graph import connected_components
 from studylake.operators.joins import lookup_join
 from studylake.operators.spelling import deletions, one_edit_links
@@ -134,8 +132,7 @@ def _words(text: ColumnOrName) -> Column:
 
 def _meaning(words: str) -> Column:
     """The standard form of each word that is no connective, sorted and joined; null without any."""
-    table = F.from_json(F.lit(json.dumps(_STANDARD_WORDS)), "map<string, string>")
-    standard = F.transform(words, lambda word: F.coalesce(F.try_element_at(table, word), word))
+    standard = F.transform(words, lambda word: F.coalesce(look_up(word, _STANDARD_WORDS), word))
     return clean(F.array_join(text_set(F.array_except(standard, F.lit(list(CONNECTIVES)))), " "))
 
 

@@ -1,25 +1,29 @@
-"""What the JSON really looks like: members, types and sizes, and where they leave the declared schema."""
+"""What the JSON really looks like, whatever the declared schema says: its members, types and sizes."""
 
-from collections.abc import Iterator, Sequence
-from functools import cache
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 from studylake.functions.json_tree import count_typed_paths
+from studylake.functions.parsing import DOCUMENT, with_document
 from studylake.functions.study import has_module
-from studylake.functions.variant import DOCUMENT, JsonValue, with_document
-from studylake.plans.pages import INPUT_ORDER, STUDY, STUDY_LIST, good_pages
-from studylake.schema import MODULES, STUDY_SCHEMA
+from studylake.functions.variant import JsonValue
+from studylake.plans.pages import INPUT_ORDER, is_http_error
+from studylake.schema import MODULES
 
-_ROOT = "$"
-_TYPE_CHECK = "struct<path: string, found_type: string, expected_type: string>"
-_STUDY_LEVELS = {"study": STUDY, "protocolSection": STUDY["protocolSection"]}
 
+def _study_levels(study: JsonValue) -> dict[str, JsonValue]:
+    return {"study": study, "protocolSection": study["protocolSection"]}
 
-def _module_levels(modules: Sequence[str]) -> dict[str, JsonValue]:
-    return {module: STUDY["protocolSection"][module] for module in modules}
+
+def _module_levels(study: JsonValue, modules: Sequence[str]) -> dict[str, JsonValue]:
+    return {module: study["protocolSection"][module] for module in modules}
+
+
+def _responses(pages: DataFrame) -> DataFrame:
+    """The successful responses in `DOCUMENT`. A malformed one has no members, so it describes nothing."""
+    return with_document(pages.where(~is_http_error()), "body")
 
 
 def _describe(rows: DataFrame, ids: Sequence[str], parents: dict[str, JsonValue], detail: bool) -> DataFrame:
@@ -46,33 +50,38 @@ def _describe(rows: DataFrame, ids: Sequence[str], parents: dict[str, JsonValue]
 
 def envelope_shape(pages: DataFrame, detail: bool = False) -> DataFrame:
     """The top-level members of the good responses."""
-    return _describe(good_pages(pages), ["page_id"], {"page": DOCUMENT}, detail)
+    return _describe(_responses(pages), ["page_id"], {"page": DOCUMENT}, detail)
 
 
 def study_shape(studies: DataFrame, detail: bool = False) -> DataFrame:
     """The members of the studies and of their protocol sections."""
-    return _describe(studies, INPUT_ORDER, _STUDY_LEVELS, detail)
+    return _describe(with_document(studies, "study"), INPUT_ORDER, _study_levels(DOCUMENT), detail)
 
 
 def module_fields(studies: DataFrame, modules: Sequence[str] = MODULES, detail: bool = False) -> DataFrame:
     """The members of the named modules."""
-    return _describe(studies, INPUT_ORDER, _module_levels(modules), detail)
+    return _describe(with_document(studies, "study"), INPUT_ORDER, _module_levels(DOCUMENT, modules), detail)
 
 
 def structure_report(pages: DataFrame) -> DataFrame:
     """`envelope_shape`, `study_shape` and `module_fields` together, parsing each response once."""
-    page_then_studies = F.concat(F.array(DOCUMENT.read("variant")), F.coalesce(STUDY_LIST.elements(), F.array()))
+    page_then_studies = F.concat(
+        F.array(DOCUMENT.read("variant")), F.coalesce(DOCUMENT["studies"].elements(), F.array())
+    )
     is_page = F.col("position") == 0
-    rows = good_pages(pages).select(F.posexplode(page_then_studies).alias("position", "value"))
+    rows = _responses(pages).select(F.posexplode(page_then_studies).alias("position", "value"))
     rows = rows.select(F.when(is_page, F.col("value")).alias("page"), F.when(~is_page, F.col("value")).alias("study"))
-    return _describe(rows, [], {"page": JsonValue("page"), **_STUDY_LEVELS, **_module_levels(MODULES)}, detail=False)
+    study = JsonValue("study")
+    parents = {"page": JsonValue("page"), **_study_levels(study), **_module_levels(study, MODULES)}
+    return _describe(rows, [], parents, detail=False)
 
 
 def module_presence(studies: DataFrame, modules: Sequence[str] = MODULES) -> DataFrame:
     """Per module, the studies that have it as an object with members and those that lack it."""
-    present = [F.count_if(has_module(module, STUDY)).alias(module) for module in modules]
+    present = [F.count_if(has_module(module)).alias(module) for module in modules]
     return (
-        studies.agg(F.count("*").alias("n_studies"), *present)
+        with_document(studies, "study")
+        .agg(F.count("*").alias("n_studies"), *present)
         .unpivot("n_studies", list(modules), "module", "n_present")
         .select("module", "n_present", (F.col("n_studies") - F.col("n_present")).alias("n_lacking"))
     )
@@ -90,38 +99,3 @@ def schema_drift(bronze: DataFrame) -> DataFrame:
             F.max("ingestion_run_id").alias("last_run"),
         )
     )
-
-
-def _type_checks(value: JsonValue, declared: DataType, path: str) -> Iterator[Column]:
-    """Arrays of (path, found_type, expected_type) for `value` and for all that is declared beneath it."""
-    expected = "object" if isinstance(declared, StructType) else declared.typeName()
-    found = F.coalesce(value.json_type(), F.lit("unreadable")) if path == _ROOT else value.json_type()
-    yield F.array(F.struct(F.lit(path), found, F.lit(expected)).cast(_TYPE_CHECK))
-    if isinstance(declared, StructType):
-        for field in declared:
-            yield from _type_checks(value[field.name], field.dataType, f"{path}.{field.name}".removeprefix(f"{_ROOT}."))
-    elif isinstance(declared, ArrayType):
-
-        def of_element(element: Column) -> Column:
-            return F.concat(*_type_checks(JsonValue(element), declared.elementType, f"{path}[]"))
-
-        yield F.coalesce(F.flatten(F.transform(value.elements(), of_element)), F.array())
-
-
-@cache
-def _violations() -> Column:
-    """An absent value has no type and so fails no check. Beneath a mistyped value, everything is absent."""
-
-    def has_failed(check: Column) -> Column:
-        is_allowed_null = (check["found_type"] == "null") & (check["path"] != _ROOT)
-        return (check["found_type"] != check["expected_type"]) & ~is_allowed_null
-
-    return F.array_distinct(F.filter(F.concat(*_type_checks(DOCUMENT, STUDY_SCHEMA, _ROOT)), has_failed))
-
-
-def with_type_violations(rows: DataFrame, text: str) -> DataFrame:
-    """Add `violations`: the distinct (path, found_type, expected_type) where a study leaves the schema.
-
-    Absent members, JSON nulls below the root and undeclared members are fine.
-    """
-    return with_document(rows, text).select(*rows.columns, _violations().alias("violations"))

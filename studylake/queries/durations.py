@@ -9,7 +9,8 @@ from studylake.queries.sql import STORED
 
 def trial_duration(spark: SparkSession, data: str) -> DataFrame:
     """How long studies last, overall and by phase."""
-    return durations.trial_duration(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "start_date", "completion_date", "phases")
+    return durations.trial_duration(silver)
 
 
 TRIAL_DURATION_SQL = f"""WITH {STORED}
@@ -23,7 +24,8 @@ FROM silver GROUP BY ROLLUP (silver.phase_label)"""
 
 def duration_outliers(spark: SparkSession, data: str) -> DataFrame:
     """The studies whose duration is implausible for their phase."""
-    return durations.duration_outliers(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "start_date", "completion_date", "phases")
+    return durations.duration_outliers(silver)
 
 
 DURATION_OUTLIERS_SQL = f"""WITH {STORED},
@@ -37,7 +39,8 @@ FROM silver JOIN quartiles USING (phase_label) WHERE duration_days NOT BETWEEN l
 
 def duration_survival(spark: SparkSession, data: str) -> DataFrame:
     """The share of studies of each phase that still run after a number of days, counting unfinished ones."""
-    return durations.duration_survival(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "overall_status", "start_date", "completion_date", "phases")
+    return durations.duration_survival(silver)
 
 
 DURATION_SURVIVAL_SQL = f"""WITH {STORED},
@@ -58,7 +61,8 @@ SELECT *, product(1 - n_ended / n_at_risk) OVER (PARTITION BY phase_label ORDER
 
 def running_trials_by_month(spark: SparkSession, data: str) -> DataFrame:
     """How many studies of each phase start, end and run in each month."""
-    return durations.running_trials_by_month(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "start_date", "completion_date", "phases")
+    return durations.running_trials_by_month(silver)
 
 
 RUNNING_TRIALS_BY_MONTH_SQL = f"""WITH {STORED},
@@ -77,7 +81,8 @@ FROM months JOIN periods USING (phase_label) GROUP BY ALL"""
 
 def competing_trials(spark: SparkSession, data: str) -> DataFrame:
     """For each active study, the others that run for the same condition in the same country at the same time."""
-    return durations.competing_trials(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "overall_status", "start_date", "completion_date", "conditions", "locations")
+    return durations.competing_trials(silver)
 
 
 COMPETING_TRIALS_SQL = f"""WITH {STORED},
@@ -93,7 +98,8 @@ WHERE a.start_date <= b.completion_date AND b.start_date <= a.completion_date GR
 
 def trial_start_forecast(spark: SparkSession, data: str) -> DataFrame:
     """The ten-year trend of study starts for every condition, and the starts that it predicts for this year."""
-    return durations.start_forecast(inputs.silver(spark, data), inputs.AS_OF.year, 10)
+    silver = inputs.silver(spark, data, "start_date", "conditions")
+    return durations.start_forecast(silver, inputs.AS_OF.year, 10)
 
 
 TRIAL_START_FORECAST_SQL = f"""WITH {STORED},
@@ -109,4 +115,5 @@ FROM yearly GROUP BY condition"""
 
 def approx_duration_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """Estimates of the typical and the long study durations in each host country."""
-    return sketches.duration_quantiles(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "start_date", "completion_date", "locations")
+    return sketches.duration_quantiles(silver)

@@ -1,7 +1,6 @@
 """Queries on the fetched responses, before anything is loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from studylake.jobs.ingest import archive_pages
 from studylake.plans import inspection, pages, structure
@@ -28,7 +27,7 @@ PAGE_COUNTS_SQL = f"WITH {FETCHED} SELECT page_id, outcome, n_studies FROM check
 
 def study_explode(spark: SparkSession, data: str) -> DataFrame:
     """Every study of every good page as JSON text, with its place in the input."""
-    return inputs.fetched_studies(spark, data).withColumn("study", F.to_json("study"))
+    return inputs.fetched_studies(spark, data)
 
 
 def raw_archive(spark: SparkSession, data: str) -> DataFrame:

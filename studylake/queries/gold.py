@@ -15,7 +15,8 @@ from studylake.sources.tables import read_table
 
 def recruiting_count(spark: SparkSession, data: str) -> DataFrame:
     """How many studies there are, how many are about lymphoma, and how many of those are recruiting."""
-    counts = questions.recruiting_count(inputs.silver(spark, data), "lymphoma")
+    silver = inputs.silver(spark, data, "overall_status", "conditions", "keywords")
+    counts = questions.recruiting_count(silver, "lymphoma")
     return counts.withColumnRenamed("n_matching", "n_lymphoma")
 
 
@@ -27,7 +28,8 @@ FROM silver"""
 
 def phase_distribution(spark: SparkSession, data: str) -> DataFrame:
     """How the studies are distributed by phase."""
-    return questions.phase_distribution(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "phases")
+    return questions.phase_distribution(silver)
 
 
 PHASE_DISTRIBUTION_SQL = f"""WITH {STORED}
@@ -36,7 +38,8 @@ SELECT phase_label, count(*) AS n_studies, count(*) / (SELECT count(*) FROM silv
 
 def active_countries(spark: SparkSession, data: str) -> DataFrame:
     """The ten countries that host the most active studies."""
-    return questions.active_countries(inputs.silver(spark, data), 10)
+    silver = inputs.silver(spark, data, "overall_status", "locations")
+    return questions.active_countries(silver, 10)
 
 
 ACTIVE_COUNTRIES_SQL = f"""WITH {STORED}
@@ -46,7 +49,8 @@ FROM (SELECT unnest(country_set) AS country FROM silver WHERE is_active) GROUP B
 
 def top_sponsors(spark: SparkSession, data: str) -> DataFrame:
     """The ten organizations that lead the most studies."""
-    return questions.top_sponsors(inputs.silver(spark, data), 10)
+    silver = inputs.silver(spark, data, "lead_sponsor_name")
+    return questions.top_sponsors(silver, 10)
 
 
 TOP_SPONSORS_SQL = f"""WITH {STORED}
@@ -57,7 +61,8 @@ FROM silver WHERE sponsor IS NOT NULL GROUP BY sponsor QUALIFY rank <= 10"""
 
 def intervention_types(spark: SparkSession, data: str) -> DataFrame:
     """How often each type of intervention is studied."""
-    return questions.intervention_types(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "interventions")
+    return questions.intervention_types(silver)
 
 
 INTERVENTION_TYPES_SQL = f"""WITH {STORED}
@@ -67,7 +72,8 @@ FROM (SELECT nct_id, unnest(intervention_types) AS intervention_type FROM silver
 
 def stale_trials(spark: SparkSession, data: str) -> DataFrame:
     """The studies that have not been updated for over a year, or whose update date is unknown."""
-    return questions.stale_trials(inputs.silver(spark, data), inputs.AS_OF, 365)
+    silver = inputs.silver(spark, data, "overall_status", "lead_sponsor_name")
+    return questions.stale_trials(silver, inputs.AS_OF, 365)
 
 
 STALE_TRIALS_SQL = f"""WITH {STORED}
@@ -78,7 +84,8 @@ FROM silver WHERE update_date IS NULL OR age_days > 365"""
 
 def trial_trends(spark: SparkSession, data: str) -> DataFrame:
     """The number of studies by start year and status."""
-    return questions.trial_trends(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "overall_status", "start_date")
+    return questions.trial_trends(silver)
 
 
 TRIAL_TRENDS_SQL = f"""WITH {STORED}
@@ -87,7 +94,8 @@ SELECT year(start_date)::INT AS start_year, overall_status, count(*) AS n_studie
 
 def imaging_usage(spark: SparkSession, data: str) -> DataFrame:
     """How many studies mention each imaging modality."""
-    return questions.imaging_usage(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "brief_title", "keywords", "interventions")
+    return questions.imaging_usage(silver)
 
 
 IMAGING_USAGE_SQL = f"""WITH {STORED}
@@ -97,7 +105,8 @@ FROM modalities LEFT JOIN mentions USING (modality) GROUP BY modality"""
 
 def imaging_trends(spark: SparkSession, data: str) -> DataFrame:
     """The use of each imaging modality by start year, in lymphoma studies and in all others."""
-    return questions.imaging_trends(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "brief_title", "start_date", "conditions", "keywords", "interventions")
+    return questions.imaging_trends(silver)
 
 
 IMAGING_TRENDS_SQL = f"""WITH {STORED},
@@ -113,7 +122,8 @@ FROM yearly WINDOW recent AS (PARTITION BY is_lymphoma, modality ORDER BY start_
 
 def saved_search_counts(spark: SparkSession, data: str) -> DataFrame:
     """The hits of every saved condition search among the current studies."""
-    return search.saved_search_counts(inputs.silver(spark, data), read_table(spark, data, "search_terms"))
+    silver = inputs.silver(spark, data, "overall_status", "conditions", "keywords")
+    return search.saved_search_counts(silver, read_table(spark, data, "search_terms"))
 
 
 SAVED_SEARCH_COUNTS_SQL = f"""WITH {STORED}
@@ -126,7 +136,10 @@ GROUP BY ALL"""
 
 def dashboard_totals(spark: SparkSession, data: str) -> DataFrame:
     """Publish the dashboard's figures for every combination of its status, phase and country filters."""
-    return publish(gold.dashboard_totals(inputs.silver(spark, data)), scratch_folder(spark, "dashboard_totals"))
+    silver = inputs.silver(
+        spark, data, "overall_status", "lead_sponsor_name", "phases", "conditions", "keywords", "locations"
+    )
+    return publish(gold.dashboard_totals(silver), scratch_folder(spark, "dashboard_totals"))
 
 
 DASHBOARD_TOTALS_SQL = f"""WITH {STORED}
@@ -139,14 +152,18 @@ GROUP BY CUBE (overall_status, phase_label, country) HAVING count(*) > 0"""
 
 def gold_star_build(spark: SparkSession, data: str) -> DataFrame:
     """Publish the star schema and read it back as one row per study and country."""
-    return gold.flatten_star(build_star(inputs.silver(spark, data), scratch_folder(spark, "star")))
+    silver = inputs.silver(
+        spark, data, "overall_status", "start_date", "completion_date", "lead_sponsor_name", "phases", "locations"
+    )
+    return gold.flatten_star(build_star(silver, scratch_folder(spark, "star")))
 
 
 def lymphoma_imaging_subset(spark: SparkSession, data: str) -> DataFrame:
     """Publish the lymphoma studies that involve imaging, with their whole payloads, and list them."""
     snapshot = latest_snapshot(inputs.bronze(spark, data)).withColumn("payload", F.col("source_payload"))
     listed = ["nct_id", "record_id", "brief_title", "overall_status", "phase_label", "modalities"]
-    subset = gold.imaging_subset(silver_studies(snapshot), "lymphoma").select(*listed, "payload")
+    members = ["brief_title", "overall_status", "phases", "conditions", "keywords", "interventions"]
+    subset = gold.imaging_subset(silver_studies(snapshot, members), "lymphoma").select(*listed, "payload")
     return publish(subset, scratch_folder(spark, "imaging_subset")).select(*listed)
 
 

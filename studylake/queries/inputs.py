@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.plans.pages import study_explode
-from studylake.plans.silver import current_studies
+from studylake.plans.silver import MEMBERS, current_studies
 from studylake.scratch import scratch_folder
 from studylake.session import configure
 from studylake.sources.bronze import BronzeTable, bronze_create
@@ -22,8 +22,9 @@ def bronze(spark: SparkSession, data: str, spread: bool = False) -> DataFrame:
     return read_table(spark, data, "raw_studies", spread)
 
 
-def silver(spark: SparkSession, data: str) -> DataFrame:
-    return current_studies(bronze(spark, data))
+def silver(spark: SparkSession, data: str, *members: str) -> DataFrame:
+    """The current studies with the named members, by default with all."""
+    return current_studies(bronze(spark, data), members or MEMBERS)
 
 
 def pages(spark: SparkSession, data: str) -> DataFrame:

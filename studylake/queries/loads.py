@@ -104,7 +104,7 @@ FROM delivered d"""
 def load_report(spark: SparkSession, data: str) -> DataFrame:
     """The studies found, inserted and skipped in each run of the feed."""
     feed = inputs.feed(spark, data)
-    return loading.load_report(loading.delivery_rows(feed), loading.within_runs_of(inputs.bronze(spark, data), feed))
+    return loading.load_report(loading.bronze_rows(feed), loading.within_runs_of(inputs.bronze(spark, data), feed))
 
 
 LOAD_REPORT_SQL = f"""

@@ -3,25 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.models import predictors, topics
+from studylake.models.features import DESIGN_MEMBERS, SETTING_MEMBERS
 from studylake.queries import inputs
 from studylake.scratch import scratch_folder
 
 
 def early_stop_risk(spark: SparkSession, data: str) -> DataFrame:
     """Each study's risk of stopping early, learned from the studies that have ended."""
-    return predictors.early_stop_risk(inputs.silver(spark, data), scratch_folder(spark, "early_stop"))
+    silver = inputs.silver(spark, data, "overall_status", *DESIGN_MEMBERS, *SETTING_MEMBERS)
+    return predictors.early_stop_risk(silver, scratch_folder(spark, "early_stop"))
 
 
 def duration_prediction(spark: SparkSession, data: str) -> DataFrame:
     """Each study's expected duration, learned from the completed studies."""
-    return predictors.duration_prediction(inputs.silver(spark, data), scratch_folder(spark, "duration"))
+    silver = inputs.silver(
+        spark, data, "overall_status", "start_date", "completion_date", *DESIGN_MEMBERS, *SETTING_MEMBERS
+    )
+    return predictors.duration_prediction(silver, scratch_folder(spark, "duration"))
 
 
 def phase_imputation(spark: SparkSession, data: str) -> DataFrame:
     """A suggested phase for each interventional study, learned from those that state one."""
-    return predictors.phase_imputation(inputs.silver(spark, data), scratch_folder(spark, "phase"))
+    silver = inputs.silver(spark, data, "brief_title", *DESIGN_MEMBERS, *SETTING_MEMBERS)
+    return predictors.phase_imputation(silver, scratch_folder(spark, "phase"))
 
 
 def trial_topics(spark: SparkSession, data: str) -> DataFrame:
     """Each study's place among twelve research topics, by its conditions and keywords."""
-    return topics.trial_topics(inputs.silver(spark, data), scratch_folder(spark, "topics"), 12)
+    silver = inputs.silver(spark, data, "conditions", "keywords")
+    return topics.trial_topics(silver, scratch_folder(spark, "topics"), 12)

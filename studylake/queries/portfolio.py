@@ -9,7 +9,10 @@ from studylake.queries.sql import STORED
 
 def sponsor_portfolio(spark: SparkSession, data: str) -> DataFrame:
     """Each lead sponsor's activity, early stops, posted results, reach and typical duration."""
-    return portfolio.sponsor_portfolio(inputs.silver(spark, data))
+    silver = inputs.silver(
+        spark, data, "overall_status", "has_results", "start_date", "completion_date", "lead_sponsor_name", "conditions", "locations"
+    )
+    return portfolio.sponsor_portfolio(silver)
 
 
 SPONSOR_PORTFOLIO_SQL = f"""WITH {STORED}
@@ -25,7 +28,8 @@ FROM silver WHERE sponsor IS NOT NULL GROUP BY sponsor"""
 
 def top_interventions_by_condition(spark: SparkSession, data: str) -> DataFrame:
     """The five most studied interventions for every condition."""
-    return portfolio.top_interventions_by_condition(inputs.silver(spark, data), 5)
+    silver = inputs.silver(spark, data, "conditions", "interventions")
+    return portfolio.top_interventions_by_condition(silver, 5)
 
 
 TOP_INTERVENTIONS_BY_CONDITION_SQL = f"""WITH {STORED},
@@ -39,12 +43,14 @@ GROUP BY condition, intervention, total QUALIFY rank <= 5"""
 
 def intervention_combinations(spark: SparkSession, data: str) -> DataFrame:
     """The combinations of interventions that studies often use together."""
-    return portfolio.intervention_combinations(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "interventions")
+    return portfolio.intervention_combinations(silver)
 
 
 def country_pairs(spark: SparkSession, data: str) -> DataFrame:
     """Which countries host studies together, and how much of their studies they share."""
-    return portfolio.country_pairs(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "locations")
+    return portfolio.country_pairs(silver)
 
 
 COUNTRY_PAIRS_SQL = f"""WITH {STORED},
@@ -58,24 +64,29 @@ FROM hosts a JOIN hosts b USING (nct_id) WHERE a.country < b.country GROUP BY a.
 
 def approx_frequent_facilities(spark: SparkSession, data: str) -> DataFrame:
     """The facilities that host a large share of all studies, with estimated counts."""
-    return sketches.frequent_facilities(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "locations")
+    return sketches.frequent_facilities(silver)
 
 
 def collaboration_components(spark: SparkSession, data: str) -> DataFrame:
     """The networks into which joint studies connect sponsors and collaborators."""
-    return network.collaboration_components(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "lead_sponsor_name", "collaborators")
+    return network.collaboration_components(silver)
 
 
 def organization_rank(spark: SparkSession, data: str) -> DataFrame:
     """How central each organization is in the network of collaborations."""
-    return network.organization_rank(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "lead_sponsor_name", "collaborators")
+    return network.organization_rank(silver)
 
 
 def collaboration_distance(spark: SparkSession, data: str) -> DataFrame:
     """How many collaborations separate each organization from the leading sponsor, and through whom."""
-    return network.collaboration_distance(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "lead_sponsor_name", "collaborators")
+    return network.collaboration_distance(silver)
 
 
 def similar_trials(spark: SparkSession, data: str) -> DataFrame:
     """Up to five related studies for each study, by shared conditions, keywords and interventions."""
-    return network.similar_trials(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "conditions", "keywords", "interventions")
+    return network.similar_trials(silver)

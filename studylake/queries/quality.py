@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylake.functions.study import PAYLOAD_DATES
 from studylake.jobs.ingest import quarantine_deliveries
 from studylake.plans import monitoring, quality, structure
 from studylake.queries import inputs
@@ -13,7 +14,8 @@ from studylake.sources.published import publish
 
 def quality_report(spark: SparkSession, data: str) -> DataFrame:
     """Publish the results of the tests of Bronze's constraints and Silver's content."""
-    report = quality.quality_report(inputs.bronze(spark, data), inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "overall_status", *PAYLOAD_DATES)
+    report = quality.quality_report(inputs.bronze(spark, data), silver)
     return publish(report, scratch_folder(spark, "quality_report"))
 
 
@@ -31,7 +33,10 @@ UNION ALL SELECT 'completion_not_before_start', count(span_days), count(*) FILTE
 
 def quality_violations(spark: SparkSession, data: str) -> DataFrame:
     """Publish each current study that breaks a content or consistency rule, with the rule."""
-    violations = quality.quality_violations(inputs.silver(spark, data), inputs.AS_OF)
+    silver = inputs.silver(
+        spark, data, "brief_title", "overall_status", *PAYLOAD_DATES, "lead_sponsor_name", "conditions", "locations"
+    )
+    violations = quality.quality_violations(silver, inputs.AS_OF)
     return publish(violations, scratch_folder(spark, "violations"))
 
 
@@ -51,7 +56,8 @@ SELECT nct_id, rule, record_id FROM silver, LATERAL (VALUES
 
 def duplicate_registrations(spark: SparkSession, data: str) -> DataFrame:
     """The studies that seem to be one trial registered under several ids."""
-    return quality.duplicate_registrations(inputs.silver(spark, data))
+    silver = inputs.silver(spark, data, "brief_title", "lead_sponsor_name", "phases", "conditions")
+    return quality.duplicate_registrations(silver)
 
 
 DUPLICATE_REGISTRATIONS_SQL = f"""WITH {STORED}
@@ -63,7 +69,8 @@ QUALIFY group_size > 1"""
 
 def stratified_review_sample(spark: SparkSession, data: str) -> DataFrame:
     """A reproducible five-percent sample of studies that covers every status and phase, with weights."""
-    return quality.stratified_sample(inputs.silver(spark, data), 20)
+    silver = inputs.silver(spark, data, "overall_status", "phases")
+    return quality.stratified_sample(silver, 20)
 
 
 STRATIFIED_REVIEW_SAMPLE_SQL = f"""WITH {STORED}

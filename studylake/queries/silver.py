@@ -33,7 +33,7 @@ def silver_build(spark: SparkSession, data: str) -> DataFrame:
     """Write the Silver study table and read it back, with the length of each list in place of the list."""
     layer = SilverLayer(spark, scratch_folder(spark, "silver"))
     layer.build(inputs.bronze(spark, data), kinds=())
-    return silver.with_list_lengths(layer.studies()).drop("record_id", "extracted_at")
+    return silver.study_attributes(layer.studies())
 
 
 SILVER_BUILD_SQL = f"""WITH {STORED}
@@ -87,11 +87,12 @@ QUALIFY row_number() OVER (PARTITION BY nct_id ORDER BY update_date DESC NULLS L
 
 def sponsor_name_clusters(spark: SparkSession, data: str) -> DataFrame:
     """A standard name for each lead sponsor, merging spellings that differ in case or by a typo."""
-    return standardize.sponsor_name_clusters(inputs.silver(spark, data))
+    studies = inputs.silver(spark, data, "lead_sponsor_name")
+    return standardize.sponsor_name_clusters(studies)
 
 
 def condition_standardization(spark: SparkSession, data: str) -> DataFrame:
     """Publish a standard disease name for every free-text condition and apply it to each study's conditions."""
-    studies = materialize(inputs.silver(spark, data).select("nct_id", "conditions"))
+    studies = materialize(inputs.silver(spark, data, "conditions").select("nct_id", "conditions"))
     names = publish(standardize.condition_names(studies), scratch_folder(spark, "condition_names"))
     return standardize.standard_conditions(studies, names)

@@ -68,7 +68,7 @@ FROM keyed QUALIFY row_number() OVER (PARTITION BY nct_id ORDER BY update_date D
 
 def stream_active_countries(spark: SparkSession, data: str) -> DataFrame:
     """The active studies and sites per country, as deliveries open, close and move the stored studies."""
-    silver = inputs.silver(spark, data)
+    silver = inputs.silver(spark, data, "overall_status", "locations")
     return _on_feed(spark, data, lambda stream, folder: studies.active_countries(stream, silver, folder))
 
 
@@ -87,7 +87,7 @@ GROUP BY country"""
 
 def stream_status_alerts(spark: SparkSession, data: str) -> DataFrame:
     """One alert for each delivered update that shows a status other than the stored one."""
-    silver = inputs.silver(spark, data)
+    silver = inputs.silver(spark, data, "overall_status")
     return _on_feed(spark, data, lambda stream, folder: studies.status_alerts(stream, silver, folder))
 
 

@@ -1,5 +1,7 @@
 """The declared shape of a study and of the input tables. No schema is ever inferred from JSON."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 
@@ -53,6 +55,7 @@ MEMBER_PATHS = {
     "collaborators": "protocolSection.sponsorCollaboratorsModule.collaborators",
     "conditions": "protocolSection.conditionsModule.conditions",
     "keywords": "protocolSection.conditionsModule.keywords",
+    "design": "protocolSection.designModule",
     "study_type": "protocolSection.designModule.studyType",
     "phases": "protocolSection.designModule.phases",
     "interventions": "protocolSection.armsInterventionsModule.interventions",
@@ -80,3 +83,17 @@ def declared_type(path: str) -> DataType:
     for name in path.split("."):
         kind = kind[name].dataType
     return kind
+
+
+def nested_schema(types: Mapping[str, DataType]) -> StructType:
+    """The schema of an object that holds just the given dotted paths, with the given types."""
+    root = StructType()
+    for path, kind in types.items():
+        *parents, leaf = path.split(".")
+        place = root
+        for parent in parents:
+            if parent not in place.names:
+                place.add(parent, StructType())
+            place = place[parent].dataType
+        place.add(leaf, kind)
+    return root

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.study import is_keyed, update_date
-from studylake.plans.loading import delivery_rows
+from studylake.plans.loading import bronze_rows
 from studylake.scratch import materialize
 from studylake.sources.published import PublishedTable
 from studylake.streaming.base import StreamJob, first_sightings
@@ -34,7 +34,7 @@ def run_monitor(feed: DataFrame, folder: str) -> StreamJob:
     )
     of_study = F.col("of_study")
     facts = (
-        delivery_rows(feed)
+        bronze_rows(feed)
         .select("ingestion_run_id", F.when(is_keyed(), F.col("nct_id")).alias("nct_id"), delivery.alias("delivery"))
         .withColumn("of_study", F.explode(F.lit([True, False])))
         .withColumns({"nct_id": F.when(of_study, F.col("nct_id")), "delivery": F.when(~of_study, F.col("delivery"))})

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.study import cleaned_member, update_date, version_rank
+from studylake.functions.study import update_date, version_rank
 from studylake.functions.trials import is_active
 from studylake.operators.joins import lookup_join
 from studylake.plans.loading import keyed_deliveries
@@ -16,7 +16,7 @@ def latest_studies(feed: DataFrame, folder: str) -> StreamJob:
     """Keep each study's latest delivered version and the time it was first fetched."""
     shown = ["brief_title", "overall_status", "lead_sponsor_name"]
     studies = (
-        keyed_deliveries(feed, *map(cleaned_member, shown))
+        keyed_deliveries(feed, *shown)
         .groupBy("nct_id")
         .agg(F.max(version_rank("delivery_id", *shown)).alias("latest"), F.min("fetched_at").alias("first_fetched_at"))
         .select("nct_id", "latest.*", "first_fetched_at")
@@ -34,8 +34,8 @@ def status_alerts(feed: DataFrame, silver: DataFrame, folder: str) -> StreamJob:
         known = silver.select("nct_id", "last_update_date", "overall_status", "record_id")
         baseline.replace(known.toDF("nct_id", "stored_date", "old_status", "stored_record_id"))
 
-    updates = keyed_deliveries(feed, cleaned_member("overall_status").alias("new_status"))
-    updates = updates.select("nct_id", update_date(), "new_status").dropna()
+    updates = keyed_deliveries(feed, "overall_status")
+    updates = updates.select("nct_id", update_date(), F.col("overall_status").alias("new_status")).dropna()
     is_later = F.col("stored_date").isNull() | (F.col("update_date") > F.col("stored_date"))
     is_alert = is_later & ~F.col("new_status").eqNullSafe(F.col("old_status"))
 
@@ -72,7 +72,7 @@ def active_countries(feed: DataFrame, silver: DataFrame, folder: str) -> StreamJ
         holding.replace(silver.select("nct_id", _version(F.col("last_update_date"), F.lit(None).cast("bigint"))))
         counts.replace(_country_counts(holding.read(), "version", 1))
 
-    versions = keyed_deliveries(feed, cleaned_member("overall_status"), cleaned_member("locations"))
+    versions = keyed_deliveries(feed, "overall_status", "locations")
     versions = versions.select("nct_id", _version(update_date(), F.col("delivery_id")))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.study import cleaned_member
 from studylake.operators.joins import lookup_join
 from studylake.operators.ordered import OrderedGroups, Total
 from studylake.operators.ranking import last_per_key
@@ -41,7 +40,7 @@ def watch_digest(feed: DataFrame, watches: DataFrame, folder: str) -> StreamJob:
     """Keep the `digest` current: each batch's new deliveries are added to the watches that they reach."""
     spark = feed.sparkSession
     table = PublishedTable(spark, f"{folder}/table", keys=["watch_id"])
-    deliveries = keyed_deliveries(feed, cleaned_member("overall_status"))
+    deliveries = keyed_deliveries(feed, "overall_status")
     deliveries = deliveries.select("nct_id", "delivery_id", "fetched_at", "overall_status")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:

@@ -4,12 +4,13 @@ import json
 from datetime import date
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studylake.functions import trials
 from studylake.functions.json_tree import count_typed_paths, fingerprint, member_changes
-from studylake.functions.study import cleaned_member, member
+from studylake.functions.parsing import DOCUMENT, with_document, with_struct
+from studylake.functions.study import with_cleaned_members, with_members
 from studylake.functions.text import clean, clean_code, fold, is_bad_date, read_date, text_set
-from studylake.functions.variant import DOCUMENT, with_document
 from tests.support.compare import assert_rows
 from tests.support.tables import study
 
@@ -20,6 +21,12 @@ def assert_maps(spark, column, expected: dict) -> None:
     assert dict(with_document(texts, "text").select("text", column).collect()) == expected
 
 
+def assert_reads(spark, member: str, expected: dict, reader=with_members) -> None:
+    """The study in each text has the expected value for `member`."""
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert dict(reader(texts, "text", member).collect()) == expected
+
+
 def test_cleaning_strips_only_ascii_padding(spark):
     assert_maps(spark, clean("text"), {" a b\t\r\n": "a b", "\xa0a": "\xa0a", "\fa": "\fa", " \n": None, None: None})
 
@@ -61,17 +68,41 @@ def test_member_names_are_case_sensitive_and_the_last_repeat_counts(spark):
 
 def test_other_values_in_place_of_text_read_as_compact_json(spark):
     titles = [(7, "7"), (True, "true"), ([1, "é"], '[1,"é"]'), ({"a": None}, '{"a":null}'), (None, None)]
-    assert_maps(spark, member("brief_title"), {json.dumps(study(brief_title=value)): text for value, text in titles})
+    assert_reads(spark, "brief_title", {json.dumps(study(brief_title=value)): text for value, text in titles})
 
 
 def test_only_a_json_boolean_is_a_boolean(spark):
     values = [(True, True), (False, False), ("true", None), (1, None), (None, None)]
-    assert_maps(spark, member("has_results"), {json.dumps(study(has_results=value)): read for value, read in values})
+    assert_reads(spark, "has_results", {json.dumps(study(has_results=value)): read for value, read in values})
 
 
 def test_lists_keep_order_repeats_and_nulls_and_are_never_null(spark):
     lists = [(["b ", None, "", "b"], ["B", None, None, "B"]), ("PHASE2", []), ('["a"]', []), ({}, []), (None, [])]
-    assert_maps(spark, cleaned_member("phases"), {json.dumps(study(phases=value)): read for value, read in lists})
+    expected = {json.dumps(study(phases=value)): read for value, read in lists}
+    assert_reads(spark, "phases", expected, with_cleaned_members)
+
+
+def test_a_mistyped_member_costs_none_of_its_neighbours(spark):
+    sites = [{"country": "X"}, "text", [{"country": "nested"}], 7, "", {"facility": 8, "country": "Y"}]
+    text = json.dumps(study(phases={"a": [1]}, locations=sites, overall_status="RECRUITING", has_results=True))
+    rows = spark.createDataFrame([(text,)], "text string")
+    read = with_members(rows, "text", "phases", "locations", "overall_status", "has_results").drop("text").first()
+    assert read == (None, [(None, "X"), None, None, None, None, ("8", "Y")], "RECRUITING", True)
+
+
+def test_a_module_comes_whole_only_if_it_is_an_object(spark):
+    designs = [({"unknown": [1]}, '{"unknown":[1]}'), ({}, "{}"), ("{}", None), ([], None), (None, None)]
+    assert_reads(spark, "design", {json.dumps(study(design=value)): read for value, read in designs})
+
+
+def test_a_declared_schema_is_read_from_exactly_one_object_and_the_last_repeat_counts(spark):
+    expected = {'{"a":["x"]} ': ["x"], '{"a":1,"a":["y"]}': ["y"], '{"a":["x"],"a":1}': None, '{"A":["x"]}': None}
+    for flaw in ('{"a":["x"]} x', '{"a":["x"]},{}', '{"a":["x"]},"b":1', '{"a":["x"],"b":tru}', '{"a":["x"]', "{'a':[]}"):
+        expected[flaw] = None
+    expected |= {'[{"a":["x"]}]': None, '{"a":["x"],"b":NaN}': None}
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    read = with_struct(texts, "read", "text", StructType.fromDDL("a array<string>"))
+    assert dict(read.select("text", "read.a").collect()) == expected
 
 
 def test_modalities(spark):

@@ -44,7 +44,7 @@ def test_a_question_on_a_large_history_shuffles_only_the_members_it_uses(spark,
 @pytest.mark.parametrize("name", ["condition_search", "load_report", "active_countries", "sponsor_portfolio"])
 def test_json_is_parsed_once_and_inside_the_jvm(spark, odd_data, name):
     plan = executed_plan(all_queries()[name].run(spark, odd_data))
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert plan.count("from_json") == 1 and "Python" not in plan
 
 
 @pytest.mark.parametrize("name", ["freshness_report", "run_volume_anomalies", "ingestion_lag", "load_report"])
