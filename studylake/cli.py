@@ -4,105 +4,104 @@ import argparse
 import logging
 import os
 import sys
-from collections.abc import Sequence
-from datetime import datetime
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.errors import ConstraintError, MissingSettingError, required
-from studylake.jobs import ingest
+from studylake.jobs import extract, ingest
 from studylake.jobs.incremental import IncrementalLoad
 from studylake.jobs.refresh import refresh
-from studylake.jobs.silver import SilverLayer
+from studylake.lake import Lake
 from studylake.plans import inspection, structure
-from studylake.plans.pages import study_explode
+from studylake.plans.linkage import enrich_with_facilities
+from studylake.plans.pages import study_members
+from studylake.products import PRODUCTS, publish_product
 from studylake.queries.catalog import all_queries
-from studylake.schema import WATCH_SCHEMA
+from studylake.schema import FACILITY_SCHEMA, WATCH_SCHEMA
 from studylake.session import create_session
 from studylake.sources import landing
-from studylake.sources.bronze import BronzeTable, bronze_create
+from studylake.sources.bronze import DEFAULT_TABLE
 from studylake.sources.database import Database
 from studylake.sources.published import publish
+from studylake.sources.registry import Registry
+from studylake.sources.tables import read_parquet
 from studylake.streaming import monitoring, pages, studies, watches
-
-Options = argparse.Namespace
+from studylake.streaming.base import StreamJob
 
 # The database connection comes from the environment, so that no password shows in a process list.
 _DATABASE_URL = "STUDYLAKE_DATABASE_URL"
 _DATABASE_PROPERTIES = {"user": "STUDYLAKE_DATABASE_USER", "password": "STUDYLAKE_DATABASE_PASSWORD"}
 
-_ARGUMENTS = {
+_SHARED_ARGUMENTS = {
     "--input": {"required": True, "help": "the landing folder with the responses, or the feed folder"},
     "--lake": {"required": True, "help": "the folder that holds all tables written"},
-    "--table": {"default": "bronze.raw_studies", "help": "the name of the Bronze table (default: %(default)s)"},
+    "--table": {"default": DEFAULT_TABLE, "help": "the name of the Bronze table (default: %(default)s)"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time of the run, in ISO form (default: now)"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print (default: %(default)s)"},
     "--output": {"help": "publish the whole result in this folder"},
 }
 _STUDY_VIEWS = {
-    "summary": inspection.study_summary,
-    "profile": inspection.study_profile,
-    "values": inspection.nested_values,
-}
-_STREAMS = {
-    "ingest": lambda spark, o, to: pages.incremental_stream(_page_stream(spark, o), _bronze(spark, o), to),
-    "fetch-health": lambda spark, o, to: pages.fetch_health(_page_stream(spark, o), to),
-    "studies": lambda spark, o, to: studies.latest_studies(_feed_stream(spark, o), to),
-    "countries": lambda spark, o, to: studies.active_countries(_feed_stream(spark, o), _silver(spark, o).studies(), to),
-    "alerts": lambda spark, o, to: studies.status_alerts(_feed_stream(spark, o), _silver(spark, o).studies(), to),
-    "runs": lambda spark, o, to: monitoring.run_monitor(_feed_stream(spark, o), to),
-    "gaps": lambda spark, o, to: monitoring.feed_gaps(_feed_stream(spark, o), to),
-    "digest": lambda spark, o, to: watches.watch_digest(_feed_stream(spark, o), _watches(spark, o), to),
+    "summary": (inspection.study_summary, inspection.SUMMARY_MEMBERS),
+    "profile": (inspection.study_profile, inspection.PROFILE_MEMBERS),
+    "values": (inspection.nested_values, inspection.NESTED_VALUE_MEMBERS),
 }
+_PAGE_STREAMS = ("ingest", "fetch-health")
+_FEED_STREAMS = ("studies", "countries", "alerts", "runs", "gaps", "digest")
 
 
-def _bronze(spark: SparkSession, options: Options) -> BronzeTable:
-    return bronze_create(spark, options.table, f"{options.lake}/bronze")
-
-
-def _silver(spark: SparkSession, options: Options) -> SilverLayer:
-    return SilverLayer(spark, f"{options.lake}/silver")
-
-
-def _page_stream(spark: SparkSession, options: Options) -> DataFrame:
-    return landing.stream_pages(spark, options.input)
-
-
-def _feed_stream(spark: SparkSession, options: Options) -> DataFrame:
-    return landing.stream_deliveries(spark, options.input)
-
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name:32}{query.purpose}")
+        return 0
 
-def _watches(spark: SparkSession, options: Options) -> DataFrame:
-    return spark.read.schema(WATCH_SCHEMA).parquet(required("--watches", options.watches))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("studylake").setLevel(logging.INFO)
+    try:
+        options.action(create_session(options.master), options)
+    except (FileNotFoundError, MissingSettingError, ConstraintError) as error:
+        print(f"studylake: {error}", file=sys.stderr)
+        return 1
+    return 0
 
 
-def _show(result: DataFrame, options: Options) -> None:
-    (publish(result, options.output) if options.output else result).show(options.rows, truncate=60)
+def _fetch(spark: SparkSession, options: Namespace) -> None:
+    """Search the registry for conditions and add its responses to a landing folder."""
+    registry = Registry(options.url, options.page_size, options.pages or None)
+    searches = spark.createDataFrame([(condition,) for condition in options.conditions], "query_cond STRING")
+    print(f"Responses by outcome: {extract.fetch_to_landing(searches, registry, options.landing)}")
 
 
-def _archive(spark: SparkSession, options: Options) -> None:
+def _archive(spark: SparkSession, options: Namespace) -> None:
     """Archive the good responses and list the others."""
-    ingest.archive_pages(landing.page_scan(spark, options.input), f"{options.lake}/responses")
+    extract.archive_pages(landing.page_scan(spark, options.input), Lake(spark, options.lake).path("responses"))
 
 
-def _inspect(spark: SparkSession, options: Options) -> None:
+def _inspect(spark: SparkSession, options: Namespace) -> None:
     """Show the studies in saved responses, or the structure of their JSON."""
     responses = landing.page_scan(spark, options.input)
     if options.view == "structure":
         _show(structure.structure_report(responses).orderBy("parent", "field", "json_type"), options)
         return
-    found = study_explode(responses)
+    view, members = _STUDY_VIEWS[options.view]
+    found = study_members(responses, *members, *inspection.CONDITION_MEMBERS)
     if options.condition:
         found = inspection.condition_search(found, options.condition)
-    _show(_STUDY_VIEWS[options.view](found), options)
+    _show(view(found), options)
 
 
-def _load(spark: SparkSession, options: Options) -> None:
+def _load(spark: SparkSession, options: Namespace) -> None:
     """Append saved responses to Bronze as one run."""
-    print(ingest.load_files(spark, options.input, options.table, f"{options.lake}/bronze", options.run_time))
+    bronze_path = Lake(spark, options.lake).path("bronze")
+    print(ingest.load_files(spark, options.input, options.table, bronze_path, options.run_time))
 
 
-def _load_database(spark: SparkSession, options: Options) -> None:
+def _load_database(spark: SparkSession, options: Namespace) -> None:
     """Deliver saved responses, or a feed, to the database that STUDYLAKE_DATABASE_URL, _USER and _PASSWORD name."""
     properties = {name: os.environ[source] for name, source in _DATABASE_PROPERTIES.items() if source in os.environ}
     database = Database(required(_DATABASE_URL, os.environ.get(_DATABASE_URL)), options.table, properties)
@@ -113,27 +112,52 @@ def _load_database(spark: SparkSession, options: Options) -> None:
     print(ingest.bronze_jdbc_sink(feed, database, options.run_time))
 
 
-def _load_changes(spark: SparkSession, options: Options) -> None:
+def _load_changes(spark: SparkSession, options: Namespace) -> None:
     """Append the new and updated studies of a feed's unfinished runs to Bronze."""
-    load = IncrementalLoad(_bronze(spark, options), f"{options.lake}/incremental")
+    lake = Lake(spark, options.lake, options.table)
+    load = IncrementalLoad(lake.bronze, lake.path("incremental"))
     for run, (appended, skipped) in load.apply(landing.read_deliveries(spark, options.input)).items():
         print(f"{run}: {appended} appended, {skipped} skipped")
 
 
-def _merge(spark: SparkSession, options: Options) -> None:
+def _validate(spark: SparkSession, options: Namespace) -> None:
+    """Check a feed against the declared study schema and quarantine the deliveries that leave it."""
+    feed = landing.read_deliveries(spark, options.input)
+    ingest.quarantine_deliveries(feed, Lake(spark, options.lake).path("deliveries")).groupBy("route").count().show()
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a feed into the Silver tables without rebuilding them."""
-    _silver(spark, options).merge(landing.read_deliveries(spark, options.input)).groupBy("action").count().show()
+    actions = Lake(spark, options.lake).silver.merge(landing.read_deliveries(spark, options.input))
+    actions.groupBy("action").count().show()
 
 
-def _refresh(spark: SparkSession, options: Options) -> None:
-    """Load saved responses, rebuild Silver, run the quality tests and publish Gold."""
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Load saved responses, bring Silver up to date, run the quality tests and publish Gold."""
     responses = landing.page_scan(spark, options.input)
-    refresh(responses, _bronze(spark, options), options.lake, options.run_time, dashboard=True).show(options.rows)
+    lake = Lake(spark, options.lake, options.table)
+    overview = refresh(responses, lake.bronze, lake.folder, options.run_time, dashboard=True, rebuild=options.rebuild)
+    overview.show(options.rows)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Derive further groups of tables from the lake's Bronze and Silver."""
+    lake = Lake(spark, options.lake, options.table)
+    for name in options.products:
+        publish_product(name, lake, options.as_of or datetime.now(UTC).date())
+        print(f"Published {PRODUCTS[name].__doc__}")
 
 
-def _stream(spark: SparkSession, options: Options) -> None:
+def _link(spark: SparkSession, options: Namespace) -> None:
+    """Link the sites of the Silver studies to a directory of facilities and publish the enriched studies."""
+    lake = Lake(spark, options.lake)
+    enriched = enrich_with_facilities(lake.silver.studies(), read_parquet(spark, options.directory, FACILITY_SCHEMA))
+    publish(enriched, lake.path("gold/study_facilities")).show(options.rows)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
-    job = _STREAMS[options.job](spark, options, f"{options.lake}/streams/{options.job}")
+    job = _stream_job(spark, options)
     if options.every:
         job.start(options.every).awaitTermination()
     else:
@@ -141,57 +165,98 @@ def _stream(spark: SparkSession, options: Options) -> None:
         job.read().show(options.rows, truncate=60)
 
 
-def _query(spark: SparkSession, options: Options) -> None:
+def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
+    read_stream = landing.stream_pages if options.job in _PAGE_STREAMS else landing.stream_deliveries
+    stream = read_stream(spark, options.input, options.files_per_batch)
+    lake = Lake(spark, options.lake, options.table)
+    folder = lake.path(f"streams/{options.job}")
+    match options.job:
+        case "ingest":
+            return pages.incremental_stream(stream, lake.bronze, folder)
+        case "fetch-health":
+            return pages.fetch_health(stream, folder)
+        case "studies":
+            return studies.latest_studies(stream, folder)
+        case "countries":
+            return studies.active_countries(stream, lake.silver.studies(), folder)
+        case "alerts":
+            return studies.status_alerts(stream, lake.silver.studies(), folder)
+        case "runs":
+            return monitoring.run_monitor(stream, folder)
+        case "gaps":
+            return monitoring.feed_gaps(stream, folder)
+        case _:
+            watched = read_parquet(spark, required("--watches", options.watches), WATCH_SCHEMA)
+            return watches.watch_digest(stream, watched, folder)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     _show(all_queries()[options.name].run(spark, options.data), options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="studylake", description="Tables of clinical-study registry records.")
+def _show(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result = publish(result, options.output)
+    result.show(options.rows, truncate=60)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="studylake", description="Tables of clinical-study registry records.")
     parser.add_argument("--master", help="the Spark master, such as 'local[8]'")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(name: str, action, *arguments: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    def command(name: str, action: Callable[[SparkSession, Namespace], None], *shared: str) -> ArgumentParser:
+        added = commands.add_parser(
+            name, help=action.__doc__, description=action.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         added.set_defaults(action=action)
-        for argument in arguments:
-            added.add_argument(argument, **_ARGUMENTS[argument])
+        for argument in shared:
+            added.add_argument(argument, **_SHARED_ARGUMENTS[argument])
         return added
 
+    fetch = command("fetch", _fetch)
+    fetch.add_argument("conditions", nargs="+", metavar="condition", help="what to search for, such as lymphoma")
+    fetch.add_argument("--url", required=True, help="the address of the registry's study search")
+    fetch.add_argument("--landing", required=True, help="the folder to add the responses to")
+    fetch.add_argument("--page-size", type=int, default=Registry.page_size, help="studies per page (default: 5)")
+    fetch.add_argument("--pages", type=int, default=Registry.max_pages, help="pages per search, 0 for all (default: 1)")
+
     command("archive", _archive, "--input", "--lake")
+
     inspect = command("inspect", _inspect, "--input", "--rows", "--output")
     inspect.add_argument("view", choices=[*_STUDY_VIEWS, "structure"])
     inspect.add_argument("--condition", help="show only the studies with this text in a condition or keyword")
+
     command("load", _load, "--input", "--lake", "--table", "--run-time")
+
     database = command("load-database", _load_database, "--input", "--table", "--run-time")
     database.add_argument("--feed", action="store_true", help="the input is a feed folder")
+
     command("load-changes", _load_changes, "--input", "--lake", "--table")
+    command("validate", _validate, "--input", "--lake")
     command("merge", _merge, "--input", "--lake")
-    command("refresh", _refresh, "--input", "--lake", "--table", "--run-time", "--rows")
+
+    whole_flow = command("refresh", _refresh, "--input", "--lake", "--table", "--run-time", "--rows")
+    whole_flow.add_argument("--rebuild", action="store_true", help="derive Silver from all of Bronze again")
+
+    products = command("publish", _publish, "--lake", "--table")
+    products.add_argument("products", nargs="+", choices=PRODUCTS, metavar="product", help="one of those below")
+    products.add_argument("--as-of", type=date.fromisoformat, help="the day to judge ages by (default: today)")
+    products.epilog = "\n".join(f"{name:18}{build.__doc__}" for name, build in PRODUCTS.items())
+
+    link = command("link", _link, "--lake", "--rows")
+    link.add_argument("--directory", required=True, help=f"the Parquet table of facilities: {FACILITY_SCHEMA}")
+
     stream = command("stream", _stream, "--input", "--lake", "--table", "--rows")
-    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("job", choices=_PAGE_STREAMS + _FEED_STREAMS)
     stream.add_argument("--every", help="the time between batches, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     stream.add_argument("--watches", help="the Parquet table of watches, for the digest")
+
+    commands.add_parser("list", help="List the ready-made queries.")
+
     query = command("query", _query, "--rows", "--output")
-    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="a name that the list command shows")
     query.add_argument("--data", required=True, help="the folder with the input tables")
     return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:32}{query.purpose}")
-        return 0
-
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("studylake").setLevel(logging.INFO)
-    try:
-        options.action(create_session(options.master), options)
-    except (FileNotFoundError, MissingSettingError, ConstraintError) as error:
-        print(f"studylake: {error}", file=sys.stderr)
-        return 1
-    return 0

@@ -4,7 +4,7 @@ A study is JSON text everywhere: in a page, in the feed and in Bronze. Callers n
 and only those are extracted. The names and their places in the JSON are `studylake.schema.MEMBER_PATHS`.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,25 +44,35 @@ _CLEANING: dict[str, Rule] = {
 }
 
 
-def with_members(rows: DataFrame, text: str, *members: str) -> DataFrame:
-    """Add the named members of the study in the column `text`, as the source gave them.
+def member_schema(members: Iterable[str]) -> StructType:
+    """The schema that reads just these members of a study.
+
+    Booleans and whole objects are read as VARIANT, which keeps their JSON type and their undeclared members.
+    """
+    types = {path: declared_type(path) for path in (MEMBER_PATHS[member] for member in members)}
+    return nested_schema(
+        {path: VariantType() if isinstance(kind, BooleanType | StructType) else kind for path, kind in types.items()}
+    )
+
 
-    A member that is absent, JSON null or the wrong kind of container is null. A member that is declared as an
-    object comes whole, as JSON text.
+def member_of(study: str, member: str) -> Column:
+    """A member as the source gave it, from the column `study` that was read with a `member_schema`.
+
+    It is null if it is absent, JSON null or the wrong kind of container. An object comes whole, as JSON text.
     """
-    if not members:
-        return rows
-    read_as, columns = {}, []
-    for name in members:
-        path = MEMBER_PATHS[name]
-        declared, value = declared_type(path), F.col(f"_study.{path}")
-        if isinstance(declared, BooleanType):
-            declared, value = VariantType(), JsonValue(value).boolean()
-        elif isinstance(declared, StructType):
-            declared, value = VariantType(), F.when(JsonValue(value).has_type("object"), F.to_json(value))
-        read_as[path] = declared
-        columns.append(value.alias(name))
-    return with_struct(rows, "_study", text, nested_schema(read_as)).select(*rows.columns, *columns)
+    path = MEMBER_PATHS[member]
+    kind, value = declared_type(path), F.col(f"{study}.{path}")
+    if isinstance(kind, BooleanType):
+        value = JsonValue(value).boolean()
+    elif isinstance(kind, StructType):
+        value = F.when(JsonValue(value).has_type("object"), F.to_json(value))
+    return value.alias(member)
+
+
+def with_members(rows: DataFrame, text: str, *members: str) -> DataFrame:
+    """Add the named members of the study in the column `text`, as the source gave them."""
+    parsed = with_struct(rows, "_study", text, member_schema(members))
+    return parsed.select(*rows.columns, *[member_of("_study", member) for member in members])
 
 
 def cleaned(member: str) -> Column:

@@ -30,6 +30,7 @@ def has_status(*statuses: str) -> Column:
 
 
 def is_active() -> Column:
+    """True if the trial is recruiting, about to, or still running."""
     return has_status(*ACTIVE_STATUSES).alias("is_active")
 
 
@@ -41,6 +42,7 @@ def is_about(term: str, conditions: ColumnOrName = "conditions", keywords: Colum
 
 
 def is_lymphoma() -> Column:
+    """True if a condition or keyword names lymphoma; the title does not count."""
     return is_about("lymphoma").alias("is_lymphoma")
 
 
@@ -51,6 +53,7 @@ def phase_label() -> Column:
 
 
 def span_days() -> Column:
+    """The days from start to completion, negative if the dates are in reverse order."""
     return F.datediff("completion_date", "start_date").alias("span_days")
 
 
@@ -61,14 +64,17 @@ def duration_days() -> Column:
 
 
 def countries() -> Column:
+    """The distinct countries of the trial's sites, sorted."""
     return text_set("locations.country").alias("countries")
 
 
 def condition_set() -> Column:
+    """The distinct folded conditions, sorted."""
     return folded_set("conditions").alias("conditions")
 
 
 def intervention_set() -> Column:
+    """The distinct folded intervention names, sorted."""
     return folded_set("interventions.name").alias("interventions")
 
 

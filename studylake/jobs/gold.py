@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studylake.errors import ConstraintError
 from studylake.jobs.parallel import in_parallel
 from studylake.plans import durations, gold, questions, sketches
+from studylake.plans.silver import latest_snapshot, silver_studies
 from studylake.scratch import scratch_scope
 from studylake.sources.published import PublishedTable, publish
 
@@ -44,6 +45,15 @@ def build_dashboard(silver: DataFrame, folder: str, as_of: date) -> dict[str, Da
     return publish_all(tables, folder)
 
 
+def publish_imaging_subset(bronze: DataFrame, folder: str, term: str = "lymphoma") -> DataFrame:
+    """Replace the export of the current studies about `term` that mention imaging, each with its whole `payload`."""
+    members = ["brief_title", "overall_status", "phases", "conditions", "keywords", "interventions"]
+    snapshot = latest_snapshot(bronze).withColumn("payload", F.col("source_payload"))
+    subset = gold.imaging_subset(silver_studies(snapshot, members), term)
+    exported = ["nct_id", "record_id", "brief_title", "overall_status", "phase_label", "modalities", "payload"]
+    return publish(subset.select(*exported), folder)
+
+
 def update_coverage(bronze: DataFrame, folder: str) -> DataFrame:
     """Store sketches of the Bronze rows that have none yet, and return the coverage per run from all sketches."""
     table = PublishedTable(bronze.sparkSession, folder)

@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.operators.ordered import with_serial
+from studylake.operators.ordered import text_then_number, with_serial
 from studylake.plans import loading
 from studylake.plans.changes import successive_changes
 from studylake.schema import BRONZE_KEY
@@ -72,7 +72,7 @@ class IncrementalLoad:
 
     def _numbered(self, changes: DataFrame) -> DataFrame:
         """Record ids that rise from run to run, so that a later run wins a tie on the update date."""
-        place = F.concat_ws("\0", "ingestion_run_id", F.format_string("%020d", "delivery_id"))
+        place = text_then_number("ingestion_run_id", "delivery_id")
         numbered = with_serial(changes.withColumn("place", place), "place", "record_id", self.bronze.last_record_id())
         return numbered.select("delivery_id", "change", "record_id")
 

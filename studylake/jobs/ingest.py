@@ -1,4 +1,4 @@
-"""Getting fetched responses and delivered studies into the archive, Bronze and a database."""
+"""Getting fetched responses and delivered studies into Bronze, in the lake or in a database."""
 
 import logging
 from collections.abc import Callable
@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from studylake.functions.study import is_keyed
 from studylake.operators.ordered import with_serial
 from studylake.plans import loading
-from studylake.plans.pages import INPUT_ORDER, good_pages, rejected_pages, study_explode
+from studylake.plans.pages import INPUT_ORDER, study_explode
 from studylake.plans.validation import with_type_violations
 from studylake.schema import BRONZE_KEY
 from studylake.scratch import materialize, scratch_scope
-from studylake.sources.archive import raw_archive, read_archive
 from studylake.sources.bronze import BronzeTable, bronze_create
 from studylake.sources.database import Database
 from studylake.sources.landing import page_scan
@@ -35,6 +34,7 @@ class LoadReport:
 
     @property
     def skipped(self) -> int:
+        """The studies that were not inserted, for whatever reason."""
         return self.found - self.inserted
 
     @property
@@ -49,14 +49,6 @@ class LoadReport:
         )
 
 
-def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
-    """Replace `<folder>/archive` by the good pages and `<folder>/rejected` by the rest; return the archive."""
-    rejected = publish(rejected_pages(pages), f"{folder}/rejected")
-    log.info("Rejected pages: %s", dict(rejected.groupBy("outcome").count().collect()))
-    raw_archive(good_pages(pages), f"{folder}/archive")
-    return read_archive(pages.sparkSession, f"{folder}/archive")
-
-
 def bronze_append(
     pages: DataFrame, bronze: BronzeTable, set_aside: Callable[[DataFrame], None] | None = None
 ) -> LoadReport:

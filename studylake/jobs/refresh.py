@@ -1,9 +1,9 @@
 """The whole flow, from fetched responses to Gold."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from studylake.errors import ConstraintError
 from studylake.jobs.gold import build_dashboard
@@ -15,17 +15,26 @@ from studylake.plans.quality import quality_report
 from studylake.sources.bronze import BronzeTable
 from studylake.sources.published import PublishedTable, publish
 
+log = logging.getLogger(__name__)
+
 # A null id is not a distinct one, so this one check also fails if an id is missing.
 _GATE = "silver_id_unique"
 
 
 def refresh(
-    pages: DataFrame, bronze: BronzeTable, folder: str, run_time: datetime | None = None, dashboard: bool = False
+    pages: DataFrame,
+    bronze: BronzeTable,
+    folder: str,
+    run_time: datetime | None = None,
+    *,
+    dashboard: bool = False,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """Load `pages` as one run, rebuild Silver, test both, and publish and return the Gold overview.
+    """Load `pages` as one run, bring Silver up to date, test both, and publish and return the Gold overview.
 
-    With `dashboard`, the tables of all standing questions are published too. Every stage is all or nothing
-    and the load skips what its run has stored, so after a stop the job is simply run again with the same time.
+    With `dashboard`, the tables of all standing questions are published too. With `rebuild`, Silver is derived
+    from all of Bronze instead of from the new rows. Every stage is all or nothing and the load skips what its
+    run has stored, so after a stop the job is simply run again with the same arguments.
     """
     run_time = in_utc(run_time)
     run_id = run_time.strftime(RUN_ID_FORMAT)
@@ -33,13 +42,22 @@ def refresh(
     bronze_append(run_stamp(pages, run_id, run_time), bronze, rejected.replace)
 
     silver = SilverLayer(bronze.spark, f"{folder}/silver")
-    silver.build(bronze.read())
+    if rebuild:
+        silver.build(bronze.read())
+    else:
+        silver.update(bronze.read())
     studies = silver.studies()
 
-    results = publish(quality_report(bronze.read(), studies), f"{folder}/quality/report")
-    if n_failed := results.where(F.col("check_name") == _GATE).first().n_failed:
-        raise ConstraintError(f"Gold was not published: {n_failed} Silver ids are repeated or missing.")
-
+    _test(bronze.read(), studies, f"{folder}/quality/report")
     if dashboard:
         build_dashboard(studies, f"{folder}/gold", run_time.date())
     return publish(overview(studies, run_id), f"{folder}/gold/overview")
+
+
+def _test(bronze: DataFrame, silver: DataFrame, folder: str) -> None:
+    """Publish the test results, one row per check. Only a Silver that would miscount studies stops the job."""
+    results = publish(quality_report(bronze, silver), folder).collect()
+    failures = {result.check_name: result.n_failed for result in results if result.n_failed}
+    log.info("Rows that failed a quality test: %s", failures)
+    if _GATE in failures:
+        raise ConstraintError(f"Gold was not published: {failures[_GATE]} Silver ids are repeated or missing.")

@@ -11,12 +11,15 @@ from studylake.jobs.parallel import in_parallel
 from studylake.operators.ranking import last_per_key
 from studylake.plans import silver
 from studylake.plans.loading import keyed_deliveries
-from studylake.scratch import materialize
+from studylake.scratch import materialize, scratch_scope
 from studylake.sources.published import PublishedTable
 
 
 class SilverLayer:
-    """The tables `<folder>/studies` and `<folder>/study_<list>`, all keyed by study."""
+    """The tables `<folder>/studies` and `<folder>/study_<list>`, all keyed by study.
+
+    `build` derives them from all of Bronze. `update` and `merge` write only the studies that have changed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -26,6 +29,7 @@ class SilverLayer:
         }
 
     def studies(self) -> DataFrame:
+        """The study table: one row per study, with its lists."""
         return self._studies.read()
 
     def child(self, kind: str) -> DataFrame:
@@ -46,24 +50,42 @@ class SilverLayer:
             {*kinds, *self._stored_kinds()},
         )
 
-    def merge(self, feed: DataFrame) -> DataFrame:
-        """Upsert each study's latest delivery unless a later version is stored; return each changed id's `action`.
+    def update(self, bronze: DataFrame) -> None:
+        """Catch up with Bronze by reading only the rows after the last one that Silver holds; the first time, build.
 
-        Only the changed studies are written. The study table goes last, so a job that stopped halfway comes to
-        the same decisions when it is run again. A study whose list became empty writes a row without an
-        ordinal, which hides its old elements.
+        Loads number their rows after all stored ones, so the result is that of a `build`. History that is
+        imported under lower record ids needs a `build`.
         """
-        stored = self.studies()
+        if not all(table.exists() for table in (self._studies, *self._children.values())):
+            self.build(bronze)
+            return
+        last_held = self.studies().agg(F.max("record_id")).first()[0]
+        loaded_since = bronze if last_held is None else bronze.where(F.col("record_id") > last_held)
+        with scratch_scope(self.spark):
+            self._upsert(silver.current_studies(loaded_since))
+
+    def merge(self, feed: DataFrame) -> DataFrame:
+        """Upsert each study's latest delivery unless a later version is stored; return each changed id's `action`."""
         latest = last_per_key(keyed_deliveries(feed), ["nct_id"], version_rank("delivery_id"))
         delivered = silver.silver_studies(latest).withColumns(
             {"extracted_at": F.col("fetched_at"), "record_id": F.lit(None).cast("bigint")}
         )
+        return self._upsert(delivered)
+
+    def _upsert(self, offered: DataFrame) -> DataFrame:
+        """Store the offered studies that are at least as recent as the stored ones.
+
+        The study table goes last, so a job that stopped halfway comes to the same decisions when it is run
+        again. A study whose list became empty writes a row without an ordinal, which hides its old elements.
+        """
+        stored = self.studies()
         # Inside a struct, a null date is lowest and equal to another null.
         update = F.struct("last_update_date")
+        is_new = F.col("stored_update").isNull()
         changes = materialize(
-            delivered.join(stored.select("nct_id", update.alias("stored")), "nct_id", "left")
-            .where(F.col("stored").isNull() | (update >= F.col("stored")))
-            .select(*stored.columns, F.when(F.col("stored").isNull(), "inserted").otherwise("replaced").alias("action"))
+            offered.join(stored.select("nct_id", update.alias("stored_update")), "nct_id", "left")
+            .where(is_new | (update >= F.col("stored_update")))
+            .select(*stored.columns, F.when(is_new, "inserted").otherwise("replaced").alias("action"))
         )
         in_parallel(
             self.spark,

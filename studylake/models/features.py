@@ -22,6 +22,7 @@ def is_held_out() -> Column:
 
 
 def hashed_tokens() -> HashingTF:
+    """The stage that turns `tokens` into the vector `features`."""
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES, binary=True)
 
 
@@ -50,9 +51,11 @@ def setting_tokens() -> Column:
 
 
 def design_tokens() -> Column:
+    """The study's phase label and type."""
     return F.concat(_one("phase", trials.phase_label()), _one("study_type", F.col("study_type")))
 
 
 def title_tokens() -> Column:
+    """The words of the whole title, in lower case."""
     title = F.lower(F.coalesce("brief_title", F.lit("")))
     return _each("title", F.regexp_extract_all(title, F.lit(r"[\p{L}\p{N}-]+"), 0))

@@ -90,10 +90,14 @@ def shortest_paths(origin: DataFrame, links: DataFrame) -> DataFrame:
     `links` must hold both directions. Then a neighbour of one level lies in that level or next to it, so a
     new level is only checked against the last two instead of against everything seen.
     """
-    levels = [materialize(origin.select("node", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")))]
+    no_via = F.lit(None).cast("string").alias("via")
+    levels = [materialize(origin.select("node", F.lit(0).alias("hops"), no_via))]
     while not levels[-1].isEmpty():
-        steps = lookup_join(links, levels[-1].select(F.col("node").alias("source")), ["source"], "left_semi")
-        reached = steps.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("via"))
-        new = reached.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
-        levels.append(materialize(new.select("node", F.lit(len(levels)).alias("hops"), "via")))
+        frontier = levels[-1].select(F.col("node").alias("source"), (F.col("hops") + 1).alias("hops"))
+        steps = lookup_join(links, frontier, ["source"]).selectExpr("target AS node", "hops", "source AS via")
+        # A node that was seen before enters without hops, which sorts first and so hides every step to it.
+        seen = reduce(DataFrame.union, levels[-2:]).select("node")
+        offers = steps.unionByName(seen, allowMissingColumns=True)
+        best = offers.groupBy("node").agg(F.min(F.struct("hops", "via")).alias("path"))
+        levels.append(materialize(best.select("node", "path.*").dropna(subset="hops")))
     return reduce(DataFrame.union, levels)

@@ -23,3 +23,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(lookup.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
     return joined.drop(_KEY_HASH)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that `explode` has multiplied, because Spark's size estimate does not count that in."""
+    return rows.hint("merge")

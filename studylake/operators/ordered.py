@@ -2,12 +2,16 @@
 
 A window gives each group to a single task. Here a large group is cut into slices of its order. Every slice
 is summed up, the sums are accumulated across the slices, and each slice then runs its own window, starting
-from a seed row that stands for everything before it. The result is that of the plain window.
+from a seed row that stands for everything before it. The result is that of the plain window::
+
+    studies = OrderedGroups(bronze, ["nct_id"], "record_id")
+    studies.look_back(bronze, earlier_run=Previous("ingestion_run_id"), n_earlier=Total(F.lit(1)))
 """
 
 import json
 import math
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,11 +29,23 @@ _PROBES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
-class Total:
-    """The sum of a value over the rows before; null for a group's first row."""
+class Running(ABC):
+    """Something that a row wants to know about `value` in the rows before it; null for a group's first row."""
 
     value: ColumnOrName
 
+    @abstractmethod
+    def of_slice(self, name: str, order: str) -> Column:
+        """The aggregate that lets one row stand for a whole slice."""
+
+    @abstractmethod
+    def before(self, name: str, window: WindowSpec) -> Column:
+        """The window function that gives the answer."""
+
+
+class Total(Running):
+    """The sum of a value over the rows before."""
+
     def of_slice(self, name: str, order: str) -> Column:
         return F.sum(name)
 
@@ -37,12 +53,9 @@ class Total:
         return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-@dataclass(frozen=True)
-class Greatest:
+class Greatest(Running):
     """The greatest non-null value among the rows before."""
 
-    value: ColumnOrName
-
     def of_slice(self, name: str, order: str) -> Column:
         return F.max(name)
 
@@ -50,12 +63,9 @@ class Greatest:
         return F.max(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-@dataclass(frozen=True)
-class Previous:
+class Previous(Running):
     """The value in the row just before."""
 
-    value: ColumnOrName
-
     def of_slice(self, name: str, order: str) -> Column:
         return F.max_by(name, order)
 
@@ -63,58 +73,72 @@ class Previous:
         return F.lag(name).over(window)
 
 
-Running = Total | Greatest | Previous
-
-
 class OrderedGroups:
-    """The groups of a table by `keys`, each ordered by an integer or text column that is unique in it.
+    """The groups of a table by `keys`, each ordered by a non-null integer or text column that is unique in it.
 
-    Creating it counts the groups of `rows`, reading only the keys and the order. `look_back` then serves
+    Creating it finds the large groups of `rows`, reading only the keys and the order. `look_back` then serves
     any table derived from those rows, so the costly columns can be added afterwards.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: str):
         self.keys = list(keys)
         self.order = order
-        self._slice = self._plan_slices(rows)
+        self._group = F.xxhash64(F.lit(0), *self.keys)
+        self._slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        self._large_sizes = self._find_large_groups(rows)
+        self._slice = self._plan_slices(rows) if self._large_sizes else None
 
     def look_back(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named `columns`, each computed from the earlier rows of the row's group."""
         rows = rows.withColumns({name: as_column(running.value) for name, running in columns.items()})
-        if self._slice is None:
+        if not self._large_sizes:
             return _accumulate(rows, columns, self.keys, self.order)
 
         slice_keys = [*self.keys, "_slice"]
-        rows = materialize(rows.withColumn("_slice", self._slice))
-        slices = (
-            rows.where(F.col("_slice").isNotNull())
-            .groupBy(*slice_keys)
-            .agg(*[running.of_slice(name, self.order).alias(name) for name, running in columns.items()])
-        )
+        large = materialize(rows.where(self._is_large()).withColumn("_slice", self._slice))
+        summaries = [running.of_slice(name, self.order).alias(name) for name, running in columns.items()]
         # A seed has no order value, so it sorts first in its slice and is easily dropped afterwards.
-        seeded = rows.unionByName(_accumulate(slices, columns, self.keys, "_slice"), allowMissingColumns=True)
-        return _accumulate(seeded, columns, slice_keys, self.order).where(F.col(self.order).isNotNull()).drop("_slice")
-
-    def _plan_slices(self, rows: DataFrame) -> Column | None:
-        """A column with the slice of each row of a large group and null elsewhere; None if all are small."""
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        group = F.xxhash64(F.lit(0), *self.keys)
-        sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > slice_rows)
-        large = dict(sizes.orderBy(F.desc("count")).take(_MAX_SLICED_GROUPS))
-        if not large:
-            return None
-
-        is_large = group.isin(*large)
-        n_rows = sum(large.values())
-        n_slices = min(math.ceil(n_rows / slice_rows), _MAX_SLICES)
+        seeds = _accumulate(large.groupBy(*slice_keys).agg(*summaries), columns, self.keys, "_slice")
+        seeded = large.unionByName(seeds, allowMissingColumns=True)
+        whole = seeded.unionByName(rows.where(~self._is_large()), allowMissingColumns=True)
+        return _accumulate(whole, columns, slice_keys, self.order).dropna(subset=self.order).drop("_slice")
+
+    def _is_large(self) -> Column:
+        return self._group.isin(*self._large_sizes)
+
+    def _find_large_groups(self, rows: DataFrame) -> dict[int, int]:
+        sizes = rows.groupBy(self._group.alias("group")).count().where(F.col("count") > self._slice_rows)
+        return dict(sizes.orderBy(F.desc("count")).take(_MAX_SLICED_GROUPS))
+
+    def _plan_slices(self, rows: DataFrame) -> Column:
+        """The slice of a row of a large group. Borders come from a bounded probe and affect only the balance."""
+        n_rows = sum(self._large_sizes.values())
+        n_slices = min(math.ceil(n_rows / self._slice_rows), _MAX_SLICES)
         n_probes = n_slices * _PROBES_PER_SLICE
         is_probe = F.pmod(F.xxhash64(self.order, *self.keys), F.lit(math.ceil(n_rows / n_probes))) == 0
-        probes = sorted(row[0] for row in rows.where(is_large & is_probe).select(self.order).take(4 * n_probes))
+        probes = sorted(row[0] for row in rows.where(self._is_large() & is_probe).select(self.order).take(4 * n_probes))
         borders = probes[:: max(1, len(probes) // n_slices)]
-        return F.when(is_large, _borders_passed(F.col(self.order), borders, dict(rows.dtypes)[self.order]))
+        return _borders_passed(F.col(self.order), borders, dict(rows.dtypes)[self.order])
 
 
-def _accumulate(rows: DataFrame, columns: dict[str, Running], keys: Sequence[str], order: str) -> DataFrame:
+def with_offsets(rows: DataFrame, order: str, size: ColumnOrName, name: str = "offset") -> DataFrame:
+    """Add the sum of `size` over all rows that come earlier in the whole table; 0 for the first."""
+    summed = OrderedGroups(rows, [], order).look_back(rows, **{name: Total(size)})
+    return summed.withColumn(name, F.coalesce(name, F.lit(0)))
+
+
+def with_serial(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
+    """Number all rows by the unique column `order`, continuing after `after`."""
+    return with_offsets(rows, order, F.lit(1), name).withColumn(name, F.col(name) + F.lit(after + 1))
+
+
+def text_then_number(text: str, number: str) -> Column:
+    """One order column that sorts by `text` and then by the integer `number`, negative ones included."""
+    unsigned = F.col(number).cast("bigint").bitwiseXOR(F.lit(-(2**63)))
+    return F.concat_ws("\0", text, F.lpad(F.hex(unsigned), 16, "0"))
+
+
+def _accumulate(rows: DataFrame, columns: Mapping[str, Running], keys: Sequence[str], order: str) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(order)
     return rows.withColumns({name: running.before(name, window) for name, running in columns.items()})
 
@@ -126,14 +150,3 @@ def _borders_passed(value: Column, borders: list, sql_type: str) -> Column:
     return F.aggregate(
         steps, F.lit(0), lambda low, step: F.when(F.get(table, low + step - 1) <= value, low + step).otherwise(low)
     )
-
-
-def with_offsets(rows: DataFrame, order: str, size: ColumnOrName, name: str = "offset") -> DataFrame:
-    """Add the sum of `size` over all rows that come earlier in the whole table; 0 for the first."""
-    summed = OrderedGroups(rows, [], order).look_back(rows, **{name: Total(size)})
-    return summed.withColumn(name, F.coalesce(name, F.lit(0)))
-
-
-def with_serial(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
-    """Number all rows by the unique column `order`, continuing after `after`."""
-    return with_offsets(rows, order, F.lit(1), name).withColumn(name, F.col(name) + F.lit(after + 1))

@@ -10,14 +10,15 @@
 4. Every candidate's similarity is computed from the terms themselves.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylake.operators.joins import lookup_join
+from studylake.operators.joins import lookup_join, never_broadcast
 from studylake.operators.ranking import top_per_key
 from studylake.scratch import materialize
 
-_SHORT_CORE = 10
+# At a threshold of 0.6, a core of this length lists 794 subsets.
+_SHORT_CORE = 12
 
 
 def most_similar(items: DataFrame, k: int, threshold: float) -> DataFrame:
@@ -28,6 +29,7 @@ def most_similar(items: DataFrame, k: int, threshold: float) -> DataFrame:
     if not 0.1 < threshold <= 1:
         raise ValueError("The threshold must be above 0.1 and at most 1.")
     cores = materialize(_cores(items, threshold))
+    # A class is named by its least item, the lead. Only its first members can be anybody's neighbours.
     classes = materialize(
         top_per_key(cores, ["class_id"], k + 1, "item")
         .groupBy("class_id", "core", "size")
@@ -70,24 +72,34 @@ def _cores(items: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _short_candidates(classes: DataFrame, k: int, threshold: float) -> DataFrame:
-    """For each class with a short core, the `k` most similar others of that kind."""
+def _subset_masks(spark: SparkSession, threshold: float) -> DataFrame:
+    """For each `length` of a short core, the bit `mask` of every subset that could reach the threshold."""
     mask, length = F.col("mask"), F.col("length")
-    # At most 2 ** (_SHORT_CORE + 1) rows, whatever the data.
-    masks = (
-        classes.sparkSession.range(2**_SHORT_CORE, numPartitions=1)
+    return (
+        spark.range(2**_SHORT_CORE, numPartitions=1)
         .select(F.col("id").alias("mask"), F.explode(F.sequence(F.lit(1), F.lit(_SHORT_CORE))).alias("length"))
         .withColumn("shared", F.bit_count(mask))
         .where((mask < F.pow(F.lit(2), length)) & (F.col("shared") / length >= threshold))
     )
+
+
+def _subsets(classes: DataFrame, threshold: float) -> DataFrame:
+    """One row per short core and `subset` of `shared` terms, which is named by the XOR of its terms' hashes."""
     hashes = [F.xxhash64(F.get("core", bit)).alias(f"hash{bit}") for bit in range(_SHORT_CORE)]
     subset = F.expr(" ^ ".join(f"(hash{bit} * bit_get(mask, {bit}))" for bit in range(_SHORT_CORE)))
-    subsets = (
+    # There are fewer than 2 ** (_SHORT_CORE + 1) masks, whatever the data.
+    masks = F.broadcast(_subset_masks(classes.sparkSession, threshold))
+    return (
         classes.select("lead", "size", F.array_size("core").alias("length"), *hashes)
-        .join(F.broadcast(masks), "length")
+        .join(masks, "length")
         .where(F.col("shared") / F.col("size") >= threshold)
         .select(subset.alias("subset"), "lead", "size", "shared")
     )
+
+
+def _short_candidates(classes: DataFrame, k: int, threshold: float) -> DataFrame:
+    """For each class with a short core, the `k` most similar others of that kind."""
+    subsets = _subsets(classes, threshold)
     smallest = (
         top_per_key(subsets, ["subset"], k + 1, "size", "lead")
         .groupBy("subset")
@@ -116,7 +128,7 @@ def _long_candidates(classes: DataFrame, threshold: float) -> DataFrame:
         .withColumn("second", F.explode(F.slice("front", F.col("index") + 2, F.col("length"))))
         .select(F.xxhash64("first", "second").alias("signature"), "lead", "size", "length")
     )
-    long = signed.where(F.col("length") > _SHORT_CORE).drop("length").toDF("signature", "other", "other_size")
+    long = signed.where(F.col("length") > _SHORT_CORE).selectExpr("signature", "lead AS other", "size AS other_size")
     sizes_allow = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
-    pairs = signed.join(long, "signature").where(sizes_allow & (F.col("lead") != F.col("other")))
+    pairs = signed.join(never_broadcast(long), "signature").where(sizes_allow & (F.col("lead") != F.col("other")))
     return pairs.select(F.stack(F.lit(2), "lead", "other", "other", "lead").alias("lead", "other")).distinct()

@@ -10,8 +10,7 @@ from studylake.functions.json_tree import fingerprint
 from studylake.functions.study import is_keyed, update_date, version_rank
 from studylake.operators.joins import lookup_join
 from studylake.operators.ordered import Greatest, OrderedGroups
-from studylake.plans.loading import bronze_rows, keyed_deliveries
-from studylake.plans.pages import study_explode
+from studylake.plans.loading import fetched_keys, keyed_deliveries
 from studylake.plans.silver import latest_snapshot, study_lookup
 from studylake.scratch import materialize
 
@@ -84,7 +83,7 @@ def run_churn(bronze: DataFrame) -> DataFrame:
 
 def landing_reconciliation(pages: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per study, its occurrences and latest update date in the good pages and in Bronze, and how they stand."""
-    landed = bronze_rows(study_explode(pages)).where(is_keyed())
+    landed = fetched_keys(pages).where(is_keyed())
     both = landed.select("nct_id", update_date(), F.lit(True).alias("is_landed")).union(
         bronze.select("nct_id", update_date(), F.lit(False))
     )

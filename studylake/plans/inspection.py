@@ -1,34 +1,45 @@
 """Views of fetched studies exactly as the source gave them: nothing is cleaned, parsed or deduplicated.
 
-Every function takes the result of `study_explode`.
+Every function takes the result of `studylake.plans.pages.study_members`, with at least the members listed for it.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.study import PAYLOAD_DATES, with_members
+from studylake.functions.study import PAYLOAD_DATES
 from studylake.functions.trials import is_about
 from studylake.operators.ranking import top
 from studylake.plans.pages import INPUT_ORDER
 
-
-class _Shown(NamedTuple):
-    """A column of a view and the member of the study that it is made from."""
-
-    member: str
-    column: Column
+_LEAD_SPONSOR = ("lead_sponsor_name", "lead_sponsor_class")
+_COUNTED_LISTS = ("collaborators", "conditions", "keywords", "interventions", "locations")
+
+SUMMARY_MEMBERS = ("brief_title", "overall_status")
+STATUS_MEMBERS = (*SUMMARY_MEMBERS, *PAYLOAD_DATES, "last_update_date")
+SPONSOR_MEMBERS = (*_LEAD_SPONSOR, "collaborators")
+CONDITION_MEMBERS = ("conditions", "keywords")
+DESIGN_MEMBERS = ("design",)
+FIRST_ELEMENT_MEMBERS = ("interventions", "locations")
+NESTED_VALUE_MEMBERS = STATUS_MEMBERS + SPONSOR_MEMBERS + CONDITION_MEMBERS + DESIGN_MEMBERS + FIRST_ELEMENT_MEMBERS
+PROFILE_MEMBERS = (
+    "overall_status",
+    "start_date",
+    "phases",
+    "study_type",
+    *_LEAD_SPONSOR,
+    *_COUNTED_LISTS,
+    "has_results",
+)
 
 
 def study_summary(studies: DataFrame) -> DataFrame:
     """The id, title and status of every study."""
-    return _view(studies, _as_given("brief_title", "overall_status"))
+    return _view(studies, *SUMMARY_MEMBERS)
 
 
 def condition_search(studies: DataFrame, term: str) -> DataFrame:
     """Keep the studies with a condition or keyword that contains `term`, in any case."""
-    return with_members(studies, "study", "conditions", "keywords").where(is_about(term)).select(*studies.columns)
+    return studies.where(is_about(term))
 
 
 def study_sample(studies: DataFrame, n: int = 5) -> DataFrame:
@@ -38,29 +49,24 @@ def study_sample(studies: DataFrame, n: int = 5) -> DataFrame:
 
 def study_profile(studies: DataFrame) -> DataFrame:
     """The main attributes of every study and the lengths of its lists."""
-    shown = [
-        *_as_given("overall_status", "start_date"),
-        _joined("phases"),
-        *_as_given("study_type", "lead_sponsor_name", "lead_sponsor_class"),
-        *map(_length, ("collaborators", "conditions", "keywords", "interventions", "locations")),
-        *_as_given("has_results"),
-    ]
-    return _view(studies, shown)
+    lengths = [F.coalesce(F.array_size(name), F.lit(0)).alias(f"n_{name}") for name in _COUNTED_LISTS]
+    design = [_joined("phases"), "study_type"]
+    return _view(studies, "overall_status", "start_date", *design, *_LEAD_SPONSOR, *lengths, "has_results")
 
 
 def status_dates(studies: DataFrame) -> DataFrame:
     """The title, status and five date texts of every study."""
-    return _view(studies, _status())
+    return _view(studies, *STATUS_MEMBERS)
 
 
 def study_sponsors(studies: DataFrame) -> DataFrame:
     """The lead sponsor and the first collaborator of every study."""
-    return _view(studies, _sponsors())
+    return _view(studies, *_sponsors())
 
 
 def study_conditions(studies: DataFrame) -> DataFrame:
     """The conditions and the keywords of every study, each joined by '|' in source order."""
-    return _view(studies, _conditions())
+    return _view(studies, *_conditions())
 
 
 def study_design(studies: DataFrame) -> DataFrame:
@@ -70,57 +76,39 @@ def study_design(studies: DataFrame) -> DataFrame:
 
 def first_intervention_location(studies: DataFrame) -> DataFrame:
     """The first intervention and the first location of every study."""
-    return _view(studies, _first_elements())
+    return _view(studies, *_first_elements())
 
 
 def nested_values(studies: DataFrame) -> DataFrame:
     """Status dates, sponsors, conditions, design and first elements side by side, from one pass."""
-    return _view(studies, _status() + _sponsors() + _conditions() + _design() + _first_elements())
+    return _view(studies, *STATUS_MEMBERS, *_sponsors(), *_conditions(), _design(), *_first_elements())
 
 
-def _view(studies: DataFrame, shown: list[_Shown]) -> DataFrame:
-    members = dict.fromkeys(each.member for each in shown)
-    columns = [each.column for each in shown]
-    return with_members(studies, "study", "nct_id", *members).select(*INPUT_ORDER, "nct_id", *columns)
+def _view(studies: DataFrame, *columns: Column | str) -> DataFrame:
+    return studies.select(*INPUT_ORDER, "nct_id", *columns)
 
 
-def _status() -> list[_Shown]:
-    return _as_given("brief_title", "overall_status", *PAYLOAD_DATES, "last_update_date")
+def _joined(member: str) -> Column:
+    return F.concat_ws("|", member).alias(member)
 
 
-def _sponsors() -> list[_Shown]:
-    first_collaborator = _first("collaborators", "name", "first_collaborator")
-    return [*_as_given("lead_sponsor_name", "lead_sponsor_class"), first_collaborator]
+def _sponsors() -> list[Column | str]:
+    return [*_LEAD_SPONSOR, F.get("collaborators", 0)["name"].alias("first_collaborator")]
 
 
-def _conditions() -> list[_Shown]:
-    return [_joined("conditions"), _joined("keywords")]
+def _conditions() -> list[Column]:
+    return [_joined(member) for member in CONDITION_MEMBERS]
 
 
-def _design() -> list[_Shown]:
-    return [_Shown("design", F.coalesce("design", F.lit("{}")).alias("design"))]
+def _design() -> Column:
+    return F.coalesce("design", F.lit("{}")).alias("design")
 
 
-def _first_elements() -> list[_Shown]:
+def _first_elements() -> list[Column]:
+    intervention, location = F.get("interventions", 0), F.get("locations", 0)
     return [
-        _first("interventions", "type", "first_intervention_type"),
-        _first("interventions", "name", "first_intervention_name"),
-        _first("locations", "facility", "first_facility"),
-        _first("locations", "country", "first_country"),
+        intervention["type"].alias("first_intervention_type"),
+        intervention["name"].alias("first_intervention_name"),
+        location["facility"].alias("first_facility"),
+        location["country"].alias("first_country"),
     ]
-
-
-def _as_given(*members: str) -> list[_Shown]:
-    return [_Shown(member, F.col(member)) for member in members]
-
-
-def _joined(member: str) -> _Shown:
-    return _Shown(member, F.concat_ws("|", member).alias(member))
-
-
-def _length(member: str) -> _Shown:
-    return _Shown(member, F.coalesce(F.array_size(member), F.lit(0)).alias(f"n_{member}"))
-
-
-def _first(member: str, field: str, name: str) -> _Shown:
-    return _Shown(member, F.get(member, 0)[field].alias(name))

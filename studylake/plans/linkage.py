@@ -6,7 +6,7 @@ The directory has one row per `facility_id` with its `name`, `country`, `beds` a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.operators.joins import lookup_join
+from studylake.operators.joins import lookup_join, never_broadcast
 from studylake.operators.spelling import with_edit_signatures
 from studylake.scratch import materialize
 
@@ -36,7 +36,7 @@ def _link_places(places: DataFrame, directory: DataFrame) -> DataFrame:
         .groupBy("country_key", "signature")
         .agg(F.min("facility_id").alias("low"), F.max("facility_id").alias("high"))
     )
-    near = with_edit_signatures(unlisted, "name_key").join(signatures, ["country_key", "signature"])
+    near = with_edit_signatures(unlisted, "name_key").join(never_broadcast(signatures), ["country_key", "signature"])
     by_typo = _only_facility(near, "low", "high")
     return exact.withColumn("has_typo", F.lit(False)).union(by_typo.withColumn("has_typo", F.lit(True))).dropna()
 

@@ -10,7 +10,7 @@ from studylake.functions.study import cleaned, is_keyed, with_members
 from studylake.operators.joins import lookup_join
 from studylake.operators.ordered import with_offsets
 from studylake.operators.ranking import first_per_key
-from studylake.plans.pages import INPUT_ORDER
+from studylake.plans.pages import INPUT_ORDER, study_members
 from studylake.schema import BRONZE_KEY
 
 RUN_ID_FORMAT = "%Y%m%dT%H%M%SZ"
@@ -30,6 +30,11 @@ def bronze_rows(studies: DataFrame, *members: str) -> DataFrame:
     )
 
 
+def fetched_keys(pages: DataFrame) -> DataFrame:
+    """The `bronze_rows` of the good pages without their payloads, for steps that decide on the keys alone."""
+    return study_members(pages, "last_update_date").withColumnRenamed("last_update_date", "source_updated_at")
+
+
 def keyed_deliveries(feed: DataFrame, *members: str) -> DataFrame:
     """The `bronze_rows` of the feed that have a study id. Redeliveries keep their rows."""
     return bronze_rows(feed, *members).where(is_keyed())

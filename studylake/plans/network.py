@@ -1,4 +1,4 @@
-"""The network of organizations, and of trials that resemble each other. Every function takes Silver.
+"""The network of organizations, and of trials that resemble each other.
 
 Two organizations are linked if one leads a study that lists the other as a collaborator.
 """
@@ -35,9 +35,9 @@ def collaboration_network(silver: DataFrame) -> Network:
     )
 
 
-def collaboration_components(silver: DataFrame) -> DataFrame:
+def collaboration_components(network: Network) -> DataFrame:
     """Each organization with its network, named after its least member, that network's size, and its partners."""
-    organizations, links = collaboration_network(silver)
+    organizations, links = network
     components = graph.connected_components(links)
     sizes = components.groupBy(F.col("component").alias("network")).agg((F.count("*") + 1).alias("network_size"))
     partners = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("n_partners"))
@@ -53,16 +53,16 @@ def collaboration_components(silver: DataFrame) -> DataFrame:
     )
 
 
-def organization_rank(silver: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def organization_rank(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each organization's link strength and its PageRank, with links weighted by joint studies."""
-    organizations, links = collaboration_network(silver)
+    organizations, links = network
     ranked = graph.page_rank(organizations.select("node"), links, iterations, damping)
     return ranked.withColumnRenamed("node", "organization")
 
 
-def collaboration_distance(silver: DataFrame) -> DataFrame:
+def collaboration_distance(network: Network) -> DataFrame:
     """Each organization's hops from the sponsor that leads the most studies, and the partner on the way there."""
-    organizations, links = collaboration_network(silver)
+    organizations, links = network
     origin = organizations.where(F.col("n_led") > 0).orderBy(F.desc("n_led"), "node").limit(1)
     paths = graph.shortest_paths(origin, materialize(links))
     return organizations.join(paths, "node", "left").select(F.col("node").alias("organization"), "hops", "via")

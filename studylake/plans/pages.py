@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from studylake.functions.parsing import with_struct
+from studylake.functions.study import member_of, member_schema
 from studylake.functions.text import ColumnOrName
 from studylake.functions.variant import JsonValue
 
@@ -47,14 +48,24 @@ def study_explode(pages: DataFrame, *carried: ColumnOrName, keep_empty: bool = F
     `carried` are further values of `check_pages` to keep. With `keep_empty`, a page without studies, good
     or not, gives one row with a null position.
     """
+    lists = _with_study_list(pages, StringType()).select("page_id", *carried, _study_texts().alias("studies"))
+    return _one_row_per_study(lists, keep_empty)
+
+
+def study_members(pages: DataFrame, *members: str) -> DataFrame:
+    """One row per study of each good page: `page_id`, `position`, `nct_id` and the named members as given.
+
+    The members are read straight from the page, so each body is parsed once and no study is built whole.
+    """
+    members = tuple(dict.fromkeys(("nct_id", *members)))
+    lists = _with_study_list(pages, member_schema(members)).select("page_id", "_page.studies")
+    return _one_row_per_study(lists).select(*INPUT_ORDER, *[member_of("study", member) for member in members])
+
+
+def _one_row_per_study(lists: DataFrame, keep_empty: bool = False) -> DataFrame:
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return (
-        _with_study_list(pages, StringType())
-        .select("page_id", *carried, _study_texts().alias("_studies"))
-        .select("*", explode("_studies").alias("position", "study"))
-        .withColumn("position", F.col("position") + 1)
-        .drop("_studies")
-    )
+    studies = lists.select("*", explode("studies").alias("position", "study")).drop("studies")
+    return studies.withColumn("position", F.col("position") + 1)
 
 
 def _with_study_list(pages: DataFrame, element: DataType) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studylake.functions import trials
 from studylake.functions.text import fold
-from studylake.operators.joins import lookup_join
+from studylake.operators.joins import lookup_join, never_broadcast
 from studylake.scratch import materialize
 
 _GRAM_LENGTH = 4
@@ -44,6 +44,6 @@ def _hits_by_join(studies: DataFrame, wanted: DataFrame) -> DataFrame:
 
     grams = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length("phrase")), grams_at)))
     phrases = uses.select("phrase").distinct().withColumn("gram", F.explode(grams))
-    matches = phrases.join(wanted.withColumn("gram", F.substring("wanted", 1, _GRAM_LENGTH)), "gram")
+    matches = never_broadcast(phrases).join(wanted.withColumn("gram", F.substring("wanted", 1, _GRAM_LENGTH)), "gram")
     matches = matches.where(F.contains("phrase", "wanted")).drop("gram")
     return lookup_join(uses, matches, ["phrase"]).drop("phrase").distinct()

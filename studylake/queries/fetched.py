@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studylake.jobs.ingest import archive_pages
+from studylake.jobs.extract import archive_pages
 from studylake.plans import inspection, pages, structure
 from studylake.queries import inputs
 from studylake.queries.sql import FETCHED, MODULES
@@ -37,7 +37,8 @@ def raw_archive(spark: SparkSession, data: str) -> DataFrame:
 
 def study_summary(spark: SparkSession, data: str) -> DataFrame:
     """The id, title and status of every fetched study, keyless and repeated ones included."""
-    return inspection.study_summary(inputs.fetched_studies(spark, data))
+    studies = pages.study_members(inputs.pages(spark, data), *inspection.SUMMARY_MEMBERS)
+    return inspection.study_summary(studies)
 
 
 STUDY_SUMMARY_SQL = f"""WITH {FETCHED}
@@ -46,7 +47,8 @@ SELECT page_id, position, nct_id, raw_brief_title AS brief_title, raw_overall_st
 
 def extract_and_archive(spark: SparkSession, data: str) -> DataFrame:
     """Archive the good responses, report the others, and list the studies found in the archive."""
-    return inspection.study_summary(pages.study_explode(raw_archive(spark, data)))
+    studies = pages.study_members(raw_archive(spark, data), *inspection.SUMMARY_MEMBERS)
+    return inspection.study_summary(studies)
 
 
 EXTRACT_AND_ARCHIVE_SQL = STUDY_SUMMARY_SQL
@@ -54,7 +56,8 @@ EXTRACT_AND_ARCHIVE_SQL = STUDY_SUMMARY_SQL
 
 def condition_search(spark: SparkSession, data: str) -> DataFrame:
     """The fetched studies that name lymphoma in a condition or keyword."""
-    return inspection.study_summary(inspection.condition_search(inputs.fetched_studies(spark, data), "lymphoma"))
+    studies = pages.study_members(inputs.pages(spark, data), *inspection.SUMMARY_MEMBERS, *inspection.CONDITION_MEMBERS)
+    return inspection.study_summary(inspection.condition_search(studies, "lymphoma"))
 
 
 CONDITION_SEARCH_SQL = f"""{STUDY_SUMMARY_SQL}
@@ -72,7 +75,8 @@ FROM ({STUDY_SUMMARY_SQL}) QUALIFY sample_rank <= 5"""
 
 def study_profile(spark: SparkSession, data: str) -> DataFrame:
     """The main attributes and list lengths of every study in the saved response files."""
-    return inspection.study_profile(pages.study_explode(inputs.saved_pages(spark, data)))
+    studies = pages.study_members(inputs.saved_pages(spark, data), *inspection.PROFILE_MEMBERS)
+    return inspection.study_profile(studies)
 
 
 STUDY_PROFILE_SQL = f"""WITH {FETCHED}
@@ -87,7 +91,8 @@ FROM fetched"""
 
 def status_dates(spark: SparkSession, data: str) -> DataFrame:
     """The status and the unparsed dates of every fetched study."""
-    return inspection.status_dates(inputs.fetched_studies(spark, data))
+    studies = pages.study_members(inputs.pages(spark, data), *inspection.STATUS_MEMBERS)
+    return inspection.status_dates(studies)
 
 
 STATUS_DATES_SQL = f"""WITH {FETCHED}
@@ -100,7 +105,8 @@ FROM fetched"""
 
 def study_sponsors(spark: SparkSession, data: str) -> DataFrame:
     """The lead sponsor and first collaborator of every fetched study."""
-    return inspection.study_sponsors(inputs.fetched_studies(spark, data))
+    studies = pages.study_members(inputs.pages(spark, data), *inspection.SPONSOR_MEMBERS)
+    return inspection.study_sponsors(studies)
 
 
 STUDY_SPONSORS_SQL = f"""WITH {FETCHED}
@@ -111,7 +117,8 @@ FROM fetched"""
 
 def study_conditions(spark: SparkSession, data: str) -> DataFrame:
     """The conditions and keywords of every fetched study, in source order."""
-    return inspection.study_conditions(inputs.fetched_studies(spark, data))
+    studies = pages.study_members(inputs.pages(spark, data), *inspection.CONDITION_MEMBERS)
+    return inspection.study_conditions(studies)
 
 
 STUDY_CONDITIONS_SQL = f"""WITH {FETCHED}
@@ -122,12 +129,14 @@ FROM fetched"""
 
 def study_design(spark: SparkSession, data: str) -> DataFrame:
     """The whole design module of every fetched study."""
-    return inspection.study_design(inputs.fetched_studies(spark, data))
+    studies = pages.study_members(inputs.pages(spark, data), *inspection.DESIGN_MEMBERS)
+    return inspection.study_design(studies)
 
 
 def first_intervention_location(spark: SparkSession, data: str) -> DataFrame:
     """The first intervention and first location of every fetched study."""
-    return inspection.first_intervention_location(inputs.fetched_studies(spark, data))
+    studies = pages.study_members(inputs.pages(spark, data), *inspection.FIRST_ELEMENT_MEMBERS)
+    return inspection.first_intervention_location(studies)
 
 
 FIRST_INTERVENTION_LOCATION_SQL = f"""WITH {FETCHED}
@@ -139,7 +148,8 @@ FROM fetched"""
 
 def nested_value_inspection(spark: SparkSession, data: str) -> DataFrame:
     """Dates, sponsors, conditions, design and first list elements of every study in the saved response files."""
-    return inspection.nested_values(pages.study_explode(inputs.saved_pages(spark, data)))
+    studies = pages.study_members(inputs.saved_pages(spark, data), *inspection.NESTED_VALUE_MEMBERS)
+    return inspection.nested_values(studies)
 
 
 def envelope_shape(spark: SparkSession, data: str) -> DataFrame:

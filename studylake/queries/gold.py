@@ -1,16 +1,13 @@
 """Queries that answer the standing questions and build the Gold tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from studylake.jobs.gold import build_star
+from studylake.jobs.gold import build_star, publish_imaging_subset
 from studylake.plans import gold, questions, search
-from studylake.plans.silver import latest_snapshot, silver_studies
 from studylake.queries import inputs
 from studylake.queries.sql import FOLDED_TERM, STORED
 from studylake.scratch import scratch_folder
 from studylake.sources.published import publish
-from studylake.sources.tables import read_table
 
 
 def recruiting_count(spark: SparkSession, data: str) -> DataFrame:
@@ -123,7 +120,7 @@ FROM yearly WINDOW recent AS (PARTITION BY is_lymphoma, modality ORDER BY start_
 def saved_search_counts(spark: SparkSession, data: str) -> DataFrame:
     """The hits of every saved condition search among the current studies."""
     silver = inputs.silver(spark, data, "overall_status", "conditions", "keywords")
-    return search.saved_search_counts(silver, read_table(spark, data, "search_terms"))
+    return search.saved_search_counts(silver, inputs.searches(spark, data))
 
 
 SAVED_SEARCH_COUNTS_SQL = f"""WITH {STORED}
@@ -160,11 +157,8 @@ def gold_star_build(spark: SparkSession, data: str) -> DataFrame:
 
 def lymphoma_imaging_subset(spark: SparkSession, data: str) -> DataFrame:
     """Publish the lymphoma studies that involve imaging, with their whole payloads, and list them."""
-    snapshot = latest_snapshot(inputs.bronze(spark, data)).withColumn("payload", F.col("source_payload"))
-    listed = ["nct_id", "record_id", "brief_title", "overall_status", "phase_label", "modalities"]
-    members = ["brief_title", "overall_status", "phases", "conditions", "keywords", "interventions"]
-    subset = gold.imaging_subset(silver_studies(snapshot, members), "lymphoma").select(*listed, "payload")
-    return publish(subset, scratch_folder(spark, "imaging_subset")).select(*listed)
+    folder = scratch_folder(spark, "imaging_subset")
+    return publish_imaging_subset(inputs.bronze(spark, data), folder, "lymphoma").drop("payload")
 
 
 LYMPHOMA_IMAGING_SUBSET_SQL = f"""WITH {STORED}

@@ -1,4 +1,4 @@
-"""The inputs that the ready-made queries share."""
+"""The inputs that the ready-made queries share. `data` is the folder that holds the input tables."""
 
 import uuid
 from datetime import UTC, datetime
@@ -19,6 +19,7 @@ AS_OF = RUN_TIME.date()
 
 
 def bronze(spark: SparkSession, data: str, spread: bool = False) -> DataFrame:
+    """The stored history. A query that parses every row passes `spread`; see `read_table`."""
     return read_table(spark, data, "raw_studies", spread)
 
 
@@ -28,21 +29,30 @@ def silver(spark: SparkSession, data: str, *members: str) -> DataFrame:
 
 
 def pages(spark: SparkSession, data: str) -> DataFrame:
+    """The fetched responses, good and bad."""
     return read_table(spark, data, "api_pages", spread=True)
 
 
 def fetched_studies(spark: SparkSession, data: str) -> DataFrame:
+    """The studies of the good responses, each whole as JSON text."""
     return study_explode(pages(spark, data))
 
 
 def feed(spark: SparkSession, data: str) -> DataFrame:
+    """The delivered studies, redeliveries included."""
     return read_table(spark, data, "study_feed", spread=True)
 
 
 def watches(spark: SparkSession, data: str) -> DataFrame:
+    """The requests to follow a study."""
     return read_table(spark, data, "study_watches")
 
 
+def searches(spark: SparkSession, data: str) -> DataFrame:
+    """The saved condition searches."""
+    return read_table(spark, data, "search_terms")
+
+
 def landing_folder(spark: SparkSession, data: str) -> str:
     """A new folder in which all fetched responses are saved as files."""
     folder = scratch_folder(spark, "landing")
@@ -51,6 +61,7 @@ def landing_folder(spark: SparkSession, data: str) -> str:
 
 
 def saved_pages(spark: SparkSession, data: str) -> DataFrame:
+    """The fetched responses, read from saved files."""
     return page_scan(spark, landing_folder(spark, data))
 
 
@@ -60,6 +71,7 @@ def new_table_name() -> str:
 
 
 def empty_bronze(spark: SparkSession) -> BronzeTable:
+    """A new Bronze table in a scratch folder."""
     return bronze_create(configure(spark), new_table_name(), scratch_folder(spark, "bronze"))
 
 

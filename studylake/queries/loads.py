@@ -10,7 +10,7 @@ from studylake.jobs import ingest
 from studylake.jobs.incremental import IncrementalLoad
 from studylake.jobs.refresh import refresh
 from studylake.plans import changes, loading
-from studylake.plans.pages import INPUT_ORDER
+from studylake.plans.pages import INPUT_ORDER, study_members
 from studylake.queries import inputs
 from studylake.queries.sql import DELIVERED, FETCHED, STORED
 from studylake.schema import BRONZE_KEY
@@ -28,7 +28,7 @@ def bronze_rows(spark: SparkSession, data: str) -> DataFrame:
 
 def key_filter(spark: SparkSession, data: str) -> DataFrame:
     """The fetched studies that a load may keep because they have an id."""
-    kept, _ = loading.key_filter(bronze_rows(spark, data).drop("source_payload"))
+    kept, _ = loading.key_filter(loading.fetched_keys(inputs.pages(spark, data)))
     return kept
 
 
@@ -67,7 +67,7 @@ FROM keyed ANTI JOIN raw_studies USING (nct_id, ingestion_run_id) GROUP BY ALL""
 
 def record_ids(spark: SparkSession, data: str) -> DataFrame:
     """The serial id that each fetched study would get: its place in the input, after the stored ids."""
-    rows = materialize(bronze_rows(spark, data).select("nct_id", *INPUT_ORDER))
+    rows = materialize(study_members(inputs.pages(spark, data)))
     keyed, _ = loading.key_filter(loading.run_stamp(rows, extracted_at=inputs.RUN_TIME))
     start = inputs.bronze(spark, data).agg(F.max("record_id")).first()[0] or 0
     numbered = loading.record_ids(loading.dedup_first(keyed), loading.page_sizes(rows), start)

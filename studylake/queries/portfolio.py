@@ -71,19 +71,19 @@ def approx_frequent_facilities(spark: SparkSession, data: str) -> DataFrame:
 def collaboration_components(spark: SparkSession, data: str) -> DataFrame:
     """The networks into which joint studies connect sponsors and collaborators."""
     silver = inputs.silver(spark, data, "lead_sponsor_name", "collaborators")
-    return network.collaboration_components(silver)
+    return network.collaboration_components(network.collaboration_network(silver))
 
 
 def organization_rank(spark: SparkSession, data: str) -> DataFrame:
     """How central each organization is in the network of collaborations."""
     silver = inputs.silver(spark, data, "lead_sponsor_name", "collaborators")
-    return network.organization_rank(silver)
+    return network.organization_rank(network.collaboration_network(silver))
 
 
 def collaboration_distance(spark: SparkSession, data: str) -> DataFrame:
     """How many collaborations separate each organization from the leading sponsor, and through whom."""
     silver = inputs.silver(spark, data, "lead_sponsor_name", "collaborators")
-    return network.collaboration_distance(silver)
+    return network.collaboration_distance(network.collaboration_network(silver))
 
 
 def similar_trials(spark: SparkSession, data: str) -> DataFrame:

@@ -13,6 +13,10 @@ def _texts(*names: str) -> StructType:
     return _object(**dict.fromkeys(names, StringType()))
 
 
+def _column_names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(",")]
+
+
 _TEXT = StringType()
 
 STUDY_SCHEMA = _object(
@@ -67,14 +71,16 @@ BRONZE_SCHEMA = (
     "record_id BIGINT, nct_id STRING, source_payload STRING, extracted_at TIMESTAMP, "
     "source_updated_at STRING, ingestion_run_id STRING"
 )
-BRONZE_COLUMNS = [column.split()[0] for column in BRONZE_SCHEMA.split(",")]
+BRONZE_COLUMNS = _column_names(BRONZE_SCHEMA)
 BRONZE_REQUIRED = [column for column in BRONZE_COLUMNS if column != "source_updated_at"]
 BRONZE_KEY = ["nct_id", "ingestion_run_id"]
 
 PAGE_SCHEMA = "page_id BIGINT, fetched_at TIMESTAMP, query_cond STRING, http_status INT, body STRING"
+PAGE_COLUMNS = _column_names(PAGE_SCHEMA)
 FEED_SCHEMA = "delivery_id BIGINT, ingestion_run_id STRING, fetched_at TIMESTAMP, study STRING"
 WATCH_SCHEMA = "watch_id BIGINT, nct_id STRING, watched_since TIMESTAMP"
 SEARCH_SCHEMA = "term_id BIGINT, term STRING"
+FACILITY_SCHEMA = "facility_id BIGINT, name STRING, country STRING, beds BIGINT, is_teaching BOOLEAN"
 
 
 def declared_type(path: str) -> DataType:
@@ -87,6 +93,8 @@ def declared_type(path: str) -> DataType:
 
 def nested_schema(types: Mapping[str, DataType]) -> StructType:
     """The schema of an object that holds just the given dotted paths, with the given types."""
+    if whole := [path for path in types if any(other.startswith(f"{path}.") for other in types)]:
+        raise ValueError(f"{whole[0]} can be read whole or by its members, but not both ways at once.")
     root = StructType()
     for path, kind in types.items():
         *parents, leaf = path.split(".")

@@ -21,7 +21,12 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its file system, which is the same for every spelling of the path."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
+        """True if a file or folder lies at the path."""
         return self._files.exists(self._path)
 
     def require(self) -> Folder:
@@ -41,6 +46,7 @@ class Folder:
         return self._files.getContentSummary(self._path).getLength()
 
     def create(self) -> Folder:
+        """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
         return self
 

@@ -1,30 +1,32 @@
-"""The landing folder, where fetched responses wait as files.
+"""The landing folder, where fetched responses wait as files, and the feed folder of delivered studies.
 
-It may hold two kinds of file:
+A landing folder may hold two kinds of file:
 
 * single responses, `<any name>.json`, each one response body as it was received, indented or not;
 * bundles, `part-*`, JSON Lines with one response per line: its unchanged body and the facts of the request.
   Bundles can be split among tasks and spare the file system a file for every response.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.errors import required
 from studylake.operators.ordered import with_serial
-from studylake.schema import FEED_SCHEMA, PAGE_SCHEMA
+from studylake.schema import FEED_SCHEMA, PAGE_COLUMNS, PAGE_SCHEMA
 from studylake.scratch import materialize
 from studylake.sources.folders import Folder
+from studylake.sources.tables import read_parquet
 
 _BUNDLE_PREFIX = "part-"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 _BUNDLE_OPTIONS = {"timestampFormat": _TIME_FORMAT, "pathGlobFilter": f"{_BUNDLE_PREFIX}*"}
 _SOURCE_FILE = "_metadata.file_path AS source_file"
+_NUMBER_WIDTH = 20
 
 
 def save_pages(pages: DataFrame, folder: str) -> None:
     """Add fetched responses, good or bad, to a landing folder as bundles."""
-    pages.write.mode("append").option("timestampFormat", _TIME_FORMAT).json(folder)
+    pages.select(*PAGE_COLUMNS).write.mode("append").option("timestampFormat", _TIME_FORMAT).json(folder)
 
 
 def page_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -34,16 +36,14 @@ def page_scan(spark: SparkSession, path: str) -> DataFrame:
     Bodies are not parsed here, so that a malformed one can be reported instead of stopping the read.
     """
     path = Folder(spark, required("input path", path)).require().path
-    bundled = spark.read.schema(PAGE_SCHEMA).options(**_BUNDLE_OPTIONS).json(path, recursiveFileLookup=True)
-    bundled = bundled.selectExpr("*", _SOURCE_FILE)
+    bundled = _read_bundles(spark, path)
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
     files = files.where(~F.col("_metadata.file_name").startswith(_BUNDLE_PREFIX))
     if files.isEmpty():
         return bundled
 
-    padded = F.regexp_replace(F.regexp_replace("path", r"(\d+)", "0" * 20 + "$1"), r"0*(\d{20,})", "$1")
-    names = materialize(files.select("path", F.concat(padded, "path").alias("place")))
-    numbers = with_serial(names, "place", "page_id", after=bundled.agg(F.max("page_id")).first()[0] or 0)
+    names = materialize(files.select("path", _natural_order("path").alias("place")))
+    numbers = with_serial(names, "place", "page_id", after=last_page_id(spark, path))
     singles = files.join(numbers, "path").select(
         "page_id",
         F.col("modificationTime").alias("fetched_at"),
@@ -54,9 +54,16 @@ def page_scan(spark: SparkSession, path: str) -> DataFrame:
     return bundled.unionByName(singles, allowMissingColumns=True)
 
 
-def stream_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The bundles of a landing folder as a stream."""
-    reader = spark.readStream.schema(PAGE_SCHEMA).options(**_BUNDLE_OPTIONS)
+def last_page_id(spark: SparkSession, folder: str) -> int:
+    """The greatest page id in the bundles of a landing folder; 0 if there is none."""
+    if not Folder(spark, folder).exists():
+        return 0
+    return _read_bundles(spark, folder).agg(F.max("page_id")).first()[0] or 0
+
+
+def stream_pages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The bundles of a landing folder as a stream, oldest file first."""
+    reader = spark.readStream.schema(PAGE_SCHEMA).options(**_BUNDLE_OPTIONS, **_batch_limit(files_per_batch))
     return reader.json(Folder(spark, folder).require().path).selectExpr("*", _SOURCE_FILE)
 
 
@@ -67,9 +74,25 @@ def save_deliveries(feed: DataFrame, folder: str) -> None:
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The Parquet files of a feed folder."""
-    return spark.read.schema(FEED_SCHEMA).parquet(Folder(spark, folder).require().path)
+    return read_parquet(spark, folder, FEED_SCHEMA)
+
+
+def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files of a feed folder as a stream, oldest file first."""
+    reader = spark.readStream.schema(FEED_SCHEMA).options(**_batch_limit(files_per_batch))
+    return reader.parquet(Folder(spark, folder).require().path)
+
+
+def _read_bundles(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.schema(PAGE_SCHEMA).options(**_BUNDLE_OPTIONS)
+    return reader.json(path, recursiveFileLookup=True).selectExpr("*", _SOURCE_FILE)
+
+
+def _natural_order(name: str) -> Column:
+    """A unique text that sorts `p9` before `p10`, because every number in it is padded to one width."""
+    overpadded = F.regexp_replace(name, r"(\d+)", "0" * _NUMBER_WIDTH + "$1")
+    return F.concat(F.regexp_replace(overpadded, rf"0*(\d{{{_NUMBER_WIDTH},}})", "$1"), name)
 
 
-def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files of a feed folder as a stream."""
-    return spark.readStream.schema(FEED_SCHEMA).parquet(Folder(spark, folder).require().path)
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

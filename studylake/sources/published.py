@@ -48,6 +48,7 @@ class PublishedTable:
         self._schema = None
 
     def exists(self) -> bool:
+        """True once a write has finished."""
         return bool(self._live_writes())
 
     def read(self) -> DataFrame:

@@ -18,13 +18,19 @@ TABLE_SCHEMAS = {
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
 
+def read_parquet(spark: SparkSession, path: str, declared_schema: str) -> DataFrame:
+    """Read a Parquet file or folder, failing with a plain message if it is missing."""
+    return spark.read.schema(declared_schema).parquet(Folder(spark, path).require().path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read `<folder>/<name>.parquet`.
+    """Read `<folder>/<name>.parquet`, after applying the library's settings to the session.
 
     Callers that parse every row pass `spread`: a table too small to give each core a split is then
     dealt out to all cores. A larger table is never shuffled for this.
     """
-    table = Folder(configure(spark), f"{folder}/{name}.parquet").require()
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table.path)
-    is_small = spread and table.size() < spark.sparkContext.defaultParallelism * _LEAST_SPLIT_BYTES
-    return on_all_cores(rows) if is_small else rows
+    path = f"{folder}/{name}.parquet"
+    rows = read_parquet(configure(spark), path, TABLE_SCHEMAS[name])
+    if spread and Folder(spark, path).size() < spark.sparkContext.defaultParallelism * _LEAST_SPLIT_BYTES:
+        return on_all_cores(rows)
+    return rows

@@ -17,7 +17,8 @@ from tests.support import tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = create_session(
-        "local[2]",
+        # Two cores, and a second attempt for a task that fails.
+        "local[2, 2]",
         {
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

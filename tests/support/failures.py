@@ -1,10 +1,12 @@
-"""Making a job stop at a chosen step."""
+"""Making a job stop at a chosen step, or lose its tasks."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 _MESSAGE = "stopped by the test"
 
@@ -22,3 +24,14 @@ def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
         patch.setattr(owner, method, failing)
         yield
+
+
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them dies once, after it has passed all of them on."""
+
+    def pass_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError(_MESSAGE)
+
+    return rows.mapInArrow(pass_on_and_die, rows.schema)

@@ -8,8 +8,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from studylake.schema import MEMBER_PATHS
+from studylake.plans.silver import silver_studies
+from studylake.schema import BRONZE_SCHEMA, MEMBER_PATHS
 from studylake.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2025, 10, 1, 2, 30, tzinfo=UTC)
@@ -46,6 +48,16 @@ def bronze_row(record_id: int, run: str, **members) -> tuple:
     return record_id, members["nct_id"], json.dumps(study(**members)), START, members.get("last_update_date"), run
 
 
+def studies(spark: SparkSession, *members: dict) -> DataFrame:
+    """A Silver table with one study for each set of members. Unless given, the ids are S0x, S1x and so on."""
+    rows = [bronze_row(number, "r1", **{"nct_id": f"S{number}x"} | each) for number, each in enumerate(members)]
+    return silver_studies(spark.createDataFrame(rows, BRONZE_SCHEMA))
+
+
+def sites(*countries: str | None) -> list[dict]:
+    return [{"facility": "Site", "country": country} for country in countries]
+
+
 def page(page_id: int, *studies: dict | None, status: int = 200, at: datetime = START) -> tuple:
     return page_id, at, "lymphoma", status, json.dumps({"studies": studies}, indent=2, ensure_ascii=False)
 

@@ -1,33 +1,111 @@
-"""The command line, on one made-up response file."""
+"""The command line, on a lake that is filled from one made-up response file."""
 
 import uuid
 
 import pytest
 
+from studylake import Lake
 from studylake.cli import main
+from studylake.products import PRODUCTS
 from studylake.queries.catalog import all_queries
-from studylake.sources.published import read_published
+from studylake.schema import FACILITY_SCHEMA, FEED_SCHEMA
+from studylake.sources.landing import save_deliveries
 from tests.support.compare import assert_rows
-from tests.support.tables import page, study
+from tests.support.tables import delivery, page, sites, study
 
+# For each product: one of its tables, a column of that table, and the column's values.
+PUBLISHED = {
+    "dashboard": ("gold/stale_trials", "nct_id", ["NCT2"]),
+    "star": ("star/dim_country", "country", ["Borea"]),
+    "imaging-subset": ("exports/lymphoma_imaging", "modalities", ["PET_CT"]),
+    "history": ("history/versions", "version", [1, 1]),
+    "monitoring": ("monitoring/freshness", "age_days", [14]),
+    "suspect-studies": ("quality/violations", "rule", ["no_condition", "no_lead_sponsor", "no_title"]),
+    "standard-names": ("silver/standard_conditions", "standard_name", ["hodgkin lymphoma"]),
+    "landscape": ("landscape/sponsor_portfolio", "n_active", [1]),
+    "network": ("network/distance", "hops", [0]),
+    "models": ("models/early_stop/scores", "risk", [0.5, 0.5]),
+}
 
-@pytest.fixture
-def response(tmp_path) -> str:
-    recruiting = study(nct_id="NCT1", overall_status="Recruiting", conditions=["Hodgkin Lymphoma"])
-    path = tmp_path / "response.json"
+
+@pytest.fixture(scope="module")
+def response(tmp_path_factory) -> str:
+    recruiting = study(
+        nct_id="NCT1",
+        brief_title="PET/CT study",
+        overall_status="Recruiting",
+        last_update_date="2026-01",
+        lead_sponsor_name="Cove",
+        conditions=["Hodgkin Lymphoma"],
+        locations=sites("Borea"),
+    )
+    path = tmp_path_factory.mktemp("landing") / "response.json"
     path.write_text(page(0, recruiting, study(nct_id="NCT2"), recruiting, {})[-1], "utf-8")
     return str(path)
 
 
+@pytest.fixture(scope="module")
+def feed(spark, tmp_path_factory) -> str:
+    deliveries = [
+        delivery(1, "r2", nct_id="NCT1", overall_status="COMPLETED", last_update_date="2026-02"),
+        delivery(2, "r2", nct_id="NCT3", phases="no list"),
+    ]
+    folder = str(tmp_path_factory.mktemp("feed"))
+    save_deliveries(spark.createDataFrame(deliveries, FEED_SCHEMA), folder)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def lake(spark, response, tmp_path_factory) -> Lake:
+    """A refreshed lake. Tests add tables to it but leave its Bronze and Silver as they are."""
+    lake = Lake(spark, str(tmp_path_factory.mktemp("lake")), "cli.raw_studies")
+    assert main(["refresh", "--input", response, "--lake", lake.folder, "--table", lake.bronze_table]) == 0
+    return lake
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(all_queries()) and all(line.endswith(".") for line in lines)
 
 
-def test_refresh_takes_a_response_file_to_the_gold_tables(spark, response, tmp_path):
-    assert main(["refresh", "--input", response, "--lake", f"{tmp_path}/lake", "--table", "cli.raw_studies"]) == 0
-    assert_rows(read_published(spark, f"{tmp_path}/lake/gold/recruiting_count"), [(2, 1, 1)])
+def test_a_query_publishes_its_whole_result(spark, odd_data, tmp_path):
+    assert main(["query", "module_presence", "--data", odd_data, "--rows", "1", "--output", f"{tmp_path}/out"]) == 0
+    assert Lake(spark, str(tmp_path)).read("out").count() == 7
+
+
+def test_refresh_takes_a_response_file_to_the_gold_tables(lake):
+    assert_rows(lake.read("gold/recruiting_count"), [(2, 1, 1)])
+
+
+@pytest.mark.parametrize("product", PRODUCTS)
+def test_every_product_is_published(lake, product):
+    table, column, values = PUBLISHED[product]
+    assert main(["publish", product, "--lake", lake.folder, "--table", lake.bronze_table, "--as-of", "2026-01-15"]) == 0
+    assert sorted(row[column] for row in lake.read(table).collect()) == values
+
+
+def test_sites_are_linked_to_a_directory(spark, lake, tmp_path):
+    spark.createDataFrame([(1, "SITE", "borea", 80, True)], FACILITY_SCHEMA).write.parquet(f"{tmp_path}/directory")
+    assert main(["link", "--lake", lake.folder, "--directory", f"{tmp_path}/directory"]) == 0
+    assert_rows(lake.read("gold/study_facilities").select("nct_id", "total_beds"), [("NCT1", 80), ("NCT2", None)])
+
+
+def test_a_stream_works_off_its_backlog_file_by_file(lake, feed):
+    assert main(["stream", "alerts", "--input", feed, "--lake", lake.folder, "--files-per-batch", "1"]) == 0
+    alerts = lake.read("streams/alerts/table").select("nct_id", "old_status", "new_status")
+    assert_rows(alerts, [("NCT1", "RECRUITING", "COMPLETED")])
+
+
+def test_a_feed_is_validated_loaded_and_merged(spark, feed, tmp_path, capsys):
+    lake = Lake(spark, str(tmp_path), "cli_feed.raw_studies")
+    lake.silver.build(lake.bronze.read(), kinds=())
+    assert main(["validate", "--input", feed, "--lake", lake.folder]) == 0
+    assert_rows(lake.read("deliveries").select("delivery_id", "route"), [(1, "passed"), (2, "quarantine")])
+    assert main(["load-changes", "--input", feed, "--lake", lake.folder, "--table", lake.bronze_table]) == 0
+    assert "r2: 2 appended, 0 skipped" in capsys.readouterr().out
+    assert main(["merge", "--input", feed, "--lake", lake.folder]) == 0
+    assert_rows(lake.silver.studies().select("nct_id"), [("NCT1",), ("NCT3",)])
 
 
 def test_inspect_filters_by_condition(spark, response, capsys):

@@ -97,9 +97,9 @@ def test_a_module_comes_whole_only_if_it_is_an_object(spark):
 
 def test_a_declared_schema_is_read_from_exactly_one_object_and_the_last_repeat_counts(spark):
     expected = {'{"a":["x"]} ': ["x"], '{"a":1,"a":["y"]}': ["y"], '{"a":["x"],"a":1}': None, '{"A":["x"]}': None}
-    for flaw in ('{"a":["x"]} x', '{"a":["x"]},{}', '{"a":["x"]},"b":1', '{"a":["x"],"b":tru}', '{"a":["x"]', "{'a':[]}"):
-        expected[flaw] = None
-    expected |= {'[{"a":["x"]}]': None, '{"a":["x"],"b":NaN}': None}
+    trailing = ['{"a":["x"]} x', '{"a":["x"]},{}', '{"a":["x"]},"b":1']
+    broken = ['{"a":["x"],"b":tru}', '{"a":["x"],"b":NaN}', '{"a":["x"]', "{'a':[]}", '[{"a":["x"]}]']
+    expected |= dict.fromkeys(trailing + broken)
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
     read = with_struct(texts, "read", "text", StructType.fromDDL("a array<string>"))
     assert dict(read.select("text", "read.a").collect()) == expected

@@ -14,13 +14,14 @@ from studylake.jobs.silver import SilverLayer
 from studylake.plans.gold import flatten_star
 from studylake.plans.loading import run_stamp
 from studylake.plans.silver import current_studies, silver_studies
+from studylake.queries import inputs
 from studylake.schema import BRONZE_SCHEMA, FEED_SCHEMA, PAGE_SCHEMA
 from studylake.sources.database import Database
 from studylake.sources.folders import Folder
 from studylake.sources.published import PublishedTable, read_published
 from tests.support.compare import assert_rows
-from tests.support.failures import stopping_at
-from tests.support.tables import START, bronze_row, delivery, page, study
+from tests.support.failures import losing_first_attempts, stopping_at
+from tests.support.tables import START, bronze_row, delivery, page, sites, study
 
 PAGES = [
     page(1, study(nct_id="A", brief_title="Étude"), study(nct_id="B"), study(nct_id="A"), study(nct_id=""), {}),
@@ -29,10 +30,6 @@ PAGES = [
 ]
 
 
-def sites(*countries: str) -> list[dict]:
-    return [{"facility": "Site", "country": country} for country in countries]
-
-
 def test_a_failed_load_leaves_nothing_a_restart_completes_it_and_a_replay_adds_nothing(spark, bronze):
     pages = spark.createDataFrame(PAGES, PAGE_SCHEMA)
     with stopping_at(Folder, "rename"):
@@ -47,6 +44,14 @@ def test_a_failed_load_leaves_nothing_a_restart_completes_it_and_a_replay_adds_n
     assert_rows(bronze.read().select("record_id", "nct_id", "ingestion_run_id"), numbered)
 
 
+def test_tasks_that_run_twice_store_nothing_twice(spark, bronze):
+    history = spark.createDataFrame([bronze_row(number, "r0", nct_id=str(number)) for number in (1, 2)], BRONZE_SCHEMA)
+    assert bronze.append(losing_first_attempts(history)) == 2
+    pages = losing_first_attempts(spark.createDataFrame(PAGES, PAGE_SCHEMA))
+    assert ingest.bronze_append(run_stamp(pages, "r1"), bronze) == ingest.LoadReport(8, 4, 2, 1)
+    assert_rows(bronze.read().select("record_id", "nct_id"), zip([1, 2, 3, 4, 8, 10], "12ABC "))
+
+
 def test_files_left_by_a_killed_load_stay_invisible(spark, bronze):
     rows = spark.createDataFrame([bronze_row(1, "r1", nct_id="A")], BRONZE_SCHEMA)
     rows.write.parquet(f"{bronze.folder.path}/_staging-abandoned/load")
@@ -115,6 +120,18 @@ def test_a_merge_replaces_children_whole_and_survives_a_stop(spark, tmp_path):
     assert_rows(layer.child("location").drop("facility"), [("B", 1, "Z"), ("C", 1, "X"), ("C", 2, "Y"), ("D", 1, "W")])
 
 
+def test_an_update_gives_the_tables_of_a_rebuild_from_the_new_rows_alone(spark, odd_data, tmp_path):
+    history = inputs.bronze(spark, odd_data)
+    updated, rebuilt = SilverLayer(spark, f"{tmp_path}/updated"), SilverLayer(spark, f"{tmp_path}/rebuilt")
+    updated.update(history.where("record_id <= 2500"))
+    with stopping_at(PublishedTable, "upsert", call=7):
+        updated.update(history.where("record_id > 2500"))
+    updated.update(history.where("record_id > 2500"))
+    rebuilt.build(history)
+    assert sorted(updated.studies().collect()) == sorted(rebuilt.studies().collect())
+    assert_rows(updated.all_children(), rebuilt.all_children().collect())
+
+
 def test_a_refresh_that_stopped_after_the_load_is_simply_run_again(spark, bronze, tmp_path):
     pages = spark.createDataFrame(PAGES, PAGE_SCHEMA)
     with stopping_at(SilverLayer, "build"):

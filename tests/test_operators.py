@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from studylake.operators import graph
 from studylake.operators.joins import fits_broadcast, lookup_join
-from studylake.operators.ordered import Greatest, OrderedGroups, Previous, Total, with_serial
+from studylake.operators.ordered import Greatest, OrderedGroups, Previous, Total, text_then_number, with_serial
 from studylake.operators.ranking import top_per_key
 from studylake.operators.similarity import most_similar
 from studylake.operators.spelling import with_edit_signatures
 from studylake.session import session_settings
-from tests.support import brute_force
+from tests.brute_force import networks as brute_force
 from tests.support.compare import assert_rows, executed_plan
 
 
@@ -52,6 +52,12 @@ def test_serial_numbers_follow_text_order_across_slices(spark, as_if_large):
     assert_rows(with_serial(rows, "name", "number", after=2**40), zip(names, range(2**40 + 1, 2**41)))
 
 
+def test_a_text_and_a_number_sort_as_a_pair(spark):
+    pairs = list(product(["", "r", "r ", "r1", "é"], [-(2**63), -10, -9, 0, 9, 10, 2**63 - 1]))
+    rows = spark.createDataFrame(pairs[::-1], "run string, number bigint")
+    assert [tuple(row) for row in rows.orderBy(text_then_number("run", "number")).collect()] == pairs
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, as_if_large):
     rows = hot_rows(spark, 60_000)
     small_limits = {
@@ -105,7 +111,7 @@ def test_texts_share_a_signature_exactly_if_one_edit_apart(spark):
 def test_nearest_sets_are_exact_for_short_and_long_sets_and_copies(spark, threshold):
     dice = random.Random(0)
     vocabulary = [f"t{number}" for number in range(45)]
-    stems = [dice.sample(vocabulary, size) for size in (1, 3, 4, 6, 9, 10, 11, 12, 16, 30)]
+    stems = [dice.sample(vocabulary, size) for size in (1, 3, 4, 6, 9, 10, 11, 12, 16, 30, 13, 14)]
     sets = {f"copy{number:03d}": set(stems[7]) for number in range(100)}
     for number in range(200):
         kept = {term for term in dice.choice(stems) if dice.random() < 0.85}

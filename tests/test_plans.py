@@ -10,18 +10,13 @@ from studylake.models.metrics import area_under_roc
 from studylake.models.predictors import early_stop_risk, phase_imputation
 from studylake.plans import search, standardize, structure
 from studylake.plans.linkage import enrich_with_facilities
-from studylake.plans.silver import silver_studies
+from studylake.plans.silver import current_studies
 from studylake.queries import gold, inputs, silver
 from studylake.queries.catalog import all_queries
-from studylake.schema import BRONZE_SCHEMA, PAGE_SCHEMA
+from studylake.schema import PAGE_SCHEMA
 from studylake.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, executed_plan
-from tests.support.tables import START, bronze_row
-
-
-def studies(spark, *members: dict):
-    rows = [bronze_row(number, "r1", **{"nct_id": f"S{number}x"} | each) for number, each in enumerate(members)]
-    return silver_studies(spark.createDataFrame(rows, BRONZE_SCHEMA))
+from tests.support.tables import START, studies
 
 
 def shuffled_columns(result) -> set[str]:
@@ -35,6 +30,12 @@ def test_a_large_history_gives_the_same_silver(spark, hot_data, as_if_large):
     assert_matches_sql(silver.silver_build(spark, hot_data), silver.SILVER_BUILD_SQL, hot_data)
 
 
+def test_chosen_members_of_a_large_history_are_those_of_the_whole_silver(spark, hot_data, as_if_large):
+    bronze = inputs.bronze(spark, hot_data)
+    chosen = current_studies(bronze, ["overall_status", "has_results", "start_date", "locations"])
+    assert sorted(chosen.collect()) == sorted(current_studies(bronze).select(*chosen.columns).collect())
+
+
 def test_a_question_on_a_large_history_shuffles_only_the_members_it_uses(spark, odd_data, as_if_large):
     shuffled = shuffled_columns(gold.trial_trends(spark, odd_data))
     assert {"start_date", "overall_status"} <= shuffled

@@ -3,8 +3,8 @@
 import pytest
 
 from studylake.queries.catalog import all_queries
+from tests.brute_force import CHECKS
 from tests.support import plain
-from tests.support.brute_force import CHECKS
 from tests.support.compare import assert_matches_sql
 
 QUERIES = all_queries()

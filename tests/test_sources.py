@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studylake.errors import ConstraintError, MissingSettingError
-from studylake.plans.pages import page_counts
+from studylake.plans.pages import page_counts, study_explode, study_members
 from studylake.plans.silver import study_lookup
 from studylake.schema import BRONZE_SCHEMA, PAGE_SCHEMA
 from studylake.scratch import materialize, scratch_scope, shared_folder
@@ -38,6 +38,14 @@ def test_a_broken_bundle_line_is_a_malformed_page(spark, tmp_path):
     assert_rows(page_counts(page_scan(spark, str(tmp_path))), [(1, "empty", 0), (None, "malformed", None)])
 
 
+def test_a_string_in_place_of_a_study_is_never_taken_for_one(spark):
+    sound = study(nct_id="A")
+    lists = [[sound, None], [json.dumps(sound), sound], ["7", 7, "null", [sound]]]
+    pages = spark.createDataFrame([page(number, *studies) for number, studies in enumerate(lists)], PAGE_SCHEMA)
+    assert [json.loads(row.study) for row in sorted(study_explode(pages).collect())] == sum(lists, [])
+    assert_rows(study_members(pages).dropna(), [(0, 1, "A"), (1, 2, "A")])
+
+
 def test_missing_paths_and_settings_fail_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         page_scan(spark, str(tmp_path / "absent"))
@@ -120,6 +128,11 @@ def test_bronze_refuses_a_write_that_breaks_a_rule(spark, filled, rows):
     assert len(filled.folder.names()) == 1
 
 
+def test_a_table_name_cannot_be_reused_for_another_folder(spark, filled, tmp_path):
+    with pytest.raises(ConstraintError, match="already exists"):
+        bronze_create(spark, filled.name, str(tmp_path))
+
+
 def test_a_lookup_by_ids_reaches_the_scan(filled):
     found = study_lookup(filled.read(), ["A", "unknown"])
     assert "PushedFilters: [In(nct_id" in executed_plan(found)
