@@ -10,6 +10,7 @@ from studylake.functions.text import ColumnOrName, as_column, folded_set, text_s
 
 ACTIVE_STATUSES = ("RECRUITING", "NOT_YET_RECRUITING", "ENROLLING_BY_INVITATION", "ACTIVE_NOT_RECRUITING")
 STOPPED_STATUSES = ("TERMINATED", "WITHDRAWN")
+ENDED_STATUSES = ("COMPLETED", "TERMINATED")
 NO_PHASE = "UNSPECIFIED"
 
 # How each imaging modality is mentioned in lower-case text.
@@ -34,10 +35,10 @@ def is_active() -> Column:
     return has_status(*ACTIVE_STATUSES).alias("is_active")
 
 
-def is_about(term: str, conditions: ColumnOrName = "conditions", keywords: ColumnOrName = "keywords") -> Column:
+def is_about(term: str | Column) -> Column:
     """True if one condition or keyword contains `term` as plain text, in any case."""
     wanted = F.lower(F.lit(term))
-    hits = [F.exists(texts, lambda text: F.lower(text).contains(wanted)) for texts in (conditions, keywords)]
+    hits = [F.exists(texts, lambda text: F.lower(text).contains(wanted)) for texts in ("conditions", "keywords")]
     return F.coalesce(hits[0] | hits[1], F.lit(False))
 
 

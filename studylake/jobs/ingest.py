@@ -59,7 +59,7 @@ def bronze_append(
     are then worked out on the keys alone, and the payloads meet the result in one join.
     """
     rejection = F.when(~F.col("is_good"), F.struct(*pages.columns, "outcome")).alias("rejected")
-    studies = study_explode(pages, "ingestion_run_id", "extracted_at", rejection, keep_empty=True)
+    studies = study_explode(pages, ["ingestion_run_id", "extracted_at", rejection], keep_empty=True)
     with scratch_scope(bronze.spark):
         rows = materialize(loading.bronze_rows(studies), bronze.spark)
         counts = rows.agg(F.count("position"), F.count_if(is_keyed()), F.count("rejected.outcome"))
@@ -93,9 +93,9 @@ def load_files(
 
 def pages_as_feed(pages: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """The studies of the good pages as the deliveries of one run, numbered in input order."""
-    rows = materialize(loading.run_stamp(loading.bronze_rows(study_explode(pages, "fetched_at")), None, run_time))
-    numbered = loading.record_ids(rows, loading.page_sizes(rows), start=0)
-    return numbered.selectExpr("record_id AS delivery_id", "ingestion_run_id", "fetched_at", "source_payload AS study")
+    studies = materialize(loading.run_stamp(study_explode(pages, ["fetched_at"]), extracted_at=run_time))
+    numbered = loading.record_ids(studies, loading.page_sizes(studies), start=0)
+    return numbered.select(F.col("record_id").alias("delivery_id"), "ingestion_run_id", "fetched_at", "study")
 
 
 def bronze_jdbc_sink(feed: DataFrame, database: Database, extracted_at: datetime | None = None) -> LoadReport:

@@ -57,7 +57,7 @@ def duration_outliers(silver: DataFrame, reach: float = 3.0) -> DataFrame:
 
 def duration_survival(silver: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve per phase label. Active studies are censored at their last update."""
-    has_ended = trials.has_status("COMPLETED", "TERMINATED")
+    has_ended = trials.has_status(*trials.ENDED_STATUSES)
     last_seen = F.when(has_ended, F.col("completion_date")).when(trials.is_active(), F.col("last_update_date"))
     days = F.datediff(last_seen, "start_date")
     per_day = silver.groupBy(trials.phase_label(), F.when(days >= 0, days).alias("days")).agg(

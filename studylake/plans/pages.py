@@ -1,5 +1,7 @@
 """From fetched responses to the studies they hold. Nothing here shuffles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -11,6 +13,9 @@ from studylake.functions.variant import JsonValue
 
 INPUT_ORDER = ["page_id", "position"]
 
+# A double holds every decimal of up to fifteen digits.
+_LONG_NUMBER = "[0-9][0-9.]{16}"
+
 
 def is_http_error() -> Column:
     """True for a response whose status reports a failure, whatever its body looks like."""
@@ -42,7 +47,7 @@ def page_counts(pages: DataFrame) -> DataFrame:
     return check_pages(pages).select("page_id", "outcome", "n_studies")
 
 
-def study_explode(pages: DataFrame, *carried: ColumnOrName, keep_empty: bool = False) -> DataFrame:
+def study_explode(pages: DataFrame, carried: Sequence[ColumnOrName] = (), keep_empty: bool = False) -> DataFrame:
     """One row per study of each good page: `page_id`, `position` from 1, and the `study` as compact JSON text.
 
     `carried` are further values of `check_pages` to keep. With `keep_empty`, a page without studies, good
@@ -52,14 +57,15 @@ def study_explode(pages: DataFrame, *carried: ColumnOrName, keep_empty: bool = F
     return _one_row_per_study(lists, keep_empty)
 
 
-def study_members(pages: DataFrame, *members: str) -> DataFrame:
+def study_members(pages: DataFrame, *members: str, carried: Sequence[ColumnOrName] = ()) -> DataFrame:
     """One row per study of each good page: `page_id`, `position`, `nct_id` and the named members as given.
 
     The members are read straight from the page, so each body is parsed once and no study is built whole.
+    `carried` are values of the page to keep.
     """
     members = tuple(dict.fromkeys(("nct_id", *members)))
-    lists = _with_study_list(pages, member_schema(members)).select("page_id", "_page.studies")
-    return _one_row_per_study(lists).select(*INPUT_ORDER, *[member_of("study", member) for member in members])
+    lists = _with_study_list(pages, member_schema(members)).select("page_id", *carried, "_page.studies")
+    return _one_row_per_study(lists).select("*", *[member_of("study", member) for member in members]).drop("study")
 
 
 def _one_row_per_study(lists: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -85,12 +91,16 @@ def _with_study_list(pages: DataFrame, element: DataType) -> DataFrame:
 def _study_texts() -> Column:
     """The elements of `_page.studies` as JSON texts.
 
-    The parser gives an object as its JSON text, but a string without its quotes. A page that may list a bare
-    string instead of a study therefore takes the slower way through VARIANT, which keeps the two apart.
+    The parser gives an object as its JSON text, but strips the quotes off a bare string and rounds numbers to
+    double precision. A page that may hold either takes the slower way through VARIANT, which keeps both.
     """
     texts, body = F.col("_page.studies"), F.col("body")
-    has_other_element = F.exists(texts, lambda text: text.isNotNull() & ~text.startswith("{"))
-    has_string_like_an_object = body.contains('"{') | body.contains(r'"\u007')
+    may_differ = (
+        F.exists(texts, lambda text: text.isNotNull() & ~text.startswith("{"))
+        | body.contains('"{')
+        | body.contains(r'"\u007')
+        | body.rlike(_LONG_NUMBER)
+    )
     exact = F.transform(JsonValue(F.try_parse_json(body))["studies"].elements(), lambda study: F.to_json(study))
     plain = F.transform(texts, lambda text: F.coalesce(text, F.lit("null")))
-    return F.when(texts.isNotNull() & (has_other_element | has_string_like_an_object), exact).otherwise(plain)
+    return F.when(texts.isNotNull() & may_differ, exact).otherwise(plain)

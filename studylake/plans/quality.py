@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions import trials
+from studylake.functions.text import fold
 from studylake.operators.joins import lookup_join
 from studylake.schema import BRONZE_KEY, BRONZE_REQUIRED
 from studylake.scratch import materialize
@@ -71,6 +72,18 @@ def duplicate_registrations(silver: DataFrame) -> DataFrame:
     return lookup_join(studies, groups.where(F.col("group_size") > 1), ["identity"]).drop("identity")
 
 
+def id_variants(bronze: DataFrame) -> DataFrame:
+    """The stored ids that differ from another only in case or padding, and so split one study's history.
+
+    Each comes with its `n_rows` and the `usual_id` of its group: the spelling with the most rows, then the least.
+    """
+    ids = bronze.groupBy("nct_id").agg(F.count("*").alias("n_rows")).withColumn("folded", fold("nct_id"))
+    groups = ids.groupBy("folded").agg(
+        F.min_by("nct_id", F.struct(-F.col("n_rows"), "nct_id")).alias("usual_id"), F.count("*").alias("n_spellings")
+    )
+    return lookup_join(ids, groups.where(F.col("n_spellings") > 1), ["folded"]).drop("folded")
+
+
 def stratified_sample(silver: DataFrame, one_in: int = 20) -> DataFrame:
     """From each status and phase, the one in `one_in` studies, rounded up, whose ids have the least SHA-256.
 

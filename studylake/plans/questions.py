@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions import trials
 from studylake.operators.ranking import top
 
 
-def _n_studies():
+def _n_studies() -> Column:
     return F.count("*").alias("n_studies")
 
 
@@ -76,6 +76,19 @@ def stale_trials(silver: DataFrame, as_of: date, days: int = 365) -> DataFrame:
     )
 
 
+def overdue_results(silver: DataFrame, as_of: date, days: int = 365) -> DataFrame:
+    """The ended interventional studies that have posted no results more than `days` after their primary completion.
+
+    A study that states no primary completion date is judged by its completion date.
+    """
+    due_date = F.date_add(F.coalesce("primary_completion_date", "completion_date"), days)
+    days_overdue = F.datediff(F.lit(as_of), due_date)
+    must_report = trials.has_status(*trials.ENDED_STATUSES) & (F.col("study_type") == "INTERVENTIONAL")
+    return silver.where(must_report & ~F.col("has_results").eqNullSafe(True) & (days_overdue > 0)).select(
+        "nct_id", "overall_status", "lead_sponsor_name", due_date.alias("due_date"), days_overdue.alias("days_overdue")
+    )
+
+
 def trial_trends(silver: DataFrame) -> DataFrame:
     """The number of studies per start year and status; missing values form groups of their own."""
     return silver.groupBy(F.year("start_date").alias("start_year"), "overall_status").agg(_n_studies())

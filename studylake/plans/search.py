@@ -1,4 +1,4 @@
-"""Many saved condition searches at once."""
+"""Condition searches: many saved ones at once, and how well the registry answered those that were sent to it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from studylake.functions import trials
 from studylake.functions.text import fold
 from studylake.operators.joins import lookup_join, never_broadcast
+from studylake.plans.pages import study_members
 from studylake.scratch import materialize
 
 _GRAM_LENGTH = 4
@@ -27,6 +28,19 @@ def saved_search_counts(silver: DataFrame, searches: DataFrame, max_inline_terms
     return lookup_join(searches, counts, ["wanted"], "left").drop("wanted").fillna(0, ["n_studies", "n_recruiting"])
 
 
+def search_relevance(pages: DataFrame) -> DataFrame:
+    """Per condition that was asked for, the studies received and those that name it in a condition or keyword.
+
+    The registry also matches synonyms and other members, so a low share shows a search that a local filter on
+    the same text would not reproduce.
+    """
+    studies = study_members(pages, "conditions", "keywords", carried=[fold("query_cond").alias("condition")])
+    n_matching = F.count_if(trials.is_about(F.col("condition")))
+    return studies.groupBy("condition").agg(
+        F.count("*").alias("n_studies"), n_matching.alias("n_matching"), (n_matching / F.count("*")).alias("share")
+    )
+
+
 def _hits_by_scan(studies: DataFrame, wanted: list[str]) -> DataFrame:
     def is_found(term: Column) -> Column:
         return F.exists("terms", lambda phrase: phrase.contains(term))

@@ -82,6 +82,8 @@ def _suspect_studies(lake: Lake, as_of: date) -> None:
     tables = {
         "violations": quality.quality_violations(silver, as_of),
         "duplicate_registrations": quality.duplicate_registrations(silver),
+        "id_variants": quality.id_variants(lake.bronze.read()),
+        "overdue_results": questions.overdue_results(silver, as_of),
         "duration_outliers": durations.duration_outliers(silver),
         "sample": quality.stratified_sample(silver),
     }

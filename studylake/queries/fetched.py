@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.jobs.extract import archive_pages
-from studylake.plans import inspection, pages, structure
+from studylake.plans import inspection, pages, search, structure
 from studylake.queries import inputs
 from studylake.queries.sql import FETCHED, MODULES
 from studylake.scratch import scratch_folder
@@ -64,6 +64,19 @@ CONDITION_SEARCH_SQL = f"""{STUDY_SUMMARY_SQL}
 WHERE len([t FOR t IN conditions || keywords IF contains(lower(t), 'lymphoma')]) > 0"""
 
 
+def search_relevance(spark: SparkSession, data: str) -> DataFrame:
+    """For each condition that was asked for, how many of the studies received really name it."""
+    return search.search_relevance(inputs.pages(spark, data))
+
+
+SEARCH_RELEVANCE_SQL = f"""WITH {FETCHED}
+SELECT condition, count(*) AS n_studies,
+    count(*) FILTER (len([t FOR t IN raw_conditions || raw_keywords IF contains(lower(t), condition)]) > 0)
+        AS n_matching,
+    n_matching / count(*) AS share
+FROM fetched JOIN (SELECT page_id, condition FROM checked) USING (page_id) GROUP BY condition"""
+
+
 def study_sample(spark: SparkSession, data: str) -> DataFrame:
     """The first five fetched studies in input order."""
     return inspection.study_sample(study_summary(spark, data), 5)

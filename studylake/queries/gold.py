@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studylake.jobs.gold import build_star, publish_imaging_subset
 from studylake.plans import gold, questions, search
 from studylake.queries import inputs
-from studylake.queries.sql import FOLDED_TERM, STORED
+from studylake.queries.sql import STORED, folded
 from studylake.scratch import scratch_folder
 from studylake.sources.published import publish
 
@@ -79,6 +79,21 @@ SELECT nct_id, if(update_date IS NULL, 'unknown', 'stale') AS reason, update_dat
 FROM silver WHERE update_date IS NULL OR age_days > 365"""
 
 
+def overdue_results(spark: SparkSession, data: str) -> DataFrame:
+    """The ended interventional studies that have posted no results over a year after their primary completion."""
+    dates = ("primary_completion_date", "completion_date")
+    silver = inputs.silver(spark, data, "overall_status", "study_type", "has_results", "lead_sponsor_name", *dates)
+    return questions.overdue_results(silver, inputs.AS_OF, 365)
+
+
+OVERDUE_RESULTS_SQL = f"""WITH {STORED}
+SELECT nct_id, overall_status, lead_sponsor_name, coalesce(primary_completion_date, completion_date) + 365 AS due_date,
+    (DATE '{inputs.AS_OF}' - due_date)::INT AS days_overdue
+FROM silver
+WHERE overall_status IN ('COMPLETED', 'TERMINATED') AND study_type = 'INTERVENTIONAL'
+    AND has_results IS NOT true AND days_overdue > 0"""
+
+
 def trial_trends(spark: SparkSession, data: str) -> DataFrame:
     """The number of studies by start year and status."""
     silver = inputs.silver(spark, data, "overall_status", "start_date")
@@ -127,7 +142,7 @@ SAVED_SEARCH_COUNTS_SQL = f"""WITH {STORED}
 SELECT term_id, term, count(DISTINCT nct_id) AS n_studies,
     count(DISTINCT nct_id) FILTER (overall_status = 'RECRUITING') AS n_recruiting
 FROM search_terms
-LEFT JOIN (SELECT nct_id, overall_status, unnest(terms) AS phrase FROM silver) ON contains(phrase, {FOLDED_TERM})
+LEFT JOIN (SELECT nct_id, overall_status, unnest(terms) AS phrase FROM silver) ON contains(phrase, {folded("term")})
 GROUP BY ALL"""
 
 

@@ -147,6 +147,20 @@ def bronze_load(spark: SparkSession, data: str) -> DataFrame:
     return BronzeTable(spark, name).read()
 
 
+def bronze_append(spark: SparkSession, data: str) -> DataFrame:
+    """Append the fetched responses to the stored history as a new run, and list the keys that the run added."""
+    bronze = inputs.bronze_copy(spark, data)
+    last_stored = bronze.last_record_id()
+    ingest.bronze_append(loading.run_stamp(inputs.pages(spark, data), extracted_at=inputs.RUN_TIME), bronze)
+    return bronze.read().where(F.col("record_id") > last_stored).select("record_id", *BRONZE_KEY)
+
+
+BRONZE_APPEND_SQL = f"""
+SELECT record_id, nct_id, ingestion_run_id
+FROM (SELECT *, '20260115T000000Z' AS ingestion_run_id FROM ({RECORD_IDS_SQL}))
+ANTI JOIN raw_studies USING (nct_id, ingestion_run_id)"""
+
+
 def _new_database_table(spark: SparkSession) -> Database:
     """A new table in the database that the session names. A local session may use an embedded Derby instead."""
     url = spark.conf.get(DATABASE_URL_SETTING, None)

@@ -7,7 +7,7 @@ from studylake.functions.study import PAYLOAD_DATES
 from studylake.jobs.ingest import quarantine_deliveries
 from studylake.plans import monitoring, quality, structure
 from studylake.queries import inputs
-from studylake.queries.sql import MODULES, STORED
+from studylake.queries.sql import MODULES, STORED, folded
 from studylake.scratch import scratch_folder
 from studylake.sources.published import publish
 
@@ -67,6 +67,18 @@ WINDOW trial AS (PARTITION BY lower(brief_title), lower(lead_sponsor_name), phas
 QUALIFY group_size > 1"""
 
 
+def study_id_variants(spark: SparkSession, data: str) -> DataFrame:
+    """The stored ids that differ from another only in case or padding, each with the usual spelling."""
+    return quality.id_variants(inputs.bronze(spark, data))
+
+
+STUDY_ID_VARIANTS_SQL = f"""
+SELECT nct_id, n_rows, first(nct_id) OVER (spellings ORDER BY n_rows DESC, nct_id) AS usual_id,
+    count(*) OVER spellings AS n_spellings
+FROM (SELECT nct_id, {folded("nct_id")} AS folded_id, count(*) AS n_rows FROM raw_studies GROUP BY nct_id)
+WHERE folded_id IS NOT NULL WINDOW spellings AS (PARTITION BY folded_id) QUALIFY n_spellings > 1"""
+
+
 def stratified_review_sample(spark: SparkSession, data: str) -> DataFrame:
     """A reproducible five-percent sample of studies that covers every status and phase, with weights."""
     silver = inputs.silver(spark, data, "overall_status", "phases")

@@ -29,6 +29,20 @@ SELECT record_id, nct_id, source_payload, extracted_at, source_updated_at, inges
 FROM silver JOIN (SELECT nct_id, count(*) AS n_rows FROM raw_studies GROUP BY nct_id) USING (nct_id)"""
 
 
+def silver_studies(spark: SparkSession, data: str) -> DataFrame:
+    """The cleaned and typed attributes of every stored version of every study, not just of the current one."""
+    return silver.study_attributes(silver.silver_studies(inputs.bronze(spark, data, spread=True)))
+
+
+_ATTRIBUTES = """nct_id, brief_title, overall_status, study_type, has_results, status_verified_date, start_date,
+    primary_completion_date, completion_date, update_date AS last_update_date, n_bad_dates, lead_sponsor_name,
+    lead_sponsor_class, len(phases)::INT AS n_phases, len(conditions)::INT AS n_conditions,
+    len(keywords)::INT AS n_keywords, len(collaborator_names)::INT AS n_collaborators,
+    len(intervention_names)::INT AS n_interventions, len(facilities)::INT AS n_locations, ingestion_run_id"""
+
+SILVER_STUDIES_SQL = f"WITH {STORED} SELECT {_ATTRIBUTES} FROM stored"
+
+
 def silver_build(spark: SparkSession, data: str) -> DataFrame:
     """Write the Silver study table and read it back, with the length of each list in place of the list."""
     layer = SilverLayer(spark, scratch_folder(spark, "silver"))
@@ -36,13 +50,7 @@ def silver_build(spark: SparkSession, data: str) -> DataFrame:
     return silver.study_attributes(layer.studies())
 
 
-SILVER_BUILD_SQL = f"""WITH {STORED}
-SELECT nct_id, brief_title, overall_status, study_type, has_results, status_verified_date, start_date,
-    primary_completion_date, completion_date, update_date AS last_update_date, n_bad_dates, lead_sponsor_name,
-    lead_sponsor_class, len(phases)::INT AS n_phases, len(conditions)::INT AS n_conditions,
-    len(keywords)::INT AS n_keywords, len(collaborator_names)::INT AS n_collaborators,
-    len(intervention_names)::INT AS n_interventions, len(facilities)::INT AS n_locations, ingestion_run_id
-FROM silver"""
+SILVER_BUILD_SQL = f"WITH {STORED} SELECT {_ATTRIBUTES} FROM silver"
 
 
 def silver_children(spark: SparkSession, data: str) -> DataFrame:

@@ -9,6 +9,11 @@ def _code(text: str) -> str:
     return f"upper({_clean(text)})"
 
 
+def folded(text: str) -> str:
+    """The SQL expression for `text` cleaned and in lower case."""
+    return f"lower({_clean(text)})"
+
+
 def _date(text: str) -> str:
     text = _clean(text)
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{4}}(-[0-9]{{2}}){{0,2}}') AND {text} NOT LIKE '0000%'
@@ -64,8 +69,6 @@ _KEYS = f"""{_text("identificationModule.nctId")} AS nct_id,
     {_text("statusModule.lastUpdatePostDateStruct.date")} AS source_updated_at,
     {_date("source_updated_at")} AS update_date"""
 
-FOLDED_TERM = f"lower({_clean('term')})"
-
 MODULES = """modules(module) AS (VALUES ('identificationModule'), ('statusModule'), ('sponsorCollaboratorsModule'),
     ('conditionsModule'), ('designModule'), ('armsInterventionsModule'), ('contactsLocationsModule'))"""
 
@@ -79,7 +82,7 @@ study_lists AS (
     WHERE m.key = 'studies' GROUP BY page_id
 ),
 checked AS (
-    SELECT page_id, fetched_at, lower({_clean("query_cond")}) AS condition,
+    SELECT page_id, fetched_at, {folded("query_cond")} AS condition,
         CASE WHEN json_type(page) = 'OBJECT' THEN coalesce(json_extract(studies, '$[*]'), []) END AS elements,
         len(elements)::INT AS n_studies,
         CASE WHEN http_status >= 400 THEN 'http_error' WHEN n_studies IS NULL THEN 'malformed'

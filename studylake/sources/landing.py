@@ -19,7 +19,8 @@ from studylake.sources.tables import read_parquet
 
 _BUNDLE_PREFIX = "part-"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
-_BUNDLE_OPTIONS = {"timestampFormat": _TIME_FORMAT, "pathGlobFilter": f"{_BUNDLE_PREFIX}*"}
+# A whole body is one string in a bundle, and by default the reader refuses strings of over 20 million characters.
+_BUNDLE_OPTIONS = {"timestampFormat": _TIME_FORMAT, "pathGlobFilter": f"{_BUNDLE_PREFIX}*", "maxStringLen": 2**31 - 1}
 _SOURCE_FILE = "_metadata.file_path AS source_file"
 _NUMBER_WIDTH = 20
 

@@ -14,6 +14,7 @@ from studylake.plans.silver import current_studies
 from studylake.queries import gold, inputs, silver
 from studylake.queries.catalog import all_queries
 from studylake.schema import PAGE_SCHEMA
+from studylake.session import session_settings
 from studylake.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, executed_plan
 from tests.support.tables import START, studies
@@ -30,9 +31,16 @@ def test_a_large_history_gives_the_same_silver(spark, hot_data, as_if_large):
     assert_matches_sql(silver.silver_build(spark, hot_data), silver.SILVER_BUILD_SQL, hot_data)
 
 
-def test_chosen_members_of_a_large_history_are_those_of_the_whole_silver(spark, hot_data, as_if_large):
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "step"),
+    [("10m", "max_by"), ("4k", "BroadcastHashJoin"), ("1k", "BroadcastHashJoin"), ("200", "WindowGroupLimit")],
+    ids=["small table", "few rows", "few studies", "many studies"],
+)
+def test_every_plan_for_the_current_studies_gives_the_same_rows(spark, hot_data, broadcast_bytes, step):
     bronze = inputs.bronze(spark, hot_data)
-    chosen = current_studies(bronze, ["overall_status", "has_results", "start_date", "locations"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        chosen = current_studies(bronze, ["overall_status", "has_results", "start_date", "locations"])
+        assert step in executed_plan(chosen)
     assert sorted(chosen.collect()) == sorted(current_studies(bronze).select(*chosen.columns).collect())
 
 

@@ -46,6 +46,18 @@ def test_a_string_in_place_of_a_study_is_never_taken_for_one(spark):
     assert_rows(study_members(pages).dropna(), [(0, 1, "A"), (1, 2, "A")])
 
 
+def test_a_study_keeps_every_digit_of_its_numbers(spark):
+    text = '{"n":0.12345678901234567890123}'
+    pages = spark.createDataFrame([(1, START, None, 200, f'{{"studies": [{text}]}}')], PAGE_SCHEMA)
+    assert_rows(study_explode(pages), [(1, 1, text)])
+
+
+def test_a_very_large_response_is_read_back_whole(spark, tmp_path):
+    body = F.concat(F.lit('{"studies": ['), F.repeat(F.lit(f'{{"note": "{"x" * 990}"}},'), 21_000), F.lit("{}]}"))
+    save_pages(spark.createDataFrame([page(1)], PAGE_SCHEMA).withColumn("body", body), str(tmp_path))
+    assert_rows(page_counts(page_scan(spark, str(tmp_path))), [(1, "ok", 21_001)])
+
+
 def test_missing_paths_and_settings_fail_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         page_scan(spark, str(tmp_path / "absent"))
