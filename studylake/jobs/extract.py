@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from studylake.operators.ordered import text_then_number, with_serial
 from studylake.plans.pages import good_pages, page_counts, rejected_pages

@@ -73,6 +73,7 @@ def bronze_append(
 
 
 def _append_new(rows: DataFrame, bronze: BronzeTable) -> int:
+    """Number and append the first keyed row of each study and run that Bronze does not hold."""
     keys, _ = loading.key_filter(rows.select(*BRONZE_KEY, *INPUT_ORDER))
     new = loading.conflict_skip(loading.dedup_first(keys), loading.within_runs_of(bronze.read(), rows))
     ids = loading.record_ids(new.select(*INPUT_ORDER), loading.page_sizes(rows), bronze.last_record_id())

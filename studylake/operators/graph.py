@@ -33,11 +33,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _is_set_of_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "component")
+    return edges.selectExpr("high AS node", "low AS component")
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node, "least")
+    """The `least` neighbour of each node that has a lesser one, with the node in the column `node`."""
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -70,18 +71,20 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     nodes = materialize(nodes.join(strengths, "node", "left").fillna(0, "strength"))
     n_nodes, n_alone = nodes.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
     n_nodes = max(n_nodes, 1)
-    flows = lookup_join(links, nodes.toDF("source", "strength"), ["source"])
-    flows = materialize(flows.select("source", "target", (damping * F.col("weight") / F.col("strength")).alias("part")))
+    part = damping * F.col("weight") / F.col("strength")
+    flows = lookup_join(links.withColumnRenamed("source", "node"), nodes, ["node"])
+    flows = materialize(flows.select("node", "target", part.alias("part")))
 
+    # What every node gets whatever its links, which is also the whole score of a node that has none.
     base = 1 / n_nodes
-    scores = nodes.select(F.col("node").alias("source"), F.lit(base).alias("score"))
+    scores = nodes.select("node", F.lit(base).alias("score"))
     for step in range(1, iterations + 1):
         base = (1 - damping + damping * n_alone * base) / n_nodes
-        received = lookup_join(flows, scores, ["source"]).groupBy("target")
-        scores = received.agg(F.sum(F.col("part") * F.col("score")) + base).toDF("source", "score")
+        received = lookup_join(flows, scores, ["node"]).selectExpr("target AS node", "part * score AS amount")
+        scores = received.groupBy("node").agg((F.sum("amount") + base).alias("score"))
         if step % _RANK_STEPS_PER_WRITE == 0:
             scores = materialize(scores)
-    return nodes.join(scores.toDF("node", "score"), "node", "left").fillna(base, "score")
+    return nodes.join(scores, "node", "left").fillna(base, "score")
 
 
 def shortest_paths(origin: DataFrame, links: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def _with_study_list(pages: DataFrame, element: DataType) -> DataFrame:
 def _study_texts() -> Column:
     """The elements of `_page.studies` as JSON texts.
 
-    The parser gives an object as its JSON text, but strips the quotes off a bare string and rounds numbers to
+    The parser gives an object as its JSON text, but strips the quotes off a bare string and cuts numbers to
     double precision. A page that may hold either takes the slower way through VARIANT, which keeps both.
     """
     texts, body = F.col("_page.studies"), F.col("body")

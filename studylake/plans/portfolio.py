@@ -84,9 +84,10 @@ def country_pairs(silver: DataFrame) -> DataFrame:
     later = F.slice("countries", F.col("index") + 2, F.array_size("countries"))
     shared = members.withColumn("country_b", F.explode(later)).groupBy("country_a", "country_b")
     pairs = shared.agg(F.sum("n").alias("n_shared"))
-    totals = members.groupBy("country_a").agg(F.sum("n"))
-    for side in "ab":
-        pairs = lookup_join(pairs, totals.toDF(f"country_{side}", f"n_{side}"), [f"country_{side}"])
+    totals = members.groupBy("country_a").agg(F.sum("n").alias("n"))
+    for side in ("a", "b"):
+        of_side = totals.selectExpr(f"country_a AS country_{side}", f"n AS n_{side}")
+        pairs = lookup_join(pairs, of_side, [f"country_{side}"])
     overlap = F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))
     return pairs.select("country_a", "country_b", "n_shared", "n_a", "n_b", overlap.alias("overlap"))
 

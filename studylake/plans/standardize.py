@@ -10,56 +10,7 @@ from studylake.operators.joins import lookup_join
 from studylake.operators.spelling import deletions, one_edit_links
 from studylake.plans.questions import studies_per_sponsor
 from studylake.scratch import materialize
-
-# Phrases that describe the patients or the course of a disease rather than the disease.
-QUALIFIERS = (
-    "adult",
-    "advanced",
-    "childhood",
-    "high risk",
-    "locally advanced",
-    "low risk",
-    "metastatic",
-    "newly diagnosed",
-    "pediatric",
-    "recurrent",
-    "refractory",
-    "relapsed",
-    "unresectable",
-    "untreated",
-)
-# Standard words, each with the synonyms and inflections that it replaces.
-SYNONYMS = {
-    "breast": "mammary",
-    "cancer": "cancers malignancies malignancy neoplasm neoplasms tumor tumors tumour tumours",
-    "cell": "cells",
-    "kidney": "renal",
-    "leukemia": "leukaemia leukemias",
-    "liver": "hepatic",
-    "lung": "pulmonary",
-    "lymphoma": "lymphomas",
-    "melanoma": "melanomas",
-    "ovarian": "ovary",
-    "pancreatic": "pancreas",
-    "prostate": "prostatic",
-    "rectal": "rectum",
-    "stomach": "gastric",
-}
-# Standard words, each with its French, Spanish, German, Russian and Chinese forms.
-TRANSLATIONS = {
-    "acute": "aigu aiguë aguda akute",
-    "breast": "sein mama",
-    "cancer": "cáncer krebs рак",
-    "cell": "cellule cellules células",
-    "chronic": "chronique crónica chronische",
-    "leukemia": "leucémie leucemia leukämie лейкоз 白血病",
-    "lung": "poumon pulmón",
-    "lymphoma": "lymphome linfoma lymphom лимфома 淋巴瘤",
-    "melanoma": "mélanome melanom меланома 黑色素瘤",
-    "myeloma": "myélome mieloma myelom миелома 骨髓瘤",
-}
-# Words that only connect the parts of a name.
-CONNECTIVES = ("of", "the", "or", "à", "de", "du", "des", "la")
+from studylake.vocabulary import CONNECTIVES, QUALIFIERS, SYNONYMS, TRANSLATIONS
 
 _QUALIFIER = rf"(?<!\S)({'|'.join(QUALIFIERS)})(?!\S)"
 _STAGE = r"(?<!\S)stage ((?:0|iv|i{1,3}|[1-4])[abc]?)(?!\S)"
@@ -102,15 +53,7 @@ def condition_names(silver: DataFrame, typo_ratio: int = 10) -> DataFrame:
         .withColumn("disease", _words(F.regexp_replace("text", f"{_STAGE}|{_QUALIFIER}", " ")))
         .withColumn("meaning", F.coalesce(_meaning("disease"), "condition"))
     )
-    is_plain = (F.col("disease") == F.col("words")) | (F.array_size("disease") == 0)
-    is_foreign = F.arrays_overlap("disease", F.lit(_FOREIGN_WORDS))
-    wording = (
-        F.when(is_foreign, F.col("meaning")).when(is_plain, F.col("condition")).otherwise(F.array_join("disease", " "))
-    )
-    names = parsed.groupBy("meaning").agg(
-        F.min_by(wording, F.struct(is_foreign, ~is_plain, -F.col("n_studies"), "condition")).alias("standard_name")
-    )
-    return lookup_join(parsed, names, ["meaning"]).select(
+    return lookup_join(parsed, _standard_wordings(parsed), ["meaning"]).select(
         "condition",
         "standard_name",
         clean_code(F.regexp_extract("text", _STAGE, 1)).alias("stage"),
@@ -126,6 +69,19 @@ def standard_conditions(silver: DataFrame, names: DataFrame) -> DataFrame:
     return named.select("nct_id", "condition", "standard_name", "stage", "qualifiers")
 
 
+def _standard_wordings(parsed: DataFrame) -> DataFrame:
+    """The `standard_name` of each `meaning`: English before foreign, as written before corrected, then by use."""
+    is_as_written = (F.col("disease") == F.col("words")) | (F.array_size("disease") == 0)
+    is_foreign = F.arrays_overlap("disease", F.lit(_FOREIGN_WORDS))
+    wording = (
+        F.when(is_foreign, F.col("meaning"))
+        .when(is_as_written, F.col("condition"))
+        .otherwise(F.array_join("disease", " "))
+    )
+    preference = F.struct(is_foreign, ~is_as_written, -F.col("n_studies"), "condition")
+    return parsed.groupBy("meaning").agg(F.min_by(wording, preference).alias("standard_name"))
+
+
 def _words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}+]+"), 0)
 

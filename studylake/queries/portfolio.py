@@ -9,9 +9,8 @@ from studylake.queries.sql import STORED
 
 def sponsor_portfolio(spark: SparkSession, data: str) -> DataFrame:
     """Each lead sponsor's activity, early stops, posted results, reach and typical duration."""
-    silver = inputs.silver(
-        spark, data, "overall_status", "has_results", "start_date", "completion_date", "lead_sponsor_name", "conditions", "locations"
-    )
+    outcome = ("overall_status", "has_results", "start_date", "completion_date")
+    silver = inputs.silver(spark, data, "lead_sponsor_name", "conditions", "locations", *outcome)
     return portfolio.sponsor_portfolio(silver)
 
 

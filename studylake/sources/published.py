@@ -3,6 +3,10 @@
 Every write goes to a new numbered subfolder and counts once Spark has put its `_SUCCESS` marker there. A
 failed job therefore leaves the table as it was, a table can be computed from its own last state, and no
 rename is needed, so object stores work too. Nothing is deleted; see `PublishedTable.superseded`.
+
+    silver/studies/00000001-full/      superseded
+    silver/studies/00000002-full/      the table as last rebuilt
+    silver/studies/00000003-upsert/    rows that replace those with the same keys above
 """
 
 import re

@@ -24,39 +24,45 @@ _MICROS_PER_HOUR = 3_600_000_000
 def run_monitor(feed: DataFrame, folder: str) -> StreamJob:
     """Keep exact counts, fetch times and the newest update date for each run.
 
-    A row states two facts, that its run has this delivery and that it has this study. Each fact is counted
-    in the batch that brings it first.
+    Streams offer no exact distinct count. So each row is split into facts, and a fact is counted in the batch
+    that brings it first.
     """
     spark = feed.sparkSession
     table = PublishedTable(spark, f"{folder}/table")
-    delivery = F.struct(
-        "delivery_id", "fetched_at", is_keyed().alias("is_keyed"), F.when(is_keyed(), update_date()).alias("date")
-    )
-    of_study = F.col("of_study")
-    facts = (
-        bronze_rows(feed)
-        .select("ingestion_run_id", F.when(is_keyed(), F.col("nct_id")).alias("nct_id"), delivery.alias("delivery"))
-        .withColumn("of_study", F.explode(F.lit([True, False])))
-        .withColumns({"nct_id": F.when(of_study, F.col("nct_id")), "delivery": F.when(~of_study, F.col("delivery"))})
-        .select("ingestion_run_id", "nct_id", "delivery.*")
-    )
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy("ingestion_run_id").agg(
-            F.count("delivery_id"),
-            F.count_if(~F.col("is_keyed")),
-            F.count("nct_id"),
-            F.min("fetched_at"),
-            F.max("fetched_at"),
-            F.max("date"),
+    def add_batch(new_facts: DataFrame, batch_id: int) -> None:
+        added = new_facts.groupBy("ingestion_run_id").agg(
+            F.count("delivery_id").alias("n_deliveries"),
+            F.count_if(~F.col("is_keyed")).alias("n_keyless"),
+            F.count("nct_id").alias("n_studies"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.max("update_date").alias("newest_update"),
         )
-        parts = materialize(added.toDF("ingestion_run_id", *_RUN_FIGURES), spark)
+        parts = materialize(added, spark)
         if table.exists():
-            parts = parts.union(table.read())
+            parts = parts.unionByName(table.read())
         merged = [merge(name).alias(name) for name, merge in _RUN_FIGURES.items()]
         table.replace(parts.groupBy("ingestion_run_id").agg(*merged), batch_id)
 
-    return StreamJob(first_sightings(facts), folder, add_batch, table.read)
+    return StreamJob(first_sightings(_facts_about_runs(feed)), folder, add_batch, table.read)
+
+
+def _facts_about_runs(feed: DataFrame) -> DataFrame:
+    """Two rows per feed row: that its run has this delivery, and that its run has this study."""
+    keyed_update = F.when(is_keyed(), update_date()).alias("update_date")
+    delivery = F.struct("delivery_id", "fetched_at", is_keyed().alias("is_keyed"), keyed_update)
+    is_about_study = F.col("is_about_study")
+    return (
+        bronze_rows(feed)
+        .withColumn("is_about_study", F.explode(F.lit([True, False])))
+        .select(
+            "ingestion_run_id",
+            F.when(is_about_study & is_keyed(), F.col("nct_id")).alias("nct_id"),
+            F.when(~is_about_study, delivery).alias("delivery"),
+        )
+        .select("ingestion_run_id", "nct_id", "delivery.*")
+    )
 
 
 def feed_gaps(feed: DataFrame, folder: str, hours: int = 26) -> StreamJob:
@@ -70,8 +76,9 @@ def feed_gaps(feed: DataFrame, folder: str, hours: int = 26) -> StreamJob:
     )
     micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
 
-    def list_gaps(batch: DataFrame, _: int) -> None:
-        pauses = batch.select(F.lag("last").over(Window.orderBy("first")), "first").toDF("gap_start", "gap_end")
+    def list_gaps(all_periods: DataFrame, _: int) -> None:
+        previous_last = F.lag("last").over(Window.orderBy("first"))
+        pauses = all_periods.select(previous_last.alias("gap_start"), F.col("first").alias("gap_end"))
         gaps = pauses.where(micros > hours * _MICROS_PER_HOUR)
         table.replace(gaps.withColumn("gap_hours", micros / _MICROS_PER_HOUR))
 

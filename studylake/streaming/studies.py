@@ -31,8 +31,8 @@ def status_alerts(feed: DataFrame, silver: DataFrame, folder: str) -> StreamJob:
     alerts = PublishedTable(spark, f"{folder}/table")
     baseline = PublishedTable(spark, f"{folder}/baseline")
     if not baseline.exists():
-        known = silver.select("nct_id", "last_update_date", "overall_status", "record_id")
-        baseline.replace(known.toDF("nct_id", "stored_date", "old_status", "stored_record_id"))
+        names = {"last_update_date": "stored_date", "overall_status": "old_status", "record_id": "stored_record_id"}
+        baseline.replace(silver.select("nct_id", *names).withColumnsRenamed(names))
 
     updates = keyed_deliveries(feed, "overall_status")
     updates = updates.select("nct_id", update_date(), F.col("overall_status").alias("new_status")).dropna()
@@ -53,6 +53,7 @@ def _version(date: Column, delivery_id: Column) -> Column:
 
 
 def _country_counts(versions: DataFrame, column: str, sign: int) -> DataFrame:
+    """What the versions in `column` add to each country, or with a `sign` of -1, what they take off."""
     sites = versions.select("nct_id", F.explode(f"{column}.sites").alias("country"))
     return sites.groupBy("country").agg(
         (sign * F.count_distinct("nct_id")).alias("n_studies"), (sign * F.count("*")).alias("n_sites")

@@ -11,8 +11,9 @@ from studylake.scratch import materialize
 from studylake.sources.published import PublishedTable
 from studylake.streaming.base import StreamJob, first_sightings
 
-_LAST = ["last_delivery_id", "last_fetched_at", "last_status"]
-_DIGEST = ["watch_id", "nct_id", "n_deliveries", *_LAST]
+_OF_LAST = {"delivery_id": "last_delivery_id", "fetched_at": "last_fetched_at", "overall_status": "last_status"}
+_DIGEST = ["watch_id", "nct_id", "n_deliveries", *_OF_LAST.values()]
+# The age of a watch without a start, which is older than any delivery.
 _SINCE_EVER = 2**63 - 1
 
 
@@ -22,7 +23,7 @@ def digest(deliveries: DataFrame, watches: DataFrame) -> DataFrame:
     A study's deliveries and watches are put on one timeline that is counted backwards, so a study with many
     of both costs their sum and not their product.
     """
-    last = last_per_key(deliveries, ["nct_id"], F.struct("fetched_at", "delivery_id")).toDF("nct_id", *_LAST)
+    last = last_per_key(deliveries, ["nct_id"], F.struct("fetched_at", "delivery_id")).withColumnsRenamed(_OF_LAST)
     reached = materialize(
         lookup_join(watches, last, ["nct_id"])
         .where(F.col("watched_since").isNull() | (F.col("watched_since") <= F.col("last_fetched_at")))

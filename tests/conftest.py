@@ -17,9 +17,11 @@ from tests.support import tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = create_session(
-        # Two cores, and a second attempt for a task that fails.
-        "local[2, 2]",
+        # All cores, and a second attempt for a task that fails.
+        "local[*, 2]",
         {
+            "spark.driver.memory": "4g",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
