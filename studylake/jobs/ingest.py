@@ -109,7 +109,7 @@ def bronze_jdbc_sink(feed: DataFrame, database: Database, extracted_at: datetime
         keys, _ = loading.key_filter(rows.select(*BRONZE_KEY, "delivery_id"))
         stored = loading.within_runs_of(database.read(spark), rows)
         new = loading.conflict_skip(loading.dedup_first(keys, ["delivery_id"]), stored).select("delivery_id")
-        _, last_id = database.record_id_range(spark)
+        last_id = database.last_record_id(spark)
         numbered = materialize(with_serial(materialize(new), "delivery_id", "record_id", after=last_id))
         load_time = F.lit(loading.in_utc(extracted_at))
         inserted = database.insert(rows.join(numbered, "delivery_id").withColumn("extracted_at", load_time))

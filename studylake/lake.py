@@ -1,5 +1,6 @@
 """One deployment's tables, all beneath one folder."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,6 @@ class Lake:
         """Where a table or a group of tables lies, such as `gold` or `gold/top_sponsors`."""
         return f"{self.folder}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        """A published table, such as `gold/top_sponsors`."""
-        return read_published(self.spark, self.path(name))
+    def read(self, name: str, keys: Sequence[str] = ()) -> DataFrame:
+        """A published table, such as `gold/top_sponsors`. A table that takes upserts needs its `keys`."""
+        return read_published(self.spark, self.path(name), keys)

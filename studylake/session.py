@@ -5,33 +5,38 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# The results depend on these.
+REQUIRED_SETTINGS = {
     # Run ids, load dates and time windows are all defined in UTC.
     "spark.sql.session.timeZone": "UTC",
     # Of a member name that a JSON object repeats, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+# Only the speed depends on these, so a value that the session already has is respected.
+TUNING = {
     # `lookup_join` leaves it to adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled JSON is small on the wire but costly to parse, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # This rule guards every `explode` with a filter that extracts and cleans the exploded list twice more.
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.InferFiltersFromGenerate",
 }
-# This rule guards every `explode` with a filter that extracts and cleans the exploded list twice more.
-_COSTLY_RULE = "org.apache.spark.sql.catalyst.optimizer.InferFiltersFromGenerate"
-_EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that was created elsewhere."""
-    for name, value in SETTINGS.items():
+    for name, value in (unless_set(spark, TUNING) | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
-    excluded = spark.conf.get(_EXCLUDED_RULES, None) or ""
-    if _COSTLY_RULE not in excluded:
-        spark.conf.set(_EXCLUDED_RULES, f"{excluded},{_COSTLY_RULE}".lstrip(","))
     return spark
 
 
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of `settings` for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a configured session. Without `master`, spark-submit decides where it runs."""
     defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}

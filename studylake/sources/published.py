@@ -143,6 +143,6 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return table.read()
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that `publish` wrote."""
-    return PublishedTable(spark, path).read()
+def read_published(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Read the table in `path`. One that takes upserts needs its `keys`."""
+    return PublishedTable(spark, path, keys).read()

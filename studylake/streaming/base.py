@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studylake.scratch import is_local, scratch_scope
-from studylake.session import session_settings
+from studylake.session import session_settings, unless_set
 from studylake.sources.published import PublishedTable
 
 _STATE_SETTINGS = {
@@ -58,7 +58,7 @@ class StreamJob:
             # State partitions are never coalesced, and Spark's default of 200 overwhelms one machine.
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._handle).trigger(**trigger)
-        with session_settings(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()}):
+        with session_settings(spark, unless_set(spark, defaults)):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

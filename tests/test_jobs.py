@@ -5,6 +5,7 @@ import uuid
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from studylake.errors import ConstraintError
 from studylake.jobs import gold, ingest
@@ -75,6 +76,15 @@ def test_the_database_keeps_near_ids_apart_takes_long_payloads_and_skips_a_redel
     assert_rows(stored, [(number + 1, ids[number], rows[number][-1]) for number in range(3)])
 
 
+def test_the_database_is_read_in_even_parts_despite_gaps_in_its_ids(spark):
+    database = Database(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", max_connections=4)
+    database.create_table(spark)
+    ids = [-5, *range(10**12, 10**12 + 39)]
+    database.insert(spark.createDataFrame([bronze_row(each, "r1", nct_id=str(each)) for each in ids], BRONZE_SCHEMA))
+    parts = database.read(spark).groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(part["count"] for part in parts) == [9, 10, 10, 11]
+
+
 @pytest.mark.parametrize("step", ["rename", "touch"], ids=["before a commit", "between a commit and its marker"])
 def test_an_incremental_load_resumes_with_the_result_of_an_unbroken_one(spark, bronze, tmp_path, step):
     versions = [("r1", "A", "2020", "x"), ("r2", "A", "2020", "y"), ("r2", "B", None, "x"), ("r3", "A", "2020", "y")]
