@@ -36,7 +36,7 @@ def trial_topics(silver: DataFrame, folder: str, k: int = 12, min_studies: int =
     topics = publish(_describe_topics(means), folder)
 
     products = (
-        lookup_join(coordinates, means, ["topic", "term"])
+        lookup_join(coordinates, means, ["topic", "term"], "left")
         .groupBy("nct_id", "n_terms", "topic")
         .agg(F.sum(weight * F.col("mean")).alias("product"))
     )

@@ -24,6 +24,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Adaptive execution broadcasts `lookup` if it measures small, and otherwise splits the partition of a
     hot key among many tasks. It can only split when both sides come straight from a shuffle, which a side
     that was just aggregated by the same keys does not. Joining on the keys' hash as well restores that.
+
+    Where every row has a match, prefer a `left` join: it keeps Spark from ever broadcasting `rows` instead.
     """
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(lookup.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)

@@ -49,10 +49,17 @@ def most_similar(items: DataFrame, k: int, threshold: float) -> DataFrame:
         .select("class_id", F.explode("members").alias("neighbour"), "similarity")
     )
     # One more than k is kept per class, because an item may find itself among them.
-    order = (F.desc("similarity"), "neighbour")
-    best = top_per_key(scored, ["class_id"], k + 1, *order).drop("rank")
-    pairs = lookup_join(cores.select("item", "class_id"), best, ["class_id"]).drop("class_id")
-    return top_per_key(pairs.where(F.col("item") != F.col("neighbour")), ["item"], k, *order)
+    best = (
+        top_per_key(scored, ["class_id"], k + 1, F.desc("similarity"), "neighbour")
+        .groupBy("class_id")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity"))).alias("best"))
+    )
+    nearest = F.slice(F.filter("best", lambda found: found["neighbour"] != F.col("item")), 1, k)
+    return (
+        lookup_join(cores.select("item", "class_id"), best, ["class_id"], "left")
+        .select("item", F.posexplode(nearest).alias("index", "found"))
+        .select("item", "found.neighbour", "found.similarity", (F.col("index") + 1).alias("rank"))
+    )
 
 
 def _jaccard(shared: Column, size: str, other_size: str) -> Column:
@@ -63,10 +70,11 @@ def _cores(items: DataFrame, threshold: float) -> DataFrame:
     """Each item's `core`, rarest term first, its `size` and its `class_id`, if it can reach the threshold."""
     uses = items.select("item", F.array_size("terms").alias("size"), F.explode("terms").alias("term"))
     common = uses.groupBy("term").count().where(F.col("count") > 1)
+    common_term = F.when(F.col("count").isNotNull(), F.struct("count", "term"))
     return (
-        lookup_join(uses, common, ["term"])
+        lookup_join(uses, common, ["term"], "left")
         .groupBy("item", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("core"))
+        .agg(F.sort_array(F.collect_list(common_term))["term"].alias("core"))
         .where(F.array_size("core") / F.col("size") >= threshold)
         .withColumn("class_id", F.unhex(F.md5(F.to_json(F.struct("size", "core")))))
     )

@@ -130,7 +130,7 @@ def competing_trials(silver: DataFrame) -> DataFrame:
     counts = materialize(_count_starts_and_ends(events, market))
     for day, count, used in (("completion_date", "n_begun", "n_ended"), ("start_date", "n_over", "n_started")):
         at_day = counts.where(F.col(used) > 0).select(*market, F.col("at").alias(day), count)
-        entries = lookup_join(entries, at_day, [*market, day])
+        entries = lookup_join(entries, at_day, [*market, day], "left")
     return entries.select("nct_id", *market, (F.col("n_begun") - F.col("n_over") - 1).alias("n_competitors"))
 
 

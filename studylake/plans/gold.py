@@ -54,7 +54,7 @@ def star_schema(silver: DataFrame) -> Star:
         dim_sponsor=sponsors,
         dim_country=countries,
         fact_study=lookup_join(studies, sponsors, ["lead_sponsor_name"], "left").drop("lead_sponsor_name", "sites"),
-        bridge_study_country=lookup_join(per_country, countries, ["country"]).drop("country"),
+        bridge_study_country=lookup_join(per_country, countries, ["country"], "left").drop("country"),
     )
 
 

@@ -87,7 +87,7 @@ def record_ids(rows: DataFrame, sizes: DataFrame, start: int) -> DataFrame:
     """
     offsets = with_offsets(sizes, "page_id", "n_studies").select("page_id", "offset")
     record_id = F.col("offset") + F.col("position") + F.lit(start)
-    return lookup_join(rows, offsets, ["page_id"]).withColumn("record_id", record_id).drop("offset")
+    return lookup_join(rows, offsets, ["page_id"], "left").withColumn("record_id", record_id).drop("offset")
 
 
 def load_outcomes(deliveries: DataFrame, bronze: DataFrame) -> DataFrame:
