@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studylake.errors import ConstraintError, MissingSettingError, required
+from studylake.errors import ConstraintError, SettingError, required
 from studylake.jobs import extract, ingest
 from studylake.jobs.incremental import IncrementalLoad
 from studylake.jobs.refresh import refresh
@@ -64,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("studylake").setLevel(logging.INFO)
     try:
         options.action(create_session(options.master), options)
-    except (FileNotFoundError, MissingSettingError, ConstraintError) as error:
+    except (FileNotFoundError, SettingError, ConstraintError) as error:
         print(f"studylake: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,7 +1,11 @@
 """The errors that jobs raise on purpose."""
 
 
-class MissingSettingError(ValueError):
+class SettingError(ValueError):
+    """A setting has a value that the job cannot work with."""
+
+
+class MissingSettingError(SettingError):
     """A setting that the job cannot do without is absent or blank."""
 
 

@@ -42,10 +42,7 @@ def refresh(
     bronze_append(run_stamp(pages, run_id, run_time), bronze, rejected.replace)
 
     silver = SilverLayer(bronze.spark, f"{folder}/silver")
-    if rebuild:
-        silver.build(bronze.read())
-    else:
-        silver.update(bronze.read())
+    silver.update(bronze.read(), rebuild)
     studies = silver.studies()
 
     _test(bronze.read(), studies, f"{folder}/quality/report")

@@ -27,6 +27,7 @@ class SilverLayer:
         self._children = {
             kind: PublishedTable(spark, f"{folder}/study_{kind}s", keys=["nct_id"]) for kind in silver.CHILD_COLUMNS
         }
+        self._progress = PublishedTable(spark, f"{folder}/progress")
 
     def studies(self) -> DataFrame:
         """The study table: one row per study, with its lists."""
@@ -50,19 +51,19 @@ class SilverLayer:
             {*kinds, *self._stored_kinds()},
         )
 
-    def update(self, bronze: DataFrame) -> None:
-        """Catch up with Bronze by reading only the rows after the last one that Silver holds; the first time, build.
+    def update(self, bronze: DataFrame, rebuild: bool = False) -> None:
+        """Catch up with Bronze by reading only the rows loaded since the last update; the first time, `build`.
 
-        Loads number their rows after all stored ones, so the result is that of a `build`. History that is
-        imported under lower record ids needs a `build`.
+        Loads number their rows after all stored ones, so the result is that of a build. History that is
+        imported under lower record ids needs `rebuild`.
         """
-        if not all(table.exists() for table in (self._studies, *self._children.values())):
+        last_seen = self._progress.read().first().last_record_id if self._progress.exists() else None
+        if rebuild or last_seen is None:
             self.build(bronze)
-            return
-        last_held = self.studies().agg(F.max("record_id")).first()[0]
-        loaded_since = bronze if last_held is None else bronze.where(F.col("record_id") > last_held)
-        with scratch_scope(self.spark):
-            self._upsert(silver.current_studies(loaded_since))
+        else:
+            with scratch_scope(self.spark):
+                self._upsert(silver.current_studies(bronze.where(F.col("record_id") > last_seen)))
+        self._progress.replace(bronze.agg(F.max("record_id").alias("last_record_id")))
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Upsert each study's latest delivery unless a later version is stored; return each changed id's `action`."""

@@ -10,7 +10,7 @@ rename is needed, so object stores work too. Nothing is deleted; see `PublishedT
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from studylake.sources.folders import Folder
 
-_WRITE_NAME = re.compile(r"(\d{8})-(full|append|upsert)(?:-batch(\d+))?")
+_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|upsert)(?:-batch(?P<batch>\d+))?")
 _UPSERTS_BEFORE_REWRITE = 16
 
 
@@ -53,7 +53,7 @@ class PublishedTable:
 
     def exists(self) -> bool:
         """True once a write has finished."""
-        return bool(self._live_writes())
+        return any(self._finished_writes())
 
     def read(self) -> DataFrame:
         """The table as it stands; later writes do not change the returned DataFrame."""
@@ -100,7 +100,8 @@ class PublishedTable:
         return untouched.unionByName(ranked.where(F.col("_number") == 1).drop("_number"))
 
     def _has_batch(self, batch_id: int) -> bool:
-        return any(write.batch_id is not None and write.batch_id >= batch_id for write in self._live_writes())
+        stored_batches = (write.batch_id for write in self._finished_writes() if write.batch_id is not None)
+        return next(stored_batches, -1) >= batch_id
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         if batch_id is None or not self._has_batch(batch_id):
@@ -119,20 +120,25 @@ class PublishedTable:
         return rows
 
     def _writes(self) -> list[_Write]:
-        names = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
-        return [
-            _Write(f"{self.folder.path}/{name[0]}", int(name[1]), name[2], name[3] and int(name[3]))
-            for name in names
-        ]
+        """All writes that were begun, oldest first."""
+        writes = []
+        for name in self.folder.names():
+            if parts := _WRITE_NAME.fullmatch(name):
+                batch_id = int(parts["batch"]) if parts["batch"] else None
+                writes.append(_Write(f"{self.folder.path}/{name}", int(parts["number"]), parts["kind"], batch_id))
+        return writes
+
+    def _finished_writes(self) -> Iterator[_Write]:
+        """Newest first, and checked only as far as they are asked for."""
+        return (write for write in reversed(self._writes()) if Folder(self.spark, f"{write.path}/_SUCCESS").exists())
 
     def _live_writes(self) -> list[_Write]:
         """The finished writes from the last full one on, oldest first."""
         live = []
-        for write in reversed(self._writes()):
-            if Folder(self.spark, f"{write.path}/_SUCCESS").exists():
-                live.append(write)
-                if write.kind == "full":
-                    break
+        for write in self._finished_writes():
+            live.append(write)
+            if write.kind == "full":
+                break
         return live[::-1]
 
 

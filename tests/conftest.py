@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -11,6 +11,7 @@ from studylake.queries.inputs import empty_bronze
 from studylake.session import session_settings
 from studylake.sources.bronze import BronzeTable
 from tests.support import tables
+from tests.support.queries import check_side_by_side
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +65,22 @@ def hot_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return tables.write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def outcomes_by_test() -> dict:
+    return {}
+
+
+@pytest.fixture
+def check_query(spark, request, outcomes_by_test) -> Callable[[str, str], None]:
+    """For a test that is parametrized by query `name`. Its first case runs all selected ones; each reports its own."""
+
+    def check(name: str, data: str) -> None:
+        test = request.function
+        if test not in outcomes_by_test:
+            names = [case.callspec.params["name"] for case in request.session.items if case.function is test]
+            outcomes_by_test[test] = check_side_by_side(spark, names, data)
+        outcomes_by_test[test][name].result()
+
+    return check

@@ -1,13 +1,8 @@
 """Every ready-made query against its SQL, or against a brute-force result where it has no SQL."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from studylake.queries.catalog import all_queries
-from tests.brute_force import CHECKS
-from tests.support import plain
-from tests.support.compare import assert_matches_sql
 
 QUERIES = all_queries()
 # The queries that put all rows of one study, or of a whole table, in order.
@@ -41,54 +36,26 @@ NEVER_IDLE = [
 ]
 
 
-def assert_correct(spark, name: str, data: str) -> None:
-    query = QUERIES[name]
-    result = query.run(spark, data)
-    if query.sql:
-        assert_matches_sql(result, query.sql, data)
-    else:
-        CHECKS[name](result, plain.load(data))
-
-
-@pytest.fixture(scope="module")
-def check_query(spark, request):
-    """A function that raises if the query of a parametrized test is wrong.
-
-    Small queries mostly wait for planning, so the first case of a test runs all its selected cases side by side.
-    """
-    outcomes: dict[str, Future] = {}
-
-    def of_case(case: pytest.Function, data: str) -> None:
-        if case.nodeid not in outcomes:
-            cases = [item for item in request.session.items if item.function is case.function]
-            with ThreadPoolExecutor(4) as threads:
-                for each in cases:
-                    outcomes[each.nodeid] = threads.submit(assert_correct, spark, each.callspec.params["name"], data)
-        outcomes[case.nodeid].result()
-
-    return of_case
-
-
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(check_query, request, odd_data, name):
-    check_query(request.node, odd_data)
+def test_on_odd_rows(check_query, odd_data, name):
+    check_query(name, odd_data)
 
 
 @pytest.mark.parametrize("name", ORDERED)
-def test_when_one_study_holds_a_third_of_the_rows(check_query, request, hot_data, as_if_large, name):
-    check_query(request.node, hot_data)
+def test_when_one_study_holds_a_third_of_the_rows(check_query, hot_data, as_if_large, name):
+    check_query(name, hot_data)
 
 
 @pytest.mark.parametrize("name", NEVER_IDLE)
-def test_on_empty_tables(check_query, request, empty_data, name):
-    check_query(request.node, empty_data)
+def test_on_empty_tables(check_query, empty_data, name):
+    check_query(name, empty_data)
 
 
 @pytest.mark.parametrize("name", ["early_stop_risk", "duration_prediction", "phase_imputation", "trial_topics"])
-def test_models_beat_their_baselines_on_the_sample_data(check_query, request, data_root, name):
-    check_query(request.node, str(data_root / "sf0.1"))
+def test_models_beat_their_baselines_on_the_sample_data(check_query, data_root, name):
+    check_query(name, str(data_root / "sf0.1"))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("approx_")])
-def test_estimates_keep_their_bounds_on_the_sample_data(check_query, request, data_root, name):
-    check_query(request.node, str(data_root / "sf0.1"))
+def test_estimates_keep_their_bounds_on_the_sample_data(check_query, data_root, name):
+    check_query(name, str(data_root / "sf0.1"))

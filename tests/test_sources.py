@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from studylake.errors import ConstraintError, MissingSettingError
+from studylake.errors import ConstraintError, MissingSettingError, SettingError
 from studylake.plans.pages import page_counts, study_explode, study_members
 from studylake.plans.silver import study_lookup
 from studylake.schema import BRONZE_SCHEMA, PAGE_SCHEMA
@@ -141,7 +141,7 @@ def test_bronze_refuses_a_write_that_breaks_a_rule(spark, filled, rows):
 
 
 def test_a_table_name_cannot_be_reused_for_another_folder(spark, filled, tmp_path):
-    with pytest.raises(ConstraintError, match="already exists"):
+    with pytest.raises(SettingError, match="already exists"):
         bronze_create(spark, filled.name, str(tmp_path))
 
 
