@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.functions.study import is_keyed
+from studylake.operators.joins import never_broadcast
 from studylake.operators.ordered import with_serial
 from studylake.plans import loading
 from studylake.plans.pages import INPUT_ORDER, study_explode
@@ -104,15 +105,13 @@ def bronze_jdbc_sink(feed: DataFrame, database: Database, extracted_at: datetime
     spark = feed.sparkSession
     database.create_table(spark)
     with scratch_scope(spark):
-        rows = materialize(loading.bronze_rows(feed.dropDuplicates(["delivery_id"])))
-        found, keyed = rows.agg(F.count("*"), F.count_if(is_keyed())).first()
-        keys, _ = loading.key_filter(rows.select(*BRONZE_KEY, "delivery_id"))
-        stored = loading.within_runs_of(database.read(spark), rows)
-        new = loading.conflict_skip(loading.dedup_first(keys, ["delivery_id"]), stored).select("delivery_id")
-        last_id = database.last_record_id(spark)
-        numbered = materialize(with_serial(materialize(new), "delivery_id", "record_id", after=last_id))
+        deliveries = _delivery_keys(feed)
+        found, keyed = deliveries.agg(F.count("*"), F.count_if(is_keyed())).first()
+        firsts = loading.dedup_first(deliveries.where(is_keyed()), ["delivery_id"])
+        new = materialize(loading.conflict_skip(firsts, loading.within_runs_of(database.read(spark), deliveries)))
+        numbered = with_serial(new, "delivery_id", "record_id", after=database.last_record_id(spark))
         load_time = F.lit(loading.in_utc(extracted_at))
-        inserted = database.insert(rows.join(numbered, "delivery_id").withColumn("extracted_at", load_time))
+        inserted = database.insert(_with_payloads(numbered, feed).withColumn("extracted_at", load_time))
     report = LoadReport(found, inserted, found - keyed)
     log.info("Load into the database table %s: %s", database.table, report)
     return report
@@ -121,8 +120,8 @@ def bronze_jdbc_sink(feed: DataFrame, database: Database, extracted_at: datetime
 def route_deliveries(feed: DataFrame, bronze: DataFrame, folder: str) -> DataFrame:
     """Publish every delivery with its payload and `outcome`, in the subfolders `route=kept` and `route=rejected`."""
     with scratch_scope(feed.sparkSession):
-        rows = materialize(loading.bronze_rows(feed.dropDuplicates(["delivery_id"])))
-        decided = loading.load_outcomes(rows, loading.within_runs_of(bronze, rows))
+        deliveries = _delivery_keys(feed)
+        decided = _with_payloads(loading.load_outcomes(deliveries, loading.within_runs_of(bronze, deliveries)), feed)
         route = F.when(F.col("outcome") == "inserted", "kept").otherwise("rejected")
         return publish(decided.withColumn("route", route), folder, partition_by=["route"])
 
@@ -132,3 +131,13 @@ def quarantine_deliveries(feed: DataFrame, folder: str) -> DataFrame:
     checked = with_type_violations(feed.dropDuplicates(["delivery_id"]), "study")
     route = F.when(F.array_size("violations") > 0, "quarantine").otherwise("passed")
     return publish(checked.withColumn("route", route), folder, partition_by=["route"])
+
+
+def _delivery_keys(feed: DataFrame) -> DataFrame:
+    """Each delivery once, parsed but without its payload, so that deciding about it moves few bytes."""
+    return materialize(loading.bronze_rows(feed).drop("source_payload").distinct())
+
+
+def _with_payloads(deliveries: DataFrame, feed: DataFrame) -> DataFrame:
+    payloads = feed.groupBy("delivery_id").agg(F.first("study").alias("source_payload"))
+    return deliveries.join(never_broadcast(payloads), "delivery_id")

@@ -33,5 +33,5 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a join side that `explode` has multiplied, because Spark's size estimate does not count that in."""
+    """Mark a join side that is far larger than Spark's estimate: exploded rows, or payloads from compressed files."""
     return rows.hint("merge")

@@ -11,7 +11,7 @@ from studylake.functions.json_tree import fingerprint, member_changes
 from studylake.functions.study import update_date, version_rank, with_cleaned_members
 from studylake.functions.text import text_set
 from studylake.functions.trials import has_status, is_active, is_lymphoma
-from studylake.operators.joins import lookup_join
+from studylake.operators.joins import lookup_join, never_broadcast
 from studylake.operators.ordered import Greatest, OrderedGroups, Previous, Total
 from studylake.operators.quantiles import histogram, quantile
 from studylake.operators.ranking import last_per_key
@@ -42,7 +42,8 @@ def version_history(bronze: DataFrame) -> DataFrame:
             F.count_if(is_own).alias("n_rows"),
         )
     )
-    first_rows = versions.join(bronze.select("record_id", "extracted_at", "source_payload"), "record_id")
+    payloads = never_broadcast(bronze.select("record_id", "extracted_at", "source_payload"))
+    first_rows = versions.join(payloads, "record_id")
     return with_cleaned_members(first_rows, "source_payload", "overall_status").select(
         "nct_id",
         "version",
