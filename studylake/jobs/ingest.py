@@ -139,5 +139,6 @@ def _delivery_keys(feed: DataFrame) -> DataFrame:
 
 
 def _with_payloads(deliveries: DataFrame, feed: DataFrame) -> DataFrame:
+    """Give the deliveries their payloads back. Redeliveries are copies, so any one of them will do."""
     payloads = feed.groupBy("delivery_id").agg(F.first("study").alias("source_payload"))
     return deliveries.join(never_broadcast(payloads), "delivery_id")

@@ -1,6 +1,7 @@
 """Landing files, the archive, published tables and the Bronze table's rules. All corrupted files are made up."""
 
 import json
+import os
 import uuid
 from pathlib import Path
 
@@ -140,6 +141,11 @@ def test_bronze_refuses_a_write_that_breaks_a_rule(spark, filled, rows):
     assert len(filled.folder.names()) == 1
 
 
+def test_a_relative_path_means_the_working_folder_and_not_the_warehouse(spark, tmp_path):
+    table = bronze_create(spark, f"b{uuid.uuid4().hex}.raw", os.path.relpath(tmp_path))
+    assert table.folder.uri() == f"file:{tmp_path}/raw"
+
+
 def test_a_table_name_cannot_be_reused_for_another_folder(spark, filled, tmp_path):
     with pytest.raises(SettingError, match="already exists"):
         bronze_create(spark, filled.name, str(tmp_path))
