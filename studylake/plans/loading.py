@@ -76,8 +76,8 @@ def conflict_skip(rows: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def page_sizes(studies: DataFrame) -> DataFrame:
-    """`n_studies` per page, from unfiltered studies."""
-    return studies.groupBy("page_id").agg(F.count("position").alias("n_studies"))
+    """`n_studies` of each page that has any, from unfiltered studies."""
+    return studies.dropna(subset=INPUT_ORDER).groupBy("page_id").agg(F.count("*").alias("n_studies"))
 
 
 def record_ids(rows: DataFrame, sizes: DataFrame, start: int) -> DataFrame:

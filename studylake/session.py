@@ -17,6 +17,7 @@ TUNING = {
     # `lookup_join` leaves it to adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled JSON is small on the wire but costly to parse, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

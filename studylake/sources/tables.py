@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake import schema
-from studylake.operators.partitioning import on_all_cores
 from studylake.session import configure
 from studylake.sources.folders import Folder
 
@@ -31,6 +30,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     """
     path = f"{folder}/{name}.parquet"
     rows = read_parquet(configure(spark), path, TABLE_SCHEMAS[name])
-    if spread and Folder(spark, path).size() < spark.sparkContext.defaultParallelism * _LEAST_SPLIT_BYTES:
-        return on_all_cores(rows)
+    n_cores = spark.sparkContext.defaultParallelism
+    if spread and Folder(spark, path).size() < n_cores * _LEAST_SPLIT_BYTES:
+        return rows.repartition(n_cores)
     return rows

@@ -6,20 +6,15 @@ and is kept in RocksDB, off the heap, unless the session names a state store of
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from studylake.scratch import is_local, scratch_scope
+from studylake.scratch import scratch_scope
 from studylake.session import session_settings, unless_set
 from studylake.sources.published import PublishedTable
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob:
@@ -53,12 +48,8 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         spark = self.stream.sparkSession
-        defaults = dict(_STATE_SETTINGS)
-        if is_local(spark):
-            # State partitions are never coalesced, and Spark's default of 200 overwhelms one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._handle).trigger(**trigger)
-        with session_settings(spark, unless_set(spark, defaults)):
+        with session_settings(spark, unless_set(spark, _state_settings(spark))):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -80,3 +71,14 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """
     seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
     return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    # State partitions are never merged or split, so one per core beats Spark's fixed 200 where the cores are known.
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
