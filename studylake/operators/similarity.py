@@ -5,8 +5,8 @@
 2. A short core lists every subset large enough to be its overlap with a neighbour. Among the classes that
    list a subset, the smallest are the most similar to all others, so only those few are matched. A true
    neighbour is always among them for the subset that is its real overlap, and the work stays linear.
-3. A long core has too many subsets. It meets its neighbours through pairs of its rarest terms: two sets that
-   overlap enough have their two rarest common terms near the front of both.
+3. A long core has too many subsets and lists only those without its rarest terms, which finds its near copies.
+   What that may miss is looked up by pairs of rare terms, but only where it could beat what was found.
 4. Every candidate's similarity is computed from the terms themselves.
 """
 
@@ -19,6 +19,8 @@ from studylake.scratch import materialize
 
 # At a threshold of 0.6, a core of this length lists 794 subsets.
 _SHORT_CORE = 12
+# The classes that agree in these columns have the same best case against any other class.
+_SHELF = ["signature", "other_size", "other_room", "other_is_long"]
 
 
 def most_similar(items: DataFrame, k: int, threshold: float) -> DataFrame:
@@ -34,31 +36,23 @@ def most_similar(items: DataFrame, k: int, threshold: float) -> DataFrame:
         top_per_key(cores, ["class_id"], k + 1, "item")
         .groupBy("class_id", "core", "size")
         .agg(F.min("item").alias("lead"), F.collect_list("item").alias("members"))
+        .withColumn("length", F.array_size("core"))
     )
+    subsets = _all_subsets(classes, threshold).unionByName(_common_ends(classes, threshold))
+    found = materialize(_match_subsets(subsets, k, threshold))
     candidates = (
         classes.select("lead", F.col("lead").alias("other"))
-        .union(_short_candidates(classes, k, threshold))
-        .union(_long_candidates(classes, threshold))
-    )
-    others = classes.select(F.col("lead").alias("other"), F.struct("core", "size", "members").alias("theirs"))
-    shared = F.array_size(F.array_intersect("core", "theirs.core"))
-    scored = (
-        lookup_join(lookup_join(candidates, classes, ["lead"]), others, ["other"])
-        .select("class_id", _jaccard(shared, "size", "theirs.size").alias("similarity"), "theirs.members")
-        .where(F.col("similarity") >= threshold)
-        .select("class_id", F.explode("members").alias("neighbour"), "similarity")
+        .union(found.select("lead", "other"))
+        .union(_challengers(classes, found.where(F.col("rank") == k), threshold))
+        .distinct()
     )
     # One more than k is kept per class, because an item may find itself among them.
-    best = (
-        top_per_key(scored, ["class_id"], k + 1, F.desc("similarity"), "neighbour")
-        .groupBy("class_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity"))).alias("best"))
-    )
-    nearest = F.slice(F.filter("best", lambda found: found["neighbour"] != F.col("item")), 1, k)
+    best = _best_members(classes, candidates, k + 1, threshold)
+    nearest = F.slice(F.filter("best", lambda each: each["neighbour"] != F.col("item")), 1, k)
     return (
         lookup_join(cores.select("item", "class_id"), best, ["class_id"], "left")
-        .select("item", F.posexplode(nearest).alias("index", "found"))
-        .select("item", "found.neighbour", "found.similarity", (F.col("index") + 1).alias("rank"))
+        .select("item", F.posexplode(nearest).alias("index", "near"))
+        .select("item", "near.neighbour", "near.similarity", (F.col("index") + 1).alias("rank"))
     )
 
 
@@ -91,23 +85,34 @@ def _subset_masks(spark: SparkSession, threshold: float) -> DataFrame:
     )
 
 
-def _subsets(classes: DataFrame, threshold: float) -> DataFrame:
+def _all_subsets(classes: DataFrame, threshold: float) -> DataFrame:
     """One row per short core and `subset` of `shared` terms, which is named by the XOR of its terms' hashes."""
     hashes = [F.xxhash64(F.get("core", bit)).alias(f"hash{bit}") for bit in range(_SHORT_CORE)]
     subset = F.expr(" ^ ".join(f"(hash{bit} * bit_get(mask, {bit}))" for bit in range(_SHORT_CORE)))
     # There are fewer than 2 ** (_SHORT_CORE + 1) masks, whatever the data.
     masks = F.broadcast(_subset_masks(classes.sparkSession, threshold))
     return (
-        classes.select("lead", "size", F.array_size("core").alias("length"), *hashes)
+        classes.select("lead", "size", "length", *hashes)
         .join(masks, "length")
         .where(F.col("shared") / F.col("size") >= threshold)
         .select(subset.alias("subset"), "lead", "size", "shared")
     )
 
 
-def _short_candidates(classes: DataFrame, k: int, threshold: float) -> DataFrame:
-    """For each class with a short core, the `k` most similar others of that kind."""
-    subsets = _subsets(classes, threshold)
+def _common_ends(classes: DataFrame, threshold: float) -> DataFrame:
+    """The same for long cores, but only the subsets that remain as their rarest terms are dropped one by one."""
+    end = F.slice("core", -F.col("shared"), F.col("shared"))
+    subset = F.aggregate(end, F.lit(0).cast("bigint"), lambda name, term: name.bitwiseXOR(F.xxhash64(term)))
+    return (
+        classes.where(F.col("length") > _SHORT_CORE)
+        .withColumn("shared", F.explode(F.sequence(F.lit(1), "length")))
+        .where(F.col("shared") / F.col("size") >= threshold)
+        .select(subset.alias("subset"), "lead", "size", "shared")
+    )
+
+
+def _match_subsets(subsets: DataFrame, k: int, threshold: float) -> DataFrame:
+    """For each class, the `k` best `other` classes that list one of its subsets, by the `similarity` this proves."""
     smallest = (
         top_per_key(subsets, ["subset"], k + 1, "size", "lead")
         .groupBy("subset")
@@ -122,21 +127,67 @@ def _short_candidates(classes: DataFrame, k: int, threshold: float) -> DataFrame
         .groupBy("lead", "other")
         .agg(F.max("similarity").alias("similarity"))
     )
-    return top_per_key(pairs, ["lead"], k, F.desc("similarity"), "other").select("lead", "other")
+    return top_per_key(pairs, ["lead"], k, F.desc("similarity"), "other")
+
 
+def _signatures(classes: DataFrame, threshold: float) -> DataFrame:
+    """Each pair of terms that could be the two rarest that a class shares with a neighbour, if either is long.
 
-def _long_candidates(classes: DataFrame, threshold: float) -> DataFrame:
-    """Both directions of all pairs of classes that have a long core and could reach the threshold."""
+    The `room` is the greatest overlap that would then be possible: those two terms and all that follow them.
+    """
     least_overlap = F.ceil(threshold * F.greatest("size", F.lit(_SHORT_CORE + 1)) - 1e-9).cast("int")
-    front_length = F.array_size("core") - least_overlap + 2
-    signed = (
-        classes.where(front_length >= 2)
-        .select("lead", "size", F.array_size("core").alias("length"), F.slice("core", 1, front_length).alias("front"))
-        .select("*", F.posexplode("front").alias("index", "first"))
-        .withColumn("second", F.explode(F.slice("front", F.col("index") + 2, F.col("length"))))
-        .select(F.xxhash64("first", "second").alias("signature"), "lead", "size", "length")
+    last_second = F.col("length") - least_overlap + 1
+    first, second = F.col("first"), F.col("second")
+    return (
+        classes.where(last_second >= 1)
+        .withColumn("second", F.explode(F.sequence(F.lit(1), last_second)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), second - 1)))
+        .select(
+            F.xxhash64(F.get("core", first), F.get("core", second)).alias("signature"),
+            "lead",
+            "size",
+            (F.col("length") - second + 1).alias("room"),
+            (F.col("length") > _SHORT_CORE).alias("is_long"),
+        )
+    )
+
+
+def _challengers(classes: DataFrame, last_places: DataFrame, threshold: float) -> DataFrame:
+    """The pairs with a long core whose best case would displace a class's neighbour in `last_places`.
+
+    A class first meets whole shelves, and opens only the promising ones. Where the best case is a tie, only
+    lesser ids can win. So a crowd of near copies, which all tie, is never paired up.
+    """
+    signed = _signatures(classes, threshold)
+    shelved = signed.withColumnsRenamed(
+        {"lead": "other", "size": "other_size", "room": "other_room", "is_long": "other_is_long"}
+    )
+    to_beat = last_places.selectExpr("lead", "similarity AS last_similarity", "other AS last_other")
+    best_case = _jaccard(F.least("room", "other_room"), "size", "other_size")
+    opened = materialize(
+        lookup_join(signed.join(to_beat, "lead", "left"), never_broadcast(shelved[_SHELF].distinct()), ["signature"])
+        .where(F.col("is_long") | F.col("other_is_long"))
+        .where(best_case >= F.coalesce("last_similarity", F.lit(threshold)))
+        .select("lead", *_SHELF, best_case.eqNullSafe(F.col("last_similarity")).alias("is_tie"), "last_other")
+    )
+    wanted = opened.groupBy(*_SHELF, "is_tie").agg(F.max("last_other").alias("limit"))
+    offered = lookup_join(never_broadcast(shelved), wanted, _SHELF)
+    offered = offered.where(~F.col("is_tie") | (F.col("other") < F.col("limit")))
+    return opened.join(offered, [*_SHELF, "is_tie"]).select("lead", "other")
+
+
+def _best_members(classes: DataFrame, candidates: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Per class, the array `best` with the `n` most similar members of its candidate classes, in order."""
+    others = classes.select(F.col("lead").alias("other"), F.struct("core", "size", "members").alias("theirs"))
+    shared = F.array_size(F.array_intersect("core", "theirs.core"))
+    scored = (
+        lookup_join(lookup_join(candidates, classes, ["lead"]), others, ["other"])
+        .select("class_id", _jaccard(shared, "size", "theirs.size").alias("similarity"), "theirs.members")
+        .where(F.col("similarity") >= threshold)
+        .select("class_id", F.explode("members").alias("neighbour"), "similarity")
+    )
+    return (
+        top_per_key(scored, ["class_id"], n, F.desc("similarity"), "neighbour")
+        .groupBy("class_id")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity"))).alias("best"))
     )
-    long = signed.where(F.col("length") > _SHORT_CORE).selectExpr("signature", "lead AS other", "size AS other_size")
-    sizes_allow = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
-    pairs = signed.join(never_broadcast(long), "signature").where(sizes_allow & (F.col("lead") != F.col("other")))
-    return pairs.select(F.stack(F.lit(2), "lead", "other", "other", "lead").alias("lead", "other")).distinct()

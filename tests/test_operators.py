@@ -3,12 +3,13 @@
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise, product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from studylake.operators import graph
+from studylake.operators import graph, similarity
 from studylake.operators.joins import fits_broadcast, lookup_join
 from studylake.operators.ordered import Greatest, OrderedGroups, Previous, Total, text_then_number, with_serial
 from studylake.operators.ranking import top_per_key
@@ -118,3 +119,14 @@ def test_nearest_sets_are_exact_for_short_and_long_sets_and_copies(spark, thresh
         sets[f"item{number:03d}"] = kept | {dice.choice([*vocabulary[:8], f"own{number}"])}
     items = spark.createDataFrame([(item, list(terms)) for item, terms in sets.items()], ["item", "terms"])
     assert_rows(most_similar(items, 3, threshold), brute_force.nearest_sets(sets, 3, threshold))
+
+
+def test_a_crowd_of_long_near_copies_is_not_paired_up(spark, monkeypatch):
+    stem = {f"t{number}" for number in range(14)}
+    sets = {f"item{n:03d}": stem | {f"a{n // 2}", f"b{n // 3}", *[f"c{n % 200}"] * (n % 2)} for n in range(600)}
+    items = spark.createDataFrame([(item, list(terms)) for item, terms in sets.items()], ["item", "terms"])
+    scoring = Mock(wraps=similarity._best_members)
+    monkeypatch.setattr(similarity, "_best_members", scoring)
+    assert_rows(most_similar(items, 5, 0.6), brute_force.nearest_sets(sets, 5, 0.6))
+    _, candidates, *_ = scoring.call_args.args
+    assert candidates.count() < 20 * len(sets)
