@@ -118,7 +118,7 @@ class OrderedGroups:
         is_probe = F.pmod(F.xxhash64(self.order, *self.keys), F.lit(math.ceil(n_rows / n_probes))) == 0
         probes = sorted(row[0] for row in rows.where(self._is_large() & is_probe).select(self.order).take(4 * n_probes))
         borders = probes[:: max(1, len(probes) // n_slices)]
-        return _borders_passed(F.col(self.order), borders, dict(rows.dtypes)[self.order])
+        return borders_passed(F.col(self.order), borders, dict(rows.dtypes)[self.order])
 
 
 def with_offsets(rows: DataFrame, order: str, size: ColumnOrName, name: str = "offset") -> DataFrame:
@@ -143,7 +143,7 @@ def _accumulate(rows: DataFrame, columns: Mapping[str, Running], keys: Sequence[
     return rows.withColumns({name: running.before(name, window) for name, running in columns.items()})
 
 
-def _borders_passed(value: Column, borders: list, sql_type: str) -> Column:
+def borders_passed(value: Column, borders: list, sql_type: str) -> Column:
     """How many of the sorted `borders` are at or below `value`, by binary search."""
     table = F.from_json(F.lit(json.dumps(borders)), f"array<{sql_type}>")
     steps = F.lit([2**power for power in range(len(borders).bit_length(), -1, -1)])

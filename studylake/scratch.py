@@ -5,7 +5,7 @@ They cut lineage, survive the loss of any executor and give the optimizer true s
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -40,20 +40,26 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables that are materialized inside the block as soon as it ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that are materialized inside the block as soon as it ends.
+
+    The block gets a function that materializes its result, which outlives it.
+    """
+    outer = _scope.get()
     with shared_folder(spark).temporary_child("studylake-scope") as folder:
         token = _scope.set(folder)
         try:
-            yield
+            yield lambda result: _store(result, outer, spark)
         finally:
             _scope.reset(token)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, read by `reader` if given."""
-    spark = reader or rows.sparkSession
-    scope = _scope.get()
+    return _store(rows, _scope.get(), reader or rows.sparkSession)
+
+
+def _store(rows: DataFrame, scope: Folder | None, spark: SparkSession) -> DataFrame:
     parent = scope.path if scope else scratch_folder(spark, "table")
     path = f"{parent}/{uuid.uuid4().hex}"
     rows.write.parquet(path)

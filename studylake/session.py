@@ -23,6 +23,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # This rule guards every `explode` with a filter that extracts and cleans the exploded list twice more.
     "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.InferFiltersFromGenerate",
+    # Rows hold whole texts, so a batch for Python is bounded by its bytes as well as by its rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

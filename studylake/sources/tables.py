@@ -25,12 +25,16 @@ def read_parquet(spark: SparkSession, path: str, declared_schema: str) -> DataFr
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read `<folder>/<name>.parquet`, after applying the library's settings to the session.
 
-    Callers that parse every row pass `spread`: a table too small to give each core a split is then
-    dealt out to all cores. A larger table is never shuffled for this.
+    Callers that parse every row pass `spread`; see `spread_if_small`.
     """
     path = f"{folder}/{name}.parquet"
     rows = read_parquet(configure(spark), path, TABLE_SCHEMAS[name])
-    n_cores = spark.sparkContext.defaultParallelism
-    if spread and Folder(spark, path).size() < n_cores * _LEAST_SPLIT_BYTES:
+    return spread_if_small(rows, path) if spread else rows
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the table read from `path` if it is too small to give each core a split. Others are not shuffled."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if Folder(rows.sparkSession, path).size() < n_cores * _LEAST_SPLIT_BYTES:
         return rows.repartition(n_cores)
     return rows
