@@ -56,8 +56,8 @@ def dismissal_cutoffs(docs: DataFrame, false_discovery_rate: float = 0.01) -> di
 
     band = Window.partitionBy("band")
     share_at_or_below = F.try_divide(F.sum("n_tokens").over(band.orderBy(F.desc("step"))), F.sum("n_tokens").over(band))
-    cutoff = F.pow(10.0, -F.col("step") / _STEPS_PER_DECADE)
-    allowed = counts.select("band", F.when(cutoff <= false_discovery_rate * share_at_or_below, cutoff).alias("cutoff"))
+    p_value, cutoff = F.pow(10.0, -F.col("step") / _STEPS_PER_DECADE), false_discovery_rate * share_at_or_below
+    allowed = counts.select("band", F.when(p_value <= cutoff, cutoff).alias("cutoff"))
     return dict(allowed.dropna().groupBy("band").agg(F.max("cutoff")).collect())
 
 
