@@ -1,64 +1,99 @@
-"""Strict JSON parsing, once per row and inside the JVM.
+"""Strict JSON parsing inside the JVM.
 
 Spark's parsers stop after the first JSON value and ignore the rest, but a text with anything after its value
-is malformed. So a text is parsed as the first element of a list whose second element is an end marker. The
-marker is only found in second place if the text was exactly one value.
+is malformed. So a text is parsed as the first element of a list whose second element is an end marker with a name
+that no text can know. The marker is only found in second place if the text was exactly one value.
+
+The parser's limits on texts, numbers and depth are lifted. Valid JSON that it still cannot take raises an error
+instead of passing for malformed.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
 
 from studylake.functions.text import ColumnOrName
 from studylake.functions.variant import JsonValue
 
-_BEFORE_TEXT = '{"_values":['
-_AFTER_TEXT = ',{"_is_end":true}]}'
+_END = f"_end{uuid.uuid4().hex}"
 _READER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_flaw",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
+_OPTIONS_SQL = "map(" + ", ".join(f"'{name}', '{value}'" for name, value in _READER_OPTIONS.items()) + ")"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+# The one limit on reading that no option lifts.
+_OVERLONG_NAME = r'"[^"]{50000,}+"\s*+:'
 
-DOCUMENT = JsonValue("_document", "$._values[0]")
+DOCUMENT = JsonValue("_document", "$[0]")
 
 
 def with_struct(rows: DataFrame, name: str, text: ColumnOrName, schema: StructType) -> DataFrame:
     """Add the column `name` with the members of `text` that `schema` declares; null unless it is one JSON object.
 
     Undeclared members are skipped without being built, so a narrow schema is a fast one. `from_json` can lose
-    the neighbours of a mistyped member. The few texts that it finds fault with are therefore read again as
-    VARIANT, where a mistyped container is simply null.
+    the neighbours of a mistyped member. The few texts that it finds fault with are therefore read again level by
+    level, which spells every value in the same way and makes a mistyped container simply null.
     """
-    values = ArrayType(StructType([*schema, StructField("_is_end", BooleanType())])).simpleString()
+    values = ArrayType(StructType([*schema, StructField(_END, BooleanType())]))
     wrapped = _wrapped(text)
-
-    def repaired(parsed: Column) -> Column:
-        reread = F.try_variant_get(F.try_parse_json(wrapped), "$._values", values)
-        return F.when(parsed["_flaw"].isNull(), parsed["_values"]).otherwise(reread)
+    # Every string, names included, gets a leading underscore, by which it can be told from the text of a container.
+    marked = F.regexp_replace(wrapped, f'"{_REST_OF_STRING}', '"_$1')
+    texts = _read_any(marked, "__values", "array<string>")
+    reread = F.call_function("transform", texts, F.expr(f"level -> {_level_sql('level', values.elementType)}"))
 
     def only_value(found: Column) -> Column:
-        return F.when(F.get(found, 1)["_is_end"], F.get(found, 0))
+        return F.when(F.get(found, 1)[_END], F.get(found, 0))
 
-    parsed = F.array(F.from_json(wrapped, f"_values {values}, _flaw string", _READER_OPTIONS))
-    return _with_computed(rows, name, F.transform(F.transform(parsed, repaired), only_value))
+    parsed = F.array(F.from_json(wrapped, f"_values {values.simpleString()}, _flaw string", _READER_OPTIONS))
+    repaired = F.transform(parsed, lambda one: F.when(one["_flaw"].isNull(), one["_values"]).otherwise(reread))
+    return with_computed(rows, name, F.transform(repaired, only_value))
 
 
 def with_document(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     """Parse `text` whole, undeclared members included, to be read through `DOCUMENT`.
 
-    The document is null unless the text is exactly one JSON value.
+    The document is null unless the text is exactly one JSON value. It must fit a VARIANT, so give this a study and
+    not a whole page.
     """
     document = F.col(DOCUMENT.column)
-    is_one_value = F.try_variant_get(document, "$._values[1]._is_end", "boolean")
-    parsed = _with_computed(rows, DOCUMENT.column, F.array(F.try_parse_json(_wrapped(text))))
+    is_one_value = F.try_variant_get(document, f"$[1].{_END}", "boolean")
+    parsed = with_computed(rows, DOCUMENT.column, F.array(_read_any(_wrapped(text), "_values", "variant")))
     return parsed.withColumn(DOCUMENT.column, F.when(is_one_value, document))
 
 
-def _wrapped(text: ColumnOrName) -> Column:
-    return F.concat(F.lit(_BEFORE_TEXT), text, F.lit(_AFTER_TEXT))
-
-
-def _with_computed(rows: DataFrame, name: str, single_element: Column) -> DataFrame:
+def with_computed(rows: DataFrame, name: str, single_element: Column) -> DataFrame:
     """Add a costly value through `explode`, which keeps the optimizer from copying it into every later filter."""
     return rows.withColumn(name, F.explode(single_element))
+
+
+def _wrapped(text: ColumnOrName) -> Column:
+    return F.concat(F.lit('{"_values":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+
+
+def _read_any(wrapped: Column, member: str, sql_type: str) -> Column:
+    """A member read as a type that takes any JSON, so that a flaw means either bad syntax or an exceeded limit."""
+    is_json = F.from_json(wrapped, "_flaw string", _READER_OPTIONS)["_flaw"].isNull() | wrapped.rlike(_OVERLONG_NAME)
+    error = F.raise_error(F.concat(F.lit("This JSON is too large or too deep to read: "), F.left(wrapped, F.lit(200))))
+    parsed = F.array(F.from_json(wrapped, f"{member} {sql_type}, _flaw string", _READER_OPTIONS))
+    return F.transform(parsed, lambda one: F.when(one["_flaw"].isNull(), one[member]).when(is_json, error))[0]
+
+
+def _level_sql(text: str, kind: DataType) -> str:
+    """SQL that reads the marked `text` of one value as `kind`, taking the level below it as texts again."""
+    if isinstance(kind, StructType):
+        as_texts = ", ".join(f"_{name} string" for name in kind.names) or "struct<>"
+        members = ", ".join(f"{_level_sql(f'level._{each.name}', each.dataType)} AS `{each.name}`" for each in kind)
+        parsed = f"array(from_json({text}, '{as_texts}', {_OPTIONS_SQL}))"
+        return f"if(startswith({text}, '{{'), transform({parsed}, level -> struct({members}))[0], NULL)"
+    if isinstance(kind, ArrayType):
+        parsed = f"from_json({text}, 'array<string>', {_OPTIONS_SQL})"
+        element = _level_sql("level", kind.elementType)
+        return f"if(startswith({text}, '['), transform({parsed}, level -> {element}), NULL)"
+    if isinstance(kind, BooleanType):
+        return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"""if(startswith({text}, '_'), substr({text}, 2), regexp_replace({text}, r'"_{_REST_OF_STRING}', '"$1'))"""

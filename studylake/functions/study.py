@@ -1,19 +1,19 @@
 """The members of a study as columns, either as the source gave them or cleaned and typed.
 
 A study is JSON text everywhere: in a page, in the feed and in Bronze. Callers name the members that they need,
-and only those are extracted. The names and their places in the JSON are `studylake.schema.MEMBER_PATHS`.
+and only those are extracted. The names and their places in the JSON are listed in `studylake.schema`.
 """
 
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType, VariantType
+from pyspark.sql.types import StructType
 
-from studylake.functions.parsing import DOCUMENT, with_struct
+from studylake.functions.json_text import cut_values
+from studylake.functions.parsing import DOCUMENT, with_computed, with_struct
 from studylake.functions.text import ColumnOrName, clean, clean_code, read_date
-from studylake.functions.variant import JsonValue
-from studylake.schema import MEMBER_PATHS, declared_type, nested_schema
+from studylake.schema import MEMBER_PATHS, WHOLE_PATHS, declared_type, nested_schema
 
 Rule = Callable[[Column], Column]
 
@@ -45,34 +45,34 @@ _CLEANING: dict[str, Rule] = {
 
 
 def member_schema(members: Iterable[str]) -> StructType:
-    """The schema that reads just these members of a study.
-
-    Booleans and whole objects are read as VARIANT, which keeps their JSON type and their undeclared members.
-    """
-    types = {path: declared_type(path) for path in (MEMBER_PATHS[member] for member in members)}
-    return nested_schema(
-        {path: VariantType() if isinstance(kind, BooleanType | StructType) else kind for path, kind in types.items()}
-    )
+    """The schema that reads just these members of a study."""
+    return nested_schema({MEMBER_PATHS[member]: declared_type(MEMBER_PATHS[member]) for member in members})
 
 
 def member_of(study: str, member: str) -> Column:
     """A member as the source gave it, from the column `study` that was read with a `member_schema`.
 
-    It is null if it is absent, JSON null or the wrong kind of container. An object comes whole, as JSON text.
+    It is null if it is absent, JSON null or the wrong kind of container.
     """
-    path = MEMBER_PATHS[member]
-    kind, value = declared_type(path), F.col(f"{study}.{path}")
-    if isinstance(kind, BooleanType):
-        value = JsonValue(value).boolean()
-    elif isinstance(kind, StructType):
-        value = F.when(JsonValue(value).has_type("object"), F.to_json(value))
-    return value.alias(member)
+    return F.col(f"{study}.{MEMBER_PATHS[member]}").alias(member)
 
 
 def with_members(rows: DataFrame, text: str, *members: str) -> DataFrame:
-    """Add the named members of the study in the column `text`, as the source gave them."""
-    parsed = with_struct(rows, "_study", text, member_schema(members))
-    return parsed.select(*rows.columns, *[member_of("_study", member) for member in members])
+    """Add the named members of the study in the column `text`, as the source gave them.
+
+    Those in `WHOLE_PATHS` are JSON text of any type, except that the `design` is null unless it is an object.
+    """
+    whole = {member: WHOLE_PATHS[member] for member in members if member in WHOLE_PATHS}
+    parsed = with_struct(rows, "_study", text, member_schema(member for member in members if member not in whole))
+    if whole:
+        parsed = with_computed(parsed, "_whole", F.array(cut_values(text, whole)))
+    columns = [_whole_member(member) if member in whole else member_of("_study", member) for member in members]
+    return parsed.select(*rows.columns, *columns)
+
+
+def _whole_member(member: str) -> Column:
+    value = F.col(f"_whole.{member}")
+    return (F.when(value.startswith("{"), value) if member == "design" else value).alias(member)
 
 
 def cleaned(member: str) -> Column:

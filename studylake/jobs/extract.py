@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from studylake.operators.ordered import text_then_number, with_serial
-from studylake.plans.pages import good_pages, page_counts, rejected_pages
+from studylake.plans.pages import check_pages, page_counts
 from studylake.scratch import materialize, scratch_scope
 from studylake.sources.archive import raw_archive, read_archive
 from studylake.sources.landing import last_page_id, save_pages
@@ -26,14 +26,18 @@ def fetch_to_landing(searches: DataFrame, registry: Registry, folder: str) -> di
         fetched = materialize(fetch_pages(searches, registry)).withColumn("place", place)
         pages = with_serial(fetched, "place", "page_id", after=last_page_id(spark, folder))
         save_pages(pages, folder)
+        if n_cut_short := fetched.where("is_cut_short").count():
+            log.warning("%d searches have more than the %d pages that were fetched", n_cut_short, registry.max_pages)
         return _count_outcomes(page_counts(pages))
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Replace `<folder>/archive` by the good pages and `<folder>/rejected` by the rest; return the archive."""
-    rejected = publish(rejected_pages(pages), f"{folder}/rejected")
-    log.info("Rejected pages: %s", _count_outcomes(rejected))
-    raw_archive(good_pages(pages), f"{folder}/archive")
+    with scratch_scope(pages.sparkSession):
+        checked = materialize(check_pages(pages))
+        rejected = publish(checked.where("NOT is_good").select(*pages.columns, "outcome"), f"{folder}/rejected")
+        log.info("Rejected pages: %s", _count_outcomes(rejected))
+        raw_archive(checked.where("is_good"), f"{folder}/archive")
     return read_archive(pages.sparkSession, f"{folder}/archive")
 
 

@@ -10,6 +10,7 @@ from studylake.functions.study import PAYLOAD_DATES
 from studylake.functions.trials import is_about
 from studylake.operators.ranking import top
 from studylake.plans.pages import INPUT_ORDER
+from studylake.schema import WHOLE_PATHS
 
 _LEAD_SPONSOR = ("lead_sponsor_name", "lead_sponsor_class")
 _COUNTED_LISTS = ("collaborators", "conditions", "keywords", "interventions", "locations")
@@ -21,6 +22,7 @@ CONDITION_MEMBERS = ("conditions", "keywords")
 DESIGN_MEMBERS = ("design",)
 FIRST_ELEMENT_MEMBERS = ("interventions", "locations")
 NESTED_VALUE_MEMBERS = STATUS_MEMBERS + SPONSOR_MEMBERS + CONDITION_MEMBERS + DESIGN_MEMBERS + FIRST_ELEMENT_MEMBERS
+NESTED_OBJECT_MEMBERS = ("brief_title", *[member for member in WHOLE_PATHS if member not in DESIGN_MEMBERS])
 PROFILE_MEMBERS = (
     "overall_status",
     "start_date",
@@ -84,6 +86,11 @@ def nested_values(studies: DataFrame) -> DataFrame:
     return _view(studies, *STATUS_MEMBERS, *_sponsors(), *_conditions(), _design(), *_first_elements())
 
 
+def nested_objects(studies: DataFrame) -> DataFrame:
+    """The date objects, the lead sponsor and the first element of each list, whole and whatever their type."""
+    return _view(studies, *NESTED_OBJECT_MEMBERS)
+
+
 def _view(studies: DataFrame, *columns: Column | str) -> DataFrame:
     return studies.select(*INPUT_ORDER, "nct_id", *columns)
 

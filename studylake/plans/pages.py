@@ -4,18 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from studylake.functions.parsing import with_struct
-from studylake.functions.study import member_of, member_schema
+from studylake.functions.json_text import split_list
+from studylake.functions.parsing import with_computed, with_struct
+from studylake.functions.study import member_of, member_schema, with_members
 from studylake.functions.text import ColumnOrName
-from studylake.functions.variant import JsonValue
+from studylake.schema import WHOLE_PATHS
 
 INPUT_ORDER = ["page_id", "position"]
 
-# A double holds every decimal of up to fifteen digits.
-_LONG_NUMBER = "[0-9][0-9.]{16}"
-
 
 def is_http_error() -> Column:
     """True for a response whose status reports a failure, whatever its body looks like."""
@@ -32,38 +30,36 @@ def check_pages(pages: DataFrame) -> DataFrame:
     return _with_study_list(pages, StructType()).drop("_page")
 
 
-def good_pages(pages: DataFrame) -> DataFrame:
-    """The responses with a status below 400 and a body that is exactly one JSON object."""
-    return check_pages(pages).where("is_good").select(*pages.columns)
-
-
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """The HTTP errors and malformed responses, unchanged, with their `outcome`."""
-    return check_pages(pages).where(~F.col("is_good")).select(*pages.columns, "outcome")
-
-
 def page_counts(pages: DataFrame) -> DataFrame:
     """The outcome of each response and the number of studies in it."""
     return check_pages(pages).select("page_id", "outcome", "n_studies")
 
 
+def split_pages(pages: DataFrame) -> DataFrame:
+    """`check_pages`, with the texts of each good page's `studies` and of the `envelope` around them."""
+    split = with_computed(pages, "_page", F.array(split_list(_accepted_body(), "studies")))
+    parts = {"studies": F.col("_page.elements"), "envelope": F.col("_page.rest")}
+    return _with_outcome(split, F.array_size("_page.elements")).withColumns(parts).drop("_page")
+
+
 def study_explode(pages: DataFrame, carried: Sequence[ColumnOrName] = (), keep_empty: bool = False) -> DataFrame:
-    """One row per study of each good page: `page_id`, `position` from 1, and the `study` as compact JSON text.
+    """One row per study of each good page: `page_id`, `position` from 1, and the `study`'s own piece of the body.
 
     `carried` are further values of `check_pages` to keep. With `keep_empty`, a page without studies, good
     or not, gives one row with a null position.
     """
-    lists = _with_study_list(pages, StringType()).select("page_id", *carried, _study_texts().alias("studies"))
-    return _one_row_per_study(lists, keep_empty)
+    return _one_row_per_study(split_pages(pages).select("page_id", *carried, "studies"), keep_empty)
 
 
 def study_members(pages: DataFrame, *members: str, carried: Sequence[ColumnOrName] = ()) -> DataFrame:
     """One row per study of each good page: `page_id`, `position`, `nct_id` and the named members as given.
 
-    The members are read straight from the page, so each body is parsed once and no study is built whole.
-    `carried` are values of the page to keep.
+    Unless a member is wanted whole, they are read straight from the page, so each body is parsed once and no
+    study is cut out. `carried` are values of the page to keep.
     """
     members = tuple(dict.fromkeys(("nct_id", *members)))
+    if WHOLE_PATHS.keys() & members:
+        return with_members(study_explode(pages, carried), "study", *members).drop("study")
     lists = _with_study_list(pages, member_schema(members)).select("page_id", *carried, "_page.studies")
     return _one_row_per_study(lists).select("*", *[member_of("study", member) for member in members]).drop("study")
 
@@ -74,33 +70,22 @@ def _one_row_per_study(lists: DataFrame, keep_empty: bool = False) -> DataFrame:
     return studies.withColumn("position", F.col("position") + 1)
 
 
-def _with_study_list(pages: DataFrame, element: DataType) -> DataFrame:
+def _with_study_list(pages: DataFrame, element: StructType) -> DataFrame:
     """`check_pages`, with the parsed list in `_page.studies`."""
-    body = F.when(~is_http_error(), F.col("body"))
+    parsed = with_struct(pages, "_page", _accepted_body(), StructType().add("studies", ArrayType(element)))
     n_studies = F.when(F.col("_page").isNotNull(), F.coalesce(F.array_size("_page.studies"), F.lit(0)))
+    return _with_outcome(parsed, n_studies)
+
+
+def _accepted_body() -> Column:
+    return F.when(~is_http_error(), F.col("body"))
+
+
+def _with_outcome(pages: DataFrame, n_studies: Column) -> DataFrame:
     outcome = (
         F.when(is_http_error(), "http_error")
         .when(n_studies.isNull(), "malformed")
         .when(n_studies == 0, "empty")
         .otherwise("ok")
     )
-    parsed = with_struct(pages, "_page", body, StructType().add("studies", ArrayType(element)))
-    return parsed.withColumns({"n_studies": n_studies, "is_good": n_studies.isNotNull(), "outcome": outcome})
-
-
-def _study_texts() -> Column:
-    """The elements of `_page.studies` as JSON texts.
-
-    The parser gives an object as its JSON text, but strips the quotes off a bare string and cuts numbers to
-    double precision. A page that may hold either takes the slower way through VARIANT, which keeps both.
-    """
-    texts, body = F.col("_page.studies"), F.col("body")
-    may_differ = (
-        F.exists(texts, lambda text: text.isNotNull() & ~text.startswith("{"))
-        | body.contains('"{')
-        | body.contains(r'"\u007')
-        | body.rlike(_LONG_NUMBER)
-    )
-    exact = F.transform(JsonValue(F.try_parse_json(body))["studies"].elements(), lambda study: F.to_json(study))
-    plain = F.transform(texts, lambda text: F.coalesce(text, F.lit("null")))
-    return F.when(texts.isNotNull() & may_differ, exact).otherwise(plain)
+    return pages.withColumns({"n_studies": n_studies, "is_good": n_studies.isNotNull(), "outcome": outcome})

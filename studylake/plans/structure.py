@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from studylake.functions.json_tree import count_typed_paths
 from studylake.functions.parsing import DOCUMENT, with_document
-from studylake.functions.study import has_module
+from studylake.functions.study import has_module, with_members
 from studylake.functions.variant import JsonValue
-from studylake.plans.pages import INPUT_ORDER, is_http_error
+from studylake.plans.pages import INPUT_ORDER, split_pages
 from studylake.schema import MODULES
 
 
@@ -21,23 +21,26 @@ def _module_levels(study: JsonValue, modules: Sequence[str]) -> dict[str, JsonVa
     return {module: study["protocolSection"][module] for module in modules}
 
 
-def _responses(pages: DataFrame) -> DataFrame:
-    """The successful responses in `DOCUMENT`. A malformed one has no members, so it describes nothing."""
-    return with_document(pages.where(~is_http_error()), "body")
-
-
-def _describe(rows: DataFrame, ids: Sequence[str], parents: dict[str, JsonValue], detail: bool) -> DataFrame:
-    """Describe the direct members of each parent: one by one with `detail`, else summed up by name and type."""
+def _members(
+    rows: DataFrame, ids: Sequence[str], parents: dict[str, JsonValue], needed: Sequence[str] = ()
+) -> DataFrame:
+    """A row per direct member of each parent, with its VARIANT `value`. A `needed` parent without any has one too."""
     objects = [F.struct(F.lit(name).alias("parent"), at.members().alias("members")) for name, at in parents.items()]
     value = JsonValue("value")
-    kind = F.col("json_type")
-    members = (
+    return (
         rows.select(*ids, F.inline(F.array(*objects)))
-        .select(*ids, "parent", F.explode("members").alias("field", "value"))
-        .withColumn("json_type", value.json_type())
+        .select(*ids, "parent", F.explode_outer("members").alias("field", "value"))
+        .where(F.col("field").isNotNull() | F.col("parent").isin(*needed))
+        .withColumn("json_type", F.coalesce(value.json_type(), F.lit("unavailable")))
         .withColumn("size", F.coalesce(value.n_members(), value.n_elements()))
-        .withColumn("value", F.when(~kind.isin("object", "array"), value.read("string")))
     )
+
+
+def _describe(rows: DataFrame, ids: Sequence[str], parents: dict[str, JsonValue], detail: bool) -> DataFrame:
+    """Describe the direct members of each parent: one by one with `detail`, else summed up by name and type."""
+    kind = F.col("json_type")
+    scalar = F.when(~kind.isin("object", "array"), JsonValue("value").read("string"))
+    members = _members(rows, ids, parents).withColumn("value", scalar)
     if detail:
         return members
     return members.groupBy("parent", "field", "json_type").agg(
@@ -50,7 +53,7 @@ def _describe(rows: DataFrame, ids: Sequence[str], parents: dict[str, JsonValue]
 
 def envelope_shape(pages: DataFrame, detail: bool = False) -> DataFrame:
     """The top-level members of the good responses."""
-    return _describe(_responses(pages), ["page_id"], {"page": DOCUMENT}, detail)
+    return _describe(with_document(split_pages(pages), "envelope"), ["page_id"], {"page": DOCUMENT}, detail)
 
 
 def study_shape(studies: DataFrame, detail: bool = False) -> DataFrame:
@@ -64,16 +67,31 @@ def module_fields(studies: DataFrame, modules: Sequence[str] = MODULES, detail:
 
 
 def structure_report(pages: DataFrame) -> DataFrame:
-    """`envelope_shape`, `study_shape` and `module_fields` together, parsing each response once."""
-    page_then_studies = F.concat(
-        F.array(DOCUMENT.read("variant")), F.coalesce(DOCUMENT["studies"].elements(), F.array())
+    """`envelope_shape`, `study_shape` and `module_fields` together, from one pass over the responses."""
+    texts = split_pages(pages).select(F.posexplode(F.concat(F.array("envelope"), "studies")).alias("position", "text"))
+    is_page, document = F.col("position") == 0, F.col(DOCUMENT.column)
+    sides = [F.when(is_page, document).alias("page"), F.when(~is_page, document).alias("study")]
+    page, study = JsonValue("page", DOCUMENT.path), JsonValue("study", DOCUMENT.path)
+    parents = {"page": page, **_study_levels(study), **_module_levels(study, MODULES)}
+    return _describe(with_document(texts, "text").select(*sides), [], parents, detail=False)
+
+
+def study_structure(studies: DataFrame, nct_id: str | None = None) -> DataFrame:
+    """Every study, or those with one `nct_id`, member by member from the top down to those of its modules.
+
+    A container has a `size`, a float a `float_value` and any other scalar but null a `value`. A module that is
+    absent, empty or no object has one row of the type `unavailable`.
+    """
+    named = with_members(studies, "study", "nct_id")
+    chosen = named if nct_id is None else named.where(F.col("nct_id") == nct_id)
+    ids, parents = [*INPUT_ORDER, "nct_id"], _study_levels(DOCUMENT) | _module_levels(DOCUMENT, MODULES)
+    members = _members(with_document(chosen, "study"), ids, parents, needed=MODULES)
+    kind, value = F.col("json_type"), JsonValue(members["value"])
+    return members.select(
+        *[*ids, "parent", "field", "json_type", "size"],
+        F.when(kind.isin("string", "integer", "boolean"), value.read("string")).alias("value"),
+        F.when(kind == "float", value.read("double")).alias("float_value"),
     )
-    is_page = F.col("position") == 0
-    rows = _responses(pages).select(F.posexplode(page_then_studies).alias("position", "value"))
-    rows = rows.select(F.when(is_page, F.col("value")).alias("page"), F.when(~is_page, F.col("value")).alias("study"))
-    study = JsonValue("study")
-    parents = {"page": JsonValue("page"), **_study_levels(study), **_module_levels(study, MODULES)}
-    return _describe(rows, [], parents, detail=False)
 
 
 def module_presence(studies: DataFrame, modules: Sequence[str] = MODULES) -> DataFrame:

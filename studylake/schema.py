@@ -67,6 +67,19 @@ MEMBER_PATHS = {
     "has_results": "hasResults",
 }
 
+# The members that are read whole, as the source's own JSON text, and the names and list positions that lead to them.
+WHOLE_PATHS = {
+    "design": ("protocolSection", "designModule"),
+    "start_date_struct": ("protocolSection", "statusModule", "startDateStruct"),
+    "primary_completion_date_struct": ("protocolSection", "statusModule", "primaryCompletionDateStruct"),
+    "completion_date_struct": ("protocolSection", "statusModule", "completionDateStruct"),
+    "last_update_post_date_struct": ("protocolSection", "statusModule", "lastUpdatePostDateStruct"),
+    "lead_sponsor": ("protocolSection", "sponsorCollaboratorsModule", "leadSponsor"),
+    "first_collaborator": ("protocolSection", "sponsorCollaboratorsModule", "collaborators", 0),
+    "first_intervention": ("protocolSection", "armsInterventionsModule", "interventions", 0),
+    "first_location": ("protocolSection", "contactsLocationsModule", "locations", 0),
+}
+
 BRONZE_SCHEMA = (
     "record_id BIGINT, nct_id STRING, source_payload STRING, extracted_at TIMESTAMP, "
     "source_updated_at STRING, ingestion_run_id STRING"
@@ -80,7 +93,8 @@ PAGE_COLUMNS = _column_names(PAGE_SCHEMA)
 FEED_SCHEMA = "delivery_id BIGINT, ingestion_run_id STRING, fetched_at TIMESTAMP, study STRING"
 WATCH_SCHEMA = "watch_id BIGINT, nct_id STRING, watched_since TIMESTAMP"
 SEARCH_SCHEMA = "term_id BIGINT, term STRING"
-FACILITY_SCHEMA = "facility_id BIGINT, name STRING, country STRING, beds BIGINT, is_teaching BOOLEAN"
+FACILITY_SCHEMA = "facility_id BIGINT, name STRING, country STRING, beds INT, is_teaching BOOLEAN"
+DISEASE_SCHEMA = "disease_id BIGINT, name STRING, synonyms ARRAY<STRING>, parent_id BIGINT"
 
 
 def declared_type(path: str) -> DataType:
@@ -93,8 +107,6 @@ def declared_type(path: str) -> DataType:
 
 def nested_schema(types: Mapping[str, DataType]) -> StructType:
     """The schema of an object that holds just the given dotted paths, with the given types."""
-    if whole := [path for path in types if any(other.startswith(f"{path}.") for other in types)]:
-        raise ValueError(f"{whole[0]} can be read whole or by its members, but not both ways at once.")
     root = StructType()
     for path, kind in types.items():
         *parents, leaf = path.split(".")

@@ -1,12 +1,12 @@
-"""The archive of good responses: UTF-8 JSON Lines of the form `{"page_id": 7, "page": {...}}`."""
+"""The archive of good responses: UTF-8 JSON Lines of the form `{"page_id": 7, "http_status": 200, "page": {...}}`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.sources.published import PublishedTable
 
-_BEFORE_ID = '{"page_id":'
 _BEFORE_PAGE = ',"page":'
+_FACTS = "page_id BIGINT, http_status INT"
 
 
 def raw_archive(pages: DataFrame, path: str) -> None:
@@ -15,7 +15,8 @@ def raw_archive(pages: DataFrame, path: str) -> None:
     A line break in valid JSON lies between tokens, so dropping it changes no member, number or text.
     """
     one_line = F.regexp_replace("body", r"[\r\n][ \t]*", "")
-    line = F.concat(F.lit(_BEFORE_ID), F.col("page_id").cast("string"), F.lit(_BEFORE_PAGE), one_line, F.lit("}"))
+    facts = F.format_string('{"page_id":%d,"http_status":%d', "page_id", "http_status")
+    line = F.concat(facts, F.lit(_BEFORE_PAGE), one_line, F.lit("}"))
     PublishedTable(pages.sparkSession, path, file_format="text").replace(pages.select(line.alias("value")))
 
 
@@ -23,12 +24,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived responses as `page_id`, `http_status` and `body`."""
     head = F.substring_index("value", _BEFORE_PAGE, 1)
     skipped = F.length(head) + len(_BEFORE_PAGE)
-    return (
-        PublishedTable(spark, path, file_format="text")
-        .read()
-        .select(
-            F.substring_index(head, ":", -1).cast("bigint").alias("page_id"),
-            F.lit(200).alias("http_status"),
-            F.substring("value", skipped + 1, F.length("value") - skipped - 1).alias("body"),
-        )
-    )
+    body = F.substring("value", skipped + 1, F.length("value") - skipped - 1)
+    facts = F.from_json(F.concat(head, F.lit("}")), _FACTS)
+    lines = PublishedTable(spark, path, file_format="text").read()
+    return lines.select(facts.alias("facts"), body.alias("body")).select("facts.*", "body")

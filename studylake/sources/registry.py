@@ -31,6 +31,7 @@ _FETCHED_SCHEMA = pa.schema(
         "fetched_at": pa.timestamp("us", "UTC"),
         "http_status": pa.int32(),
         "body": pa.string(),
+        "is_cut_short": pa.bool_(),
     }
 )
 
@@ -57,15 +58,20 @@ class Registry:
     get: Callable[[str, float], tuple[int, bytes]] = http_get
 
     def search(self, condition: str) -> Iterator[dict]:
-        """The responses to one search, good or bad. The first that holds no token for a next page is the last."""
+        """The responses to one search, good or bad. The first that holds no token for a next page is the last.
+
+        If `max_pages` ends the search before that, its last response `is_cut_short`.
+        """
         # The names of the API's request parameters.
         request = {"query.cond": condition, "pageSize": self.page_size, "format": "json"}
         for number in count(1):
             fetched_at = datetime.now(UTC)
             status, body = self._request(f"{self.url}?{urlencode(request)}")
-            yield dict(zip(_FETCHED_SCHEMA.names, (condition, number, fetched_at, status, body)))
             token = _next_page_token(body) if status < HTTPStatus.BAD_REQUEST else None
-            if not token or token == request.get("pageToken") or number == self.max_pages:
+            has_more = bool(token) and token != request.get("pageToken")
+            is_cut_short = has_more and number == self.max_pages
+            yield dict(zip(_FETCHED_SCHEMA.names, (condition, number, fetched_at, status, body, is_cut_short)))
+            if is_cut_short or not has_more:
                 return
             request["pageToken"] = token
 

@@ -4,11 +4,13 @@ import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from fractions import Fraction
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from studylake.sources.tables import TABLE_SCHEMAS
+from tests.support import plain
 
 
 def _comparable(value):
@@ -39,12 +41,14 @@ def json_key(value) -> str:
         return "{" + ",".join(f"{json.dumps(name)}:{json_key(value[name])}" for name in sorted(value)) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(json_key, value)) + "]"
-    return json.dumps(int(value) if isinstance(value, float) and value.is_integer() else value)
+    return str(Fraction(value.exact)) if isinstance(value, plain.Spelt) else json.dumps(value)
 
 
-def with_json_keys(result: DataFrame, column: str) -> list[tuple]:
-    """The rows of `result`, with the JSON text in `column` replaced by its `json_key`."""
-    return [tuple((row.asDict() | {column: json_key(json.loads(row[column]))}).values()) for row in result.collect()]
+def with_json_keys(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of `result`, with each JSON text in `columns` replaced by its `json_key`."""
+    rows = [row.asDict() for row in result.collect()]
+    keys = [{name: json_key(plain.parse(row[name])) for name in columns if row[name] is not None} for row in rows]
+    return [tuple((row | replaced).values()) for row, replaced in zip(rows, keys)]
 
 
 def executed_plan(result: DataFrame) -> str:

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import date
+from decimal import Decimal
 from functools import cache, cached_property
 
 import pyarrow.parquet as pq
@@ -14,15 +15,23 @@ _TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", float:
 _MODALITIES = r"\bpet\s*[-/ ]\s*ct\b|\b(pet|mri|ct|spect)\b|positron emission|magnetic resonance|computed tomography"
 
 
+class Spelt(float):
+    """A number with a fraction or an exponent, which also knows its `exact` value."""
+
+    def __init__(self, spelling: str):
+        self.exact = Decimal(spelling)
+
+
 def parse(text: str | None):
     try:
-        return json.loads(text or "", parse_constant=int)
+        return json.loads(text or "", parse_constant=int, parse_float=Spelt)
     except ValueError:
         return UNREADABLE
 
 
 def json_type(value) -> str:
-    return _TYPES.get(type(value)) or ("integer" if -(2**63) <= value < 2**63 else "float")
+    kind = float if isinstance(value, Spelt) else type(value)
+    return _TYPES.get(kind) or ("integer" if -(2**63) <= value < 2**63 else "float")
 
 
 def at(value, path: str):

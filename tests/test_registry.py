@@ -26,7 +26,7 @@ def answering(*responses: tuple[int, bytes], **settings) -> tuple[Registry, list
 
 def test_by_default_one_page_of_five_studies_is_asked_for():
     registry, asked = answering((200, b'{"nextPageToken": "more"}'))
-    assert len(list(registry.search("B & T lymphoma"))) == 1
+    assert [page["is_cut_short"] for page in registry.search("B & T lymphoma")] == [True]
     assert asked == [f"{URL}?query.cond=B+%26+T+lymphoma&pageSize=5&format=json"]
 
 
