@@ -25,6 +25,10 @@ class Folder:
         """The absolute path with its file system, which is the same for every spelling of the path."""
         return self._files.makeQualified(self._path).toString()
 
+    def url(self) -> str:
+        """`uri` with special characters escaped, as Spark's file metadata spells it."""
+        return self._files.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
+
     def exists(self) -> bool:
         """True if a file or folder lies at the path."""
         return self._files.exists(self._path)
@@ -39,7 +43,19 @@ class Folder:
         """The sorted names of the folder's entries; none if it is absent."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joined in the JVM, since a call for each entry would take seconds in a large folder.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def files(self, skip: str | None = None) -> Iterator[str]:
+        """The `uri` of every file at or beneath the path, empty and hidden ones too, outside the subfolder `skip`."""
+        for entry in self._files.listStatus(self._path):
+            path = entry.getPath().toString()
+            if not entry.isDirectory():
+                yield path
+            elif path.rpartition("/")[2] != skip:
+                yield from Folder(self.spark, path).files()
 
     def size(self) -> int:
         """The bytes in all files at or beneath the path."""

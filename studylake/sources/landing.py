@@ -2,50 +2,58 @@
 
 A landing folder may hold two kinds of file:
 
-* single responses, `<any name>.json`, each one response body as it was received, indented or not;
-* bundles, `part-*`, JSON Lines with one response per line: its unchanged body and the facts of the request.
-  Bundles can be split among tasks and spare the file system a file for every response.
+* bundles, in the subfolder `bundles`: JSON Lines with one response per line, its unchanged body and the facts of
+  the request. They can be split among tasks and spare the file system a file for every response;
+* single responses, under any other name, each one response body as it was received, indented or not.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.errors import required
+from studylake.operators.joins import never_broadcast
 from studylake.operators.ordered import with_serial
 from studylake.schema import FEED_SCHEMA, PAGE_COLUMNS, PAGE_SCHEMA
-from studylake.scratch import materialize
 from studylake.sources.folders import Folder
 from studylake.sources.tables import read_parquet
 
-_BUNDLE_PREFIX = "part-"
+log = logging.getLogger(__name__)
+
+_BUNDLES = "bundles"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 # A whole body is one string in a bundle, and by default the reader refuses strings of over 20 million characters.
-_BUNDLE_OPTIONS = {"timestampFormat": _TIME_FORMAT, "pathGlobFilter": f"{_BUNDLE_PREFIX}*", "maxStringLen": 2**31 - 1}
+_BUNDLE_OPTIONS = {"timestampFormat": _TIME_FORMAT, "maxStringLen": 2**31 - 1}
 _SOURCE_FILE = "_metadata.file_path AS source_file"
 _NUMBER_WIDTH = 20
 
 
 def save_pages(pages: DataFrame, folder: str) -> None:
     """Add fetched responses, good or bad, to a landing folder as bundles."""
-    pages.select(*PAGE_COLUMNS).write.mode("append").option("timestampFormat", _TIME_FORMAT).json(folder)
+    pages.select(*PAGE_COLUMNS).write.json(f"{folder}/{_BUNDLES}", mode="append", timestampFormat=_TIME_FORMAT)
 
 
 def page_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a landing folder, or one file, into one row per response, with its `source_file`.
 
     Single responses follow the bundled ones, in the order of their names, with numbers compared by value.
-    Bodies are not parsed here, so that a malformed one can be reported instead of stopping the read.
+    Bodies are not parsed here, so that a malformed one can be reported instead of stopping the read. Every file
+    gets its row; the body is null if the file is empty, is not UTF-8 or has a name that Spark hides.
     """
-    path = Folder(spark, required("input path", path)).require().path
-    bundled = _read_bundles(spark, path)
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
-    files = files.where(~F.col("_metadata.file_name").startswith(_BUNDLE_PREFIX))
-    if files.isEmpty():
+    root = Folder(spark, required("input path", path)).require()
+    bundled = _read_bundles(spark, root.path)
+    listed = [name for name in root.files(skip=_BUNDLES) if not name.endswith((".crc", "/_SUCCESS"))]
+    if not listed:
         return bundled
-
-    names = materialize(files.select("path", _natural_order("path").alias("place")))
-    numbers = with_serial(names, "place", "page_id", after=last_page_id(spark, path))
-    singles = files.join(numbers, "path").select(
+    if hidden := [name for name in listed if name.rpartition("/")[2].startswith(("_", "."))]:
+        log.warning("%d files cannot be read until they lose their leading _ or ., such as %s", len(hidden), hidden[0])
+
+    names = spark.createDataFrame(zip(listed), "path STRING").withColumn("place", _natural_order("path"))
+    numbers = with_serial(names, "place", "page_id", after=last_page_id(spark, root.path))
+    files = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True)
+    files = files.where(~F.col("_metadata.file_path").startswith(f"{(root / _BUNDLES).url()}/"))
+    singles = numbers.join(never_broadcast(files), "path", "left").select(
         "page_id",
         F.col("modificationTime").alias("fetched_at"),
         F.lit(200).alias("http_status"),
@@ -57,15 +65,13 @@ def page_scan(spark: SparkSession, path: str) -> DataFrame:
 
 def last_page_id(spark: SparkSession, folder: str) -> int:
     """The greatest page id in the bundles of a landing folder; 0 if there is none."""
-    if not Folder(spark, folder).exists():
-        return 0
     return _read_bundles(spark, folder).agg(F.max("page_id")).first()[0] or 0
 
 
 def stream_pages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The bundles of a landing folder as a stream, oldest file first."""
     reader = spark.readStream.schema(PAGE_SCHEMA).options(**_BUNDLE_OPTIONS, **_batch_limit(files_per_batch))
-    return reader.json(Folder(spark, folder).require().path).selectExpr("*", _SOURCE_FILE)
+    return reader.json((Folder(spark, folder).require() / _BUNDLES).create().path).selectExpr("*", _SOURCE_FILE)
 
 
 def save_deliveries(feed: DataFrame, folder: str) -> None:
@@ -84,9 +90,12 @@ def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int | N
     return reader.parquet(Folder(spark, folder).require().path)
 
 
-def _read_bundles(spark: SparkSession, path: str) -> DataFrame:
+def _read_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    bundles = Folder(spark, folder) / _BUNDLES
+    if not bundles.exists():
+        return spark.createDataFrame([], f"{PAGE_SCHEMA}, source_file STRING")
     reader = spark.read.schema(PAGE_SCHEMA).options(**_BUNDLE_OPTIONS)
-    return reader.json(path, recursiveFileLookup=True).selectExpr("*", _SOURCE_FILE)
+    return reader.json(bundles.path, recursiveFileLookup=True).selectExpr("*", _SOURCE_FILE)
 
 
 def _natural_order(name: str) -> Column:
