@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studylake.functions.study import PAYLOAD_DATES, cleaned, update_date, version_rank, with_members
 from studylake.functions.text import is_bad_date
-from studylake.operators.joins import estimated_bytes, fits_broadcast, lookup_join
+from studylake.operators.joins import lookup_join
 from studylake.operators.ranking import last_per_key, top_per_key
 
 # The child tables: for each kind, the columns that hold an element's name and its detail.
@@ -32,9 +32,6 @@ MEMBERS = (
     *LISTS,
 )
 
-_RECORD_ID_BYTES = 8
-_MANY_ROWS_PER_STUDY = 20
-
 
 def latest_snapshot(bronze: DataFrame) -> DataFrame:
     """The current row of each study and its `n_rows`. An older version that was loaded later does not win."""
@@ -59,36 +56,13 @@ def silver_studies(snapshot: DataFrame, members: Sequence[str] = MEMBERS) -> Dat
 def current_studies(bronze: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
     """Silver as a view of Bronze: the `silver_studies` of the `latest_snapshot`.
 
-    That is also the plan if Bronze is small or all members are wanted, which together are about as large as
-    the payload. A question that names just the `members` it uses shuffles no payload of a larger Bronze:
-
-    * If the current record ids are few enough to broadcast, they are found on three narrow columns and only
-      their payloads are parsed.
-    * Otherwise payloads are parsed where they lie, and those members are shuffled, once per study and task.
+    Payloads are parsed where they lie and are never shuffled. Each task sends on one row per study, with just the
+    `members` that were asked for.
     """
-    if set(members) == set(MEMBERS) or fits_broadcast(bronze.sparkSession, estimated_bytes(bronze)):
-        return silver_studies(latest_snapshot(bronze).drop("n_rows"), members)
-
-    if _has_few_studies(bronze):
-        winners = bronze.groupBy("nct_id").agg(F.max(version_rank()).alias("best")).select("best.record_id")
-        return silver_studies(bronze.join(F.broadcast(winners), "record_id", "left_semi"), members)
-
     newest_first = (update_date().desc(), F.desc("record_id"))
     return _clean(top_per_key(_extract(bronze, members), ["nct_id"], 1, *newest_first).drop("rank"), members)
 
 
-def _has_few_studies(bronze: DataFrame) -> bool:
-    """True if one record id per study fits a broadcast. The row count, which is cheap, mostly settles that."""
-
-    def fits(n_ids: int) -> bool:
-        return fits_broadcast(bronze.sparkSession, n_ids * _RECORD_ID_BYTES)
-
-    n_rows = bronze.count()
-    if fits(n_rows):
-        return True
-    return fits(n_rows // _MANY_ROWS_PER_STUDY) and fits(bronze.select("nct_id").distinct().count())
-
-
 def _extract(rows: DataFrame, members: Sequence[str]) -> DataFrame:
     return with_members(rows, "source_payload", *members).drop("source_payload")
 
