@@ -3,12 +3,12 @@
 Spark's expressions cannot recurse, and its VARIANT text keeps `1e2` apart from `100`.
 """
 
-import hashlib
 import json
 import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 from decimal import Decimal
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -57,19 +57,28 @@ def _utf8(text: str) -> bytes:
     return text.encode("utf-8", "replace")
 
 
-def _fingerprints(texts: pa.Array) -> pa.Array:
+def _compare(ones: pa.Array, others: pa.Array) -> pa.Array:
     read = _reader(_exact_number)
 
-    def digest(text: str) -> bytes:
+    @cache
+    def identity(text: str) -> str:
         value = read(text)
-        return hashlib.sha256(_utf8(f"!{text}" if value is _UNREADABLE else _canonical(value))).digest()[:16]
+        return f"!{text}" if value is _UNREADABLE else _canonical(value)
 
-    return pa.array([None if text is None else digest(text) for text in texts.to_pylist()], pa.binary())
+    pairs = zip(ones.to_pylist(), others.to_pylist())
+    return pa.array([one is not None and identity(one) == identity(other) for one, other in pairs], pa.bool_())
 
 
-def fingerprint(text: str) -> Column:
-    """A digest that two texts share exactly if they are equal as JSON, or are the same unreadable text."""
-    return F.arrow_udf(_fingerprints, "binary")(text)
+def equal_as_json(one: str, other: str, could_be: Column | None = None) -> Column:
+    """True if two texts are identical or equal as JSON. False if either is null, and where `could_be` does not hold.
+
+    Only the pairs that are still undecided after those tests in the JVM are sent to Python.
+    """
+    first, second = F.col(one), F.col(other)
+    could_be = F.lit(True) if could_be is None else could_be
+    is_open = could_be & (first != second)
+    is_respelt = F.arrow_udf(_compare, "boolean")(F.when(is_open, first), F.when(is_open, second))
+    return (could_be & (first == second)).eqNullSafe(True) | is_respelt
 
 
 def _is_equal(old: Any, new: Any) -> bool:

@@ -1,12 +1,12 @@
 """Whether a version of a study is new, outdated, unchanged or updated.
 
-Payloads are compared by fingerprint, so only a few dozen bytes per version are shuffled for it.
+Ids, dates and identical texts decide most versions. Only the rest are parsed to compare them as JSON.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studylake.functions.json_tree import fingerprint
+from studylake.functions.json_tree import equal_as_json
 from studylake.functions.study import is_keyed, update_date, version_rank
 from studylake.operators.joins import lookup_join
 from studylake.operators.ordered import Greatest, OrderedGroups
@@ -17,30 +17,26 @@ from studylake.scratch import materialize
 CHANGES = ("new", "outdated", "unchanged", "updated")
 
 
-def _fingerprint() -> Column:
-    return fingerprint("source_payload").alias("fingerprint")
-
-
 def _change(known: str) -> Column:
-    """Compare a row's `update_date` and `fingerprint` with those in the struct `known`. A null date is lowest."""
+    """Compare a row's `update_date` and payload with those in the struct `known`. A null date is lowest."""
     date, known_date = F.col("update_date"), F.col(f"{known}.update_date")
     return (
         F.when(F.col(known).isNull(), "new")
         .when((date < known_date) | (date.isNull() & known_date.isNotNull()), "outdated")
-        .when(date.eqNullSafe(known_date) & (F.col("fingerprint") == F.col(f"{known}.fingerprint")), "unchanged")
+        .when(equal_as_json("source_payload", f"{known}.source_payload", date.eqNullSafe(known_date)), "unchanged")
         .otherwise("updated")
         .alias("change")
     )
 
 
 def _stored_versions(bronze: DataFrame, ids: DataFrame) -> DataFrame:
-    return latest_snapshot(study_lookup(bronze, ids)).select("nct_id", "record_id", update_date(), _fingerprint())
+    return latest_snapshot(study_lookup(bronze, ids)).select("nct_id", "record_id", update_date(), "source_payload")
 
 
 def incremental_changes(feed: DataFrame, bronze: DataFrame) -> DataFrame:
     """Tag each keyed delivery against the current Bronze row of its study, never against other deliveries."""
-    delivered = keyed_deliveries(feed).select("delivery_id", "nct_id", update_date(), _fingerprint())
-    delivered = materialize(delivered.distinct())
+    delivered = keyed_deliveries(feed.select("delivery_id", "study").distinct())
+    delivered = materialize(delivered.select("delivery_id", "nct_id", update_date(), "source_payload"))
     stored = _stored_versions(bronze, delivered).select("nct_id", F.struct("*").alias("stored"))
     return lookup_join(delivered, stored, ["nct_id"], "left").select(
         "delivery_id", "nct_id", _change("stored"), "update_date", F.col("stored.record_id").alias("stored_record_id")
@@ -54,11 +50,12 @@ def successive_changes(candidates: DataFrame, bronze: DataFrame) -> DataFrame:
     candidates of earlier runs: those that were skipped are either older than it or equal to it. So all runs
     are decided in one pass, by a window that holds at most one row per run.
     """
-    offered = candidates.select("nct_id", "ingestion_run_id", "delivery_id", update_date(), _fingerprint())
+    offered = candidates.select("nct_id", "ingestion_run_id", "delivery_id", update_date(), "source_payload")
     versions = offered.unionByName(_stored_versions(bronze, candidates).drop("record_id"), allowMissingColumns=True)
     earlier = Window.partitionBy("nct_id").orderBy("ingestion_run_id").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.max(F.struct("update_date", "ingestion_run_id", "source_payload")).over(earlier)
     return (
-        versions.withColumn("known", F.max(F.struct("update_date", "ingestion_run_id", "fingerprint")).over(earlier))
+        versions.withColumn("known", known)
         .where(F.col("delivery_id").isNotNull())
         .select("nct_id", "ingestion_run_id", "delivery_id", _change("known"))
     )
@@ -66,9 +63,9 @@ def successive_changes(candidates: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def run_churn(bronze: DataFrame) -> DataFrame:
     """Per stored run, how its rows compared with the best earlier row of their study."""
-    versions = bronze.select("nct_id", "record_id", "ingestion_run_id", "source_updated_at", _fingerprint())
+    versions = bronze.select("nct_id", "record_id", "ingestion_run_id", "source_updated_at", "source_payload")
     compared = OrderedGroups(bronze, ["nct_id"], "record_id").look_back(
-        versions, known=Greatest(version_rank("record_id", "fingerprint"))
+        versions, known=Greatest(version_rank("record_id", "source_payload"))
     )
     return (
         compared.select("*", update_date())

@@ -7,7 +7,7 @@ Whatever must see every row of a study goes through `OrderedGroups`, which split
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studylake.functions.json_tree import fingerprint, member_changes
+from studylake.functions.json_tree import equal_as_json, member_changes
 from studylake.functions.study import update_date, version_rank, with_cleaned_members
 from studylake.functions.text import text_set
 from studylake.functions.trials import has_status, is_active, is_lymphoma
@@ -25,9 +25,9 @@ def version_history(bronze: DataFrame) -> DataFrame:
     A version begins wherever a payload is not equal as JSON to the one loaded before it.
     """
     studies = OrderedGroups(bronze, ["nct_id"], "record_id")
-    rows = bronze.select("nct_id", "record_id", "extracted_at", fingerprint("source_payload").alias("fingerprint"))
-    rows = studies.look_back(rows, earlier=Previous("fingerprint"))
-    begins = (~F.col("fingerprint").eqNullSafe(F.col("earlier"))).cast("int").alias("begins")
+    rows = bronze.select("nct_id", "record_id", "extracted_at", "source_payload")
+    rows = studies.look_back(rows, earlier=Previous("source_payload"))
+    begins = (~equal_as_json("source_payload", "earlier")).cast("int").alias("begins")
     rows = studies.look_back(rows.select("nct_id", "record_id", "extracted_at", begins), begun=Total("begins"))
 
     # A row that begins a version is counted under that one and also closes the version before it.

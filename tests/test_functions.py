@@ -2,12 +2,13 @@
 
 import json
 from datetime import date
+from itertools import chain, product
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studylake.functions import trials
-from studylake.functions.json_tree import count_typed_paths, fingerprint, member_changes
+from studylake.functions.json_tree import count_typed_paths, equal_as_json, member_changes
 from studylake.functions.parsing import DOCUMENT, with_document, with_struct
 from studylake.functions.study import with_cleaned_members, with_members
 from studylake.functions.text import clean, clean_code, fold, is_bad_date, read_date, text_set
@@ -91,7 +92,7 @@ def test_a_mistyped_member_costs_none_of_its_neighbours(spark):
 
 
 def test_a_module_comes_whole_only_if_it_is_an_object(spark):
-    designs = [({"unknown": [1]}, '{"unknown":[1]}'), ({}, "{}"), ("{}", None), ([], None), (None, None)]
+    designs = [({"unknown": [1]}, '{"unknown": [1]}'), ({}, "{}"), ("{}", None), ([], None), (None, None)]
     assert_reads(spark, "design", {json.dumps(study(design=value)): read for value, read in designs})
 
 
@@ -117,7 +118,7 @@ def test_modalities(spark):
     assert_maps(spark, trials.mentioned_modalities("text"), mentions)
 
 
-def test_fingerprints_agree_exactly_for_texts_that_are_equal_as_json(spark):
+def test_equality_as_json(spark):
     equal_groups = [
         ['{"a":100,"b":"é"}', '{ "b": "\\u00e9", "a": 1e2 }', '{"a":0,"b":"é","a":100.00}'],
         ["0.0000001", "1e-7", "10.0E-8"],
@@ -126,9 +127,9 @@ def test_fingerprints_agree_exactly_for_texts_that_are_equal_as_json(spark):
         *[[text] for text in ("0.1", "0.10000000000000000001", "-0.1", "1", "true", '"1"', "[1,2]", "[2,1]")],
         *[[text] for text in ("{}", '{"a":null}', "null", "{", "{ ", "NaN", "")],
     ]
-    texts = spark.createDataFrame([(text,) for group in equal_groups for text in group], "text string")
-    found = texts.groupBy(fingerprint("text")).agg(F.sort_array(F.collect_list("text")))
-    assert sorted(row[1] for row in found.collect()) == sorted(map(sorted, equal_groups))
+    pairs = spark.createDataFrame(product([*chain(*equal_groups), None], repeat=2), "one string, other string")
+    expected = [pair for group in equal_groups for pair in product(group, repeat=2)]
+    assert_rows(pairs.where(equal_as_json("one", "other")), expected)
 
 
 def test_member_changes_enter_objects_and_compare_the_rest_whole(spark):
