@@ -3,7 +3,7 @@
 import hashlib
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.operators.ordered import text_then_number, with_serial
@@ -44,7 +44,7 @@ class IncrementalLoad:
         report = {}
         is_pending = F.col("ingestion_run_id").isin(*found)
         with scratch_scope(self.bronze.spark):
-            candidates = self._candidates(feed, is_pending)
+            candidates = self._candidates(feed.where(is_pending), min(found), max(found))
             changes = successive_changes(candidates, self.bronze.read())
             changes = materialize(changes.where(F.col("change").isin("new", "updated")))
             rows = candidates.join(materialize(self._numbered(changes)), "delivery_id")
@@ -65,10 +65,10 @@ class IncrementalLoad:
             return self._journal.read()
         return self.bronze.spark.createDataFrame([], _JOURNAL_SCHEMA)
 
-    def _candidates(self, feed: DataFrame, in_runs: Column) -> DataFrame:
-        """The first keyed delivery of each study in each chosen run, unless Bronze holds that pair."""
-        firsts = loading.dedup_first(loading.keyed_deliveries(feed.where(in_runs)), ["delivery_id"])
-        return materialize(loading.conflict_skip(firsts, self.bronze.read().where(in_runs)))
+    def _candidates(self, feed: DataFrame, first_run: str, last_run: str) -> DataFrame:
+        """The first keyed delivery of each study in each run, unless Bronze holds that pair."""
+        firsts = loading.dedup_first(loading.keyed_deliveries(feed), ["delivery_id"])
+        return materialize(loading.conflict_skip(firsts, self.bronze.read_runs(first_run, last_run)))
 
     def _numbered(self, changes: DataFrame) -> DataFrame:
         """Record ids that rise from run to run, so that a later run wins a tie on the update date."""

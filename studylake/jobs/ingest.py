@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.functions.study import is_keyed
-from studylake.operators.joins import never_broadcast
-from studylake.operators.ordered import with_serial
+from studylake.operators.joins import lookup_join, never_broadcast
 from studylake.plans import loading
 from studylake.plans.pages import INPUT_ORDER, study_explode
 from studylake.plans.validation import with_type_violations
@@ -23,6 +22,8 @@ from studylake.sources.published import PublishedTable, publish
 
 log = logging.getLogger(__name__)
 
+Sink = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -51,46 +52,77 @@ class LoadReport:
 
 
 def bronze_append(
-    pages: DataFrame, bronze: BronzeTable, set_aside: Callable[[DataFrame], None] | None = None
+    pages: DataFrame, bronze: BronzeTable, set_aside: Sink | None = None, log_outcomes: Sink | None = None
 ) -> LoadReport:
     """Append the studies of `pages`, which `run_stamp` has given their run, to Bronze, all or nothing.
 
     Keyless and repeated studies and those stored under that run are skipped, so a replay adds nothing. The
-    rejected pages, if any, go to `set_aside`. Bodies are parsed once; which studies to keep and their ids
-    are then worked out on the keys alone, and the payloads meet the result in one join.
+    rejected pages, if any, go to `set_aside`, and once the load is in, the outcome of every study goes to
+    `log_outcomes`. Bodies are split once; which studies to keep and their ids are then worked out on the keys
+    alone, and the payloads meet the result in one join.
     """
     rejection = F.when(~F.col("is_good"), F.struct(*pages.columns, "outcome")).alias("rejected")
     studies = study_explode(pages, ["ingestion_run_id", "extracted_at", rejection], keep_empty=True)
     with scratch_scope(bronze.spark):
         rows = materialize(loading.bronze_rows(studies), bronze.spark)
-        counts = rows.agg(F.count("position"), F.count_if(is_keyed()), F.count("rejected.outcome"))
-        found, keyed, rejected = counts.first()
+        counts = [F.count("position"), F.count_if(is_keyed()), F.count("rejected.outcome")]
+        runs = [F.coalesce(end("ingestion_run_id"), F.lit("")) for end in (F.min, F.max)]
+        found, keyed, rejected, first_run, last_run = rows.agg(*counts, *runs).first()
         if rejected and set_aside:
             set_aside(rows.where(F.col("rejected").isNotNull()).select("rejected.*"))
-        inserted = _append_new(rows, bronze) if keyed else 0
+        keys = rows.dropna(subset="position").select(*INPUT_ORDER, *BRONZE_KEY)
+        stored_before = bronze.read_runs(first_run, last_run)
+        inserted = _append_new(rows, keys, stored_before, bronze) if keyed else 0
+        if log_outcomes:
+            log_outcomes(loading.load_outcomes(keys, stored_before, INPUT_ORDER))
     report = LoadReport(found, inserted, found - keyed, rejected)
     log.info("Load into %s: %s", bronze.name, report)
     return report
 
 
-def _append_new(rows: DataFrame, bronze: BronzeTable) -> int:
-    """Number and append the first keyed row of each study and run that Bronze does not hold."""
-    keys, _ = loading.key_filter(rows.select(*BRONZE_KEY, *INPUT_ORDER))
-    new = loading.conflict_skip(loading.dedup_first(keys), loading.within_runs_of(bronze.read(), rows))
-    ids = loading.record_ids(new.select(*INPUT_ORDER), loading.page_sizes(rows), bronze.last_record_id())
+def _append_new(rows: DataFrame, keys: DataFrame, stored: DataFrame, bronze: BronzeTable) -> int:
+    """Number and append the first keyed row of each study and run that is not `stored`."""
+    new = loading.conflict_skip(loading.dedup_first(keys.where(is_keyed())), stored)
+    ids = loading.record_ids(new.select(*INPUT_ORDER), loading.page_sizes(keys), bronze.last_record_id())
     return bronze.append(rows.join(materialize(ids), INPUT_ORDER), check=False)
 
 
 def load_files(
-    spark: SparkSession, input_path: str, table: str, path: str, run_time: datetime | None = None
+    spark: SparkSession,
+    input_path: str,
+    table: str,
+    path: str,
+    run_time: datetime | None = None,
+    *,
+    run_id: str | None = None,
+    log_outcomes: bool = False,
 ) -> LoadReport:
     """Load the response files in `input_path` as one run into the Bronze `table`, created in `path` if absent.
 
-    HTTP errors and malformed files are listed, with their names, in `<path>/rejected_pages`.
+    An earlier run is continued by giving its `run_id`. HTTP errors and malformed or empty files are listed, with
+    their names, in `<path>/rejected_pages`, and with `log_outcomes` every study is listed in `<path>/outcomes`.
+    """
+    pages = loading.run_stamp(page_scan(spark, input_path), run_id, run_time)
+    rejected, outcomes = (PublishedTable(spark, f"{path}/{name}").append for name in ("rejected_pages", "outcomes"))
+    return bronze_append(pages, bronze_create(spark, table, path), rejected, outcomes if log_outcomes else None)
+
+
+def import_history(history: DataFrame, bronze: BronzeTable, set_aside: Sink) -> int:
+    """Add existing Bronze rows under the table's rules, and return how many went to `set_aside` instead.
+
+    Those are the rows that repeat the study and run of one with a smaller record id.
     """
-    pages = loading.run_stamp(page_scan(spark, input_path), extracted_at=run_time)
-    bronze = bronze_create(spark, table, path)
-    return bronze_append(pages, bronze, PublishedTable(spark, f"{path}/rejected_pages").append)
+    with scratch_scope(bronze.spark):
+        pairs = history.groupBy(*BRONZE_KEY).agg(F.min("record_id").alias("first_id"), F.count("*").alias("n"))
+        repeated = materialize(pairs.where("n > 1").drop("n"))
+        marked = lookup_join(history, repeated, BRONZE_KEY, "left")
+        is_repeat = (F.col("record_id") > F.col("first_id")).eqNullSafe(True)
+        repeats = materialize(marked.where(is_repeat).select(*history.columns))
+        if n_repeats := repeats.count():
+            set_aside(repeats)
+            log.warning("%d rows repeat a study within a run and were set aside", n_repeats)
+        bronze.append(marked.where(~is_repeat))
+    return n_repeats
 
 
 def pages_as_feed(pages: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -101,17 +133,19 @@ def pages_as_feed(pages: DataFrame, run_time: datetime | None = None) -> DataFra
 
 
 def bronze_jdbc_sink(feed: DataFrame, database: Database, extracted_at: datetime | None = None) -> LoadReport:
-    """Insert the first keyed delivery of each study and run that the database does not hold, all or nothing."""
+    """Insert the first keyed delivery of each study and run that the database does not hold, all or nothing.
+
+    The database assigns the record ids, and the load time unless `extracted_at` is given.
+    """
     spark = feed.sparkSession
     database.create_table(spark)
     with scratch_scope(spark):
         deliveries = _delivery_keys(feed)
         found, keyed = deliveries.agg(F.count("*"), F.count_if(is_keyed())).first()
-        firsts = loading.dedup_first(deliveries.where(is_keyed()), ["delivery_id"])
-        new = materialize(loading.conflict_skip(firsts, loading.within_runs_of(database.read(spark), deliveries)))
-        numbered = with_serial(new, "delivery_id", "record_id", after=database.last_record_id(spark))
-        load_time = F.lit(loading.in_utc(extracted_at))
-        inserted = database.insert(_with_payloads(numbered, feed).withColumn("extracted_at", load_time))
+        rows = _with_payloads(loading.dedup_first(deliveries.where(is_keyed()), ["delivery_id"]), feed)
+        if extracted_at:
+            rows = rows.withColumn("extracted_at", F.lit(loading.in_utc(extracted_at)))
+        inserted = database.insert(rows)
     report = LoadReport(found, inserted, found - keyed)
     log.info("Load into the database table %s: %s", database.table, report)
     return report

@@ -4,6 +4,7 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from studylake.errors import ConstraintError
 from studylake.jobs.gold import build_dashboard
@@ -11,7 +12,7 @@ from studylake.jobs.ingest import bronze_append
 from studylake.jobs.silver import SilverLayer
 from studylake.plans.gold import overview
 from studylake.plans.loading import RUN_ID_FORMAT, in_utc, run_stamp
-from studylake.plans.quality import quality_report
+from studylake.plans.quality import bronze_checks, silver_checks
 from studylake.sources.bronze import BronzeTable
 from studylake.sources.published import PublishedTable, publish
 
@@ -33,8 +34,8 @@ def refresh(
     """Load `pages` as one run, bring Silver up to date, test both, and publish and return the Gold overview.
 
     With `dashboard`, the tables of all standing questions are published too. With `rebuild`, Silver is derived
-    from all of Bronze instead of from the new rows. Every stage is all or nothing and the load skips what its
-    run has stored, so after a stop the job is simply run again with the same arguments.
+    from all of Bronze, and all of it is tested, instead of just the new rows. Every stage is all or nothing and the
+    load skips what its run has stored, so after a stop the job is simply run again with the same arguments.
     """
     run_time = in_utc(run_time)
     run_id = run_time.strftime(RUN_ID_FORMAT)
@@ -45,15 +46,31 @@ def refresh(
     silver.update(bronze.read(), rebuild)
     studies = silver.studies()
 
-    _test(bronze.read(), studies, f"{folder}/quality/report")
+    totals = _bronze_totals(bronze, PublishedTable(bronze.spark, f"{folder}/quality/bronze_totals"), rebuild)
+    _test(totals.union(silver_checks(studies)), f"{folder}/quality/report")
     if dashboard:
         build_dashboard(studies, f"{folder}/gold", run_time.date())
     return publish(overview(studies, run_id), f"{folder}/gold/overview")
 
 
-def _test(bronze: DataFrame, silver: DataFrame, folder: str) -> None:
+def _bronze_totals(bronze: BronzeTable, totals: PublishedTable, rebuild: bool) -> DataFrame:
+    """The results of the tests of all of Bronze, kept in `totals` so that each row is tested only once."""
+    last_id = bronze.last_record_id()
+    if rebuild or not totals.exists():
+        totals.replace(bronze_checks(bronze.read()).withColumn("last_record_id", F.lit(last_id).cast("bigint")))
+    elif (last_tested := totals.read().first().last_record_id) < last_id:
+        added = bronze.read_after(last_tested)
+        runs = added.agg(F.min("ingestion_run_id"), F.max("ingestion_run_id")).first()
+        results = bronze_checks(added, bronze.read_runs(*runs).where(F.col("record_id") <= last_tested))
+        summed = results.union(totals.read().drop("last_record_id")).groupBy("check_name")
+        sums = [F.sum(name).alias(name) for name in ("n_checked", "n_failed")]
+        totals.replace(summed.agg(*sums, F.lit(last_id).cast("bigint").alias("last_record_id")))
+    return totals.read().drop("last_record_id")
+
+
+def _test(report: DataFrame, folder: str) -> None:
     """Publish the test results, one row per check. Only a Silver that would miscount studies stops the job."""
-    results = publish(quality_report(bronze, silver), folder).collect()
+    results = publish(report, folder).collect()
     failures = {result.check_name: result.n_failed for result in results if result.n_failed}
     log.info("Rows that failed a quality test: %s", failures)
     if _GATE in failures:

@@ -90,16 +90,16 @@ def record_ids(rows: DataFrame, sizes: DataFrame, start: int) -> DataFrame:
     return lookup_join(rows, offsets, ["page_id"], "left").withColumn("record_id", record_id).drop("offset")
 
 
-def load_outcomes(deliveries: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Add the `outcome` of a load to the `bronze_rows` of distinct deliveries.
+def load_outcomes(deliveries: DataFrame, bronze: DataFrame, order: Sequence[str] = ("delivery_id",)) -> DataFrame:
+    """Add the `outcome` of a load to the `bronze_rows` of deliveries or fetched studies, which are unique in `order`.
 
     It is the first that applies of missing_key, already_stored, repeated and inserted.
     """
     keyed, keyless = key_filter(deliveries)
-    firsts = keyed.groupBy(*BRONZE_KEY).agg(F.min("delivery_id").alias("inserted_id"))
+    firsts = keyed.groupBy(*BRONZE_KEY).agg(F.min(F.struct(*order)).alias("inserted"))
     outcome = (
-        F.when(F.col("inserted_id").isNull(), "already_stored")
-        .when(F.col("inserted_id") == F.col("delivery_id"), "inserted")
+        F.when(F.col("inserted").isNull(), "already_stored")
+        .when(F.col("inserted") == F.struct(*order), "inserted")
         .otherwise("repeated")
     )
     decided = lookup_join(keyed, conflict_skip(firsts, bronze), BRONZE_KEY, "left")

@@ -34,15 +34,32 @@ def _never(failure: Column) -> tuple[Column, Column]:
 
 def quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The rows checked and failed by each test of Bronze's constraints and Silver's content."""
+    return bronze_checks(bronze).union(silver_checks(silver))
+
+
+def bronze_checks(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The tests of Bronze's constraints on `rows`.
+
+    Give the `earlier` rows of the same runs, which have lower record ids, and the result can be added to theirs.
+    """
     filled = {f"{name}_not_null": _never(F.col(name).isNull()) for name in BRONZE_REQUIRED}
-    unique = {"record_id_unique": _unique("record_id"), "study_run_unique": _unique(*BRONZE_KEY)}
+    keys = rows.withColumn("new_id", F.col("nct_id"))
+    if earlier is not None:
+        stored = earlier.select(*BRONZE_KEY).distinct().withColumn("is_stored", F.lit(True))
+        keys = rows.join(stored, BRONZE_KEY, "left").withColumn("new_id", F.expr("if(is_stored, NULL, nct_id)"))
+    unique = {"record_id_unique": _unique("record_id"), "study_run_unique": _unique("new_id", "ingestion_run_id")}
+    return _results(rows, filled).union(_results(keys, unique))
+
+
+def silver_checks(silver: DataFrame) -> DataFrame:
+    """The tests of Silver's content."""
     content = {
         "silver_id_unique": _unique("nct_id"),
         "status_present": _never(F.col("overall_status").isNull()),
         "dates_parseable": _never(F.col("n_bad_dates") > 0),
         "completion_not_before_start": _never(trials.span_days() < 0),
     }
-    return _results(bronze, filled).union(_results(bronze, unique)).union(_results(silver, content))
+    return _results(silver, content)
 
 
 def quality_violations(silver: DataFrame, as_of: date) -> DataFrame:
@@ -77,7 +94,8 @@ def id_variants(bronze: DataFrame) -> DataFrame:
 
     Each comes with its `n_rows` and the `usual_id` of its group: the spelling with the most rows, then the least.
     """
-    ids = bronze.groupBy("nct_id").agg(F.count("*").alias("n_rows")).withColumn("folded", fold("nct_id"))
+    ids = bronze.groupBy("nct_id").agg(F.count("*").alias("n_rows"))
+    ids = ids.withColumn("folded", F.coalesce(fold("nct_id"), F.lit("")))
     groups = ids.groupBy("folded").agg(
         F.min_by("nct_id", F.struct(-F.col("n_rows"), "nct_id")).alias("usual_id"), F.count("*").alias("n_spellings")
     )

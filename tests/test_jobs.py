@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from studylake.jobs.refresh import refresh
 from studylake.jobs.silver import SilverLayer
 from studylake.plans.gold import flatten_star
 from studylake.plans.loading import run_stamp
+from studylake.plans.quality import bronze_checks, quality_report
 from studylake.plans.silver import current_studies, silver_studies
 from studylake.queries import inputs
 from studylake.schema import BRONZE_SCHEMA, FEED_SCHEMA, PAGE_SCHEMA
@@ -72,8 +74,27 @@ def test_the_database_keeps_near_ids_apart_takes_long_payloads_and_skips_a_redel
     assert ingest.bronze_jdbc_sink(feed.where("delivery_id = 0"), database).inserted == 1
     assert ingest.bronze_jdbc_sink(feed, database) == ingest.LoadReport(found=5, inserted=2, missing_key=1)
     assert ingest.bronze_jdbc_sink(feed, database).inserted == 0
-    stored = database.read(spark).select("record_id", "nct_id", "source_payload")
-    assert_rows(stored, [(number + 1, ids[number], rows[number][-1]) for number in range(3)])
+    stored = database.read(spark)
+    assert_rows(stored[["nct_id", "source_payload"]], [(ids[number], rows[number][-1]) for number in range(3)])
+    assert_rows(stored[["record_id"]], [(1,), (2,), (3,)])
+
+
+def test_repeated_staging_rows_and_another_writer_cost_no_study(spark, monkeypatch):
+    database = Database(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", max_connections=2)
+    database.create_table(spark)
+    database.import_history(spark.createDataFrame([bronze_row(7, "r1", nct_id="A")], BRONZE_SCHEMA))
+    execute = Database._execute
+    rival = f"INSERT INTO {database.table} (nct_id, source_payload, ingestion_run_id) VALUES ('B', '0', 'r1')"
+
+    def after_the_rival(self, session, *statements: str) -> int:
+        if statements[-1].startswith("INSERT"):
+            execute(self, session, rival)
+        return execute(self, session, *statements)
+
+    monkeypatch.setattr(Database, "_execute", after_the_rival)
+    rows = spark.createDataFrame([bronze_row(0, "r1", nct_id=nct_id) for nct_id in "ABCC"], BRONZE_SCHEMA)
+    assert database.insert(rows.drop("record_id", "extracted_at")) == 1
+    assert_rows(database.read(spark)[["record_id", "nct_id"]], [(7, "A"), (8, "B"), (9, "C")])
 
 
 def test_the_database_is_read_in_even_parts_despite_gaps_in_its_ids(spark):
@@ -82,7 +103,7 @@ def test_the_database_is_read_in_even_parts_despite_gaps_in_its_ids(spark):
     ids = [-5, *range(10**12, 10**12 + 39)]
     database.insert(spark.createDataFrame([bronze_row(each, "r1", nct_id=str(each)) for each in ids], BRONZE_SCHEMA))
     parts = database.read(spark).groupBy(F.spark_partition_id()).count().collect()
-    assert sorted(part["count"] for part in parts) == [9, 10, 10, 11]
+    assert sorted(part["count"] for part in parts) == [10] * 4
 
 
 @pytest.mark.parametrize("step", ["rename", "touch"], ids=["before a commit", "between a commit and its marker"])
@@ -152,6 +173,27 @@ def test_a_refresh_that_stopped_after_the_load_is_simply_run_again(spark, bronze
     assert_rows(rejected.select("page_id", "outcome"), [(2, "http_error")])
 
 
+def test_a_second_refresh_tests_only_the_new_rows_and_reports_on_all(spark, bronze, tmp_path, monkeypatch):
+    refresh(spark.createDataFrame(PAGES[:1], PAGE_SCHEMA), bronze, str(tmp_path), START)
+    old_files = set(bronze.read().inputFiles())
+    bronze.append(bronze.read().withColumn("record_id", F.col("record_id") + 10), check=False)
+    checks = Mock(wraps=bronze_checks)
+    monkeypatch.setattr("studylake.jobs.refresh.bronze_checks", checks)
+    refresh(spark.createDataFrame(PAGES, PAGE_SCHEMA), bronze, str(tmp_path), START + timedelta(days=1))
+    assert old_files.isdisjoint(checks.call_args.args[0].inputFiles())
+    whole = quality_report(bronze.read(), current_studies(bronze.read())).collect()
+    assert_rows(read_published(spark, f"{tmp_path}/quality/report"), whole)
+    assert ("study_run_unique", 8, 2) in whole
+
+
+def test_history_that_repeats_a_study_in_a_run_is_set_aside_whole(spark, bronze, tmp_path):
+    rows = [bronze_row(number, run, nct_id="A", brief_title=str(number)) for number, run in enumerate("rrsr")]
+    repeats = PublishedTable(spark, str(tmp_path))
+    assert ingest.import_history(spark.createDataFrame(rows, BRONZE_SCHEMA), bronze, repeats.replace) == 2
+    assert_rows(bronze.read(), rows[::2])
+    assert_rows(repeats.read(), rows[1::2])
+
+
 def test_gold_is_not_published_from_silver_with_repeated_ids(spark, bronze, tmp_path, monkeypatch):
     bronze.append(spark.createDataFrame([bronze_row(1, "r0", nct_id="A")], BRONZE_SCHEMA))
     monkeypatch.setattr("studylake.plans.silver.current_studies", silver_studies)
