@@ -7,6 +7,9 @@ rename is needed, so object stores work too. Nothing is deleted; see `PublishedT
     silver/studies/00000001-full/      superseded
     silver/studies/00000002-full/      the table as last rebuilt
     silver/studies/00000003-upsert/    rows that replace those with the same keys above
+
+When a table has many writes, the newest are merged into one, such as `00000019-upsert-from3`. An older write takes
+part only if it is not much larger than the newer ones together, so small changes never rewrite a large table.
 """
 
 import re
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 
 from studylake.sources.folders import Folder
 
-_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|upsert)(?:-batch(?P<batch>\d+))?")
-_UPSERTS_BEFORE_REWRITE = 16
+_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|upsert)(-from(?P<first>\d+))?(-batch(?P<batch>\d+))?")
+_WRITES_BEFORE_MERGE = 16
+_MERGED_SIZE_RATIO = 2
 
 
 class _Write(NamedTuple):
@@ -28,6 +32,8 @@ class _Write(NamedTuple):
     number: int
     kind: str
     batch_id: int | None
+    # The oldest write that this one replaces, or its own number.
+    first: int
 
 
 class PublishedTable:
@@ -60,9 +66,7 @@ class PublishedTable:
         live = self._live_writes()
         if not live:
             raise FileNotFoundError(f"No table has been published in {self.folder.path}")
-        if any(write.kind == "upsert" for write in live[1:]):
-            return self._apply_upserts(self._load(live[:1]), live[1:])
-        return self._load(live)
+        return self._combine(live)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -75,20 +79,33 @@ class PublishedTable:
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Put `rows` in place of all stored rows with the same keys. Only the change is written."""
         self._require_keys()
-        live = self._live_writes()
-        if len(live) > _UPSERTS_BEFORE_REWRITE:
-            self._save(self.read(), "full", live[-1].batch_id)
         self._write(rows, "upsert", batch_id)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for the owner's retention policy to remove."""
         live = self._live_writes()
-        return [write.path for write in self._writes() if live and write.number < live[0].number]
+        return [write.path for write in self._writes() if live and write.number < live[-1].number and write not in live]
 
     def _require_keys(self) -> None:
         if not self.keys:
             raise ValueError(f"The table in {self.folder.path} takes upserts, so its keys must be given.")
 
+    def _combine(self, writes: list[_Write]) -> DataFrame:
+        if any(write.kind == "upsert" for write in writes[1:]):
+            return self._apply_upserts(self._load(writes[:1]), writes[1:])
+        return self._load(writes)
+
+    def _merge_newest(self, kind: str) -> None:
+        live = self._live_writes()
+        if len(live) <= _WRITES_BEFORE_MERGE:
+            return
+        sizes = [Folder(self.spark, write.path).size() for write in live]
+        start = len(live) - 2
+        while start and sizes[start - 1] <= _MERGED_SIZE_RATIO * sum(sizes[start:]):
+            start -= 1
+        merged_kind = f"{kind}-from{live[start].first}" if start else "full"
+        self._save(self._combine(live[start:]), merged_kind, live[-1].batch_id)
+
     def _apply_upserts(self, first: DataFrame, upserts: list[_Write]) -> DataFrame:
         """Only the upserts are ranked. The large first write is just filtered by their keys."""
         self._require_keys()
@@ -105,6 +122,8 @@ class PublishedTable:
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         if batch_id is None or not self._has_batch(batch_id):
+            if kind != "full":
+                self._merge_newest(kind)
             self._save(rows, kind, batch_id)
 
     def _save(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
@@ -124,21 +143,24 @@ class PublishedTable:
         writes = []
         for name in self.folder.names():
             if parts := _WRITE_NAME.fullmatch(name):
-                batch_id = int(parts["batch"]) if parts["batch"] else None
-                writes.append(_Write(f"{self.folder.path}/{name}", int(parts["number"]), parts["kind"], batch_id))
+                number, batch_id = int(parts["number"]), int(parts["batch"]) if parts["batch"] else None
+                first = 0 if parts["kind"] == "full" else int(parts["first"] or number)
+                writes.append(_Write(f"{self.folder.path}/{name}", number, parts["kind"], batch_id, first))
         return writes
 
     def _finished_writes(self) -> Iterator[_Write]:
         """Newest first, and checked only as far as they are asked for."""
-        return (write for write in reversed(self._writes()) if Folder(self.spark, f"{write.path}/_SUCCESS").exists())
+        return (write for write in reversed(self._writes()) if self._is_finished(write))
+
+    def _is_finished(self, write: _Write) -> bool:
+        return Folder(self.spark, f"{write.path}/_SUCCESS").exists()
 
     def _live_writes(self) -> list[_Write]:
-        """The finished writes from the last full one on, oldest first."""
+        """The finished writes that no later one replaces, oldest first. Replaced ones are not looked at."""
         live = []
-        for write in self._finished_writes():
-            live.append(write)
-            if write.kind == "full":
-                break
+        for write in reversed(self._writes()):
+            if (not live or write.number < live[-1].first) and self._is_finished(write):
+                live.append(write)
         return live[::-1]
 
 

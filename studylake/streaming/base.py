@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from studylake.scratch import scratch_scope
+from studylake.scratch import is_local, scratch_scope
 from studylake.session import session_settings, unless_set
 from studylake.sources.published import PublishedTable
 
@@ -78,7 +78,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    # State partitions are never merged or split, so one per core beats Spark's fixed 200 where the cores are known.
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+    # The number of state partitions is fixed for good. Only a local session knows its cores when it starts.
+    if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings

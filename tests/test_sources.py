@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studylake.errors import ConstraintError, MissingSettingError, SettingError
-from studylake.plans.pages import page_counts, study_explode, study_members
+from studylake.plans.pages import check_pages, page_counts, study_explode, study_members
 from studylake.plans.silver import study_lookup
 from studylake.schema import BRONZE_SCHEMA, PAGE_SCHEMA
 from studylake.scratch import materialize, scratch_scope, shared_folder
@@ -28,14 +28,26 @@ def test_single_files_follow_bundles_in_the_order_of_their_names(spark, tmp_path
     (tmp_path / "p9.json").write_text('{"studies": 1, "studies": [{}, null]}')
     (tmp_path / "p11.json").write_text('{"studies": []} trailing')
     (tmp_path / "p12.json").write_bytes(b'{"studies": ["\xff"]}')
-    (tmp_path / "notes.txt").write_text("not a response")
     expected = [(5, "ok", 1), (6, "ok", 2), (7, "ok", 3), (8, "malformed", None), (9, "malformed", None)]
     assert_rows(page_counts(page_scan(spark, str(tmp_path))), expected)
     assert_rows(page_counts(page_scan(spark, str(tmp_path / "p10.json"))), [(1, "ok", 3)])
 
 
+def test_every_landed_file_is_read_or_reported_by_name(spark, tmp_path):
+    folder = tmp_path / "é, 100%"
+    save_pages(spark.createDataFrame([page(1)], PAGE_SCHEMA), str(folder))
+    (folder / "_old").mkdir()
+    expected = dict.fromkeys(["b.json", "_d.json", "_old/e.json"], "malformed") | {"part-1.json": "ok", "r.txt": "ok"}
+    for name in expected:
+        (folder / name).write_text("" if name == "b.json" else page(0, {})[-1])
+    found = check_pages(page_scan(spark, str(folder))).where("page_id > 1").select("source_file", "outcome")
+    assert_rows(found, [(f"file:{folder}/{name}", outcome) for name, outcome in expected.items()])
+    assert_rows(page_counts(page_scan(spark, str(folder / "r.txt"))), [(1, "ok", 1)])
+
+
 def test_a_broken_bundle_line_is_a_malformed_page(spark, tmp_path):
-    (tmp_path / "part-0.json").write_text('{"page_id": 1, "http_status": 200, "body": "{}"}\n{"page_id": \n')
+    (tmp_path / "bundles").mkdir()
+    (tmp_path / "bundles/part-0.json").write_text('{"page_id": 1, "http_status": 200, "body": "{}"}\n{"page_id": \n')
     assert_rows(page_counts(page_scan(spark, str(tmp_path))), [(1, "empty", 0), (None, "malformed", None)])
 
 
@@ -75,12 +87,12 @@ def test_missing_paths_and_settings_fail_clearly(spark, tmp_path):
 def test_the_archive_is_json_lines_with_text_and_numbers_intact(spark, tmp_path):
     body = '{\r\n\t"page": "Étude 淋巴瘤\\n ,\\"page\\":",\n  "n": 1.10\n}'
     raw_archive(spark.createDataFrame([page(1)], PAGE_SCHEMA), str(tmp_path))
-    raw_archive(spark.createDataFrame([(-2, START, None, 200, body)], PAGE_SCHEMA), str(tmp_path))
+    raw_archive(spark.createDataFrame([(-2, START, None, 206, body)], PAGE_SCHEMA), str(tmp_path))
     text = "".join(part.read_text("utf-8") for part in tmp_path.glob("00000002-full/part-*"))
-    assert json.loads(text) == {"page_id": -2, "page": json.loads(body)}
+    assert json.loads(text) == {"page_id": -2, "http_status": 206, "page": json.loads(body)}
     assert "Étude 淋巴瘤" in text and "1.10" in text
     (row,) = read_archive(spark, str(tmp_path)).collect()
-    assert (row.page_id, json.loads(row.body)) == (-2, json.loads(body))
+    assert (row.page_id, row.http_status, json.loads(row.body)) == (-2, 206, json.loads(body))
 
 
 def test_a_failed_write_leaves_the_published_table_as_it_was(spark, tmp_path):
@@ -92,7 +104,7 @@ def test_a_failed_write_leaves_the_published_table_as_it_was(spark, tmp_path):
 
 
 def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("studylake.sources.published._UPSERTS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr("studylake.sources.published._WRITES_BEFORE_MERGE", 2)
     table = PublishedTable(spark, str(tmp_path), keys=["key"])
     batches = [[("a", 1), ("a", 2), ("b", 3), (None, 4)], [("a", 5), ("a", 6)], [(None, 7), ("a", 8)], [("c", 9)]]
     for batch_id, rows in enumerate(batches):
@@ -104,6 +116,19 @@ def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_time(spark, tmp_pat
         read_published(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("kind", ["append", "upsert"])
+def test_small_writes_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr("studylake.sources.published._WRITES_BEFORE_MERGE", 3)
+    table = PublishedTable(spark, str(tmp_path), keys=["id"])
+    table.replace(spark.range(50_000).withColumn("batch", F.lit(-1)))
+    for batch_id in [*range(9), 8]:
+        getattr(table, kind)(spark.createDataFrame([(batch_id % 4, batch_id)], "id bigint, batch int"), batch_id)
+    assert_rows(table.read().where("batch >= 0"), [(n % 4, n) for n in range(0 if kind == "append" else 5, 9)])
+    live = {Path(name).parent.name for name in table.read().inputFiles()}
+    assert "00000001-full" in live and len(live) <= 4
+    assert len(live) + len(table.superseded()) == len(os.listdir(tmp_path))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     def folder_of(table) -> Path:
         return Path(table.inputFiles()[0].removeprefix("file:")).parent
@@ -155,3 +180,12 @@ def test_a_lookup_by_ids_reaches_the_scan(filled):
     found = study_lookup(filled.read(), ["A", "unknown"])
     assert "PushedFilters: [In(nct_id" in executed_plan(found)
     assert [row.record_id for row in found.collect()] == [7]
+
+
+def test_reading_a_run_lists_only_the_loads_that_can_hold_it(spark, bronze):
+    for record_id, run in enumerate(["r1", "r2", "r3", "odd/run"], start=1):
+        bronze.append(spark.createDataFrame([bronze_row(record_id, run, nct_id="A")], BRONZE_SCHEMA), check=False)
+    found = bronze.read_runs("r2", "r2")
+    assert {Path(name).parent.name.lstrip("load_0") for name in found.inputFiles()} == {"2_r2_r2", "4"}
+    assert_rows(found[["record_id"]], [(2,)])
+    assert_rows(bronze.read_after(2)[["record_id"]], [(3,), (4,)])
