@@ -1,16 +1,16 @@
-"""Algorithms on undirected graphs, as iterated joins.
+"""Algorithms on graphs, as iterated joins.
 
 A graph is a table of `links` with the columns `source` and `target`. No step gathers the neighbours of a
 node, so a hub costs no more than its share of the links, and every iteration is written to shared storage.
 """
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.operators.joins import lookup_join
-from studylake.scratch import materialize
+from studylake.scratch import materialize, scratch_folder
 
 _RANK_STEPS_PER_WRITE = 5
 
@@ -91,16 +91,38 @@ def shortest_paths(origin: DataFrame, links: DataFrame) -> DataFrame:
     """Each `node` reachable from the nodes of `origin`: its `hops`, and the least neighbour one hop nearer (`via`).
 
     `links` must hold both directions. Then a neighbour of one level lies in that level or next to it, so a
-    new level is only checked against the last two instead of against everything seen.
+    new level is only checked against the last two instead of against everything seen. The links are stored once
+    in buckets by source, and a hop reads only the buckets of its frontier: one, along a chain.
     """
-    no_via = F.lit(None).cast("string").alias("via")
-    levels = [materialize(origin.select("node", F.lit(0).alias("hops"), no_via))]
-    while not levels[-1].isEmpty():
-        frontier = levels[-1].select(F.col("node").alias("source"), (F.col("hops") + 1).alias("hops"))
-        steps = lookup_join(links, frontier, ["source"]).selectExpr("target AS node", "hops", "source AS via")
+    spark = links.sparkSession
+    folder = scratch_folder(spark, "paths")
+    bucket = F.pmod(F.xxhash64("source"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))).cast("int")
+    links = links.select("source", "target", bucket.alias("bucket"))
+    links.hint("rebalance", "bucket").write.parquet(f"{folder}/links", partitionBy="bucket")
+    links = spark.read.schema(links.schema).parquet(f"{folder}/links")
+
+    level = origin.select("node", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
+    stored = spark.read.schema(level.schema).option("recursiveFileLookup", True)
+    previous = level.limit(0)
+    for hops in count():
+        level.write.parquet(f"{folder}/levels/{hops}")
+        level = stored.parquet(f"{folder}/levels/{hops}")
+        frontier = level.selectExpr("node AS source", "hops + 1 AS hops")
+        if not (buckets := frontier.agg(F.collect_set(bucket)).first()[0]):
+            return stored.parquet(f"{folder}/levels")
+        steps = lookup_join(links.where(F.col("bucket").isin(buckets)), frontier, ["source"])
         # A node that was seen before enters without hops, which sorts first and so hides every step to it.
-        seen = reduce(DataFrame.union, levels[-2:]).select("node")
-        offers = steps.unionByName(seen, allowMissingColumns=True)
+        seen = previous.union(level).select("node")
+        offers = steps.selectExpr("target AS node", "hops", "source AS via").unionByName(seen, allowMissingColumns=True)
         best = offers.groupBy("node").agg(F.min(F.struct("hops", "via")).alias("path"))
-        levels.append(materialize(best.select("node", "path.*").dropna(subset="hops")))
-    return reduce(DataFrame.union, levels)
+        previous, level = level, best.select("node", "path.*").dropna(subset="hops")
+
+
+def reachable(links: DataFrame) -> DataFrame:
+    """Every `source` and `target` that a chain of directed links connects. Each iteration doubles the chains."""
+    known, n_before = materialize(links.distinct()), None
+    while n_before != (n_before := known.count()):
+        first_half = known.selectExpr("source", "target AS middle")
+        longer = lookup_join(first_half, known.selectExpr("source AS middle", "target"), ["middle"]).drop("middle")
+        known = materialize(known.unionByName(longer).distinct())
+    return known

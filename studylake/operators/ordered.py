@@ -74,7 +74,7 @@ class Previous(Running):
 
 
 class OrderedGroups:
-    """The groups of a table by `keys`, each ordered by a non-null integer or text column that is unique in it.
+    """The groups of a table by `keys`, each ordered by a non-null number or text column that is unique in it.
 
     Creating it finds the large groups of `rows`, reading only the keys and the order. `look_back` then serves
     any table derived from those rows, so the costly columns can be added afterwards.

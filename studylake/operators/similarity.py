@@ -1,32 +1,35 @@
-"""The exact nearest neighbours of sets by Jaccard similarity, without comparing all sets that share a term.
+"""The nearest neighbours of sets by Jaccard similarity, in time linear in the number of sets.
 
 1. A term that only one item has can never be shared, so an item is reduced to its size and its other terms,
    its core. Items that agree in both are interchangeable and are searched once, as a class.
 2. A short core lists every subset large enough to be its overlap with a neighbour. Among the classes that
    list a subset, the smallest are the most similar to all others, so only those few are matched. A true
-   neighbour is always among them for the subset that is its real overlap, and the work stays linear.
+   neighbour is always among them for the subset that is its real overlap, so the result is exact among short cores.
 3. A long core has too many subsets and lists only those without its rarest terms, which finds its near copies.
-   What that may miss is looked up by pairs of rare terms, but only where it could beat what was found.
+   It also meets the classes next to it in a fixed number of orders by MinHash, which finds most of the rest.
 4. Every candidate's similarity is computed from the terms themselves.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylake.operators.joins import lookup_join, never_broadcast
+from studylake.operators.graph import both_ways
+from studylake.operators.joins import lookup_join
+from studylake.operators.ordered import OrderedGroups, Previous
 from studylake.operators.ranking import top_per_key
 from studylake.scratch import materialize
 
-# At a threshold of 0.6, a core of this length lists 794 subsets.
-_SHORT_CORE = 12
-# The classes that agree in these columns have the same best case against any other class.
-_SHELF = ["signature", "other_size", "other_room", "other_is_long"]
+# At a threshold of 0.6, a core of this length lists 130 subsets.
+_SHORT_CORE = 9
+_N_ORDERS = 48
+_HASHES_PER_ORDER = 8
 
 
 def most_similar(items: DataFrame, k: int, threshold: float) -> DataFrame:
     """For each `item` with its distinct `terms`, the `k` most similar others from `threshold` on.
 
-    Returns `item`, `neighbour`, `similarity` and `rank`; equally similar neighbours rank by their id.
+    Returns `item`, `neighbour`, `similarity` and `rank`; equally similar neighbours rank by their id. Similarities
+    are exact, but a neighbour may be missed if one of the two has a long core.
     """
     if not 0.1 < threshold <= 1:
         raise ValueError("The threshold must be above 0.1 and at most 1.")
@@ -43,7 +46,7 @@ def most_similar(items: DataFrame, k: int, threshold: float) -> DataFrame:
     candidates = (
         classes.select("lead", F.col("lead").alias("other"))
         .union(found.select("lead", "other"))
-        .union(_challengers(classes, found.where(F.col("rank") == k), threshold))
+        .union(_adjacent_by_minhash(classes, threshold))
         .distinct()
     )
     # One more than k is kept per class, because an item may find itself among them.
@@ -130,50 +133,24 @@ def _match_subsets(subsets: DataFrame, k: int, threshold: float) -> DataFrame:
     return top_per_key(pairs, ["lead"], k, F.desc("similarity"), "other")
 
 
-def _signatures(classes: DataFrame, threshold: float) -> DataFrame:
-    """Each pair of terms that could be the two rarest that a class shares with a neighbour, if either is long.
+def _adjacent_by_minhash(classes: DataFrame, threshold: float) -> DataFrame:
+    """The classes that follow each other when sorted by their least term hashes, for `_N_ORDERS` hash functions.
 
-    The `room` is the greatest overlap that would then be possible: those two terms and all that follow them.
+    The more similar two sets are, the longer a prefix they tend to share. A class has two neighbours per order,
+    however crowded its prefix is. Cores too short to resemble a long one stay out.
     """
-    least_overlap = F.ceil(threshold * F.greatest("size", F.lit(_SHORT_CORE + 1)) - 1e-9).cast("int")
-    last_second = F.col("length") - least_overlap + 1
-    first, second = F.col("first"), F.col("second")
-    return (
-        classes.where(last_second >= 1)
-        .withColumn("second", F.explode(F.sequence(F.lit(1), last_second)))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), second - 1)))
-        .select(
-            F.xxhash64(F.get("core", first), F.get("core", second)).alias("signature"),
-            "lead",
-            "size",
-            (F.col("length") - second + 1).alias("room"),
-            (F.col("length") > _SHORT_CORE).alias("is_long"),
-        )
-    )
-
 
-def _challengers(classes: DataFrame, last_places: DataFrame, threshold: float) -> DataFrame:
-    """The pairs with a long core whose best case would displace a class's neighbour in `last_places`.
+    def hashed(term: Column) -> Column:
+        return F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64("order", term), 40)), 6, "0")
 
-    A class first meets whole shelves, and opens only the promising ones. Where the best case is a tie, only
-    lesser ids can win. So a crowd of near copies, which all tie, is never paired up.
-    """
-    signed = _signatures(classes, threshold)
-    shelved = signed.withColumnsRenamed(
-        {"lead": "other", "size": "other_size", "room": "other_room", "is_long": "other_is_long"}
-    )
-    to_beat = last_places.selectExpr("lead", "similarity AS last_similarity", "other AS last_other")
-    best_case = _jaccard(F.least("room", "other_room"), "size", "other_size")
-    opened = materialize(
-        lookup_join(signed.join(to_beat, "lead", "left"), never_broadcast(shelved[_SHELF].distinct()), ["signature"])
-        .where(F.col("is_long") | F.col("other_is_long"))
-        .where(best_case >= F.coalesce("last_similarity", F.lit(threshold)))
-        .select("lead", *_SHELF, best_case.eqNullSafe(F.col("last_similarity")).alias("is_tie"), "last_other")
+    least = F.slice(F.sort_array(F.transform("core", hashed)), 1, _HASHES_PER_ORDER)
+    placed = materialize(
+        classes.where(F.col("length") / (_SHORT_CORE + 1) >= threshold)
+        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(_N_ORDERS))))
+        .select("order", "lead", F.concat_ws("", least, F.lit(" "), "lead").alias("place"))
     )
-    wanted = opened.groupBy(*_SHELF, "is_tie").agg(F.max("last_other").alias("limit"))
-    offered = lookup_join(never_broadcast(shelved), wanted, _SHELF)
-    offered = offered.where(~F.col("is_tie") | (F.col("other") < F.col("limit")))
-    return opened.join(offered, [*_SHELF, "is_tie"]).select("lead", "other")
+    pairs = OrderedGroups(placed, ["order"], "place").look_back(placed, other=Previous("lead")).dropna(subset="other")
+    return both_ways(pairs.selectExpr("lead AS source", "other AS target"))
 
 
 def _best_members(classes: DataFrame, candidates: DataFrame, n: int, threshold: float) -> DataFrame:

@@ -64,12 +64,12 @@ def collaboration_distance(network: Network) -> DataFrame:
     """Each organization's hops from the sponsor that leads the most studies, and the partner on the way there."""
     organizations, links = network
     origin = organizations.where(F.col("n_led") > 0).orderBy(F.desc("n_led"), "node").limit(1)
-    paths = graph.shortest_paths(origin, materialize(links))
+    paths = graph.shortest_paths(origin, links)
     return organizations.join(paths, "node", "left").select(F.col("node").alias("organization"), "hops", "via")
 
 
 def similar_trials(silver: DataFrame, k: int = 5, threshold: float = 0.6, min_terms: int = 3) -> DataFrame:
-    """The `k` studies that share the most conditions, keywords and interventions with each study, exactly."""
+    """The `k` studies that share the most conditions, keywords and interventions with each study."""
     terms = folded_set(F.concat("conditions", "keywords", "interventions.name"))
     items = materialize(silver.select(F.col("nct_id").alias("item"), terms.alias("terms")))
     found = most_similar(items.where(F.array_size("terms") >= min_terms), k, threshold)

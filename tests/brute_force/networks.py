@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 from tests.support.compare import assert_rows
-from tests.support.plain import Tables
+from tests.support.plain import Tables, grouped
 
 
 def check_intervention_combinations(result, data):
@@ -98,13 +98,16 @@ def nearest_sets(sets: dict[str, set], k: int, threshold: float) -> list[tuple]:
     return rows
 
 
-def check_similar_trials(result, data):
-    sets = {nct_id: study.conditions | study.keywords | study.drugs for nct_id, study in data.current.items()}
-    assert_rows(result, nearest_sets({nct_id: terms for nct_id, terms in sets.items() if len(terms) >= 3}, 5, 0.6))
+def assert_nearly_nearest(result, sets: dict[str, set], k: int, threshold: float, share: float) -> None:
+    """Every similarity is exact and in its rank, and together they reach `share` of those of the true neighbours."""
+    rows = sorted(result.collect(), key=lambda row: (row[0], -row[2], row[1]))
+    for item, found in grouped(rows, lambda row: row[0]).items():
+        assert [row[3] for row in found] == list(range(1, k + 1))[: len(found)]
+        assert len({item, *(row[1] for row in found)}) == len(found) + 1
+    assert all(score == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold for a, b, score, _ in rows)
+    assert sum(row[2] for row in rows) >= share * sum(row[2] for row in nearest_sets(sets, k, threshold))
 
 
-def check_condition_standardization(result, data):
-    rows = result.collect()
-    assert_rows([row[:2] for row in rows], [(s.nct_id, text) for s in data.current.values() for text in s.conditions])
-    assert all(row.standard_name for row in rows)
-    assert len({row[1:] for row in rows}) == len({row.condition for row in rows})
+def check_similar_trials(result, data):
+    sets = {nct_id: study.conditions | study.keywords | study.drugs for nct_id, study in data.current.items()}
+    assert_nearly_nearest(result, {nct_id: terms for nct_id, terms in sets.items() if len(terms) >= 3}, 5, 0.6, 0.99)

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from studylake.operators import graph, similarity
-from studylake.operators.joins import fits_broadcast, lookup_join
+from studylake.operators.joins import lookup_join
 from studylake.operators.ordered import Greatest, OrderedGroups, Previous, Total, text_then_number, with_serial
 from studylake.operators.ranking import top_per_key
 from studylake.operators.similarity import most_similar
@@ -71,11 +71,6 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, as_if_l
         assert "skew=true" in executed_plan(lookup_join(rows, rows.groupBy("key").count(), ["key"]))
 
 
-def test_broadcast_size_follows_the_session(spark):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        assert fits_broadcast(spark, 1024) and not fits_broadcast(spark, 1025)
-
-
 def test_top_per_key_is_cut_before_the_shuffle(spark):
     best = top_per_key(hot_rows(spark, 900), ["key"], 2, F.desc("id"))
     assert "row_number(), 2, Partial" in executed_plan(best)
@@ -100,6 +95,14 @@ def test_shortest_paths_go_through_the_least_nearer_neighbour(spark):
     assert_rows(paths, [("o", 0, None), ("a", 1, "o"), ("b", 1, "o"), ("c", 2, "a"), ("d", 3, "c")])
 
 
+def test_the_paths_along_a_long_chain_end_up_in_one_table(spark):
+    chain = [f"c{number}" for number in range(25)]
+    links = graph.both_ways(spark.createDataFrame(pairwise(chain), "source string, target string"))
+    paths = graph.shortest_paths(spark.createDataFrame([("c0",)], "node string"), links)
+    assert_rows(paths, zip(chain, range(25), [None, *chain]))
+    assert "Union" not in executed_plan(paths)
+
+
 def test_texts_share_a_signature_exactly_if_one_edit_apart(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("a😀 ", repeat=length)]
     signed = with_edit_signatures(spark.createDataFrame([(text,) for text in texts], "text string"), "text")
@@ -109,7 +112,7 @@ def test_texts_share_a_signature_exactly_if_one_edit_apart(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.6, 0.35])
-def test_nearest_sets_are_exact_for_short_and_long_sets_and_copies(spark, threshold):
+def test_nearest_sets_are_exact_among_short_sets_and_nearly_so_with_long_ones(spark, threshold):
     dice = random.Random(0)
     vocabulary = [f"t{number}" for number in range(45)]
     stems = [dice.sample(vocabulary, size) for size in (1, 3, 4, 6, 9, 10, 11, 12, 16, 30, 13, 14)]
@@ -118,7 +121,10 @@ def test_nearest_sets_are_exact_for_short_and_long_sets_and_copies(spark, thresh
         kept = {term for term in dice.choice(stems) if dice.random() < 0.85}
         sets[f"item{number:03d}"] = kept | {dice.choice([*vocabulary[:8], f"own{number}"])}
     items = spark.createDataFrame([(item, list(terms)) for item, terms in sets.items()], ["item", "terms"])
-    assert_rows(most_similar(items, 3, threshold), brute_force.nearest_sets(sets, 3, threshold))
+    brute_force.assert_nearly_nearest(most_similar(items, 3, threshold), sets, 3, threshold, share=0.99)
+    short = {item: terms for item, terms in sets.items() if len(terms) <= 9}
+    found = most_similar(items.where("size(terms) <= 9"), 3, threshold)
+    assert_rows(found, brute_force.nearest_sets(short, 3, threshold))
 
 
 def test_a_crowd_of_long_near_copies_is_not_paired_up(spark, monkeypatch):
@@ -127,6 +133,19 @@ def test_a_crowd_of_long_near_copies_is_not_paired_up(spark, monkeypatch):
     items = spark.createDataFrame([(item, list(terms)) for item, terms in sets.items()], ["item", "terms"])
     scoring = Mock(wraps=similarity._best_members)
     monkeypatch.setattr(similarity, "_best_members", scoring)
-    assert_rows(most_similar(items, 5, 0.6), brute_force.nearest_sets(sets, 5, 0.6))
+    brute_force.assert_nearly_nearest(most_similar(items, 5, 0.6), sets, 5, 0.6, share=0.99)
     _, candidates, *_ = scoring.call_args.args
-    assert candidates.count() < 20 * len(sets)
+    assert candidates.count() <= (2 * similarity._N_ORDERS + 6) * len(sets)
+
+
+def test_twice_the_long_sets_of_skewed_terms_give_twice_the_candidates(spark, monkeypatch):
+    dice, scoring, n_candidates = random.Random(0), Mock(wraps=similarity._best_members), []
+    monkeypatch.setattr(similarity, "_best_members", scoring)
+    for n_items in (2000, 1000):
+        drawn = [sorted(range(1, 301), key=lambda term: dice.expovariate(term**-1.7))[:16] for _ in range(n_items)]
+        sets = {f"item{number}": set(map(str, terms)) for number, terms in enumerate(drawn)}
+        items = spark.createDataFrame([(item, list(terms)) for item, terms in sets.items()], ["item", "terms"])
+        found = most_similar(items, 5, 0.6)
+        n_candidates.append(scoring.call_args.args[1].count())
+    assert n_candidates[0] <= 2.2 * n_candidates[1] and not found.isEmpty()
+    brute_force.assert_nearly_nearest(found, sets, 5, 0.6, share=0.9)
