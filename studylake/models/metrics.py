@@ -1,20 +1,21 @@
 """Measures of model quality."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SCORE_DECIMALS = 4
+from studylake.operators.ordered import with_offsets
 
 
 def area_under_roc(rows: DataFrame, label: str, probability: str) -> DataFrame:
     """One row with `n_held_out` and `area_under_roc`, which is null unless both labels, 0 and 1, occur.
 
-    Probabilities are counted in 10,001 steps, so only those are sorted; ties within a step count half.
+    It is exact, and ties count half.
     """
-    steps = rows.groupBy(F.round(probability, _SCORE_DECIMALS).alias("step")).agg(
+    steps = rows.groupBy(F.col(probability).alias("step")).agg(
         F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")
     )
-    outranked = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
+    steps = with_offsets(steps, "step", "negatives", "negatives_below")
+    outranked = F.col("negatives_below") + F.col("negatives") / 2
     n_pairs = F.sum("positives").cast("double") * F.sum("negatives")
     return steps.withColumn("wins", F.col("positives") * outranked).agg(
         F.coalesce(F.sum("positives") + F.sum("negatives"), F.lit(0)).alias("n_held_out"),

@@ -99,20 +99,17 @@ def duration_prediction(silver: DataFrame, folder: str) -> DataFrame:
     return scores
 
 
-def phase_imputation(silver: DataFrame, folder: str, max_phases: int = 50) -> DataFrame:
-    """A `predicted_phase` for each interventional study, by multinomial regression on its title and setting.
-
-    The model chooses among the `max_phases` commonest labels, so that misspelt phases cannot inflate it.
-    """
+def phase_imputation(silver: DataFrame, folder: str) -> DataFrame:
+    """A `predicted_phase` for each interventional study, by multinomial regression on its title and setting."""
     known = F.nullif(trials.phase_label(), F.lit(trials.NO_PHASE)).alias("known_phase")
     interventional = silver.where(F.col("study_type") == "INTERVENTIONAL")
     examples = _examples(interventional, known, features.title_tokens(), features.setting_tokens())
     training = _split(examples, "known_phase", held_out=False)
-    counts = dict(training.groupBy("known_phase").count().orderBy(F.desc("count"), "known_phase").take(max_phases))
+    counts = dict(training.groupBy("known_phase").count().orderBy(F.desc("count"), "known_phase").collect())
     phases = F.lit(list(counts)).cast("array<string>")
     commonest = F.get(phases, 0)
     if len(counts) > 1:
-        labelled = training.withColumn("label", F.array_position(phases, F.col("known_phase")) - 1).where("label >= 0")
+        labelled = training.withColumn("label", F.array_position(phases, F.col("known_phase")) - 1)
         penalty = _PRIOR_STRENGTH / sum(counts.values())
         model = _fit_saved(labelled, folder, LogisticRegression(family="multinomial", regParam=penalty, **_LINEAR))
         scored = model.transform(examples).withColumn("predicted_phase", phases[F.col("prediction").cast("int")])
