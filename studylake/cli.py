@@ -16,11 +16,13 @@ from studylake.jobs.incremental import IncrementalLoad
 from studylake.jobs.refresh import refresh
 from studylake.lake import Lake
 from studylake.plans import inspection, structure
+from studylake.plans.diseases import disease_rollup
 from studylake.plans.linkage import enrich_with_facilities
-from studylake.plans.pages import study_members
+from studylake.plans.pages import study_explode, study_members
+from studylake.plans.standardize import condition_names, with_diseases
 from studylake.products import PRODUCTS, publish_product
 from studylake.queries.catalog import all_queries
-from studylake.schema import FACILITY_SCHEMA, WATCH_SCHEMA
+from studylake.schema import DISEASE_SCHEMA, FACILITY_SCHEMA, WATCH_SCHEMA
 from studylake.session import create_session
 from studylake.sources import landing
 from studylake.sources.bronze import DEFAULT_TABLE
@@ -47,6 +49,7 @@ _STUDY_VIEWS = {
     "summary": (inspection.study_summary, inspection.SUMMARY_MEMBERS),
     "profile": (inspection.study_profile, inspection.PROFILE_MEMBERS),
     "values": (inspection.nested_values, inspection.NESTED_VALUE_MEMBERS),
+    "objects": (inspection.nested_objects, inspection.NESTED_OBJECT_MEMBERS),
 }
 _PAGE_STREAMS = ("ingest", "fetch-health")
 _FEED_STREAMS = ("studies", "countries", "alerts", "runs", "gaps", "digest")
@@ -85,6 +88,9 @@ def _archive(spark: SparkSession, options: Namespace) -> None:
 def _inspect(spark: SparkSession, options: Namespace) -> None:
     """Show the studies in saved responses, or the structure of their JSON."""
     responses = landing.page_scan(spark, options.input)
+    if options.view == "structure" and options.study:
+        _show(structure.study_structure(study_explode(responses), options.study), options)
+        return
     if options.view == "structure":
         _show(structure.structure_report(responses).orderBy("parent", "field", "json_type"), options)
         return
@@ -92,13 +98,16 @@ def _inspect(spark: SparkSession, options: Namespace) -> None:
     found = study_members(responses, *members, *inspection.CONDITION_MEMBERS)
     if options.condition:
         found = inspection.condition_search(found, options.condition)
+    if options.study:
+        found = found.where(found.nct_id == options.study)
     _show(view(found), options)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Append saved responses to Bronze as one run."""
     bronze_path = Lake(spark, options.lake).path("bronze")
-    print(ingest.load_files(spark, options.input, options.table, bronze_path, options.run_time))
+    choices = {"run_id": options.run_id, "log_outcomes": options.log_outcomes}
+    print(ingest.load_files(spark, options.input, options.table, bronze_path, options.run_time, **choices))
 
 
 def _load_database(spark: SparkSession, options: Namespace) -> None:
@@ -155,6 +164,14 @@ def _link(spark: SparkSession, options: Namespace) -> None:
     publish(enriched, lake.path("gold/study_facilities")).show(options.rows)
 
 
+def _classify(spark: SparkSession, options: Namespace) -> None:
+    """Match the conditions of the Silver studies to a disease vocabulary and publish the figures of each disease."""
+    lake = Lake(spark, options.lake)
+    silver, vocabulary = lake.silver.studies(), read_parquet(spark, options.vocabulary, DISEASE_SCHEMA)
+    names = publish(with_diseases(condition_names(silver), vocabulary), lake.path("silver/condition_diseases"))
+    publish(disease_rollup(silver, names, vocabulary), lake.path("gold/diseases")).show(options.rows)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
     job = _stream_job(spark, options)
@@ -227,8 +244,11 @@ def _parser() -> ArgumentParser:
     inspect = command("inspect", _inspect, "--input", "--rows", "--output")
     inspect.add_argument("view", choices=[*_STUDY_VIEWS, "structure"])
     inspect.add_argument("--condition", help="show only the studies with this text in a condition or keyword")
+    inspect.add_argument("--study", help="show only the study with this id; its structure comes member by member")
 
-    command("load", _load, "--input", "--lake", "--table", "--run-time")
+    load = command("load", _load, "--input", "--lake", "--table", "--run-time")
+    load.add_argument("--run-id", help="continue this run instead of beginning one")
+    load.add_argument("--log-outcomes", action="store_true", help="list every study in bronze/outcomes")
 
     database = command("load-database", _load_database, "--input", "--table", "--run-time")
     database.add_argument("--feed", action="store_true", help="the input is a feed folder")
@@ -248,6 +268,9 @@ def _parser() -> ArgumentParser:
     link = command("link", _link, "--lake", "--rows")
     link.add_argument("--directory", required=True, help=f"the Parquet table of facilities: {FACILITY_SCHEMA}")
 
+    classify = command("classify", _classify, "--lake", "--rows")
+    classify.add_argument("--vocabulary", required=True, help=f"the Parquet table of diseases: {DISEASE_SCHEMA}")
+
     stream = command("stream", _stream, "--input", "--lake", "--table", "--rows")
     stream.add_argument("job", choices=_PAGE_STREAMS + _FEED_STREAMS)
     stream.add_argument("--every", help="the time between batches, such as '1 minute'")

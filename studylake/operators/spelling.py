@@ -1,9 +1,13 @@
 """Finding texts that differ by a typo, through shared signatures instead of by comparing pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.text import ColumnOrName, as_column
+from studylake.operators.joins import lookup_join, never_broadcast
+from studylake.operators.ranking import first_per_key
 
 
 def with_edit_signatures(rows: DataFrame, text: str) -> DataFrame:
@@ -40,3 +44,18 @@ def deletions(word: ColumnOrName) -> Column:
     word = as_column(word)
     places = F.sequence(F.lit(0), F.length(word))
     return F.transform(places, lambda place: F.concat(F.substring(word, 1, place), F.substr(word, place + 2)))
+
+
+def best_match(wanted: DataFrame, listed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per `keys` of `wanted`: the best `rank` at which it has a `form` of `listed`, and the id `name` found there.
+
+    Both sides have the columns `form` and `rank`, and their ranks add up. Where the best rank leads to several ids,
+    the match is ambiguous and gives no row. A form that many ids share is reduced before the join.
+    """
+    forms = listed.groupBy("form", F.col("rank").alias("listed_rank")).agg(
+        F.min(name).alias("low"), F.max(name).alias("high")
+    )
+    offers = lookup_join(wanted, never_broadcast(forms), ["form"])
+    per_rank = offers.groupBy(*keys, (F.col("rank") + F.col("listed_rank")).alias("rank"))
+    only = per_rank.agg(F.when(F.min("low") == F.max("high"), F.min("low")).alias(name))
+    return first_per_key(only, keys, "rank").dropna(subset=name)

@@ -3,50 +3,65 @@
 The directory has one row per `facility_id` with its `name`, `country`, `beds` and `is_teaching`.
 """
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.operators.joins import lookup_join, never_broadcast
-from studylake.operators.spelling import with_edit_signatures
+from studylake.operators.joins import lookup_join
+from studylake.operators.spelling import best_match, with_edit_signatures
 from studylake.scratch import materialize
 
 _PLACE = ["name_key", "country_key"]
-_TYPO_FROM_LENGTH = 8
+# Words of facility names, each with the abbreviations and spellings that stand for it.
+_SPELLED_OUT = {"center": "centre|ctr", "hospital": "hosp", "medical": "med", "university": "univ"}
+_ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", letter) != letter)
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+_COUNTRY_CODE_LENGTH = 3
+_TYPO_RANK = 3
+
+
+def _letters(text: Column) -> Column:
+    plain = F.translate(text, f"{_ACCENTED}øđł", f"{_UNACCENTED}odl")
+    return F.nullif(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", ""), F.lit(""))
 
 
 def _place_keys(name: str) -> dict[str, Column]:
-    """A facility's name and country without case, spacing and punctuation."""
-    keys = (F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")) for text in (name, "country"))
-    return {column: F.nullif(key, F.lit("")) for column, key in zip(_PLACE, keys)}
-
-
-def _only_facility(candidates: DataFrame, low: str, high: str) -> DataFrame:
-    """Per place, the `facility_id` if its candidates agree on one, and null if they do not."""
-    only = F.when(F.min(low) == F.max(high), F.min(low))
-    return candidates.groupBy(*_PLACE).agg(only.alias("facility_id"))
-
-
-def _link_places(places: DataFrame, directory: DataFrame) -> DataFrame:
-    """Match by name within a country: exactly if the name is listed, else with one typo. Ambiguity links nothing."""
-    listed = directory.withColumns(_place_keys("name")).select(*_PLACE, "facility_id").dropna()
-    exact = _only_facility(listed, "facility_id", "facility_id")
-    unlisted = places.join(exact, _PLACE, "left_anti").where(F.length("name_key") >= _TYPO_FROM_LENGTH)
-    signatures = (
-        with_edit_signatures(listed, "name_key")
-        .groupBy("country_key", "signature")
-        .agg(F.min("facility_id").alias("low"), F.max("facility_id").alias("high"))
-    )
-    near = with_edit_signatures(unlisted, "name_key").join(never_broadcast(signatures), ["country_key", "signature"])
-    by_typo = _only_facility(near, "low", "high")
-    return exact.withColumn("has_typo", F.lit(False)).union(by_typo.withColumn("has_typo", F.lit(True))).dropna()
+    """A facility's name and country without case, accents, abbreviations, spacing and punctuation."""
+    spelled_out = F.lower(name)
+    for word, short_forms in _SPELLED_OUT.items():
+        spelled_out = F.regexp_replace(spelled_out, rf"(?U)\b(?:{short_forms})\b", word)
+    return dict(zip(_PLACE, map(_letters, (spelled_out, F.lower("country")))))
+
+
+def _name_forms(rows: DataFrame, typo_from_length: int) -> DataFrame:
+    """Each name within its `country` as it is, and at a worse rank as all names that are one typo away."""
+    near = with_edit_signatures(rows.where(F.length("name_key") >= typo_from_length), "name_key")
+    near = near.withColumns({"spelling": F.col("signature").cast("string"), "rank": F.col("rank") + _TYPO_RANK})
+    forms = rows.withColumn("spelling", F.col("name_key")).unionByName(near.drop("signature"))
+    return forms.withColumn("form", F.struct("country", "spelling"))
+
+
+def _link_places(places: DataFrame, directory: DataFrame, typo_from_length: int) -> DataFrame:
+    """The directory may give a country in full, by its first letters or not at all, which ranks in that order."""
+    countries = F.array("country_key", F.substring("country_key", 1, _COUNTRY_CODE_LENGTH), F.lit(""))
+    wanted = places.select("*", F.posexplode(countries).alias("rank", "country"))
+    listed = directory.withColumns(_place_keys("name")).dropna(subset="name_key")
+    listed = listed.selectExpr("facility_id", "name_key", "coalesce(country_key, '') AS country", "0 AS rank")
+    links = best_match(_name_forms(wanted, typo_from_length), _name_forms(listed, 0), _PLACE, "facility_id")
+    return links.select(*_PLACE, "facility_id", (F.col("rank") >= _TYPO_RANK).alias("has_typo"))
+
 
+def enrich_with_facilities(silver: DataFrame, directory: DataFrame, typo_from_length: int = 1) -> DataFrame:
+    """Per study: its sites, those found in the directory, and the beds and teaching hospitals among these.
 
-def enrich_with_facilities(silver: DataFrame, directory: DataFrame) -> DataFrame:
-    """Per study: its sites, those found in the directory, and the beds and teaching hospitals among these."""
+    A site is found by its name and country: exactly if that is listed, else with one typo if its name has at least
+    `typo_from_length` letters. A site that fits several facilities equally well stays unlinked.
+    """
     study = ["nct_id", "overall_status"]
     sites = silver.select(*study, F.inline_outer("locations")).withColumns(_place_keys("facility"))
     sites = materialize(sites.select(*study, *_PLACE))
-    links = _link_places(sites.select(*_PLACE).dropna().distinct(), directory)
+    links = _link_places(sites.select(*_PLACE).dropna().distinct(), directory, typo_from_length)
     links = links.join(directory.select("facility_id", "beds", "is_teaching"), "facility_id")
     per_facility = (
         lookup_join(sites, links, _PLACE, "left")

@@ -1,5 +1,7 @@
 """Standard names for sponsors and conditions. The work is done once per distinct spelling, not per study."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,15 +9,15 @@ from studylake.functions import trials
 from studylake.functions.text import ColumnOrName, clean, clean_code, look_up, text_set
 from studylake.operators.graph import connected_components
 from studylake.operators.joins import lookup_join
-from studylake.operators.spelling import deletions, one_edit_links
+from studylake.operators.spelling import best_match, deletions, one_edit_links, with_edit_signatures
 from studylake.plans.questions import studies_per_sponsor
 from studylake.scratch import materialize
 from studylake.vocabulary import CONNECTIVES, QUALIFIERS, SYNONYMS, TRANSLATIONS
 
 _QUALIFIER = rf"(?<!\S)({'|'.join(QUALIFIERS)})(?!\S)"
 _STAGE = r"(?<!\S)stage ((?:0|iv|i{1,3}|[1-4])[abc]?)(?!\S)"
-# Stage numerals, short words and words with digits differ by one character on purpose.
-_CORRECTABLE = r"\A(?!(?:iv|i{1,3})[abc]?\z)\p{L}{3,40}\z"
+# Stage numerals, words with digits and those of one or two Latin letters differ by one character on purpose.
+_CORRECTABLE = r"\A(?!(?:(?:iv|i{1,3})[abc]?|\p{IsLatin}{1,2})\z)\p{L}+\z"
 _TWO_TYPOS_FROM_LENGTH = 8
 _FOREIGN_WORDS = " ".join(TRANSLATIONS.values()).split()
 _STANDARD_WORDS = {
@@ -36,11 +38,12 @@ def sponsor_name_clusters(silver: DataFrame) -> DataFrame:
     return named.select("sponsor", "n_studies", "standard_name", "cluster_studies")
 
 
-def condition_names(silver: DataFrame, typo_ratio: int = 10) -> DataFrame:
+def condition_names(silver: DataFrame, typo_ratio: int = 10, longest_word: int = 64) -> DataFrame:
     """Each folded `condition` with its `standard_name`, its `stage` and `qualifiers`, and its `n_studies`.
 
-    Typos are corrected from the data's own vocabulary. Stage and qualifiers are split off, synonyms and
-    translations replaced and the words sorted. Conditions that then agree take their commonest English wording.
+    Typos are corrected from the data's own vocabulary. That costs the cube of a word's length, so a run of more than
+    `longest_word` letters is left as it is. Stage and qualifiers are split off, synonyms and translations replaced
+    and the words sorted. Conditions that then agree take their commonest English wording.
     """
     conditions = materialize(
         silver.select(F.explode(trials.condition_set()).alias("condition"))
@@ -49,7 +52,7 @@ def condition_names(silver: DataFrame, typo_ratio: int = 10) -> DataFrame:
         .withColumn("words", _words("condition"))
     )
     parsed = materialize(
-        _with_corrected_text(conditions, _corrections(_spellings(conditions), typo_ratio))
+        _with_corrected_text(conditions, _corrections(_spellings(conditions, longest_word), typo_ratio))
         .withColumn("disease", _words(F.regexp_replace("text", f"{_STAGE}|{_QUALIFIER}", " ")))
         .withColumn("meaning", F.coalesce(_meaning("disease"), "condition"))
     )
@@ -62,11 +65,46 @@ def condition_names(silver: DataFrame, typo_ratio: int = 10) -> DataFrame:
     )
 
 
+def with_diseases(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add to `condition_names` the `disease_id` in `vocabulary`, whose name then becomes the `standard_name`.
+
+    In order of preference, a disease has the words of the condition, those of its standard name, the same meaning,
+    or the same letters but for a typo; and a name counts for more than a synonym. The id is null if no disease fits
+    or if several fit equally well.
+    """
+    names = materialize(names)
+    entries = F.concat(F.array("name"), F.coalesce("synonyms", F.array()))
+    listed = vocabulary.select("disease_id", F.posexplode(entries).alias("place", "text"))
+    listed = listed.select("disease_id", F.lower("text").alias("text"), F.least("place", F.lit(1)).alias("rank"))
+    wordings = names.select("condition", F.posexplode(F.array("condition", "standard_name")).alias("place", "text"))
+    wanted = wordings.select("condition", "text", (2 * F.col("place")).alias("rank"))
+    found = best_match(_disease_forms(wanted), _disease_forms(listed), ["condition"], "disease_id")
+    diseases = lookup_join(found, vocabulary, ["disease_id"]).select("condition", "disease_id", "name")
+    named = names.join(diseases, "condition", "left")
+    return named.withColumn("standard_name", F.coalesce("name", "standard_name")).drop("name")
+
+
+def _disease_forms(texts: DataFrame) -> DataFrame:
+    """Each `text` in ever looser `form`s, with an ever worse `rank`."""
+    texts = texts.withColumn("words", _words("text")).where(F.size("words") > 0)
+    texts = texts.withColumn("letters", F.array_join("words", ""))
+    forms = [
+        texts.withColumn("form", F.array_join(F.sort_array("words"), " ")),
+        texts.withColumn("form", _meaning("words")),
+        with_edit_signatures(texts, "letters").withColumn("form", F.col("signature").cast("string")).drop("signature"),
+    ]
+    ranked = [
+        rows.withColumns({"form": F.concat(F.lit(f"{level}:"), "form"), "rank": F.col("rank") + 2 * level})
+        for level, rows in enumerate(forms)
+    ]
+    return reduce(DataFrame.union, ranked)
+
+
 def standard_conditions(silver: DataFrame, names: DataFrame) -> DataFrame:
     """One row per study and distinct condition, with what `condition_names` says about it."""
     conditions = silver.select("nct_id", F.explode(trials.condition_set()).alias("condition"))
     named = lookup_join(conditions, names, ["condition"], "left")
-    return named.select("nct_id", "condition", "standard_name", "stage", "qualifiers")
+    return named.select("nct_id", *names.drop("n_studies").columns)
 
 
 def _standard_wordings(parsed: DataFrame) -> DataFrame:
@@ -92,7 +130,7 @@ def _meaning(words: str) -> Column:
     return clean(F.array_join(text_set(F.array_except(standard, F.lit(list(CONNECTIVES)))), " "))
 
 
-def _spellings(conditions: DataFrame) -> DataFrame:
+def _spellings(conditions: DataFrame, longest_word: int) -> DataFrame:
     """Each `phrase` of one or two words with its `uses`, its letters as one `word`, and every `cut` of those.
 
     A cut is what remains after deleting up to one character, or up to two from a long single word.
@@ -106,7 +144,7 @@ def _spellings(conditions: DataFrame) -> DataFrame:
         .groupBy("phrase")
         .agg(F.sum("n_studies").alias("uses"))
         .withColumn("word", F.replace("phrase", F.lit(" ")))
-        .where(F.col("word").rlike(_CORRECTABLE))
+        .where(F.col("word").rlike(_CORRECTABLE) & (F.length("word") <= longest_word))
         .withColumn("cut", F.explode(F.array_distinct(F.when(is_long_word, cut_twice).otherwise(deletions("word")))))
     )
 

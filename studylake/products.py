@@ -7,6 +7,7 @@ from collections.abc import Callable
 from datetime import date
 
 from studylake.jobs.gold import build_dashboard, build_star, publish_all, publish_imaging_subset, update_coverage
+from studylake.jobs.repair import repair_lost_modules
 from studylake.lake import Lake
 from studylake.models import predictors, topics
 from studylake.plans import (
@@ -47,6 +48,11 @@ def _imaging_subset(lake: Lake, _: date) -> None:
     publish_imaging_subset(lake.bronze.read(), lake.path("exports/lymphoma_imaging"))
 
 
+def _repaired(lake: Lake, _: date) -> None:
+    """repaired/: the current studies with the modules that a faulty load dropped, and a log of all missing ones."""
+    repair_lost_modules(lake.bronze.read(), lake.path("repaired"))
+
+
 def _history(lake: Lake, _: date) -> None:
     """history/: the versions of each study and what changed between them."""
     bronze = lake.bronze.read()
@@ -146,6 +152,7 @@ PRODUCTS: dict[str, Callable[[Lake, date], None]] = {
     "dashboard": _dashboard,
     "star": _star,
     "imaging-subset": _imaging_subset,
+    "repaired": _repaired,
     "history": _history,
     "monitoring": _monitoring,
     "suspect-studies": _suspect_studies,

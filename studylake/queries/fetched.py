@@ -165,6 +165,17 @@ def nested_value_inspection(spark: SparkSession, data: str) -> DataFrame:
     return inspection.nested_values(studies)
 
 
+def nested_object_inspection(spark: SparkSession, data: str) -> DataFrame:
+    """The date objects, lead sponsor and first list elements of every saved study, whole as the source gave them."""
+    studies = pages.study_members(inputs.saved_pages(spark, data), *inspection.NESTED_OBJECT_MEMBERS)
+    return inspection.nested_objects(studies)
+
+
+def study_structure_detail(spark: SparkSession, data: str) -> DataFrame:
+    """Every saved study by itself: the type and the size or value of each member, and the modules that it lacks."""
+    return structure.study_structure(pages.study_explode(inputs.saved_pages(spark, data)))
+
+
 def envelope_shape(spark: SparkSession, data: str) -> DataFrame:
     """The top-level members of the good responses, with their types and sizes."""
     return structure.envelope_shape(inputs.pages(spark, data))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.jobs.gold import build_star, publish_imaging_subset
-from studylake.plans import gold, questions, search
+from studylake.plans import diseases, gold, questions, search, standardize
 from studylake.queries import inputs
 from studylake.queries.sql import STORED, folded
-from studylake.scratch import scratch_folder
+from studylake.scratch import materialize, scratch_folder
 from studylake.sources.published import publish
 
 
@@ -170,6 +170,14 @@ def gold_star_build(spark: SparkSession, data: str) -> DataFrame:
     return gold.flatten_star(build_star(silver, scratch_folder(spark, "star")))
 
 
+def disease_rollup(spark: SparkSession, data: str) -> DataFrame:
+    """Publish the studies, recruiting, imaging and median duration of every disease, its subtypes included."""
+    studies = materialize(inputs.silver(spark, data, *diseases.ROLLUP_MEMBERS))
+    vocabulary = inputs.diseases(spark, data)
+    names = standardize.with_diseases(standardize.condition_names(studies), vocabulary)
+    return publish(diseases.disease_rollup(studies, names, vocabulary), scratch_folder(spark, "diseases"))
+
+
 def lymphoma_imaging_subset(spark: SparkSession, data: str) -> DataFrame:
     """Publish the lymphoma studies that involve imaging, with their whole payloads, and list them."""
     folder = scratch_folder(spark, "imaging_subset")

@@ -25,7 +25,7 @@ def bronze(spark: SparkSession, data: str, spread: bool = False) -> DataFrame:
 
 def silver(spark: SparkSession, data: str, *members: str) -> DataFrame:
     """The current studies with the named members, by default with all."""
-    return current_studies(bronze(spark, data), members or MEMBERS)
+    return current_studies(bronze(spark, data, spread=True), members or MEMBERS)
 
 
 def pages(spark: SparkSession, data: str) -> DataFrame:
@@ -53,6 +53,16 @@ def searches(spark: SparkSession, data: str) -> DataFrame:
     return read_table(spark, data, "search_terms")
 
 
+def facilities(spark: SparkSession, data: str) -> DataFrame:
+    """The directory of healthcare facilities, a source that shares no key with the studies."""
+    return read_table(spark, data, "facility_directory")
+
+
+def diseases(spark: SparkSession, data: str) -> DataFrame:
+    """The known diseases with their synonyms and broader diseases."""
+    return read_table(spark, data, "disease_vocabulary")
+
+
 def landing_folder(spark: SparkSession, data: str) -> str:
     """A new folder in which all fetched responses are saved as files."""
     folder = scratch_folder(spark, "landing")

@@ -17,6 +17,7 @@ from studylake.schema import BRONZE_KEY
 from studylake.scratch import is_local, materialize, scratch_folder
 from studylake.sources.bronze import BronzeTable, bronze_create
 from studylake.sources.database import Database
+from studylake.sources.published import PublishedTable
 
 DATABASE_URL_SETTING = "spark.studylake.databaseUrl"
 
@@ -115,9 +116,10 @@ FROM ({LOAD_OUTCOMES_SQL}) GROUP BY ingestion_run_id"""
 
 
 def bronze_table_setup(spark: SparkSession, data: str) -> DataFrame:
-    """Create Bronze, bring the history in under its rules, create it again, and sum up each run."""
+    """Create Bronze, import the history with its repeats set aside, create it again, and sum up each run."""
     name, folder = inputs.new_table_name(), scratch_folder(spark, "bronze")
-    bronze_create(spark, name, folder).append(inputs.bronze(spark, data, spread=True))
+    repeats = PublishedTable(spark, f"{folder}/repeated_rows")
+    ingest.import_history(inputs.bronze(spark, data, spread=True), bronze_create(spark, name, folder), repeats.replace)
     return (
         bronze_create(spark, name, folder)
         .read()
@@ -137,7 +139,8 @@ BRONZE_TABLE_SETUP_SQL = """
 SELECT ingestion_run_id, count(*) AS n_rows, count(DISTINCT nct_id) AS n_studies,
     count(*) FILTER (source_updated_at IS NULL) AS n_null_updates, min(record_id) AS min_record_id,
     max(record_id) AS max_record_id, min(extracted_at) AS loaded_at
-FROM raw_studies GROUP BY ingestion_run_id"""
+FROM (FROM raw_studies QUALIFY record_id = min(record_id) OVER (PARTITION BY nct_id, ingestion_run_id))
+GROUP BY ingestion_run_id"""
 
 
 def bronze_load(spark: SparkSession, data: str) -> DataFrame:
@@ -161,6 +164,26 @@ FROM (SELECT *, '20260115T000000Z' AS ingestion_run_id FROM ({RECORD_IDS_SQL}))
 ANTI JOIN raw_studies USING (nct_id, ingestion_run_id)"""
 
 
+def page_load_outcomes(spark: SparkSession, data: str) -> DataFrame:
+    """Load the saved responses as a continuation of Bronze's last run, and log what became of every study."""
+    bronze, folder = inputs.bronze_copy(spark, data), scratch_folder(spark, "load")
+    last_run = inputs.bronze(spark, data).agg(F.max("ingestion_run_id")).first()[0]
+    pages = loading.run_stamp(inputs.saved_pages(spark, data), last_run, inputs.RUN_TIME)
+    rejected, outcomes = (PublishedTable(spark, f"{folder}/{name}") for name in ("rejected_pages", "outcomes"))
+    ingest.bronze_append(pages, bronze, rejected.append, outcomes.append)
+    return outcomes.read()
+
+
+PAGE_LOAD_OUTCOMES_SQL = f"""WITH {FETCHED},
+run AS (SELECT coalesce(max(ingestion_run_id), '20260115T000000Z') AS ingestion_run_id FROM raw_studies)
+SELECT page_id, position, nct_id, ingestion_run_id,
+    CASE WHEN coalesce(nct_id, '') = '' THEN 'missing_key'
+        WHEN nct_id IN (SELECT nct_id FROM raw_studies JOIN run USING (ingestion_run_id)) THEN 'already_stored'
+        WHEN row_number() OVER (PARTITION BY nct_id ORDER BY page_id, position) > 1 THEN 'repeated'
+        ELSE 'inserted' END AS outcome
+FROM fetched, run"""
+
+
 def _new_database_table(spark: SparkSession) -> Database:
     """A new table in the database that the session names. A local session may use an embedded Derby instead."""
     url = spark.conf.get(DATABASE_URL_SETTING, None)
@@ -179,11 +202,20 @@ def bronze_database_load(spark: SparkSession, data: str) -> DataFrame:
     database = _new_database_table(spark)
     database.create_table(spark)
     history = loading.within_runs_of(inputs.bronze(spark, data), feed)
-    database.insert(history.join(feed.select("ingestion_run_id").distinct(), "ingestion_run_id", "left_semi"))
+    database.import_history(history.join(feed.select("ingestion_run_id").distinct(), "ingestion_run_id", "left_semi"))
     ingest.bronze_jdbc_sink(feed, database, inputs.RUN_TIME)
     return database.read(spark)
 
 
+def shared_database_load(spark: SparkSession, data: str) -> DataFrame:
+    """Load the saved responses, the feed and the responses again into a table whose database numbers the rows."""
+    fetched = materialize(ingest.pages_as_feed(inputs.saved_pages(spark, data), inputs.RUN_TIME))
+    database = _new_database_table(spark)
+    for deliveries in (fetched, inputs.feed(spark, data), fetched):
+        ingest.bronze_jdbc_sink(deliveries, database)
+    return database.read(spark)
+
+
 def incremental_changes(spark: SparkSession, data: str) -> DataFrame:
     """Whether each delivery is new, outdated, unchanged or updated against the stored current version."""
     return changes.incremental_changes(inputs.feed(spark, data), inputs.bronze(spark, data))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylake.jobs.repair import repair_lost_modules
 from studylake.jobs.silver import SilverLayer
 from studylake.plans import silver, standardize
+from studylake.plans.linkage import enrich_with_facilities
 from studylake.queries import inputs
 from studylake.queries.sql import DELIVERED, STORED
 from studylake.scratch import materialize, scratch_folder
@@ -102,5 +104,16 @@ def sponsor_name_clusters(spark: SparkSession, data: str) -> DataFrame:
 def condition_standardization(spark: SparkSession, data: str) -> DataFrame:
     """Publish a standard disease name for every free-text condition and apply it to each study's conditions."""
     studies = materialize(inputs.silver(spark, data, "conditions").select("nct_id", "conditions"))
-    names = publish(standardize.condition_names(studies), scratch_folder(spark, "condition_names"))
-    return standardize.standard_conditions(studies, names)
+    names = standardize.with_diseases(standardize.condition_names(studies), inputs.diseases(spark, data))
+    return standardize.standard_conditions(studies, publish(names, scratch_folder(spark, "condition_names")))
+
+
+def second_source_integration(spark: SparkSession, data: str) -> DataFrame:
+    """Publish every current study with what the directory of facilities adds about its sites."""
+    studies = inputs.silver(spark, data, "overall_status", "locations")
+    return publish(enrich_with_facilities(studies, inputs.facilities(spark, data)), scratch_folder(spark, "enriched"))
+
+
+def lost_module_repair(spark: SparkSession, data: str) -> DataFrame:
+    """Publish the current studies with the modules that a faulty load dropped, and list every missing module."""
+    return repair_lost_modules(inputs.bronze(spark, data, spread=True), scratch_folder(spark, "repaired"))

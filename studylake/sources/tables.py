@@ -12,6 +12,8 @@ TABLE_SCHEMAS = {
     "study_feed": schema.FEED_SCHEMA,
     "study_watches": schema.WATCH_SCHEMA,
     "search_terms": schema.SEARCH_SCHEMA,
+    "facility_directory": schema.FACILITY_SCHEMA,
+    "disease_vocabulary": schema.DISEASE_SCHEMA,
 }
 # Spark makes no input split smaller than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20

@@ -1,10 +1,10 @@
 """For each query that SQL does not state, `check_<query>` compares its result with a direct computation in Python."""
 
-from tests.brute_force import estimates, fetched, loads, networks
+from tests.brute_force import enriched, estimates, fetched, loads, networks
 
 CHECKS = {
     name.removeprefix("check_"): function
-    for module in (estimates, fetched, loads, networks)
+    for module in (enriched, estimates, fetched, loads, networks)
     for name, function in vars(module).items()
     if name.startswith("check_")
 }

@@ -4,10 +4,10 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 from tests.support.compare import assert_rows, json_key, with_json_keys
-from tests.support.plain import UNREADABLE, Study, Tables, at, json_type
+from tests.support.plain import UNREADABLE, Study, Tables, as_text, at, json_type
 
 _DATED = {"date": str}
-_MODULES = {
+MODULES = {
     "identificationModule": {"nctId": str, "briefTitle": str},
     "statusModule": {
         "overallStatus": str,
@@ -29,7 +29,7 @@ _MODULES = {
 
 
 def check_raw_archive(result, data):
-    expected = [(row["page_id"], 200, json_key(row["page"])) for row in data.good_pages]
+    expected = [(row["page_id"], row["http_status"], json_key(row["page"])) for row in data.good_pages]
     assert_rows(with_json_keys(result, "body"), expected)
 
 
@@ -56,7 +56,7 @@ def check_nested_value_inspection(result, data):
             return next(iter(study.texts(path, field)), None)
 
         yield from (study.page_id, study.position, study.nct_id, study.text("identificationModule.briefTitle"))
-        for name, kind in _MODULES["statusModule"].items():
+        for name, kind in MODULES["statusModule"].items():
             yield study.text(f"statusModule.{name}" + (".date" if kind is _DATED else ""))
         yield from (study.text(f"sponsorCollaboratorsModule.leadSponsor.{name}") for name in ("name", "class"))
         yield first("sponsorCollaboratorsModule.collaborators", "name")
@@ -69,11 +69,43 @@ def check_nested_value_inspection(result, data):
     assert_rows(with_json_keys(result, "design"), map(values, data.fetched))
 
 
+def check_nested_object_inspection(result, data):
+    def values(study: Study) -> Iterator:
+        yield from (study.member(f"statusModule.{name}") for name in MODULES["statusModule"] if "Struct" in name)
+        yield study.member("sponsorCollaboratorsModule.leadSponsor")
+        for module in ("sponsorCollaboratorsModule", "armsInterventionsModule", "contactsLocationsModule"):
+            elements = study.member(f"{module}.{list(MODULES[module])[-1]}")
+            yield elements[0] if isinstance(elements, list) and elements else None
+
+    expected = [
+        (s.page_id, s.position, s.nct_id, s.text("identificationModule.briefTitle"))
+        + tuple(None if value is None else json_key(value) for value in values(s))
+        for s in data.fetched
+    ]
+    assert_rows(with_json_keys(result, *result.columns[4:]), expected)
+
+
+def check_study_structure_detail(result, data):
+    def described(study: Study) -> Iterator[tuple]:
+        parents = {"study": study.payload, "protocolSection": at(study.payload, "protocolSection")}
+        for parent, members in (parents | {module: study.member(module) for module in MODULES}).items():
+            members = members if isinstance(members, dict) else {}
+            if parent in MODULES and not members:
+                yield parent, None, "unavailable", None, None, None
+            for field, value in members.items():
+                kind = json_type(value)
+                size = len(value) if kind in ("object", "array") else None
+                text = as_text(value) if kind in ("string", "integer", "boolean") else None
+                yield parent, field, kind, size, text, float(value) if kind == "float" else None
+
+    assert_rows(result, [(s.page_id, s.position, s.nct_id, *row) for s in data.fetched for row in described(s)])
+
+
 def _structure(data: Tables, wanted: list[str]) -> list[tuple]:
     parents = [("page", row["page"]) for row in data.good_pages]
     for study in data.fetched:
         parents += [("study", study.payload), ("protocolSection", at(study.payload, "protocolSection"))]
-        parents += [(module, study.member(module)) for module in _MODULES]
+        parents += [(module, study.member(module)) for module in MODULES]
     found = defaultdict(list)
     for parent, value in parents:
         for field, member in value.items() if isinstance(value, dict) and parent in wanted else ():
@@ -95,11 +127,11 @@ def check_study_shape(result, data):
 
 
 def check_module_fields(result, data):
-    assert_rows(result, _structure(data, list(_MODULES)))
+    assert_rows(result, _structure(data, list(MODULES)))
 
 
 def check_structure_inspection(result, data):
-    assert_rows(result, _structure(data, ["page", "study", "protocolSection", *_MODULES]))
+    assert_rows(result, _structure(data, ["page", "study", "protocolSection", *MODULES]))
 
 
 def check_schema_drift(result, data):
@@ -130,6 +162,6 @@ def check_payload_type_violations(result, data):
             for element in value:
                 yield from violations(element, declared[0], f"{path}[]")
 
-    declared = {"protocolSection": _MODULES, "hasResults": bool}
+    declared = {"protocolSection": MODULES, "hasResults": bool}
     expected = {(s.delivery_id, *each) for s in data.delivered for each in violations(s.payload, declared, "")}
     assert_rows(result, expected)

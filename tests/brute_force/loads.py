@@ -61,6 +61,17 @@ def check_bronze_database_load(result, data):
     assert_rows([row[1:] for row in rows[len(starting) :]], expected)
 
 
+def check_shared_database_load(result, data):
+    fetched = {(s.nct_id, RUN_ID): s for s in firsts(_keyed(data.fetched), lambda study: study.nct_id)}
+    loaded = {s.pair: s for s in firsts(_keyed(data.delivered), lambda study: study.pair)} | fetched
+    rows = sorted(with_json_keys(result, "source_payload"))
+    expected = [(nct_id, json_key(s.payload), s.source_updated_at, run) for (nct_id, run), s in loaded.items()]
+    assert_rows([(*row[1:3], *row[4:]) for row in rows], expected)
+    assert all(before < after for before, after in pairwise([0, *[row[0] for row in rows]]))
+    assert {(row[1], row[5]) for row in rows[: len(fetched)]} == fetched.keys()
+    assert len({row[3] for row in rows[: len(fetched)]}) == len({row[3] for row in rows[len(fetched) :]}) == 1
+
+
 def check_incremental_changes(result, data):
     expected = []
     for study in _keyed(data.delivered):

@@ -16,7 +16,14 @@ from studylake.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2025, 10, 1, 2, 30, tzinfo=UTC)
 HOT_ID = "NCT00000001"
-_ARROW_TYPES = {"BIGINT": pa.int64(), "INT": pa.int32(), "STRING": pa.string(), "TIMESTAMP": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "ARRAY<STRING>": pa.list_(pa.string()),
+    "BIGINT": pa.int64(),
+    "BOOLEAN": pa.bool_(),
+    "INT": pa.int32(),
+    "STRING": pa.string(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
 
 _IDS = [f"NCT{number:08d}" for number in range(1, 71)] + ["NCT00000001 ", "nct00000001", " ", "Ünï😀"]
 _DATES = ["2016", "2018-03", "2018-03-01", " 2020-02-29\t", "2021-07-15", "2023-12-31", "2025-01-15", "2026-01-15"]
@@ -31,6 +38,34 @@ _DRUGS = ["Abamab", "abamab ", "Bexinib", "Cyclo + Dexa", "Magnetic Resonance",
 _COUNTRIES = ["Arland", " Arland", "arland", "Borea", "Çelia", "Dorne, Republic of", "", None]
 _UNREADABLE = ["", "null", "[]", '"text"', "7", '{"protocolSection": {', "{} {}", "<html>"]
 
+# A chain that ends in a cycle, an unknown parent, and a synonym that two diseases share.
+_DISEASES = [
+    (1, "Lymphoma", [None, " "], 4),
+    (2, "Lymphoma, Hodgkin", None, 1),
+    (3, "Leukemia", ["Leucémie", "Leucémie"], 4),
+    (4, "Blood Cancer", ["Lymphoma"], 5),
+    (5, "Cancer", [], 4),
+    (6, "Astrocytoma", ["Glioma"], 99),
+    (7, "Ependymoma", ["Glioma"], 7),
+]
+DISEASE_OF_CONDITION = {"lymphoma": 1, "hodgkin lymphoma": 2, "leucémie": 3, "glioma": None, "50% t_cell": None}
+# A typo, a lost accent, a country code, and a facility that is listed twice.
+_FACILITIES = [
+    (1, "NORTH", "Arland ", 100, True),
+    (2, "Souh", "Arland", None, None),
+    (3, "North", "Celia", 0, False),
+    (4, "South", "DOR", 5, True),
+    (5, "North", "Borea", 7, False),
+    (6, "north", "BOREA", 7, False),
+    (7, None, None, None, None),
+]
+FACILITY_OF_SITE = {
+    ("north", "arland"): 1,
+    ("south", "arland"): 2,
+    ("north", "çelia"): 3,
+    ("south", "dorne, republic of"): 4,
+}
+
 
 def study(**members) -> dict:
     """A study with the given members, named as the Silver columns are."""
@@ -182,4 +217,6 @@ def odd_tables(seed: int, hot_share: float = 0.0) -> dict[str, list[tuple]]:
         "study_feed": dice.sample(feed, len(feed)),
         "study_watches": [(watch_id, some_id(*newcomers), dice.choice(starts)) for watch_id in range(120)],
         "search_terms": list(enumerate(terms)),
+        "facility_directory": _FACILITIES,
+        "disease_vocabulary": _DISEASES,
     }

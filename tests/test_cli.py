@@ -18,6 +18,7 @@ PUBLISHED = {
     "dashboard": ("gold/stale_trials", "nct_id", ["NCT2"]),
     "star": ("star/dim_country", "country", ["Borea"]),
     "imaging-subset": ("exports/lymphoma_imaging", "modalities", ["PET_CT"]),
+    "repaired": ("repaired/log", "outcome", ["never_seen"] * 8),
     "history": ("history/versions", "version", [1, 1]),
     "monitoring": ("monitoring/freshness", "age_days", [14]),
     "suspect-studies": ("quality/violations", "rule", ["no_condition", "no_lead_sponsor", "no_title"]),

@@ -2,10 +2,23 @@
 
 from datetime import date, timedelta
 
-from studylake.plans import durations, gold, history, monitoring, network, quality, questions
-from studylake.schema import BRONZE_SCHEMA, WATCH_SCHEMA
+from studylake.plans import (
+    durations,
+    gold,
+    history,
+    inspection,
+    loading,
+    monitoring,
+    network,
+    portfolio,
+    quality,
+    questions,
+    structure,
+)
+from studylake.plans.pages import study_explode, study_members
+from studylake.schema import BRONZE_SCHEMA, FEED_SCHEMA, MODULES, PAGE_SCHEMA, WATCH_SCHEMA
 from tests.support.compare import assert_rows
-from tests.support.tables import START, bronze_row, sites, studies
+from tests.support.tables import START, bronze_row, delivery, page, sites, studies, study
 
 TODAY = date(2026, 1, 15)
 
@@ -117,3 +130,84 @@ def test_a_load_is_stale_if_its_newest_update_is_old_or_missing(spark):
     bronze = loads_of_one_study(spark, {"last_update_date": "2025-12-15"}, {"last_update_date": "2025-12-16"}, {})
     report = monitoring.freshness_report(bronze, TODAY).select("ingestion_run_id", "age_days", "is_stale")
     assert_rows(report, [("r1", 31, True), ("r2", 30, False), ("r3", None, True)])
+
+
+def test_a_profile_counts_null_elements_and_cleans_nothing(spark):
+    full = study(nct_id="A", overall_status=" open", phases=["P2", None, "P1"], keywords=[None], has_results=False)
+    fetched = study_members(spark.createDataFrame([page(1, full, None)], PAGE_SCHEMA), *inspection.PROFILE_MEMBERS)
+    profile = inspection.study_profile(fetched).select("overall_status", "phases", "n_keywords", "has_results")
+    assert_rows(profile, [(" open", "P2|P1", 1, False), (None, "", 0, None)])
+
+
+def test_samples_and_record_ids_follow_the_order_of_the_good_pages(spark):
+    a, b, c = (study(nct_id=name) for name in "ABC")
+    fetched = study_members(spark.createDataFrame([page(10, c), page(2, a, status=500), page(9, {}, b)], PAGE_SCHEMA))
+    assert_rows(inspection.study_sample(fetched, 2), [(1, 9, 1, None), (2, 9, 2, "B")])
+    numbered = loading.record_ids(fetched.dropna(), loading.page_sizes(fetched), start=100)
+    assert_rows(numbered.select("nct_id", "record_id"), [("B", 102), ("C", 103)])
+
+
+def test_an_empty_or_mistyped_module_is_lacking(spark):
+    fetched = [study(design=design) for design in ({"x": None}, {}, None, "text", [1])]
+    presence = structure.module_presence(study_explode(spark.createDataFrame([page(1, *fetched, None)], PAGE_SCHEMA)))
+    assert_rows(presence, [(module, *((1, 5) if module == "designModule" else (0, 6))) for module in MODULES])
+
+
+def test_a_load_report_counts_a_redelivery_once(spark):
+    rows = [delivery(number, "r1", nct_id=nct_id) for number, nct_id in enumerate(["A", "B", "B", "", None])]
+    feed = spark.createDataFrame([*rows, *rows, delivery(9, "r2", nct_id="A")], FEED_SCHEMA)
+    report = loading.load_report(loading.bronze_rows(feed), loads_of_one_study(spark, {}))
+    assert_rows(report, [("r1", 5, 1, 4, 2, 2), ("r2", 1, 1, 0, 0, 0)])
+
+
+def test_phases_sponsors_types_and_trends(spark):
+    drug = {"type": "drug"}
+    table = studies(
+        spark,
+        {"phases": ["PHASE2", "phase1 "], "lead_sponsor_name": "b", "interventions": [drug] * 2, "start_date": "2020"},
+        {"phases": ["PHASE1", "PHASE2", "PHASE1"], "lead_sponsor_name": " b", "interventions": [drug, None]},
+        {"phases": [None], "lead_sponsor_name": "a", "start_date": "2020-12-31"},
+        {"phases": ["PHASE3"], "lead_sponsor_name": "B", "start_date": "2020-13", "overall_status": "completed"},
+    )
+    phases = [("PHASE1/PHASE2", 2, 0.5), ("UNSPECIFIED", 1, 0.25), ("PHASE3", 1, 0.25)]
+    assert_rows(questions.phase_distribution(table), phases)
+    assert_rows(questions.top_sponsors(table, k=2), [("b", 2, 1), ("B", 1, 2)])
+    assert_rows(questions.intervention_types(table), [("DRUG", 2, 3), (None, 1, 1)])
+    assert_rows(questions.trial_trends(table), [(2020, None, 2), (None, None, 1), (None, "COMPLETED", 1)])
+
+
+def test_the_imaging_trend_spans_three_calendar_years_and_not_three_rows(spark):
+    starts = [("2018", "MRI"), ("2020", "x"), ("2021", "mri"), ("2021", "x"), ("2021", "x")]
+    table = studies(spark, *[{"start_date": year, "brief_title": title} for year, title in starts])
+    trend = questions.imaging_trends(table).where("modality = 'MRI'").select("start_year", "share", "share_3y")
+    assert_rows(trend, [(2018, 1.0, 1.0), (2020, 0.0, 0.5), (2021, 1 / 3, 0.25)])
+
+
+def test_long_lists_do_not_weigh_on_a_portfolio(spark):
+    cove = {"lead_sponsor_name": "Cove"}
+    table = studies(
+        spark,
+        lasting(10, overall_status="COMPLETED", has_results=True, locations=sites("X", "Y", "X"), **cove),
+        lasting(21, overall_status="COMPLETED", conditions=["Flu", "flu ", "Gout"], locations=sites("X"), **cove),
+        {"overall_status": "WITHDRAWN"} | cove,
+        {"overall_status": "RECRUITING"},
+    )
+    assert_rows(portfolio.sponsor_portfolio(table), [("Cove", 3, 0, 2, 1, 2, 2, 0.5, 15.5)])
+
+
+def test_reordering_sites_is_no_change(spark):
+    bronze = loads_of_one_study(spark, *[{"locations": sites(*names)} for names in ("XY", "YXX", "YZ")])
+    changes = history.site_changes(bronze).select("record_id", "country", "change")
+    assert_rows(changes, [(3, "Z", "added"), (3, "X", "removed")])
+
+
+def test_a_run_that_loses_a_module_is_a_drop(spark):
+    bronze = loads_of_one_study(spark, {"phases": []}, {}, {"phases": []})
+    design = monitoring.run_completeness(bronze).where("module = 'designModule'")
+    assert_rows(design.select("share", "earlier_share", "is_drop"), [(1, None, False), (0, 1, True), (1, 0.5, False)])
+
+
+def test_blank_ids_are_variants_of_each_other(spark):
+    rows = [bronze_row(number, "r1", nct_id=nct_id) for number, nct_id in enumerate([" ", "  ", "  ", "A"])]
+    variants = quality.id_variants(spark.createDataFrame(rows, BRONZE_SCHEMA))
+    assert_rows(variants.select("nct_id", "usual_id"), [(" ", "  "), ("  ", "  ")])

@@ -6,18 +6,19 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from studylake.functions import json_tree
 from studylake.models.metrics import area_under_roc
 from studylake.models.predictors import early_stop_risk, phase_imputation
-from studylake.plans import search, standardize, structure
+from studylake.plans import questions, search, standardize, structure
+from studylake.plans.changes import incremental_changes
 from studylake.plans.linkage import enrich_with_facilities
-from studylake.plans.silver import current_studies
+from studylake.plans.silver import current_studies, study_attributes
 from studylake.queries import gold, inputs, silver
 from studylake.queries.catalog import all_queries
-from studylake.schema import PAGE_SCHEMA
-from studylake.session import session_settings
+from studylake.schema import BRONZE_SCHEMA, FEED_SCHEMA, PAGE_SCHEMA
 from studylake.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, executed_plan
-from tests.support.tables import START, studies
+from tests.support.tables import START, bronze_row, delivery, studies
 
 
 def shuffled_columns(result) -> set[str]:
@@ -27,25 +28,31 @@ def shuffled_columns(result) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan.getvalue()))))
 
 
-def test_a_large_history_gives_the_same_silver(spark, hot_data, as_if_large):
-    assert_matches_sql(silver.silver_build(spark, hot_data), silver.SILVER_BUILD_SQL, hot_data)
+def test_the_current_studies_are_picked_before_the_shuffle_and_without_their_payloads(spark, hot_data):
+    current = current_studies(inputs.bronze(spark, hot_data))
+    assert "source_payload" not in shuffled_columns(current) and "row_number(), 1, Partial" in executed_plan(current)
+    assert_matches_sql(study_attributes(current), silver.SILVER_BUILD_SQL, hot_data)
 
 
-@pytest.mark.parametrize(
-    ("broadcast_bytes", "step"),
-    [("10m", "max_by"), ("4k", "BroadcastHashJoin"), ("1k", "BroadcastHashJoin"), ("200", "WindowGroupLimit")],
-    ids=["small table", "few rows", "few studies", "many studies"],
-)
-def test_every_plan_for_the_current_studies_gives_the_same_rows(spark, hot_data, broadcast_bytes, step):
-    bronze = inputs.bronze(spark, hot_data)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
-        chosen = current_studies(bronze, ["overall_status", "has_results", "start_date", "locations"])
-        assert step in executed_plan(chosen)
-    assert sorted(chosen.collect()) == sorted(current_studies(bronze).select(*chosen.columns).collect())
+def test_only_undecided_versions_reach_python(spark, monkeypatch):
+    compare = json_tree._compare
+
+    def refusing_decided(ones, others):
+        assert len(sent := ones.drop_null().to_pylist()) <= 1 and all("respelt" in text for text in sent)
+        return compare(ones, others)
+
+    monkeypatch.setattr(json_tree, "_compare", refusing_decided)
+    stored = [bronze_row(n, "r1", nct_id=name, last_update_date="2020") for n, name in enumerate(["A", "respelt"])]
+    offered = [("B", "2020"), ("A", "2019"), ("A", "2021"), ("A", "2020")]
+    feed = [delivery(n, "r2", nct_id=name, last_update_date=updated) for n, (name, updated) in enumerate(offered)]
+    feed += [delivery(4, "r2", last_update_date="2020", nct_id="respelt")] * 9
+    found = incremental_changes(spark.createDataFrame(feed, FEED_SCHEMA), spark.createDataFrame(stored, BRONZE_SCHEMA))
+    assert_rows(found[["delivery_id", "change"]], enumerate(["new", "outdated", "updated", "unchanged", "unchanged"]))
 
 
 def test_a_question_on_a_large_history_shuffles_only_the_members_it_uses(spark, odd_data, as_if_large):
-    shuffled = shuffled_columns(gold.trial_trends(spark, odd_data))
+    current = current_studies(inputs.bronze(spark, odd_data), ["start_date", "overall_status"])
+    shuffled = shuffled_columns(questions.trial_trends(current))
     assert {"start_date", "overall_status"} <= shuffled
     assert not {"source_payload", "_document", "locations", "brief_title"} & shuffled
 
@@ -53,7 +60,7 @@ def test_a_question_on_a_large_history_shuffles_only_the_members_it_uses(spark,
 @pytest.mark.parametrize("name", ["condition_search", "load_report", "active_countries", "sponsor_portfolio"])
 def test_json_is_parsed_once_and_inside_the_jvm(spark, odd_data, name):
     plan = executed_plan(all_queries()[name].run(spark, odd_data))
-    assert plan.count("from_json") == 1 and "Python" not in plan
+    assert plan.count("from_json(StructField(_values,") == 1 and "Python" not in plan
 
 
 @pytest.mark.parametrize("name", ["freshness_report", "run_volume_anomalies", "ingestion_lag", "load_report"])
@@ -135,6 +142,7 @@ def test_sites_link_to_one_facility_in_their_country_or_to_none(spark):
 def test_area_under_roc_counts_ties_half(spark):
     scores = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8)], "label int, risk double")
     assert_rows(area_under_roc(scores, "label", "risk"), [(4, 0.875)])
+    assert_rows(area_under_roc(scores.selectExpr("label", "risk / 1e6 AS risk"), "label", "risk"), [(4, 0.875)])
 
 
 def test_held_out_studies_are_never_learned_from(spark, tmp_path):

@@ -8,6 +8,7 @@ QUERIES = all_queries()
 # The queries that put all rows of one study, or of a whole table, in order.
 ORDERED = [
     "record_ids",
+    "bronze_table_setup",
     "bronze_load",
     "incremental_load",
     "study_version_history",
@@ -29,6 +30,8 @@ NEVER_IDLE = [
     "intervention_combinations",
     "approx_frequent_facilities",
     "collaboration_distance",
+    "disease_rollup",
+    "page_load_outcomes",
     "early_stop_risk",
     "duration_prediction",
     "phase_imputation",
