@@ -82,8 +82,8 @@ def calibrate_thresholds(labelled: DataFrame) -> DataFrame:
     bins = labelled.groupBy("language", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")).agg(
         F.count_if(is_toxic).alias("n_toxic"), F.count_if(~is_toxic).alias("n_harmless")
     )
-    languages = bins.groupBy("language").agg(F.sum("n_toxic").alias("all_toxic"), F.sum("n_harmless").alias("all_harmless"))
-    languages = languages.where(F.least("all_toxic", "all_harmless") >= MIN_CALIBRATION_ROWS)
+    totals = [F.sum("n_toxic").alias("all_toxic"), F.sum("n_harmless").alias("all_harmless")]
+    languages = bins.groupBy("language").agg(*totals).where(F.least("all_toxic", "all_harmless") >= MIN_CALIBRATION_ROWS)
     steps = languages.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS))))
     steps = steps.join(bins, ["language", "step"], "left").fillna(0)
 
