@@ -19,6 +19,7 @@ _STEM_LETTERS = 4
 _WORDS_PER_PASS = 2**15
 _STEP_SIZE = 0.02
 _WORD_DROPOUT = 0.2
+_EVIDENCE_NOISE = 0.12
 
 
 def encode_words(texts: pa.Array) -> list[np.ndarray]:
@@ -88,6 +89,8 @@ class TextCNN:
 
     def _learn(self, words: np.ndarray, label: int, step_size: float) -> None:
         windows = self._windows(words)
+        # Any long text holds some word that looks a little telling by chance. Noise teaches the filters to ignore that.
+        windows[:, ::DIMENSIONS] += self._noise((len(words), max(FILTER_WIDTHS)), _EVIDENCE_NOISE)
         responses = self.filters @ windows.T
         winners = responses.argmax(axis=1)
         pooled = np.maximum(responses[np.arange(len(winners)), winners] + self.biases, 0)

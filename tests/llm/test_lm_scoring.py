@@ -37,7 +37,7 @@ def probability(token: bytes, pieces: dict[bytes, float]) -> float:
 
 def test_the_vocabulary_becomes_a_distribution_in_the_order_of_its_scores(pieces):
     assert sum(pieces.values()) == pytest.approx(1)
-    assert pieces[b" the"] > pieces[b" harbor"] > pieces[b"\xff"] > 0
+    assert pieces[b" the"] > pieces[b" house"] > pieces[b"\xff"] > 0
 
 
 def test_the_recursions_sum_over_all_segmentations(pieces, monkeypatch):
