@@ -15,6 +15,7 @@ No link is lost to sampling or caps. Shingles are represented by 64-bit hashes.
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,9 @@ THRESHOLD = 0.8
 # A tile compares two blocks, each with about this many sets and shingles at most.
 _BLOCK_SETS = 256
 _BLOCK_SHINGLES = 2**20
+# A task contracts about this many links, which come in about this many Arrow batches, at a time.
+_CONTRACTED_LINKS = 1_000_000
+_CONTRACTED_BATCHES = 100
 _SKETCHED_TYPE = """struct<
     n_shingles: bigint, digest: binary, sketches: array<struct<band: int, min_equal: int, segments: array<bigint>>>
 >"""
@@ -71,7 +75,7 @@ def jaccard_join(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float =
     """
     with workspace(docs.sparkSession) as keep:
         search = _Search(docs, width, threshold)
-        everyone = search.with_hubs().withColumns({"label": F.col("node"), "is_active": F.lit(True)})
+        everyone = search.neighbourhoods.withColumn("label", F.col("node"))
         links = search.compare(everyone, skip_connected=False).select(
             F.least("source", "target").alias("low"), F.greatest("source", "target").alias("high"), "similarity"
         )
@@ -84,16 +88,16 @@ def jaccard_join(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float =
 def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     with workspace(docs.sparkSession) as keep:
         search = _Search(docs, width, threshold)
-        is_hub = F.col("node") == F.col("hub")
-        spokes = search.with_hubs().withColumns({"label": F.col("node"), "is_active": is_hub})
-        spokes = materialize(search.compare(spokes, skip_connected=False))
+        role = F.when(F.col("node") == F.col("hub.node"), "hub").otherwise("member")
+        spokes = search.compare(search.neighbourhoods.withColumn("label", role), skip_connected=False)
 
         # Members that are linked to the same hub, here or elsewhere, share a label and need no comparison.
-        hubs = spokes.groupBy(F.col("target").alias("node")).agg(F.collect_set("source").alias("hubs"))
-        members = _with_commonest_label(lookup_join(search.neighbourhoods, hubs, ["node"], "left"))
+        labels = spokes.groupBy(F.col("target").alias("node")).agg(F.max("hub")["node"].alias("label"))
+        members = search.neighbourhoods.where(role == "member").join(labels, "node", "left")
+        members = materialize(members.withColumn("label", F.coalesce("label", "node")))
         others = search.compare(members, skip_connected=True)
 
-        components = connected_components(spokes.union(others))
+        components = connected_components(_contracted(spokes.union(others).select("source", "target")))
         rows = lookup_join(search.membership(), components, ["node"], "left")
         return keep(rows.select("key", "n_shingles", F.coalesce("component", "node").alias("component")))
 
@@ -108,13 +112,13 @@ class _Search:
         texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
         sketched = texts.select("key", _sketched(width, self.bands).alias("set"))
         self.sketched = materialize(sketched.select("key", "set.*", F.monotonically_increasing_id().alias("serial")))
-        classes = self.sketched.where("n_shingles > 0").groupBy("digest")
+        classes = self.sketched.where("n_shingles > 0").groupBy("digest", "sketches.band", "sketches.min_equal")
         self.classes = materialize(
             classes.agg(F.min("key").alias("node"), F.min("serial").alias("serial"), F.count("*").alias("n_copies"))
         )
         self.neighbourhoods = materialize(_neighbourhoods(materialize(self._listed_segments())))
 
-        wanted = self.with_hubs().select(F.col("node").alias("key")).distinct()
+        wanted = self.neighbourhoods.select(F.col("node").alias("key"))
         candidates = texts.join(wanted, "key", "left_semi").dropDuplicates(["key"])
         self.sets = materialize(candidates.select(F.col("key").alias("node"), _shingles(width).alias("shingles")))
 
@@ -123,36 +127,34 @@ class _Search:
         rows = lookup_join(self.sketched, self.classes.select("digest", "node"), ["digest"], "left")
         return rows.select("key", "n_shingles", F.coalesce("node", "key").alias("node"))
 
-    def with_hubs(self) -> DataFrame:
-        """The neighbourhoods, each with its hub as one more member."""
-        return self.neighbourhoods.union(self.neighbourhoods.selectExpr("band", "hub", "hub AS node").distinct())
-
     def compare(self, members: DataFrame, skip_connected: bool) -> DataFrame:
-        """The links from each member that `is_active` to the others of its neighbourhood with another `label`."""
+        """The links between members of a neighbourhood whose `label` differs. The commonest label is the `target`'s."""
         bands = self.bands
 
         def compare_tile(tile: pa.Table) -> pa.Table:
             links = np.array(list(_tile_links(tile, bands, skip_connected)), float).reshape(-1, 3)
-            source, target = (tile["node"].take(links[:, end].astype(int)) for end in (0, 1))
-            return pa.table({"source": source, "target": target, "similarity": links[:, 2]})
+            sources, targets = (tile.select(["node", "hub"]).take(links[:, end].astype(int)) for end in (0, 1))
+            return pa.table(
+                {"source": sources["node"], "target": targets["node"], "similarity": links[:, 2], "hub": sources["hub"]}
+            )
 
-        node = members.schema["node"].dataType.simpleString()
-        tiles = _tiles(lookup_join(members, never_broadcast(self.sets), ["node"], "left"), _block_counts(members))
-        return tiles.groupBy("band", "hub", "left", "right").applyInArrow(
-            compare_tile, f"source {node}, target {node}, similarity double"
-        )
+        node, hub = (members.schema[name].dataType.simpleString() for name in ("node", "hub"))
+        tiles = _tiles(members).join(never_broadcast(self.sets), "node").groupBy("band", "hub", "left", "right")
+        schema = f"source {node}, target {node}, similarity double, hub {hub}"
+        return materialize(tiles.applyInArrow(compare_tile, schema))
 
     def _listed_segments(self) -> DataFrame:
         """Per node and band, those of its `k + 1` rarest segments that another set has too, if there are any."""
-        sketches = self.sketched.select("serial", F.inline("sketches"))
-        segments = sketches.select("serial", "band", "min_equal", F.explode("segments").alias("segment"))
+        # These are by far the most rows of the join, so they hold nothing but two numbers.
+        sketch_id = (F.col("serial") * 64 + F.col("band")).alias("sketch_id")
+        segments = self.sketched.select("serial", F.inline("sketches")).select(sketch_id, _each_segment())
         counts = materialize(segments.groupBy("segment").agg(F.count("*").alias("n")).where("n > 1"))
-        repeated = lookup_join(never_broadcast(segments), counts, ["segment"])
-        repeated = repeated.groupBy("serial", "band", "min_equal").agg(
-            F.collect_list(F.struct("n", "segment")).alias("repeated")
-        )
+        # A set's segments are scattered over all tasks, so gathering them before the shuffle would gain nothing.
+        repeated = never_broadcast(segments).join(counts, "segment").repartition("sketch_id").groupBy("sketch_id")
+        repeated = repeated.agg(F.collect_list(F.struct("n", "segment")).alias("repeated"))
+        nodes = self.classes.select("node", "serial", "n_copies", F.inline(F.arrays_zip("band", "min_equal")))
         shared = F.sort_array(F.filter("repeated", lambda entry: entry["n"] > F.col("n_copies")))
-        nodes = repeated.join(self.classes, "serial").withColumn("shared", shared)
+        nodes = repeated.join(nodes.select("*", sketch_id), "sketch_id").withColumn("shared", shared)
         n_listed = F.size("shared") - F.col("min_equal") + 1
         typicality = F.aggregate("shared.n", F.lit(0.0), lambda total, n: total + n)
         return nodes.where(n_listed > 0).select(
@@ -189,46 +191,38 @@ def _shingles(width: int) -> Column:
     return map_text(F.col("text"), lambda texts: to_lists(shingle_sets(texts, width), np.int64), "array<bigint>")
 
 
-def _neighbourhoods(listed: DataFrame) -> DataFrame:
-    """Per `band` and `hub`, every other `node` that lists one of the hub's segments."""
-    postings = listed.select("band", "node", "typicality", F.explode("segments").alias("segment"))
-    hubs = postings.groupBy("band", "segment").agg(F.max(F.struct("typicality", "node"))["node"].alias("hub"))
-    members = lookup_join(postings, hubs, ["band", "segment"], "left").select("band", "hub", "node")
-    return members.distinct().where(~F.col("node").eqNullSafe(F.col("hub")))
-
+def _each_segment() -> Column:
+    return F.explode("segments").alias("segment")
 
-def _with_commonest_label(members: DataFrame) -> DataFrame:
-    """Label the members by one of the `hubs` that they are linked to. Those with the commonest one are not active."""
-    votes = members.select("band", "hub", F.explode("hubs").alias("label")).groupBy("band", "hub", "label").count()
-    commonest = votes.groupBy("band", "hub").agg(F.max(F.struct("count", "label"))["label"].alias("commonest"))
-    is_settled = F.coalesce(F.array_contains("hubs", F.col("commonest")), F.lit(False))
-    label = F.coalesce(F.when(is_settled, F.col("commonest")), F.array_min("hubs"), "node")
-    labelled = lookup_join(members, commonest, ["band", "hub"], "left")
-    return materialize(labelled.select("band", "hub", "node", label.alias("label"), (~is_settled).alias("is_active")))
 
+def _neighbourhoods(listed: DataFrame) -> DataFrame:
+    """Per `band` and `hub`, every `node` that lists one of the hub's segments, the hub's own included."""
+    postings = listed.select("band", "node", "typicality", _each_segment())
+    hubs = postings.groupBy("segment", "band").agg(F.max(F.struct("typicality", "node")).alias("hub"))
+    return lookup_join(postings, hubs, ["segment", "band"], "left").select("band", "hub", "node").distinct()
 
-def _block_counts(members: DataFrame) -> DataFrame:
-    """Into how many blocks the active and the other members fall, per neighbourhood that has anything to compare."""
-    block_sets = F.least(F.lit(_BLOCK_SETS), F.ceil(_BLOCK_SHINGLES / F.pow(2.0, "band")))
-    sizes = members.groupBy("band", "hub").agg(
-        F.count_if("is_active").alias("n_active"), F.count_if(~F.col("is_active")).alias("n_passive")
-    )
-    return sizes.where("n_active > 0 AND n_active + n_passive > 1").withColumns(
-        {f"{side}_blocks": F.ceil(F.col(f"n_{side}") / block_sets) for side in ("active", "passive")}
-    )
 
+def _tiles(members: DataFrame) -> DataFrame:
+    """Put each member into a `block`, and send it to every tile of two blocks, `left` and `right`, that has its own.
 
-def _tiles(members: DataFrame, block_counts: DataFrame) -> DataFrame:
-    """Send each member to the tiles of its `block`: every active block `left` meets every block `right` after it."""
-    active, passive, draw = F.col("active_blocks"), F.col("passive_blocks"), F.xxhash64("node")
-    block = F.when(F.col("is_active"), F.pmod(draw, active)).otherwise(active + F.pmod(draw, passive))
-    n_partners = F.when(F.col("is_active"), active + passive).otherwise(active)
-    placed = lookup_join(never_broadcast(members), block_counts, ["band", "hub"]).withColumn("block", block)
-    placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-    return placed.where("block != partner OR n_active > 1").select(
-        *["band", "hub", "block", "node", "shingles", F.col("label").cast("string")],
-        F.least("block", "partner").alias("left"),
-        F.greatest("block", "partner").alias("right"),
+    The members with a neighbourhood's commonest label are passive: their blocks come last and never meet each other.
+    """
+    labels = members.groupBy("band", "hub", "label").count()
+    sizes = labels.groupBy("band", "hub").agg(F.sum("count").alias("n"), F.max(F.struct("count", "label")).alias("top"))
+    n_active, is_active = F.col("n") - F.col("top.count"), F.col("label") != F.col("top.label")
+    block_sets = F.least(F.lit(_BLOCK_SETS), F.ceil(_BLOCK_SHINGLES / F.pow(2.0, "band")))
+    active, passive = F.ceil(n_active / block_sets), F.ceil(F.col("top.count") / block_sets)
+    draw = F.xxhash64("node")
+    return (
+        lookup_join(members, sizes.where(n_active > 0), ["band", "hub"])
+        .withColumn("block", F.when(is_active, F.pmod(draw, active)).otherwise(active + F.pmod(draw, passive)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), active + is_active.cast("int") * passive - 1)))
+        .where((F.col("block") != F.col("partner")) | (n_active > 1))
+        .select(
+            *["band", "hub", "block", "node", F.col("label").cast("string")],
+            F.least("block", "partner").alias("left"),
+            F.greatest("block", "partner").alias("right"),
+        )
     )
 
 
@@ -252,3 +246,27 @@ def _tile_links(tile: pa.Table, bands: SizeBands, skip_connected: bool) -> Itera
                 yield one, other, shared / (summed - shared)
                 if skip_connected:
                     labels[labels == labels[other]] = labels[one]
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """Links with the same components, in which each task has turned the chains among its own links into stars."""
+
+    def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _CONTRACTED_BATCHES):
+            ends = pa.concat_arrays([batch[end] for end in ("source", "target") for batch in some])
+            keys = np.column_stack([field.cast(pa.int64()).fill_null(0) for field in ends.flatten()])
+            _, firsts, numbers = np.unique(keys, axis=0, return_index=True, return_inverse=True)
+            least = _least_connected(numbers.reshape(2, -1), len(firsts))
+            yield pa.record_batch({"source": ends.take(firsts), "target": ends.take(firsts[least])})
+
+    return links.coalesce(links.count() // _CONTRACTED_LINKS + 1).mapInArrow(contract_partition, links.schema)
+
+
+def _least_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each numbered node, the least one in its component, by hooking trees together and flattening them."""
+    least = np.arange(n_nodes)
+    while (least[ends[0]] != least[ends[1]]).any():
+        np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
