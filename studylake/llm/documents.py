@@ -1,7 +1,6 @@
 """Reading documents, telling them apart, and applying what was decided about them."""
 
 import os
-import string
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -39,9 +38,10 @@ def whole_text() -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else. For pure ASCII the far cheaper `lower` does just that."""
-    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
+    """Lower-case A to Z and nothing else. `translate` would do it too, but with a lookup for every character."""
+    runs = F.regexp_extract_all(text, F.lit("[A-Z]+|[^A-Z]+"), 0)
+    lowered = F.transform(runs, lambda run: F.when((run >= "A") & (run < "["), F.lower(run)).otherwise(run))
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.concat_ws("", lowered))
 
 
 def in_fold(fold: int, n_folds: int = 5) -> Column:

@@ -72,13 +72,12 @@ def _identities(blocks: DataFrame) -> DataFrame:
     """The `identity` and `n_rows` of each document `key`. Each level halves the items and drops finished documents."""
     greatest_width, n_runs = _survey(blocks)
     items = blocks.withColumn("n_runs", n_runs)
-    finished = []
+    levels = []
     for level in range((greatest_width - 1).bit_length() + 1):
-        named = _name(items)
-        identity = F.struct(F.lit(level).alias("level"), "name")
-        finished.append(named.where("width = 1").select("key", identity.alias("identity"), "n_rows"))
-        items = _pair_up(named.where("width > 1"))
-    return reduce(DataFrame.union, finished).groupBy("key", "identity").agg(F.sum("n_rows").alias("n_rows"))
+        levels.append(_name_runs(items).withColumn("level", F.lit(level)))
+        items = _pair_up(_with_agreed_names(levels[-1]).where("width > 1"))
+    finished = _with_agreed_names(reduce(DataFrame.unionByName, levels)).where("width = 1")
+    return finished.groupBy("key", F.struct("name", "level").alias("identity")).agg(F.sum("n_rows").alias("n_rows"))
 
 
 def _survey(blocks: DataFrame) -> tuple[int, Column]:
@@ -93,23 +92,25 @@ def _survey(blocks: DataFrame) -> tuple[int, Column]:
     return greatest_width, F.when(route.isin(*runs), table[route.cast("string")]).otherwise(1)
 
 
-def _name(items: DataFrame) -> DataFrame:
-    """Replace each `value` by an integer `name` that it shares with all equal values and with no other.
+def _name_runs(items: DataFrame) -> DataFrame:
+    """Sort the items and replace each `value` by a `name`: the first place of its run of equal values.
 
-    A run of equal values is named by its first place in the sort. A frequent value is spread over several runs,
-    whose heads alone meet again to agree on the least of their names.
+    A frequent value is spread over several runs, and the first item of each keeps it as its `head`.
     """
     run = ["value", "run"]
     dealt = items.withColumn("run", F.pmod(F.xxhash64("key", "position"), F.col("n_runs")))
     placed = dealt.repartition(*run).sortWithinPartitions(*run).withColumn("place", F.monotonically_increasing_id())
     named = placed.withColumn("name", F.min("place").over(Window.partitionBy(*run)))
     is_head = (F.col("n_runs") > 1) & (F.col("place") == F.col("name"))
-    named = materialize(named.withColumn("value", F.when(is_head, F.col("value"))).drop("run", "place"))
+    head = F.when(is_head, F.col("value").cast("string").cast("binary"))
+    return materialize(named.withColumn("head", head).drop("value", "run", "place"))
 
-    least = F.min("name").over(Window.partitionBy("value"))
-    agreed = named.dropna(subset="value").select("name", least.alias("agreed"))
-    renamed = lookup_join(named.drop("value"), agreed, ["name"], "left")
-    return renamed.withColumn("name", F.coalesce("agreed", "name")).drop("agreed")
+
+def _with_agreed_names(named: DataFrame) -> DataFrame:
+    """Give all runs of a value the least of their names. Only the heads meet for that."""
+    least = F.min("name").over(Window.partitionBy("head", "level"))
+    agreed = named.where(F.col("head").isNotNull()).select("name", "level", least.alias("agreed"))
+    return named.join(agreed, ["name", "level"], "left").withColumn("name", F.coalesce("agreed", "name"))
 
 
 def _pair_up(named: DataFrame) -> DataFrame:
