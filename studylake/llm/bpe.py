@@ -6,10 +6,10 @@ negative rank, and which normalizes nothing, makes the same merges. Nothing is t
 """
 
 import base64
+import codecs
 import struct
-from array import array
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.errors import SettingError
-from studylake.llm.batches import to_lists
 from studylake.llm.documents import tokenizer_file, whole_text
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -29,10 +28,11 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes become the letters from U+0100 on, none of which means anything to SentencePiece.
-_TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
-_TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
-_CACHED_PRE_TOKENS = 2**17
-_LONGEST_CACHED = 64
+_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_TO_BYTES = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
+# A piece that merges with nothing, so that one call can encode several pre-tokens apart.
+_SEPARATOR = "|"
+_PRE_TOKENS_PER_CALL = 16
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -43,7 +43,7 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def serialize_model(ranks: Mapping[bytes, int]) -> bytes:
-    """A SentencePiece `ModelProto` in which each token's id is its rank. The obligatory unknown piece comes last."""
+    """A SentencePiece `ModelProto` in which each token's id is its rank. Two pieces of the model's own come last."""
     if sorted(ranks.values()) != list(range(len(ranks))) or any(bytes([byte]) not in ranks for byte in range(256)):
         raise SettingError("The ranks must count up from 0 without a gap and include every single byte.")
 
@@ -52,10 +52,11 @@ def serialize_model(ranks: Mapping[bytes, int]) -> bytes:
 
     normal, unknown, bpe = 1, 2, 2
     pieces = [piece(_to_letters(token), -float(ranks[token]), normal) for token in sorted(ranks, key=ranks.get)]
+    pieces += [piece("<unk>", 0.0, unknown), piece(_SEPARATOR, 0.0, normal)]
     # The fields are model_type and vocab_size; then name, add_dummy_prefix, remove_extra_ and escape_whitespaces.
     trainer = _message({3: bpe, 4: len(ranks) + 1})
     normalizer = _message({1: b"identity", 3: False, 4: False, 5: False})
-    return b"".join([*pieces, piece("<unk>", 0.0, unknown), _message({2: trainer, 3: normalizer})])
+    return b"".join([*pieces, _message({2: trainer, 3: normalizer})])
 
 
 class ByteTokenizer:
@@ -69,9 +70,9 @@ class ByteTokenizer:
         """The token ids of a text; none for null. Each match of the split pattern is encoded on its own."""
 
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode_text = self._text_encoder()
+            model = sentencepiece.SentencePieceProcessor(model_proto=self.model)
             for texts in batches:
-                yield to_lists([encode_text(one.as_py() or "") for one in texts], np.int32)
+                yield self._encode_texts(texts.fill_null(""), model)
 
         return F.arrow_udf(encode_batches, "array<int>")(F.make_valid_utf8(text))
 
@@ -88,24 +89,15 @@ class ByteTokenizer:
 
         return F.arrow_udf(decode_batches, "binary")(ids)
 
-    def _text_encoder(self) -> Callable[[str], np.ndarray]:
-        model = sentencepiece.SentencePieceProcessor(model_proto=self.model)
+    def _encode_texts(self, texts: pa.Array, model: sentencepiece.SentencePieceProcessor) -> pa.ListArray:
         split = regex.compile(self.split_pattern).findall
-        unknown = model.unk_id()
-
-        def encode(pre_token: str) -> bytes:
-            letters = _to_letters(pre_token.encode())
-            # A pre-token that is in the vocabulary is one token even if no chain of merges leads to it.
-            whole = model.piece_to_id(letters)
-            return array("i", model.encode(letters) if whole == unknown else [whole]).tobytes()
-
-        recall = lru_cache(_CACHED_PRE_TOKENS)(encode)
 
-        def encode_text(text: str) -> np.ndarray:
-            parts = [recall(part) if len(part) <= _LONGEST_CACHED else encode(part) for part in split(text)]
-            return np.frombuffer(b"".join(parts), np.int32)
+        def encode(parts: pa.Array) -> pa.ListArray:
+            pre_tokens = pa.array(map(split, parts.to_pylist()), pa.list_(pa.string()))
+            return _per_distinct(pre_tokens, lambda distinct: _encode_pre_tokens(distinct, model))
 
-        return encode_text
+        # The default pattern starts afresh at the space before a word, so it need see each distinct word only once.
+        return _per_distinct(_cut_before_words(texts), encode) if self.split_pattern == SPLIT_PATTERN else encode(texts)
 
 
 def encode_documents(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
@@ -119,8 +111,39 @@ def encode_documents(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
+def _cut_before_words(texts: pa.Array) -> pa.ListArray:
+    """Cut each text before the spaces that an ASCII or two-byte character other than white space follows."""
+    texts = pa.concat_arrays([texts.cast(pa.string())])
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    data = np.frombuffer(content, np.uint8, offsets[-1])
+    starts_word = (data > 0x20) & (data < 0x80) | (data >= 0xC3) & (data < 0xE0)
+    cuts = np.sort(np.r_[offsets, np.flatnonzero((data[:-1] == 0x20) & starts_word[1:])]).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), parts)
+
+
+def _encode_pre_tokens(pre_tokens: pa.Array, model: sentencepiece.SentencePieceProcessor) -> pa.ListArray:
+    letters = [_to_letters(pre_token) for pre_token in pre_tokens.cast(pa.binary()).to_pylist()]
+    calls = (model.encode(_SEPARATOR.join([*some, ""])) for some in batched(letters, _PRE_TOKENS_PER_CALL))
+    ids = np.fromiter(chain.from_iterable(calls), np.int32)
+    ends = np.flatnonzero(ids == model.piece_to_id(_SEPARATOR))
+    merged = pa.ListArray.from_arrays(np.r_[0, ends - np.arange(len(ends))].astype(np.int32), np.delete(ids, ends))
+    # A pre-token that is in the vocabulary is one token even if no chain of merges leads to it.
+    whole = np.array(model.piece_to_id(letters), np.int32)
+    singles = pa.ListArray.from_arrays(np.arange(len(whole) + 1, dtype=np.int32), whole)
+    return pa.concat_arrays([merged, singles]).take(np.arange(len(whole)) + len(whole) * (whole != model.unk_id()))
+
+
+def _per_distinct(lists: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each list of texts, all their ids in a row. Each distinct text is encoded once."""
+    texts = lists.values.dictionary_encode()
+    ids = encode(texts.dictionary).take(texts.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
+
+
 def _to_letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(_TO_LETTERS)
+    return codecs.charmap_decode(token, "strict", _LETTERS)[0]
 
 
 def _to_bytes(piece: str) -> bytes:
