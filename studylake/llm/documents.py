@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from studylake.errors import required
 from studylake.operators.joins import lookup_join
 from studylake.scratch import scratch_scope
-from studylake.session import configure, session_settings
+from studylake.session import configure, session_settings, unless_set
 from studylake.sources.tables import spread_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -88,7 +88,7 @@ def training_sample(docs: DataFrame, eligible: DataFrame, max_rows: int, max_byt
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `scratch_scope` in which each step also frees its shuffle files as soon as its table is written."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    cleanup = unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
     with session_settings(configure(spark), cleanup), scratch_scope(spark) as keep:
         yield keep
 

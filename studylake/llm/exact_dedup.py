@@ -70,7 +70,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 def _identities(blocks: DataFrame) -> DataFrame:
     """The `identity` and `n_rows` of each document `key`. Each level halves the items and drops finished documents."""
-    greatest_width, n_runs = _survey(blocks)
+    greatest_width, n_runs = _measure(blocks)
     items = blocks.withColumn("n_runs", n_runs)
     levels = []
     for level in range((greatest_width - 1).bit_length() + 1):
@@ -80,7 +80,7 @@ def _identities(blocks: DataFrame) -> DataFrame:
     return finished.groupBy("key", F.struct("name", "level").alias("identity")).agg(F.sum("n_rows").alias("n_rows"))
 
 
-def _survey(blocks: DataFrame) -> tuple[int, Column]:
+def _measure(blocks: DataFrame) -> tuple[int, Column]:
     """The greatest width, and the number of runs for the copies of a block. Fewer than `_MAX_RUNS` need several."""
     route = F.xxhash64("value")
     counts = blocks.groupBy(route.alias("route")).agg(F.count("*").alias("n"), F.max("width").alias("width"))

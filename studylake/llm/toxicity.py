@@ -83,7 +83,8 @@ def calibrate_thresholds(labelled: DataFrame) -> DataFrame:
         F.count_if(is_toxic).alias("n_toxic"), F.count_if(~is_toxic).alias("n_harmless")
     )
     totals = [F.sum("n_toxic").alias("all_toxic"), F.sum("n_harmless").alias("all_harmless")]
-    languages = bins.groupBy("language").agg(*totals).where(F.least("all_toxic", "all_harmless") >= MIN_CALIBRATION_ROWS)
+    languages = bins.groupBy("language").agg(*totals)
+    languages = languages.where(F.least("all_toxic", "all_harmless") >= MIN_CALIBRATION_ROWS)
     steps = languages.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS))))
     steps = steps.join(bins, ["language", "step"], "left").fillna(0)
 

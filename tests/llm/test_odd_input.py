@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from studylake.llm.bpe import ByteTokenizer, encode_documents, read_ranks
+from studylake.llm.documents import workspace
 from studylake.llm.exact_dedup import mark_duplicates
 from studylake.llm.fingerprints import fingerprint_documents
 from studylake.llm.jaccard_join import near_duplicate_groups
@@ -68,7 +69,7 @@ def results(spark) -> dict:
         result = operator(docs.withColumns(clashing))
         return result.dtypes, result.collect()
 
-    with ThreadPoolExecutor(4) as threads:
+    with workspace(spark), ThreadPoolExecutor(4) as threads:
         return {
             (name, kind): threads.submit(outcome, operator, docs)
             for name, operator in (OPERATORS | STAGES).items()
