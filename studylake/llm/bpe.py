@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor as Model
 
 from studylake.errors import SettingError
+from studylake.llm.batches import chunks
 from studylake.llm.documents import tokenizer_file, whole_text
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -33,6 +34,7 @@ _TO_BYTES = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 # A piece that merges with nothing, so that one call can encode several pre-tokens apart.
 _SEPARATOR = "|"
 _PRE_TOKENS_PER_CALL = 16
+_CHUNK_BYTES = 3 * 2**20
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -68,28 +70,31 @@ class ByteTokenizer:
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text; none for null. Each match of the split pattern is encoded on its own."""
-
-        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-            for texts in batches:
-                yield self._encode_texts(texts.fill_null(""), model)
-
-        return F.arrow_udf(encode_batches, "array<int>")(F.make_valid_utf8(text))
+        return self._apply(self._encode_texts, F.make_valid_utf8(text), "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for, which need not end on a character. Null if an id is null or unknown."""
+        return self._apply(_decode_lists, ids, "binary")
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the text's `ids` and the bytes `decoded` from them. It takes one Python worker, not two."""
+
+        def there_and_back(texts: pa.Array, model: Model) -> pa.Array:
+            ids = self._encode_texts(texts, model)
+            return pa.StructArray.from_arrays([ids, _decode_lists(ids, model)], ["ids", "decoded"])
 
-        def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-            tokens = pa.array(map(_to_bytes, model.id_to_piece(list(range(model.unk_id())))), pa.binary())
-            for lists in batches:
-                is_known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, len(tokens)))
-                parts = tokens.take(pc.if_else(is_known, lists.values, None))
-                yield pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b"")
+        return self._apply(there_and_back, F.make_valid_utf8(text), "struct<ids: array<int>, decoded: binary>")
 
-        return F.arrow_udf(decode_batches, "binary")(ids)
+    def _apply(self, convert: Callable[[pa.Array, Model], pa.Array], column: Column, result_type: str) -> Column:
+        def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = Model(model_proto=self.model)
+            for batch in batches:
+                yield convert(batch, model)
+                pa.default_memory_pool().release_unused()
 
-    def _encode_texts(self, texts: pa.Array, model: sentencepiece.SentencePieceProcessor) -> pa.ListArray:
+        return F.arrow_udf(convert_batches, result_type)(column)
+
+    def _encode_texts(self, texts: pa.Array, model: Model) -> pa.ListArray:
         split = regex.compile(self.split_pattern).findall
 
         def encode(parts: pa.Array) -> pa.ListArray:
@@ -97,7 +102,11 @@ class ByteTokenizer:
             return _per_distinct(pre_tokens, lambda distinct: _encode_pre_tokens(distinct, model))
 
         # The default pattern starts afresh at the space before a word, so it need see each distinct word only once.
-        return _per_distinct(_cut_before_words(texts), encode) if self.split_pattern == SPLIT_PATTERN else encode(texts)
+        by_word = self.split_pattern == SPLIT_PATTERN
+        parts = chunks(texts.fill_null(""), _CHUNK_BYTES)
+        return pa.concat_arrays(
+            [_per_distinct(_cut_before_words(part), encode) if by_word else encode(part) for part in parts]
+        )
 
 
 def encode_documents(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
@@ -123,7 +132,7 @@ def _cut_before_words(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), parts)
 
 
-def _encode_pre_tokens(pre_tokens: pa.Array, model: sentencepiece.SentencePieceProcessor) -> pa.ListArray:
+def _encode_pre_tokens(pre_tokens: pa.Array, model: Model) -> pa.ListArray:
     letters = [_to_letters(pre_token) for pre_token in pre_tokens.cast(pa.binary()).to_pylist()]
     calls = (model.encode(_SEPARATOR.join([*some, ""])) for some in batched(letters, _PRE_TOKENS_PER_CALL))
     ids = np.fromiter(chain.from_iterable(calls), np.int32)
@@ -135,6 +144,13 @@ def _encode_pre_tokens(pre_tokens: pa.Array, model: sentencepiece.SentencePieceP
     return pa.concat_arrays([merged, singles]).take(np.arange(len(whole)) + len(whole) * (whole != model.unk_id()))
 
 
+def _decode_lists(lists: pa.ListArray, model: Model) -> pa.Array:
+    is_known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, model.unk_id()))
+    ids = pc.if_else(is_known, lists.values, None).dictionary_encode()
+    tokens = pa.array(map(_to_bytes, model.id_to_piece(ids.dictionary.to_pylist())), pa.binary())
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(ids.indices), mask=lists.is_null()), b"")
+
+
 def _per_distinct(lists: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """For each list of texts, all their ids in a row. Each distinct text is encoded once."""
     texts = lists.values.dictionary_encode()
