@@ -12,10 +12,11 @@ null source is mixed like any other, further columns pass through, and an empty
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studylake import configure, create_session
-from studylake.llm.bpe import ByteTokenizer, encode_documents, read_ranks
-from studylake.llm.documents import read_documents
+from studylake.llm.bpe import ByteTokenizer, read_ranks
+from studylake.llm.documents import read_documents, whole_text
 from studylake.llm.exact_dedup import drop_duplicates
 from studylake.llm.jaccard_join import drop_near_duplicates
 from studylake.llm.mixing import plan_mix
@@ -47,10 +48,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, and record in `is_lossless` that they decode to it."""
     configure(spark)
-    tokenizer = ByteTokenizer(read_ranks())
-    encoded = encode_documents(docs.fillna("", "text"), tokenizer)
-    is_lossless = tokenizer.decode(encoded["token_ids"]) == encoded["text"].cast("binary")
-    return encoded.withColumn("is_lossless", is_lossless).drop("text")
+    trip = ByteTokenizer(read_ranks()).round_trip(whole_text())
+    is_lossless = trip["decoded"] == whole_text().cast("binary")
+    encoded = docs.withColumns({"token_ids": trip["ids"], "n_tokens": F.size(trip["ids"]), "is_lossless": is_lossless})
+    return encoded.drop("text")
 
 
 STAGES = [
