@@ -2,7 +2,8 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.support import SCHEMA, prose, word
+from tests.llm.support import SCHEMA, documents, prose, word
+from tests.support.compare import executed_plan
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -18,3 +19,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     # Source a outweighs b so far that it fills both of its epochs, which leaves room for one epoch of b.
     assert Counter(row.doc_id for row in result) == {doc_id: 2 - doc_id % 2 for doc_id in range(1, 61)}
     assert all(row.is_lossless and row.n_tokens == len(row.token_ids) > 150 for row in result)
+
+
+def test_tokenizing_takes_one_python_worker_per_task(spark):
+    plan = executed_plan(corpus_pipeline.tokenize(spark, documents(spark, ["Hello", None]), ""))
+    assert plan.count("ArrowEvalPython") == plan.count("convert_batches") == 1
