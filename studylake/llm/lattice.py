@@ -6,6 +6,7 @@ lattice of a document is a chain of its words' lattices and its probability is t
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -52,22 +53,29 @@ class PieceTrie:
             for byte in piece:
                 node = edges.setdefault(node * 256 + byte, len(edges) + 1)
             ends.append(node)
-        self._edges, self._children = np.array(sorted(edges.items())).T.copy()
+        self._edges = np.array(list(edges))
         self._piece_at = np.full(len(edges) + 1, -1, np.int32)
         self._piece_at[ends] = np.arange(len(pieces))
 
+    @cached_property
+    def _children(self) -> np.ndarray:
+        """The node that each node and byte lead to, or 0. It is large, so each task builds its own."""
+        children = np.zeros(len(self._piece_at) * 256, np.min_scalar_type(len(self._piece_at)))
+        children[self._edges] = np.arange(1, len(self._piece_at))
+        return children
+
     def find(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and piece number of every occurrence."""
         found = []
         starts, nodes, length = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int64), 0
         while len(starts):
-            wanted = nodes * 256 + data.take(starts + length, mode="clip")
-            slots = np.searchsorted(self._edges, wanted).clip(max=len(self._edges) - 1)
+            nodes = self._children.take(nodes * 256 + data.take(starts + length, mode="clip"))
             length += 1
-            goes_on = (self._edges[slots] == wanted) & (starts + length <= len(data))
-            starts, nodes = starts[goes_on], self._children[slots[goes_on]]
+            going_on = np.flatnonzero((nodes > 0) & (starts + length <= len(data)))
+            starts, nodes = starts[going_on], nodes[going_on].astype(np.int64)
             pieces = self._piece_at[nodes]
-            found.append((starts[pieces >= 0], starts[pieces >= 0] + length, pieces[pieces >= 0]))
+            whole = np.flatnonzero(pieces >= 0)
+            found.append((starts[whole], starts[whole] + length, pieces[whole]))
         return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -94,7 +102,7 @@ class Lattice:
     def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
         """The recursion advances one byte at a time, in all words together."""
         depths = np.abs(heads - origins[self.word_of])
-        order = np.argsort(depths, kind="stable")
+        order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
         tails, heads, weights = tails[order], heads[order], log_weights[self.pieces[order]]
         sums = np.full(self.last[-1] + 1, -np.inf)
         sums[origins] = 0.0
