@@ -15,6 +15,8 @@ from studylake.session import configure, session_settings, unless_set
 from studylake.sources.tables import spread_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
+# The bitmap of `with_keys` has at most this many rows of 64 bits, however many keys there are.
+_BITMAP_ROWS = 2**18
 
 
 def read_documents(spark: SparkSession, data: str) -> DataFrame:
@@ -69,6 +71,20 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return distinct.join(chosen.select(F.col("key").alias(key)), key, "left_semi").drop(key)
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly those `rows` whose `key` is in `wanted`, for when they are wide and few are wanted.
+
+    A broadcast bitmap of the keys' hashes stops most other rows before the shuffle. Its size is bounded, so from
+    some ten million keys on it lets more and more of them through to the exact join.
+    """
+    place = F.pmod(F.xxhash64("key"), F.lit(64 * _BITMAP_ROWS))
+    row, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    bitmap = wanted.groupBy(row.alias(_unused_name())).agg(F.bit_or(bit).alias(_unused_name()))
+    bitmap_row, bits = map(F.col, bitmap.columns)
+    likely = rows.join(F.broadcast(bitmap), (row == bitmap_row) & (bits.bitwiseAND(bit) != 0), "left_semi")
+    return likely.join(wanted, "key", "left_semi")
+
+
 def training_sample(docs: DataFrame, eligible: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """A reproducible sample of the rows of `eligible`, each with the `text` that `docs` has for its `doc_id`.
 

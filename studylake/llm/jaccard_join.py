@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from studylake.errors import SettingError
 from studylake.llm.batches import from_lists, map_text, to_lists
-from studylake.llm.documents import document_key, keep_documents, whole_text, workspace
+from studylake.llm.documents import document_key, keep_documents, whole_text, with_keys, workspace
 from studylake.llm.parity_sketch import SizeBands, n_shared, shingle_sets
 from studylake.operators.graph import connected_components
 from studylake.operators.joins import lookup_join, never_broadcast
@@ -119,7 +119,7 @@ class _Search:
         self.neighbourhoods = materialize(_neighbourhoods(materialize(self._listed_segments())))
 
         wanted = self.neighbourhoods.select(F.col("node").alias("key"))
-        candidates = texts.join(wanted, "key", "left_semi").dropDuplicates(["key"])
+        candidates = with_keys(texts, wanted).dropDuplicates(["key"])
         self.sets = materialize(candidates.select(F.col("key").alias("node"), _shingles(width).alias("shingles")))
 
     def membership(self) -> DataFrame:
