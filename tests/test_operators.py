@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from studylake.operators import graph, similarity
+from studylake.operators import graph, ordered, similarity
 from studylake.operators.joins import lookup_join
 from studylake.operators.ordered import Greatest, OrderedGroups, Previous, Total, text_then_number, with_serial
 from studylake.operators.ranking import top_per_key
 from studylake.operators.similarity import most_similar
 from studylake.operators.spelling import with_edit_signatures
+from studylake.scratch import materialize
 from studylake.session import session_settings
 from tests.brute_force import networks as brute_force
 from tests.support.compare import assert_rows, executed_plan
@@ -53,6 +54,24 @@ def test_serial_numbers_follow_text_order_across_slices(spark, as_if_large):
     assert_rows(with_serial(rows, "name", "number", after=2**40), zip(names, range(2**40 + 1, 2**41)))
 
 
+@pytest.mark.parametrize("slice_rows", ["1", "7", "5000"])
+def test_consecutive_rows_meet_once_across_slices(spark, slice_rows):
+    places = sorted(bytes(each) for length in range(4) for each in product([0, 34, 127, 128, 255], repeat=length))
+    rows = spark.createDataFrame(list(enumerate(places))[::-1], "id int, place binary")
+    with session_settings(spark, {ordered.SLICE_ROWS_SETTING: slice_rows}):
+        pairs = ordered.consecutive_rows(rows, "place", ["id"])
+        assert ordered.consecutive_rows(rows.limit(0), "place", ["id"]).isEmpty()
+    assert_rows(pairs.selectExpr("previous.id AS before", "id"), pairwise(range(len(places))))
+
+
+def test_consecutive_rows_are_shared_among_tasks(spark, as_if_large):
+    many_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_tasks):
+        pairs = ordered.consecutive_rows(spark.range(3000), "id", ["id"])
+        per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2999 and max(per_task) < 3000 / 8
+
+
 def test_a_text_and_a_number_sort_as_a_pair(spark):
     pairs = list(product(["", "r", "r ", "r1", "é"], [-(2**63), -10, -9, 0, 9, 10, 2**63 - 1]))
     rows = spark.createDataFrame(pairs[::-1], "run string, number bigint")
@@ -149,3 +168,21 @@ def test_twice_the_long_sets_of_skewed_terms_give_twice_the_candidates(spark, mo
         n_candidates.append(scoring.call_args.args[1].count())
     assert n_candidates[0] <= 2.2 * n_candidates[1] and not found.isEmpty()
     brute_force.assert_nearly_nearest(found, sets, 5, 0.6, share=0.9)
+
+
+def test_unlike_long_sets_fetch_no_terms_and_their_orders_are_not_stored(spark, monkeypatch):
+    dice, join, store = random.Random(0), Mock(wraps=lookup_join), Mock(wraps=materialize)
+    vocabulary = [f"t{number}" for number in range(300)]
+    sets = {f"item{number}": set(dice.sample(vocabulary, 16)) for number in range(300)}
+    # Twins share 12 of their 20 terms, which is just the threshold.
+    for number in range(20):
+        terms = dice.sample(vocabulary, 20)
+        sets |= {f"twin{number}a": set(terms[:16]), f"twin{number}b": set(terms[4:])}
+    items = spark.createDataFrame([(item, list(terms)) for item, terms in sets.items()], ["item", "terms"])
+    monkeypatch.setattr(similarity, "lookup_join", join)
+    for module in (similarity, ordered):
+        monkeypatch.setattr(module, "materialize", store)
+    assert_rows(most_similar(items, 5, 0.6), brute_force.nearest_sets(sets, 5, 0.6))
+    (n_fetched,) = [call.args[0].count() for call in join.call_args_list if call.args[2] == ["other"]]
+    n_stored = sum(call.args[0].count() for call in store.call_args_list)
+    assert n_fetched <= 2 * len(sets) and n_stored <= 3 * len(sets)
