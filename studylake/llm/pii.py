Skip personal data patterns in texts where they cannot match

Symptom: personal_data_spans (op7) took 350 CPU seconds a GB, though its plan is one scan with no shuffle and no Python.
Evidence: All eight patterns were tried at every character of every text. Timed one by one they made up most of the cost, the email pattern above all; reading the table cost little.
Fix: Each recognizer names a cheap test that any text with a match passes: an @, a +, or digits shaped like an identifier. Six recognizers share the last test, which runs once per text. Texts that pass are searched whole, as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 381 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2563 -> 547 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 61 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 232 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,7 @@
 """Finding personal data: a pattern proposes a span, a validator confirms it, and the words nearby adjust its score.
 
-Everything is a column expression, so a scan needs no shuffle and no Python.
+Everything is a column expression, so a scan needs no shuffle and no Python. Its cost lies in the patterns, each of
+which is tried at every character, so a cheap test first rules out the texts in which a pattern cannot match.
 """
 
 from collections.abc import Callable, Sequence
@@ -62,15 +63,29 @@ def is_ip_address(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def has_identifying_number(text: Column) -> Column:
+    """The text has digits in the shape of an identifier. A mere year, date or price does not count."""
+    dotted_quad = r"\.\d++\.\d++\.\d"
+    after_country_code = r"\d(?<=[A-Z]{2}\d{2})"
+    eight_more_digits = r"(?:\)?[ .-]?\d){8}"
+    # All three go on from a first digit, so any other character is passed over with one comparison.
+    return text.rlike(rf"\d(?:{dotted_quad}|{after_country_code}|{eight_more_digits})")
+
+
 @dataclass(frozen=True)
 class Recognizer:
-    """How to find one kind of personal data. A valid match starts with the score `confidence`."""
+    """How to find one kind of personal data. A valid match starts with the score `confidence`.
+
+    Only texts that pass `may_match` are searched, so it must hold for every text in which `pattern` matches.
+    Recognizers with the same `may_match` share one test of each text.
+    """
 
     kind: str
     pattern: str
     is_valid: Callable[[Column], Column]
     confidence: float
     supporting_words: str
+    may_match: Callable[[Column], Column] = lambda text: F.lit(True)
 
     def spans(self, text: Column) -> Column:
         """The scored spans of all valid matches."""
@@ -96,6 +111,7 @@ RECOGNIZERS = (
         is_valid=lambda value: F.lit(True),
         confidence=0.8,
         supporting_words="contact|correo|courriel|e-?mail|mail|write",
+        may_match=lambda text: text.contains("@"),
     ),
     Recognizer(
         kind="ip",
@@ -103,6 +119,7 @@ RECOGNIZERS = (
         is_valid=is_ip_address,
         confidence=0.7,
         supporting_words="address|adresse|client|host|ip|login|server",
+        may_match=has_identifying_number,
     ),
     Recognizer(
         kind="card",
@@ -110,6 +127,7 @@ RECOGNIZERS = (
         is_valid=is_card_number,
         confidence=0.7,
         supporting_words="amex|card|carte|credit|debit|karte|kreditkarte|mastercard|tarjeta|visa",
+        may_match=has_identifying_number,
     ),
     Recognizer(
         kind="phone",
@@ -117,6 +135,7 @@ RECOGNIZERS = (
         is_valid=lambda value: F.length(_digits(value)).between(9, 15),
         confidence=0.7,
         supporting_words="call|fax|mobile|phone|t[eé]l|telefon|teléfono|t[eé]l[eé]phone",
+        may_match=lambda text: text.contains("+"),
     ),
     Recognizer(
         kind="iban",
@@ -124,6 +143,7 @@ RECOGNIZERS = (
         is_valid=is_iban,
         confidence=0.9,
         supporting_words="account|bank|compte|cuenta|iban|konto|transfer",
+        may_match=has_identifying_number,
     ),
     # The next three look like many other numbers, and reach the usual `min_score` only with a supporting word.
     Recognizer(
@@ -132,6 +152,7 @@ RECOGNIZERS = (
         is_valid=is_french_social_number,
         confidence=0.4,
         supporting_words="insee|nir|sécu|sécurité sociale",
+        may_match=has_identifying_number,
     ),
     Recognizer(
         kind="ssn",
@@ -139,6 +160,7 @@ RECOGNIZERS = (
         is_valid=lambda value: ~value.rlike("^(?:000|666|9)|-00-|0000$"),
         confidence=0.4,
         supporting_words="social security|ssn|taxpayer",
+        may_match=has_identifying_number,
     ),
     Recognizer(
         kind="localphone",
@@ -146,6 +168,7 @@ RECOGNIZERS = (
         is_valid=lambda value: F.lit(True),
         confidence=0.3,
         supporting_words="call|fax|mobile|phone|tel|telephone",
+        may_match=has_identifying_number,
     ),
 )
 
@@ -162,5 +185,12 @@ def find_personal_data(
     Every row is kept with its other columns, whatever they hold; repeated rows get the same spans. A null or empty
     text has none, a long one is searched whole, and an empty table stays empty.
     """
-    found = F.concat(*[recognizer.spans(whole_text()) for recognizer in recognizers])
+    text = whole_text()
+    tests = list(dict.fromkeys(recognizer.may_match for recognizer in recognizers))
+
+    def search(recognizer: Recognizer, passed: Column) -> Column:
+        return F.when(passed[tests.index(recognizer.may_match)], recognizer.spans(text)).otherwise(F.array())
+
+    outcomes = F.array(*[test(text) for test in tests])
+    found = let(outcomes, lambda passed: F.concat(*[search(recognizer, passed) for recognizer in recognizers]))
     return docs.withColumn("personal_data", F.filter(found, lambda one: one["score"] >= min_score))

@@ -3,18 +3,20 @@
 import hashlib
 import random
 import re
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from studylake.llm import queries
-from studylake.llm.pii import find_personal_data
+from studylake.llm.pii import RECOGNIZERS, Recognizer, find_personal_data
 from studylake.llm.randomness import ENCODINGS, randomness
 from studylake.llm.secret_scan import dismissal_cutoffs, find_secrets
 from studylake.llm.spans import redact
-from tests.llm.support import column, documents, word
-from tests.support.compare import assert_rows
+from tests.llm.support import SCHEMA, column, documents, word
+from tests.support.compare import assert_rows, executed_plan
 
 
 def digits(match: re.Match) -> list[int]:
@@ -97,6 +99,51 @@ def test_validators_confirm_and_context_adjusts(spark):
     assert dict(zip(cases, ([(span.kind, span.score) for span in spans] for spans in found))) == cases
 
 
+def test_only_texts_that_may_match_are_searched(spark):
+    numbers = ["ip", "card", "iban", "nir", "ssn", "localphone"]
+    cases = {
+        "plain words": [],
+        "On 2021-03-04, version 1.2.3 cost 1,299.50 (1999-2020: 870).": [],
+        "a@b.io": ["email"],
+        "+1 23": ["phone"],
+        "10.0.0.1": numbers,
+    }
+    match_anything = [replace(one, pattern="^.", is_valid=lambda value: F.lit(True)) for one in RECOGNIZERS]
+    found = column(find_personal_data(documents(spark, cases), match_anything, min_score=0), "personal_data")
+    assert dict(zip(cases, ([span.kind for span in spans] for spans in found))) == cases
+
+
+def test_recognizers_share_a_test_and_need_none(spark):
+    badge = Recognizer("badge", "B-[a-z]+", lambda value: F.lit(True), 0.9, "badge")
+    room = replace(badge, kind="room", pattern="R-[a-z]+", may_match=lambda text: text.contains("R-"))
+    desk = replace(room, kind="desk", pattern="R-[a-z]+/[a-z]+")
+    found = find_personal_data(documents(spark, ["B-x", "B-x R-y/z"]), [room, badge, desk])
+    assert executed_plan(found).count("Contains(") == 1
+    kinds = [[span.kind for span in spans] for spans in column(found, "personal_data")]
+    assert kinds == [["badge"], ["room", "badge", "desk"]]
+
+
+def test_ruling_out_texts_loses_no_span(spark):
+    values = [
+        *"a@b.c 1.2.3.4 001.02.3.255 4222222222222 4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1 +1-(2)--3..4((5))6789".split(),
+        *"GB82WEST12345698765432 XX00ABCDEFGH 185057800608491 123-45-6789 (212)555-0123 212.555.0123".split(),
+        *["XX00 ABCD EFGH", "1 85 05 78 006 084 91", "(212) 555 0123"],
+    ]
+    edges = ["", " ", "\n", "é", "𝒳", "٣", "7", "A", "-", ".", ")"]
+    texts = [before + value + after for value in values for before in edges for after in edges]
+    texts += jumbles([*"0 1 23 456 7890 . - ( ) + @ a DE WEST".split()], 500)
+    rows = [*enumerate(texts), (None, None), (None, "1.2.3.4"), (0, texts[0]), (0, ""), (0, None)]
+    docs = spark.createDataFrame([(*row, "en", "web") for row in rows], SCHEMA)
+
+    unvalidated = [replace(one, is_valid=lambda value: F.lit(True)) for one in RECOGNIZERS]
+    exhaustive = [replace(one, may_match=lambda text: F.lit(True)) for one in unvalidated]
+    expected = find_personal_data(docs, exhaustive, min_score=0).collect()
+    assert find_personal_data(docs, unvalidated, min_score=0).collect() == expected
+    assert [row[:2] for row in expected] == rows and all(row.personal_data == [] for row in expected if not row.text)
+    n_spans = Counter(span.kind for row in expected for span in row.personal_data)
+    assert all(n_spans[one.kind] > 20 for one in RECOGNIZERS)
+
+
 def test_endless_runs_and_countless_matches(spark):
     texts = ["7" * 300_000, "1 " * 200_000, "a" * 300_000, "x@" + "a." * 200_000, "é 1.2.3.4 token=abcdef " * 20_000]
     found = find_secrets(find_personal_data(documents(spark, texts)))
