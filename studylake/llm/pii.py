Make the search for email addresses cheaper per character

Symptom: personal_data_spans (op7) stayed costly on texts that contain an @, since those cannot be ruled out.
Evidence: The email pattern cost several times as much as any other. At each character it went through an alternation and a class of three ranges, which Java tests one after another.
Fix: List the mailbox characters so that one lookup decides, fold the alternation into the lookbehind, and take the run as an atomic group. The matches are the same and the search stays linear.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 381 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2563 -> 547 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 61 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 232 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,7 @@ Everything is a column expression, so a scan needs no shuffle and no Python. Its
 which is tried at every character, so a cheap test first rules out the texts in which a pattern cannot match.
 """
 
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -103,11 +104,16 @@ class Recognizer:
         return F.round(F.least(adjustment + self.confidence, F.lit(1.0)), 2)
 
 
+# Spelled out, because Java tests listed characters with one lookup but ranges one after another.
+_MAILBOX_CHAR = f"[{string.ascii_letters}{string.digits}._%+-]"
+# A whole run of those characters, or as much of it as the previous address has left.
+_MAILBOX = rf"(?<!{_MAILBOX_CHAR}(?!\G))(?>{_MAILBOX_CHAR}+)"
+
 # Lookbehinds and possessive quantifiers keep the search linear, and off the stack, on very long runs.
 RECOGNIZERS = (
     Recognizer(
         kind="email",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=rf"{_MAILBOX}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         is_valid=lambda value: F.lit(True),
         confidence=0.8,
         supporting_words="contact|correo|courriel|e-?mail|mail|write",

@@ -78,6 +78,14 @@ def test_personal_data_against_plain_patterns(spark, tmp_path):
     assert_rows(queries.personal_data_spans(spark, str(tmp_path)).drop("spans"), expected)
 
 
+def test_email_addresses_next_to_any_character_and_to_each_other(spark):
+    texts = [f"{sign}a{sign}b@c.d{sign}e@f.g{sign}@h.i" for sign in [*map(chr, range(384)), "𝒳"]]
+    texts += jumbles([*"a@b.c @ a Z 7 . _ % + -".split()], 300)
+    found = column(find_personal_data(documents(spark, texts)), "personal_data")
+    expected = [[match.span() for match in re.finditer(PERSONAL_RULES["email"][0], text or "")] for text in texts]
+    assert [[(span.start, span.end) for span in spans if span.kind == "email"] for spans in found] == expected
+
+
 def test_validators_confirm_and_context_adjusts(spark):
     cases = {
         "4111 1111 1111 1111": [("card", 0.7)],
@@ -151,6 +159,12 @@ def test_endless_runs_and_countless_matches(spark):
     assert_rows(sizes, [(0, 0, 1), (1, 0, 0), (2, 0, 1), (3, 1, 0), (4, 20_000, 20_000)])
 
 
+def test_endless_runs_in_texts_that_cannot_be_ruled_out(spark):
+    texts = [run * 300_000 + ", a@b.io, 10.0.0.1, +49 30 1234567" for run in ("a", "7", "1 ", "a@")]
+    found = column(find_personal_data(documents(spark, texts)), "personal_data")
+    assert [[span.kind for span in spans] for spans in found] == [["email", "ip", "phone"]] * len(texts)
+
+
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
     texts = ["𝒳 a@b.io,\ufeff 10.0.0.1é", "u@10.0.0.1.example 10.0.0.2+49 30 1234567", "nothing", None]
     found = find_personal_data(documents(spark, texts))
